@@ -1,0 +1,201 @@
+"""Growing and walking one randomised classification tree over a bounded group of rows."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+from tilltrip.models.blocks import Block
+
+LEAF = -1
+
+
+class Tree(NamedTuple):
+    """A row moves from node ``n`` to ``children[n]``, or to the node after it if the row's value
+    of ``features[n]`` exceeds ``thresholds[n]``. The root is node 0."""
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    children: np.ndarray
+
+    def walk(self, matrix: np.ndarray) -> np.ndarray:
+        """The leaf of each row of a dense matrix."""
+        cells, leaves = matrix.reshape(-1), np.zeros(len(matrix), np.intp)
+        rows = np.arange(len(matrix))
+        nodes = leaves.copy()
+        while len(rows):
+            features = self.features.take(nodes)
+            leaves[rows] = nodes
+            inner = np.flatnonzero(features != LEAF)
+            rows, nodes = rows.take(inner), nodes.take(inner)
+            values = cells.take(rows * matrix.shape[1] + features.take(inner))
+            nodes = np.add(
+                self.children.take(nodes), values > self.thresholds.take(nodes), dtype=np.intp
+            )
+        return leaves
+
+    def depths(self) -> np.ndarray:
+        """Each node's distance from the root."""
+        depths, level = np.zeros(len(self.features), np.int32), np.zeros(1, np.intp)
+        while len(parents := level[self.features[level] != LEAF]):
+            level = np.concatenate([self.children[parents], self.children[parents] + 1])
+            depths[level] = depths[parents[0]] + 1
+        return depths
+
+
+class Growth(NamedTuple):
+    """A grown tree, the leaf of each row, and each feature's weighted impurity decrease."""
+
+    tree: Tree
+    leaves: np.ndarray
+    gains: np.ndarray
+
+
+class Grower:
+    """Grows trees by Gini impurity over the same labelled rows, all open nodes at a time.
+
+    The open nodes share each draw of candidate features, so a step reads only those columns. Every
+    path from the root still meets independent draws, as with a draw per node. A node that the draw
+    cannot split waits for the next one.
+    """
+
+    def __init__(self, block: Block, labels: np.ndarray, feature_count: int) -> None:
+        self._labels = labels.astype(np.min_scalar_type(labels.max()))
+        self._class_count = int(labels.max()) + 1
+        self._feature_count = feature_count
+        self._rows = block.rows.astype(np.intp)
+        self._features = block.per_entry(block.features)
+        self._values = block.per_entry(block.values)
+        self._columns = block.starts[np.searchsorted(block.features, np.arange(feature_count + 1))]
+        # Rows with equal features get equal fingerprints. No split can part them.
+        run_prints = np.random.default_rng(0).random(len(block.features))
+        self._fingerprints = np.bincount(self._rows, block.per_entry(run_prints), block.size)
+
+    def grow(
+        self,
+        weights: np.ndarray,
+        random: np.random.Generator,
+        max_depth: float,
+        loads: np.ndarray | None = None,
+    ) -> Growth:
+        """Split until nodes are pure or ``max_depth`` deep, or their ``loads`` sum to at most 1."""
+        capacity = 2 * len(weights)
+        tree = Tree(np.full(capacity, LEAF, np.int32), np.zeros(capacity), np.zeros(capacity, np.int32))
+        depths, gains = np.zeros(capacity, int), np.zeros(self._feature_count)
+        node_of, node_count = np.zeros(len(weights), np.intp), 1
+        active = np.flatnonzero(weights)
+        while True:
+            nodes = node_of.take(active)
+            is_open = self._mixed(active, nodes, node_count) & (depths[:node_count] < max_depth)
+            if loads is not None:
+                is_open &= np.bincount(nodes, loads[active], node_count) > 1
+            active = active[is_open.take(nodes)]
+            if not len(active):
+                return Growth(Tree(*(part[:node_count] for part in tree)), node_of, gains)
+
+            open_nodes = np.flatnonzero(is_open)
+            slot_of = np.full(len(weights), -1)
+            slot_of[active] = (is_open.cumsum() - 1).take(node_of.take(active))
+            entries = self._draw_entries(slot_of, random)
+            slots, features, thresholds, decrease = self._best_splits(
+                entries, slot_of, active, weights
+            )
+            parents = open_nodes[slots]
+            tree.features[parents], tree.thresholds[parents] = features, thresholds
+            tree.children[parents] = node_count + 2 * np.arange(len(parents))
+            depths[node_count:][: 2 * len(parents)] = np.repeat(depths[parents] + 1, 2)
+            node_count += 2 * len(parents)
+            np.add.at(gains, features, decrease)
+            self._move_down(tree, node_of, active, entries)
+
+    def _mixed(self, rows: np.ndarray, nodes: np.ndarray, node_count: int) -> np.ndarray:
+        """Whether each node's rows differ both in label and in features."""
+        varies = np.zeros((2, node_count), bool)
+        for flags, trait in zip(varies, (self._labels, self._fingerprints)):
+            traits, any_one = trait.take(rows), np.empty(node_count, trait.dtype)
+            any_one[nodes] = traits
+            flags[nodes[traits != any_one.take(nodes)]] = True
+        return varies[0] & varies[1]
+
+    def _draw_entries(self, slot_of: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """Open rows' entries of newly drawn features, by node, feature and descending value."""
+        while True:
+            drawn = random.choice(self._feature_count, int(self._feature_count**0.5), replace=False)
+            starts, lengths = self._columns[drawn], self._columns[drawn + 1] - self._columns[drawn]
+            entries = np.repeat(starts - lengths.cumsum() + lengths, lengths) + np.arange(lengths.sum())
+            slots = slot_of.take(self._rows.take(entries))
+            kept = np.flatnonzero(slots >= 0)
+            if len(kept):
+                narrow = slots.take(kept).astype(np.min_scalar_type(slots.max()))
+                return entries.take(kept.take(narrow.argsort(kind="stable")))
+
+    def _best_splits(
+        self, entries: np.ndarray, slot_of: np.ndarray, active: np.ndarray, weights: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Slot, feature, threshold and impurity decrease of each node that the entries can split.
+
+        A side's purity is its sum of squared class weights over its weight. Running sums along a
+        column move the rows to the right side one by one.
+        """
+        cells = slot_of.take(active) * self._class_count + self._labels.take(active)
+        totals = np.bincount(cells, weights.take(active), (slot_of.max() + 1) * self._class_count)
+        by_node = totals.reshape(-1, self._class_count)
+        node_weight, node_squares = np.einsum("nc->n", by_node), np.einsum("nc,nc->n", by_node, by_node)
+
+        rows, features, values = (
+            part.take(entries) for part in (self._rows, self._features, self._values)
+        )
+        slots, labels, weight = slot_of.take(rows), self._labels.take(rows), weights.take(rows)
+        column = slots * self._feature_count + features
+        column_starts = _run_starts(column)
+
+        by_label = labels.argsort(kind="stable")
+        class_runs = _run_starts((column * self._class_count + labels).take(by_label))
+        own_right = np.empty(len(entries))
+        own_right[by_label] = _running_sums(weight.take(by_label), class_runs)
+        own_left = totals.take(slots * self._class_count + labels) - own_right
+        right = _running_sums(weight, column_starts)
+        right_squares = _running_sums(weight * (2 * own_right - weight), column_starts)
+        left_loss = _running_sums(weight * (2 * own_left + weight), column_starts)
+
+        below = np.append(values[1:], 0.0)
+        below[column_starts - 1] = 0
+        cuts = np.flatnonzero((below < values) & (right < node_weight.take(slots)))
+        slots, right = slots.take(cuts), right.take(cuts)
+        left_squares = node_squares.take(slots) - left_loss.take(cuts)
+        purity = right_squares.take(cuts) / right + left_squares / (node_weight.take(slots) - right)
+
+        highest = np.zeros(len(by_node))
+        np.maximum.at(highest, slots, purity)
+        winners = np.flatnonzero(purity == highest.take(slots))
+        winners = winners[_run_starts(slots[winners])]
+        slots, best = slots[winners], cuts[winners]
+        decrease = np.maximum(purity[winners] - node_squares[slots] / node_weight[slots], 0)
+        return slots, features[best], (values[best] + below[best]) / 2, decrease
+
+    def _move_down(
+        self, tree: Tree, node_of: np.ndarray, active: np.ndarray, entries: np.ndarray
+    ) -> None:
+        """Move the rows of newly split nodes to their children."""
+        rows = self._rows.take(entries)
+        nodes = node_of.take(rows)
+        tested = tree.features.take(nodes) == self._features.take(entries)
+        goes_right = rows[tested & (self._values.take(entries) > tree.thresholds.take(nodes))]
+        nodes = node_of.take(active)
+        node_of[active] = np.maximum(nodes, tree.children.take(nodes))
+        node_of[goes_right] += 1
+
+
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys starts."""
+    is_start = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=is_start[1:])
+    return is_start.nonzero()[0]
+
+
+def _running_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Cumulative sums that begin anew at each of ``starts``."""
+    steps = values.copy()
+    steps[starts[1:]] -= np.add.reduceat(values, starts)[:-1]
+    return steps.cumsum()
