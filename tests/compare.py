@@ -1,5 +1,7 @@
 """Comparing Spark results with plain rows and with DuckDB."""
 
+import csv
+
 import duckdb
 import pytest
 
@@ -16,6 +18,18 @@ def same_rows(frame, expected):
     assert rows_of(frame) == sorted(expected, key=repr)
 
 
+def read_csv_folder(folder):
+    """The header that all part files share, and their rows, read without Spark."""
+    headers, rows = set(), []
+    for part in folder.glob("part-*"):
+        with part.open(encoding="utf-8", newline="") as text:
+            header, *records = csv.reader(text)
+        headers.add(tuple(header))
+        rows += records
+    (header,) = headers
+    return list(header), rows
+
+
 def run_sql(data_dir, sql):
     """Run a statement in DuckDB over the input tables and return an Arrow table."""
     with duckdb.connect() as connection:

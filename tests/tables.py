@@ -45,9 +45,9 @@ AWKWARD_DEPARTMENTS = [
     "back\\slash `tick`.dot",
     "two\nlines",
     "CRÈME",
-    "CRÈME",
-    "～",
-    "\U0001f6d2",
+    "CRE\N{COMBINING GRAVE ACCENT}ME",
+    "\N{FULLWIDTH TILDE}",
+    "\N{SHOPPING TROLLEY}",
 ]
 AWKWARD_FINELINES = [None, -999, -1000, 0, 7, 11, 100, 2_147_483_647]
 AWKWARD_WEEKDAYS = [None, "Friday", "Monday", "Sunday", "friday", "unknown", ""]
@@ -112,7 +112,7 @@ def awkward_tables():
         line = text.getvalue().removesuffix("\r\n")
         cut = rng.randrange(len(line))
         damaged = [line[:cut], line[:cut] + rng.choice('", .x-9') + line[cut:], line + line, None]
-        return rng.choice([line, line, line, line + "\r", "﻿" + line, *damaged])
+        return rng.choice([line, line, line, line + "\r", "\N{BYTE ORDER MARK}" + line, *damaged])
 
     train = with_repeats([labelled(scan(range(-5, 500))) for _ in range(3200)])
     test = with_repeats([scan([*range(480, 560), 2**62]) for _ in range(400)])

@@ -26,6 +26,12 @@ def array_total(values: Column, element_type: str = "bigint") -> Column:
     return F.aggregate(values, F.lit(0).cast(element_type), lambda total, value: total + value)
 
 
+def as_shares(counts: Column) -> Column:
+    """Each element of an array of whole numbers, divided by their sum."""
+    totals = F.array_repeat(array_total(counts), F.size(counts))
+    return F.zip_with(counts, totals, lambda count, total: count / total)
+
+
 def position_of_max(values: Column) -> Column:
     """The zero-based position of the largest element, the first one on a tie."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")

@@ -10,14 +10,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # A comma and the field behind it. Possessive quantifiers keep long damaged lines linear.
 _FIELD = r',("(?:[^"]++|"")*+"|[^",]*+)'
-_WHOLE_NUMBER = r"\A(-?[0-9]++)(?:\.0)?\z"
+_WHOLE_NUMBER = r"\A-?[0-9]++(?:\.0)?\z"
 
 
 def strip_line(raw_line: Column) -> Column:
     """The line without a leading byte order mark and a trailing carriage return."""
-    return F.regexp_replace(raw_line, r"\A\x{FEFF}|\r\z", "")
+    is_marked = raw_line.startswith(_BYTE_ORDER_MARK) | raw_line.endswith("\r")
+    stripped = F.regexp_replace(raw_line, rf"\A{_BYTE_ORDER_MARK}|\r\z", "")
+    return F.when(is_marked, stripped).otherwise(raw_line)
 
 
 def raw_fields(record: Column) -> Column:
@@ -37,4 +40,4 @@ def unquote(field: Column) -> Column:
 
 def whole_number(text: Column, data_type: DataType | str) -> Column:
     """Read digits with an optional minus and ``.0``; null for other text and on overflow."""
-    return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast(data_type)
+    return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type))

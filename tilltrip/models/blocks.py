@@ -56,7 +56,7 @@ class Block(NamedTuple):
 
     def dense(self, width: int) -> np.ndarray:
         """The rows as a matrix of ``width`` features, with the constant in a last column."""
-        matrix = np.zeros((self.size, width + 1))
+        matrix = np.zeros((self.size, width + 1), np.min_scalar_type(int(self.values.max())))
         matrix[self.rows, self.per_entry(self.features)] = self.per_entry(self.values)
         return matrix
 

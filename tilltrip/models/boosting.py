@@ -33,6 +33,8 @@ ROUNDS_PER_UPDATE = 12
 MIN_GAIN = 1e-6
 # A node without a split tests the constant against a threshold that it never reaches.
 _NO_SPLIT = run_keys(CONSTANT, 2.0)
+# A block's sums are single precision; sums over blocks are double.
+_ADD_PRECISELY = partial(np.add, dtype=np.complex128)
 
 
 class Trees(NamedTuple):
@@ -114,16 +116,16 @@ class BoostedTrees:
             return Trees(splits[rounds].real.astype(int), -splits[rounds].imag, leaves[rounds])
 
         with Passes(replace(training, rows=rounded)) as passes:
-            candidates = passes.total(_split_candidates, np.union1d)
+            candidates = passes.total(_split_candidates, merge=np.union1d)
             stored = 0
             for step in range(self.rounds + self.depth - 1):
                 growing = range(max(step - self.depth + 1, 0), min(step + 1, self.rounds))
                 if growing.start - stored == ROUNDS_PER_UPDATE:
-                    passes.update(partial(_margins, finished(slice(stored, growing.start))))
+                    passes.update(_margins, *finished(slice(stored, growing.start)))
                     stored = growing.start
                 newer = finished(slice(stored, growing.start))
                 tops = [splits[n, :, : 2 ** (step - n) - 1] for n in growing]
-                sums = passes.total(partial(_histograms, candidates, newer, tops), _add_precisely)
+                sums = passes.total(_histograms, candidates, tops, *newer, merge=_ADD_PRECISELY)
                 for n, histogram in zip(growing, _node_histograms(sums, tops)):
                     width = histogram.shape[1]
                     best, steps = self._best_splits(candidates, histogram)
@@ -164,8 +166,9 @@ def _split_candidates(examples: Examples) -> np.ndarray:
     return run_keys(examples.block.features, examples.block.values)
 
 
-def _margins(newer: Trees, examples: Examples) -> np.ndarray:
-    return examples.state + newer.margins(examples.block)
+def _margins(examples: Examples, *newer: np.ndarray) -> np.ndarray:
+    """The stored margins plus those of the ``newer`` trees, which come as their arrays."""
+    return examples.state + Trees(*newer).margins(examples.block)
 
 
 def _descend(block: Block, splits: np.ndarray) -> np.ndarray:
@@ -182,7 +185,7 @@ def _descend(block: Block, splits: np.ndarray) -> np.ndarray:
 
 
 def _histograms(
-    candidates: np.ndarray, newer: Trees, tops: list[np.ndarray], examples: Examples
+    examples: Examples, candidates: np.ndarray, tops: list[np.ndarray], *newer: np.ndarray
 ) -> np.ndarray:
     """Sum the loss's slope and curvature by class, node and split candidate.
 
@@ -191,13 +194,13 @@ def _histograms(
     most rows and follows by subtraction.
     """
     block = examples.block
-    probabilities = softmax(_margins(newer, examples))
+    probabilities = softmax(_margins(examples, *newer))
     is_own = examples.labels == np.arange(len(probabilities))[:, None]
     derivatives = (probabilities - is_own) + 2j * probabilities * (1 - probabilities)
     derivatives *= examples.weights.astype(np.float32)
 
-    rows, run_bins = block.rows.astype(np.intp), candidates.searchsorted(_split_candidates(examples))
-    bins = block.per_entry(run_bins)
+    run_bins = candidates.searchsorted(_split_candidates(examples))
+    rows, bins = block.rows.astype(np.intp), block.per_entry(run_bins)
     offsets = np.cumsum([0, *(top.shape[-1] for top in tops)])
     reached = [_descend(block, top) for top in tops if top.size]
     sums = np.zeros((len(derivatives), offsets[-1] + 1, len(candidates)), np.complex64)
@@ -212,10 +215,6 @@ def _histograms(
     return sums
 
 
-def _add_precisely(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return np.add(first, second, dtype=np.complex128)
-
-
 def _node_histograms(sums: np.ndarray, tops: list[np.ndarray]) -> list[np.ndarray]:
     """Take the result of :func:`_histograms` apart by tree, and restore each leftmost node."""
     whole, *trees = np.split(sums, np.cumsum([1, *(top.shape[-1] for top in tops[:-1])]), axis=1)

@@ -1,0 +1,64 @@
+"""Shuffling rows to the cells of a forest.
+
+A cell is named by its ``trunk`` and the ``path`` of trunk leaves that leads to it, such as "/17/4".
+Rows also carry the cell's ``depth`` in splits.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from tilltrip.session import broadcast_if_small
+
+CELL = ["trunk", "path"]
+
+
+def at_roots(rows: DataFrame, trunks: int) -> DataFrame:
+    """Place a copy of every row at the root of each trunk."""
+    trunk = F.explode(F.sequence(F.lit(0), F.lit(trunks - 1)))
+    return rows.select("*", trunk.alias("trunk"), F.lit("").alias("path"), F.lit(0).alias("depth"))
+
+
+def map_cells(
+    placed: DataFrame, cell_rows: int, apply: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply a function to each cell's rows. No cell may have many more than ``cell_rows``."""
+    cells = _deal(placed, math.ceil(placed.count() / cell_rows), F.lit(0))
+    return cells.applyInArrow(lambda rows: apply(rows), schema)
+
+
+def join_cells(
+    placed: DataFrame,
+    pieces: DataFrame,
+    cell_rows: int,
+    apply: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply a function to each cell's rows and tree pieces.
+
+    A cell of any size is salted into slices of about ``cell_rows``, which each get the pieces.
+    """
+    slices = F.ceil(F.count("*") / cell_rows).alias("slices")
+    sizes = broadcast_if_small(placed.groupBy(*CELL).agg(slices))
+    tasks = math.ceil(placed.count() / cell_rows)
+    salt = F.pmod(F.xxhash64(*placed.columns), F.col("slices"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    rows = _deal(placed.join(sizes, CELL), tasks, salt)
+    copies = _deal(pieces.join(sizes, CELL), tasks, every_salt)
+    return rows.cogroup(copies).applyInArrow(lambda left, right: apply(left, right), schema)
+
+
+def _deal(rows: DataFrame, tasks: int, salt: Column) -> GroupedData:
+    """Group by cell and salt, dealing the trunks out to the tasks in turn.
+
+    The groups are few and costly, so plain hashing would leave some tasks idle.
+    """
+    tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    task = (F.pmod(F.xxhash64("path", "salt"), F.lit(tasks)) + F.col("trunk")) % tasks
+    dealt = rows.withColumn("salt", salt).withColumn("task", task.cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", *CELL, "salt")

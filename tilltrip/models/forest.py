@@ -15,73 +15,56 @@ Scoring routes visits through the same trunks and joins them with the crowns of
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Any, ClassVar
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tilltrip.functions.arrays import array_total
-from tilltrip.models.blocks import Block
-from tilltrip.models.gini_tree import Grower, Growth, Tree
-from tilltrip.models.scoring import as_lists
+from tilltrip.functions.arrays import as_shares
+from tilltrip.models import tree_pieces
+from tilltrip.models.cells import CELL, at_roots, join_cells, map_cells
 from tilltrip.models.training import TrainingSet
+from tilltrip.models.tree_pieces import BALLOTS, PIECES, ForestShape
 from tilltrip.session import broadcast_if_small, materialize
 
-# Votes are whole numbers, so their sum and any tie do not depend on the order of tasks.
-VOTES_PER_TREE = 1 << 24
-_MAX_DENSE_CELLS = 4_000_000
 _MIN_SAMPLE_PER_CLASS = 32
 
-# A cell is its trunk and the leaves on the way to it, such as "/17/4". ``depth`` counts the splits.
-_CELL = ["trunk", "path"]
-# A piece of a trunk has no ``tree``. A crown's ``votes`` stand at node * classes + class.
-_PIECES = """trunk int, path string, tree int,
-    features array<int>, thresholds array<double>, children array<int>,
-    vote_places array<int>, votes array<int>, gain_features array<int>, gains array<double>"""
-
 
 @dataclass(frozen=True)
 class ForestModel:
     """A fitted forest: a table with a row for every piece of a trunk and every crown."""
 
     pieces: DataFrame
-    trees: int
-    trunks: int
+    shape: ForestShape
     tiers: int
-    cell_rows: int
-    feature_count: int
-    class_count: int
     gives_probabilities: ClassVar[bool] = True
 
     def first(self, trees: int) -> ForestModel:
         """The forest that the same settings give with only this many trees."""
-        kept = F.coalesce("tree", "trunk") < trees
-        return replace(self, pieces=self.pieces.where(kept), trees=trees)
+        kept = self.pieces.where(F.coalesce("tree", "trunk") < trees)
+        return replace(self, pieces=kept, shape=self.shape._replace(trees=trees))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add each class's mean share in the visit's leaves as ``scores``."""
-        placed = _at_roots(rows.select("visit_id", "indices", "units"), min(self.trunks, self.trees))
-        trunks = self.pieces.where(F.col("tree").isNull())
+        shape = self.shape
+        placed = _planted(rows.select("visit_id", "indices", "units"), shape)
         for _ in range(self.tiers):
-            placed = materialize(_route(placed, trunks, self.cell_rows, self.feature_count))
-        crowns = self.pieces.where(F.col("tree").isNotNull())
-        vote = partial(_vote, self.feature_count, self.class_count)
-        ballots = _join_cells(placed, crowns, self.cell_rows, vote, "visit_id long, votes array<long>")
-        votes = F.array(*(F.sum(F.col("votes")[label]) for label in range(self.class_count)))
-        shares = F.transform("votes", lambda count: count / array_total(F.col("votes")))
-        totals = ballots.groupBy("visit_id").agg(votes.alias("votes"))
-        return rows.join(totals.select("visit_id", shares.alias("scores")), "visit_id")
+            placed = materialize(_route(placed, self.pieces.where(F.col("tree").isNull()), shape))
+        crowns = self.pieces.where(F.col("tree").isNotNull()).drop("gain_features", "gains")
+        vote = partial(tree_pieces.vote, shape)
+        votes = F.array(*(F.sum(F.col("votes")[label]) for label in range(shape.class_count)))
+        scores = (
+            join_cells(placed, crowns, shape.cell_rows, vote, BALLOTS)
+            .groupBy("visit_id")
+            .agg(as_shares(votes).alias("scores"))
+        )
+        return rows.join(scores, "visit_id")
 
     def importances(self) -> DataFrame:
         """Each used ``feature_index`` with its mean share of a tree's impurity decrease."""
-        on_trunk = F.sequence("trunk", F.lit(self.trees - 1), F.lit(self.trunks))
+        on_trunk = F.sequence("trunk", F.lit(self.shape.trees - 1), F.lit(self.shape.trunks))
         owners = F.when(F.col("tree").isNull(), on_trunk).otherwise(F.array("tree"))
         gain = F.inline(F.arrays_zip("gain_features", "gains")).alias("feature_index", "gain")
         shares = materialize(
@@ -99,12 +82,13 @@ class ForestModel:
     def save(self, path: str) -> dict[str, Any]:
         """Write the pieces under ``path`` and return the rest as a JSON document."""
         self.pieces.write.parquet(f"{path}/pieces", mode="overwrite")
-        return {name: value for name, value in vars(self).items() if name != "pieces"}
+        return {"shape": self.shape._asdict(), "tiers": self.tiers}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, document: dict[str, Any]) -> ForestModel:
         """The model that :meth:`save` wrote."""
-        return cls(spark.read.schema(_PIECES).parquet(f"{path}/pieces"), **document)
+        pieces = spark.read.schema(PIECES).parquet(f"{path}/pieces")
+        return cls(pieces, ForestShape(**document["shape"]), document["tiers"])
 
 
 @dataclass(frozen=True)
@@ -125,184 +109,60 @@ class RandomForest:
         """Extend the trunks until every cell is small, then grow the crowns."""
         cell_rows = max(self.cell_rows, _MIN_SAMPLE_PER_CLASS * training.class_count)
         counts = (training.feature_count, training.class_count)
-        placed = _at_roots(materialize(training.weighted()), min(self.trunks, self.trees))
-        tiers: list[DataFrame] = []
-        while not (crowded := self._crowded_cells(placed, cell_rows)).isEmpty():
-            tier, placed = self._split_cells(placed, crowded, cell_rows, len(tiers), counts[0])
+        shape = ForestShape(self.trees, self.trunks, self.max_depth, self.seed, cell_rows, *counts)
+        placed, tiers = _planted(materialize(training.weighted()), shape), []
+        while not (crowded := _crowded_cells(placed, shape)).isEmpty():
+            tier, placed = _split_cells(placed, crowded, shape)
             tiers.append(tier)
-        tasks = math.ceil(training.visits * self.trunks / cell_rows)
-        cells = _by_cell(placed.withColumn("key", _row_key()), tasks, F.lit(0))
-        crowns = materialize(cells.applyInArrow(lambda rows: self._crowns(rows, *counts), _PIECES))
-        pieces = reduce(DataFrame.unionByName, tiers, crowns)
-        return ForestModel(pieces, self.trees, self.trunks, len(tiers), cell_rows, *counts)
-
-    def _crowded_cells(self, placed: DataFrame, cell_rows: int) -> DataFrame:
-        """Each class of each cell that is too large, with the ``rate`` at which to sample it.
-
-        The rate is null where the cell cannot be split, being pure or at the depth limit.
-        """
-        cell = Window.partitionBy(*_CELL)
-        classes = F.count("*").over(cell)
-        can_split = (classes > 1) & (F.col("depth") < self._depth_limit)
-        rate = F.when(can_split, F.least(F.lit(1.0), cell_rows / classes / F.col("count")))
-        return materialize(
-            placed.groupBy(*_CELL, "depth", "label")
-            .count()
-            .withColumns({"rate": rate, "cell_size": F.sum("count").over(cell)})
-            .where(F.col("cell_size") > cell_rows)
-            .select(*_CELL, "label", "rate", F.lit(True).alias("crowded"))
-        )
-
-    def _split_cells(
-        self, placed: DataFrame, crowded: DataFrame, cell_rows: int, tier: int, feature_count: int
-    ) -> tuple[DataFrame, DataFrame]:
-        """The next tier of the trunks, and all rows in their new cells."""
-        rated = placed.join(broadcast_if_small(crowded), [*_CELL, "label"], "left")
-        lot = F.xxhash64(_row_key(), "trunk", F.lit(tier), F.lit(self.seed)) / 2.0**64 + 0.5
-        samples = _by_cell(rated.where(lot < F.col("rate")).withColumn("key", _row_key()), crowded.count(), F.lit(0))
-        pieces = materialize(samples.applyInArrow(lambda rows: self._trunk(rows, cell_rows, feature_count), _PIECES))
-        # A cell that cannot be split needs its class totals only.
-        is_final = F.col("crowded").isNotNull() & F.col("rate").isNull()
-        totals = (
-            rated.where(is_final)
-            .withColumns({name: F.slice(name, 1, 0) for name in ("indices", "units")})
-            .groupBy(*placed.drop("weight").columns)
-            .agg(F.sum("weight").alias("weight"))
-        )
-        others = rated.where(~is_final).select(*placed.columns)
-        routed = _route(others, pieces, cell_rows, feature_count)
-        return pieces, materialize(routed.unionByName(totals))
+        crowns = map_cells(placed, cell_rows, partial(tree_pieces.grow_crowns, shape), PIECES)
+        pieces = reduce(DataFrame.unionByName, tiers, materialize(crowns))
+        return ForestModel(pieces, shape, len(tiers))
 
-    @property
-    def _depth_limit(self) -> float:
-        return math.inf if self.max_depth is None else self.max_depth
 
-    def _random(self, rows: pa.Table, *stream: int) -> np.random.Generator:
-        return np.random.default_rng([self.seed, *stream, *rows["path"][0].as_py().encode()])
+def _planted(rows: DataFrame, shape: ForestShape) -> DataFrame:
+    return at_roots(rows, min(shape.trunks, shape.trees))
 
-    def _trunk(self, sample: pa.Table, cell_rows: int, feature_count: int) -> pa.Table:
-        """Split a cell's sample until each leaf stands for at most half a full cell."""
-        sample = sample.sort_by("key")
-        stands_for = 1 / sample["rate"].to_numpy()
-        growth = _grower(sample, feature_count).grow(
-            np.round(sample["weight"].to_numpy() * stands_for),
-            self._random(sample, 0, sample["trunk"][0].as_py()),
-            self._depth_limit - sample["depth"][0].as_py(),
-            loads=2 * stands_for / cell_rows,
-        )
-        return _piece(sample, None, growth, np.zeros(0))
 
-    def _crowns(self, rows: pa.Table, feature_count: int, class_count: int) -> pa.Table:
-        """Grow, in one cell, the crown of every tree on the cell's trunk."""
-        rows = rows.sort_by("key")
-        grower, labels, visits = _grower(rows, feature_count), rows["label"], rows["weight"].to_numpy()
-        crowns = []
-        for tree in range(rows["trunk"][0].as_py(), self.trees, self.trunks):
-            random = self._random(rows, 1, tree)
-            drawn = random.poisson(visits)
-            weights = (drawn if drawn.any() else visits).astype(float)
-            growth = grower.grow(weights, random, self._depth_limit - rows["depth"][0].as_py())
-            shares = weights / np.maximum(np.bincount(growth.leaves, weights), 1)[growth.leaves]
-            votes = np.bincount(growth.leaves * class_count + labels.to_numpy(), shares)
-            crowns.append(_piece(rows, tree, growth, np.round(votes * VOTES_PER_TREE)))
-        return pa.concat_tables(crowns)
+def _route(placed: DataFrame, trunks: DataFrame, shape: ForestShape) -> DataFrame:
+    """Move rows one tier down the trunks."""
+    route = partial(tree_pieces.route, shape, placed.columns)
+    return join_cells(placed, trunks, shape.cell_rows, route, placed.schema.simpleString())
 
 
-def _row_key() -> Column:
-    """Orders a cell's rows, so that a fit does not depend on the order of a shuffle."""
-    return F.xxhash64("indices", "units", "label")
+def _crowded_cells(placed: DataFrame, shape: ForestShape) -> DataFrame:
+    """Each class of each cell that is too large, with the ``rate`` at which to sample it.
 
-
-def _at_roots(rows: DataFrame, trunks: int) -> DataFrame:
-    trunk = F.explode(F.sequence(F.lit(0), F.lit(trunks - 1)))
-    return rows.select("*", trunk.alias("trunk"), F.lit("").alias("path"), F.lit(0).alias("depth"))
-
-
-def _by_cell(rows: DataFrame, groups: int, slice_no: Column) -> GroupedData:
-    """Group by cell and slice, dealing the groups out to the tasks in turn.
-
-    The groups are few and costly, so plain hashing would leave some tasks idle.
+    The rate is 0 where the cell cannot be split, being pure or at the depth limit.
     """
-    tasks = max(groups, rows.sparkSession.sparkContext.defaultParallelism)
-    task = (F.pmod(F.xxhash64("path", "slice"), F.lit(tasks)) + F.col("trunk")) % tasks
-    dealt = rows.withColumn("slice", slice_no).withColumn("task", task.cast("int"))
-    return dealt.repartitionById(tasks, "task").groupBy("task", *_CELL, "slice")
-
-
-def _join_cells(
-    placed: DataFrame,
-    pieces: DataFrame,
-    cell_rows: int,
-    apply: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType | str,
-) -> DataFrame:
-    """Apply each cell's pieces to its rows, in slices of about ``cell_rows`` rows."""
-    sizes = materialize(placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / cell_rows).alias("slices")))
-    groups = sizes.agg(F.sum("slices")).first()[0] or 0
-    sizes = broadcast_if_small(sizes)
-    salt = F.pmod(F.xxhash64(*placed.columns), F.col("slices"))
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    rows = _by_cell(placed.join(sizes, _CELL), groups, salt)
-    copies = _by_cell(pieces.drop("gain_features", "gains").join(sizes, _CELL), groups, every_slice)
-    return rows.cogroup(copies).applyInArrow(lambda left, right: apply(left, right), schema)
-
-
-def _route(placed: DataFrame, trunks: DataFrame, cell_rows: int, feature_count: int) -> DataFrame:
-    """Move rows one tier down. Rows whose cell has no piece in ``trunks`` stay."""
-    columns = placed.columns
-
-    def route(rows: pa.Table, pieces: pa.Table) -> pa.Table:
-        moved = {name: rows[name] for name in columns}
-        if len(rows) and len(pieces):
-            tree = _tree(pieces, 0)
-            leaves = np.concatenate([tree.walk(part) for part in _dense_parts(rows, feature_count)])
-            paths = [f"{rows['path'][0]}/{node}" for node in range(len(tree.features))]
-            moved["path"] = pa.array(paths).take(leaves)
-            moved["depth"] = rows["depth"].to_numpy() + tree.depths()[leaves]
-        return pa.table(moved)
-
-    return _join_cells(placed, trunks, cell_rows, route, placed.schema.simpleString())
-
-
-def _vote(feature_count: int, class_count: int, rows: pa.Table, crowns: pa.Table) -> pa.Table:
-    """Sum the votes of one cell's crowns for each of its visits."""
-    totals = [np.zeros((0, class_count), np.int64)]
-    for part in _dense_parts(rows, feature_count):
-        totals.append(np.zeros((len(part), class_count), np.int64))
-        for n in range(len(crowns)):
-            tree = _tree(crowns, n)
-            votes = np.zeros((len(tree.features), class_count), np.int32)
-            votes.put(_array(crowns, "vote_places", n), _array(crowns, "votes", n))
-            totals[-1] += votes.take(tree.walk(part), axis=0)
-    return pa.table({"visit_id": rows["visit_id"], "votes": as_lists(np.concatenate(totals))})
-
-
-def _dense_parts(rows: pa.Table, feature_count: int):
-    step = math.ceil(_MAX_DENSE_CELLS / feature_count)
-    for start in range(0, len(rows), step):
-        part = rows.slice(start, step)
-        yield Block.of(part["indices"], part["units"]).dense(feature_count)
-
-
-def _grower(rows: pa.Table, feature_count: int) -> Grower:
-    return Grower(Block.of(rows["indices"], rows["units"]), rows["label"].to_numpy(), feature_count)
-
-
-def _array(pieces: pa.Table, column: str, n: int) -> np.ndarray:
-    return pieces[column][n].values.to_numpy()
-
-
-def _tree(pieces: pa.Table, n: int) -> Tree:
-    return Tree(*(_array(pieces, name, n) for name in Tree._fields))
-
-
-def _piece(rows: pa.Table, tree: int | None, growth: Growth, votes: np.ndarray) -> pa.Table:
-    """One row of the pieces table, for the cell of ``rows``."""
-    arrays = growth.tree._asdict() | {
-        "vote_places": np.flatnonzero(votes).astype(np.int32),
-        "votes": votes[votes != 0].astype(np.int32),
-        "gain_features": np.flatnonzero(growth.gains).astype(np.int32),
-        "gains": growth.gains[growth.gains != 0],
-    }
-    cell = {"trunk": rows["trunk"][:1], "path": rows["path"][:1], "tree": pa.array([tree], pa.int32())}
-    return pa.table(cell | {name: as_lists(array[None]) for name, array in arrays.items()})
+    cell = Window.partitionBy(*CELL)
+    classes, rows = F.count("*").over(cell), F.col("count")
+    can_split = (classes > 1) & ~F.col("depth").eqNullSafe(shape.max_depth)
+    rate = F.when(can_split, F.least(F.lit(1.0), shape.cell_rows / classes / rows)).otherwise(0.0)
+    return materialize(
+        placed.groupBy(*CELL, "depth", "label")
+        .count()
+        .withColumns({"rate": rate, "cell_size": F.sum(rows).over(cell)})
+        .where(F.col("cell_size") > shape.cell_rows)
+        .select(*CELL, "label", "rate")
+    )
+
+
+def _split_cells(
+    placed: DataFrame, crowded: DataFrame, shape: ForestShape
+) -> tuple[DataFrame, DataFrame]:
+    """The next tier of the trunks, and all rows in their new cells."""
+    rated = placed.join(broadcast_if_small(crowded), [*CELL, "label"], "left")
+    lot = F.xxhash64("key", *CELL, F.lit(shape.seed)) / 2.0**64 + 0.5
+    grow = partial(tree_pieces.grow_trunk, shape)
+    tier = materialize(map_cells(rated.where(lot < F.col("rate")), shape.cell_rows, grow, PIECES))
+
+    # A crowded cell that cannot be split is a leaf, which needs its class totals only.
+    is_leaf = F.col("rate").eqNullSafe(0)
+    leaves = (
+        rated.where(is_leaf)
+        .withColumns({name: F.slice(name, 1, 0) for name in ("indices", "units")})
+        .groupBy(*placed.drop("key", "weight").columns)
+        .agg(F.min("key").alias("key"), F.sum("weight").alias("weight"))
+    )
+    routed = _route(rated.where(~is_leaf).select(*placed.columns), tier, shape)
+    return tier, materialize(routed.unionByName(leaves))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -9,11 +10,15 @@ import numpy as np
 from tilltrip.models.blocks import Block
 
 LEAF = -1
+_STEPS_BETWEEN_CHECKS = 6
 
 
 class Tree(NamedTuple):
-    """A row moves from node ``n`` to ``children[n]``, or to the node after it if the row's value
-    of ``features[n]`` exceeds ``thresholds[n]``. The root is node 0."""
+    """A binary tree whose root is node 0.
+
+    A row moves from node ``n`` to ``children[n]``, or to the node after that if its value of
+    ``features[n]`` exceeds ``thresholds[n]``. A leaf leads to itself.
+    """
 
     features: np.ndarray
     thresholds: np.ndarray
@@ -21,19 +26,16 @@ class Tree(NamedTuple):
 
     def walk(self, matrix: np.ndarray) -> np.ndarray:
         """The leaf of each row of a dense matrix."""
-        cells, leaves = matrix.reshape(-1), np.zeros(len(matrix), np.intp)
-        rows = np.arange(len(matrix))
-        nodes = leaves.copy()
+        features, children = self.features.astype(np.intp), self.children.astype(np.intp)
+        rows, reached = np.arange(len(matrix)), np.zeros(len(matrix), np.intp)
         while len(rows):
-            features = self.features.take(nodes)
-            leaves[rows] = nodes
-            inner = np.flatnonzero(features != LEAF)
-            rows, nodes = rows.take(inner), nodes.take(inner)
-            values = cells.take(rows * matrix.shape[1] + features.take(inner))
-            nodes = np.add(
-                self.children.take(nodes), values > self.thresholds.take(nodes), dtype=np.intp
-            )
-        return leaves
+            nodes, row_starts = reached.take(rows), rows * matrix.shape[1]
+            for _ in range(_STEPS_BETWEEN_CHECKS):
+                values = matrix.take(row_starts + features.take(nodes))
+                nodes = children.take(nodes) + (values > self.thresholds.take(nodes))
+            reached[rows] = nodes
+            rows = rows.compress(features.take(nodes) != LEAF)
+        return reached
 
     def depths(self) -> np.ndarray:
         """Each node's distance from the root."""
@@ -44,147 +46,144 @@ class Tree(NamedTuple):
         return depths
 
 
-class Growth(NamedTuple):
-    """A grown tree, the leaf of each row, and each feature's weighted impurity decrease."""
-
-    tree: Tree
-    leaves: np.ndarray
-    gains: np.ndarray
-
-
 class Grower:
-    """Grows trees by Gini impurity over the same labelled rows, all open nodes at a time.
+    """Grows one tree by Gini impurity, all its open leaves at a time.
+
+    The leaves share each draw of candidate features, so a step reads only those columns. Every path
+    from the root still meets independent draws, as with a draw per node. Leaves occupy numbered
+    slots, and a left child keeps its parent's, so a split moves only the few rows that go right.
 
-    The open nodes share each draw of candidate features, so a step reads only those columns. Every
-    path from the root still meets independent draws, as with a draw per node. A node that the draw
-    cannot split waits for the next one.
+    With ``loads``, a leaf is also closed once the loads of its rows sum to at most 1.
     """
 
-    def __init__(self, block: Block, labels: np.ndarray, feature_count: int) -> None:
-        self._labels = labels.astype(np.min_scalar_type(labels.max()))
-        self._class_count = int(labels.max()) + 1
-        self._feature_count = feature_count
-        self._rows = block.rows.astype(np.intp)
-        self._features = block.per_entry(block.features)
-        self._values = block.per_entry(block.values)
-        self._columns = block.starts[np.searchsorted(block.features, np.arange(feature_count + 1))]
-        # Rows with equal features get equal fingerprints. No split can part them.
-        run_prints = np.random.default_rng(0).random(len(block.features))
-        self._fingerprints = np.bincount(self._rows, block.per_entry(run_prints), block.size)
-
-    def grow(
+    def __init__(
         self,
+        block: Block,
+        labels: np.ndarray,
         weights: np.ndarray,
-        random: np.random.Generator,
-        max_depth: float,
+        feature_count: int,
         loads: np.ndarray | None = None,
-    ) -> Growth:
-        """Split until nodes are pure or ``max_depth`` deep, or their ``loads`` sum to at most 1."""
-        capacity = 2 * len(weights)
-        tree = Tree(np.full(capacity, LEAF, np.int32), np.zeros(capacity), np.zeros(capacity, np.int32))
-        depths, gains = np.zeros(capacity, int), np.zeros(self._feature_count)
-        node_of, node_count = np.zeros(len(weights), np.intp), 1
-        active = np.flatnonzero(weights)
-        while True:
-            nodes = node_of.take(active)
-            is_open = self._mixed(active, nodes, node_count) & (depths[:node_count] < max_depth)
-            if loads is not None:
-                is_open &= np.bincount(nodes, loads[active], node_count) > 1
-            active = active[is_open.take(nodes)]
-            if not len(active):
-                return Growth(Tree(*(part[:node_count] for part in tree)), node_of, gains)
-
-            open_nodes = np.flatnonzero(is_open)
-            slot_of = np.full(len(weights), -1)
-            slot_of[active] = (is_open.cumsum() - 1).take(node_of.take(active))
-            entries = self._draw_entries(slot_of, random)
-            slots, features, thresholds, decrease = self._best_splits(
-                entries, slot_of, active, weights
-            )
-            parents = open_nodes[slots]
-            tree.features[parents], tree.thresholds[parents] = features, thresholds
-            tree.children[parents] = node_count + 2 * np.arange(len(parents))
-            depths[node_count:][: 2 * len(parents)] = np.repeat(depths[parents] + 1, 2)
-            node_count += 2 * len(parents)
-            np.add.at(gains, features, decrease)
-            self._move_down(tree, node_of, active, entries)
-
-    def _mixed(self, rows: np.ndarray, nodes: np.ndarray, node_count: int) -> np.ndarray:
-        """Whether each node's rows differ both in label and in features."""
-        varies = np.zeros((2, node_count), bool)
-        for flags, trait in zip(varies, (self._labels, self._fingerprints)):
-            traits, any_one = trait.take(rows), np.empty(node_count, trait.dtype)
-            any_one[nodes] = traits
-            flags[nodes[traits != any_one.take(nodes)]] = True
-        return varies[0] & varies[1]
-
-    def _draw_entries(self, slot_of: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """Open rows' entries of newly drawn features, by node, feature and descending value."""
+    ) -> None:
+        size = block.size
+        self._labels, self._weights = labels.astype(np.min_scalar_type(labels.max())), weights
+        self._loads = np.ones(size) if loads is None else loads
+        rows = block.rows.astype(np.intp)
+        entries = rows, block.per_entry(block.features), block.per_entry(block.values)
+        weighted = (weights > 0).take(rows).nonzero()[0]
+        self._entries = tuple(part.take(weighted) for part in entries)
+        self._slot_of_row, self._slots = np.zeros(size, np.intp), 1
+        self._node, self._depth = np.zeros((2, size), np.intp)
+        self._weight, self._squares, self._load = np.zeros((3, size))
+        self._is_open = np.zeros(size, bool)
+        self._classes = np.zeros((size, int(labels.max()) + 1))
+        self._classes[0], self._load[0] = np.bincount(labels, weights), self._loads.sum()
+        nodes = np.arange(2 * size, dtype=np.int32)
+        self._tree = Tree(np.full_like(nodes, LEAF), np.full(len(nodes), np.inf), nodes)
+        self.gains = np.zeros(feature_count)
+
+    @property
+    def tree(self) -> Tree:
+        """The tree so far. :attr:`gains` has each feature's weighted impurity decrease in it."""
+        return Tree(*(part[: 2 * self._slots - 1] for part in self._tree))
+
+    @property
+    def leaves(self) -> np.ndarray:
+        """The leaf of each row that has weight."""
+        return self._node[self._slot_of_row]
+
+    def grow(self, random: np.random.Generator, max_depth: float) -> Grower:
+        """Split until no feature can improve a leaf. A draw that splits nothing is widened."""
+        feature_count = len(self.gains)
+        tried = usual = math.isqrt(feature_count)
+        self._review(np.zeros(1, np.intp), max_depth)
         while True:
-            drawn = random.choice(self._feature_count, int(self._feature_count**0.5), replace=False)
-            starts, lengths = self._columns[drawn], self._columns[drawn + 1] - self._columns[drawn]
-            entries = np.repeat(starts - lengths.cumsum() + lengths, lengths) + np.arange(lengths.sum())
-            slots = slot_of.take(self._rows.take(entries))
-            kept = np.flatnonzero(slots >= 0)
-            if len(kept):
-                narrow = slots.take(kept).astype(np.min_scalar_type(slots.max()))
-                return entries.take(kept.take(narrow.argsort(kind="stable")))
-
-    def _best_splits(
-        self, entries: np.ndarray, slot_of: np.ndarray, active: np.ndarray, weights: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Slot, feature, threshold and impurity decrease of each node that the entries can split.
-
-        A side's purity is its sum of squared class weights over its weight. Running sums along a
-        column move the rows to the right side one by one.
-        """
-        cells = slot_of.take(active) * self._class_count + self._labels.take(active)
-        totals = np.bincount(cells, weights.take(active), (slot_of.max() + 1) * self._class_count)
-        by_node = totals.reshape(-1, self._class_count)
-        node_weight, node_squares = np.einsum("nc->n", by_node), np.einsum("nc,nc->n", by_node, by_node)
-
-        rows, features, values = (
-            part.take(entries) for part in (self._rows, self._features, self._values)
-        )
-        slots, labels, weight = slot_of.take(rows), self._labels.take(rows), weights.take(rows)
-        column = slots * self._feature_count + features
-        column_starts = _run_starts(column)
-
-        by_label = labels.argsort(kind="stable")
-        class_runs = _run_starts((column * self._class_count + labels).take(by_label))
-        own_right = np.empty(len(entries))
-        own_right[by_label] = _running_sums(weight.take(by_label), class_runs)
-        own_left = totals.take(slots * self._class_count + labels) - own_right
-        right = _running_sums(weight, column_starts)
-        right_squares = _running_sums(weight * (2 * own_right - weight), column_starts)
-        left_loss = _running_sums(weight * (2 * own_left + weight), column_starts)
-
-        below = np.append(values[1:], 0.0)
-        below[column_starts - 1] = 0
-        cuts = np.flatnonzero((below < values) & (right < node_weight.take(slots)))
-        slots, right = slots.take(cuts), right.take(cuts)
-        left_squares = node_squares.take(slots) - left_loss.take(cuts)
-        purity = right_squares.take(cuts) / right + left_squares / (node_weight.take(slots) - right)
-
-        highest = np.zeros(len(by_node))
+            changed = self._split(*self._columns(random.permutation(feature_count)[:tried]))
+            if not len(changed) and tried >= feature_count:
+                return self
+            self._review(changed, max_depth)
+            tried = usual if len(changed) else 2 * tried
+
+    def _review(self, slots: np.ndarray, max_depth: float) -> None:
+        classes = self._classes.take(slots, axis=0)
+        self._weight[slots] = weight = np.einsum("sc->s", classes)
+        self._squares[slots] = squares = np.einsum("sc,sc->s", classes, classes)
+        has_room = (self._depth[slots] < max_depth) & (self._load[slots] > 1)
+        self._is_open[slots] = has_room & (squares < weight**2)
+
+    def _columns(self, drawn: np.ndarray) -> list[np.ndarray]:
+        """Rows, features and values in the open leaves, by leaf, feature and descending value."""
+        rows, features, _ = entries = self._entries
+        places = _ranges(features.searchsorted(drawn), features.searchsorted(drawn + 1))
+        slots = self._slot_of_row.take(rows.take(places))
+        kept = self._is_open.take(slots).nonzero()[0]
+        if 2 * len(kept) < len(places):
+            live = self._is_open.take(self._slot_of_row.take(rows)).nonzero()[0]
+            self._entries = tuple(part.take(live) for part in entries)
+        order = slots.take(kept).astype(np.min_scalar_type(self._slots)).argsort(kind="stable")
+        places = places.take(kept.take(order))
+        return [part.take(places) for part in entries]
+
+    def _split(self, rows: np.ndarray, features: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Split each leaf at its best cut among these entries, and return the changed slots."""
+        slots = self._slot_of_row.take(rows)
+        columns = slots * len(self.gains) + features
+        starts = _run_starts(columns)
+        below = np.roll(values, -1)
+        below[starts - 1] = 0
+        purity = np.where(below < values, self._purity(rows, slots, columns, starts), 0)
+
+        highest = np.zeros(self._slots)
         np.maximum.at(highest, slots, purity)
-        winners = np.flatnonzero(purity == highest.take(slots))
-        winners = winners[_run_starts(slots[winners])]
-        slots, best = slots[winners], cuts[winners]
-        decrease = np.maximum(purity[winners] - node_squares[slots] / node_weight[slots], 0)
-        return slots, features[best], (values[best] + below[best]) / 2, decrease
-
-    def _move_down(
-        self, tree: Tree, node_of: np.ndarray, active: np.ndarray, entries: np.ndarray
-    ) -> None:
-        """Move the rows of newly split nodes to their children."""
-        rows = self._rows.take(entries)
-        nodes = node_of.take(rows)
-        tested = tree.features.take(nodes) == self._features.take(entries)
-        goes_right = rows[tested & (self._values.take(entries) > tree.thresholds.take(nodes))]
-        nodes = node_of.take(active)
-        node_of[active] = np.maximum(nodes, tree.children.take(nodes))
-        node_of[goes_right] += 1
+        best = ((purity == highest.take(slots)) & (purity > 0)).nonzero()[0]
+        best = best[_run_starts(slots[best])]
+        left, right = slots[best], self._slots + np.arange(len(best))
+        decrease = np.maximum(purity[best] - self._squares[left] / self._weight[left], 0)
+        np.add.at(self.gains, features[best], decrease)
+
+        parents = self._node[left]
+        self._tree.features[parents] = features[best]
+        self._tree.thresholds[parents] = (values[best] + below[best]) / 2
+        self._tree.children[parents] = self._node[left] = 2 * right - 1
+        self._node[right] = 2 * right
+        self._depth[left] = self._depth[right] = self._depth[left] + 1
+        self._slots += len(best)
+        first = starts[starts.searchsorted(best, side="right") - 1]
+        self._move(rows[_ranges(first, best + 1)], right.repeat(best + 1 - first))
+        return np.concatenate([left, right])
+
+    def _purity(
+        self, rows: np.ndarray, slots: np.ndarray, columns: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """Both sides' squared class weights over their weight, for a cut behind each entry.
+
+        Running sums along a column move its rows to the right side one by one.
+        """
+        labels, weights = self._labels.take(rows), self._weights.take(rows)
+        class_count, by_label = self._classes.shape[1], labels.argsort(kind="stable")
+        class_starts = _run_starts((columns * class_count + labels).take(by_label))
+        own_right = np.empty(len(rows))
+        own_right[by_label] = _running_sums(weights.take(by_label), class_starts)
+        own_left = self._classes.take(slots * class_count + labels) - own_right
+
+        right = _running_sums(weights, starts)
+        left = self._weight.take(slots) - right
+        gained = _running_sums(weights * (2 * own_right - weights), starts)
+        kept = self._squares.take(slots) - _running_sums(weights * (2 * own_left + weights), starts)
+        return (gained / right + kept / np.maximum(left, 1)) * (left > 0)
+
+    def _move(self, rows: np.ndarray, slots: np.ndarray) -> None:
+        labels, weights, loads = self._labels[rows], self._weights[rows], self._loads[rows]
+        for sign, place in ((-1, self._slot_of_row[rows]), (1, slots)):
+            cells = place * self._classes.shape[1] + labels
+            np.add.at(self._classes.reshape(-1), cells, sign * weights)
+            np.add.at(self._load, place, sign * loads)
+        self._slot_of_row[rows] = slots
+
+
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The ranges from each start to its stop, one after another."""
+    lengths = stops - starts
+    return (stops - lengths.cumsum()).repeat(lengths) + np.arange(lengths.sum())
 
 
 def _run_starts(keys: np.ndarray) -> np.ndarray:

@@ -7,7 +7,6 @@ a thousand units, which ends the fit early, and its SVM repeats every pass for e
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -17,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tilltrip.models.descent import Descent
 from tilltrip.models.scoring import softmax, with_scores
 from tilltrip.models.training import Examples, Passes, TrainingSet
 
@@ -25,9 +25,9 @@ Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 # The hinge's corner is rounded this far to each side, which adds at most a quarter of it to a loss.
 HINGE_ROUNDING = 0.05
-_HISTORY = 20
-_SUFFICIENT_DECREASE = 1e-4
-_PROGRESS_WINDOW = 5
+FIRST_STAGE_UNITS = 256.0
+_STAGE_GROWTH = 8
+_EARLY_STAGE_SLACK = 5
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ class LinearSvm:
     """
 
     l2: float = 1e-3
-    max_passes: int = 200
+    max_passes: int = 500
     tolerance: float = 1e-4
 
     def fit(self, training: TrainingSet) -> LinearModel:
@@ -108,78 +108,60 @@ def _hinge_loss(margins: np.ndarray, is_own: np.ndarray) -> tuple[np.ndarray, np
     return losses.sum(axis=0), -signs * slope
 
 
-def _loss_and_gradient(loss: Loss, weights: np.ndarray, examples: Examples) -> np.ndarray:
-    """A block's gradient, flattened, with its loss at the end."""
-    is_own = examples.labels == np.arange(len(weights))[:, None]
-    losses, slopes = loss(examples.block.times(weights), is_own)
-    gradient = examples.block.transposed_times(slopes * examples.weights, weights.shape[1])
-    return np.append(gradient, losses @ examples.weights)
+def _sizes(examples: Examples) -> np.ndarray:
+    """Each row's units. The passes keep them as the blocks' state."""
+    block = examples.block
+    return np.bincount(block.rows, block.per_entry(block.values))
+
 
+def _largest_size(examples: Examples) -> np.ndarray:
+    return examples.state.max()
 
-def _class_units(shape: tuple[int, int], examples: Examples) -> np.ndarray:
-    """A block's units per class and feature."""
+
+def _class_units(examples: Examples, shape: tuple[int, int]) -> np.ndarray:
+    """A block's units per class and feature, as the first stage sees them."""
     is_own = examples.labels == np.arange(shape[0])[:, None]
-    return examples.block.transposed_times(is_own * examples.weights, shape[1])
+    shrink = np.minimum(FIRST_STAGE_UNITS / examples.state, 1)
+    return examples.block.transposed_times(is_own * (shrink * examples.weights), shape[1])
+
+
+def _loss_and_gradient(
+    examples: Examples, loss: Loss, weights: np.ndarray, stage_units: float
+) -> np.ndarray:
+    """A block's gradient, flattened, with its loss at the end."""
+    block, shrink = examples.block, np.minimum(stage_units / examples.state, 1)
+    is_own = examples.labels == np.arange(len(weights))[:, None]
+    losses, slopes = loss(block.times(weights) * shrink, is_own)
+    gradient = block.transposed_times(slopes * (shrink * examples.weights), weights.shape[1])
+    return np.append(gradient, losses @ examples.weights)
 
 
 def _fit(
     training: TrainingSet, loss: Loss, l2: float, max_passes: int, tolerance: float
 ) -> np.ndarray:
+    """Minimise the summed loss and penalty.
+
+    A huge visit makes the objective so steep that a descent from zero stalls. Early stages scale
+    such visits down, less and less, and the last stage takes every visit as it is.
+    """
     shape = (training.class_count, training.feature_count + 1)
     penalty = np.append(np.full(training.feature_count, l2), 0)
     with Passes(training) as passes:
 
-        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            sums = passes.total(partial(_loss_and_gradient, loss, weights))
+        def objective(stage_units: float, weights: np.ndarray) -> tuple[float, np.ndarray]:
+            sums = passes.total(_loss_and_gradient, loss, weights, stage_units)
             value = sums[-1] + np.sum(penalty * weights**2) / 2
             return value, sums[:-1].reshape(shape) + penalty * weights
 
+        passes.update(_sizes)
+        largest = passes.total(_largest_size, merge=np.maximum)
         # Common features take short steps and rare ones long steps. The minimum is the same.
-        units = passes.total(partial(_class_units, shape))
-        stiffness = (units + units.mean(axis=0)) / 2 + np.maximum(penalty, 1)
-        return _minimise(objective, 1 / stiffness, max_passes, tolerance)
-
-
-def _minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
-    scale: np.ndarray,
-    max_passes: int,
-    tolerance: float,
-) -> np.ndarray:
-    """L-BFGS from zero with a backtracking line search and a diagonal first guess ``scale``."""
-    point = np.zeros_like(scale)
-    value, gradient = objective(point)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_HISTORY)
-    recent = deque([np.inf], maxlen=_PROGRESS_WINDOW)
-    step = -scale * gradient
-    for _ in range(max_passes - 1):
-        promised = np.sum(gradient * step)
-        if value + promised >= value or recent[0] - value <= _PROGRESS_WINDOW * tolerance * value:
-            break
-        new_value, new_gradient = objective(point + step)
-        if new_value > value + _SUFFICIENT_DECREASE * promised:
-            step = step / 4
-            continue
-        if np.sum(step * (new_gradient - gradient)) > 0:
-            history.append((step, new_gradient - gradient))
-        recent.append(value)
-        point, value, gradient = point + step, new_value, new_gradient
-        step = _newton_step(gradient, history, scale)
-    return point
-
-
-def _newton_step(
-    gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]], scale: np.ndarray
-) -> np.ndarray:
-    """The two-loop recursion over past steps and the gradient changes they brought."""
-    direction, shares = -gradient, []
-    for step, change in reversed(history):
-        shares.append(np.sum(step * direction) / np.sum(step * change))
-        direction = direction - shares[-1] * change
-    direction = direction * scale
-    if history:
-        step, change = history[-1]
-        direction *= np.sum(step * change) / np.sum(change * scale * change)
-    for step, change in history:
-        direction += (shares.pop() - np.sum(change * direction) / np.sum(step * change)) * step
-    return direction
+        units = passes.total(_class_units, shape)
+        descent = Descent(1 / ((units + units.mean(axis=0)) / 2 + np.maximum(penalty, 1)))
+        stage_units, passes_left = FIRST_STAGE_UNITS, max_passes
+        while stage_units < largest and passes_left > 1:
+            stage, rough = partial(objective, stage_units), _EARLY_STAGE_SLACK * tolerance
+            passes_left -= descent.minimise(stage, passes_left // 2, rough)
+            stage_units *= _STAGE_GROWTH
+        descent.minimise(partial(objective, np.inf), passes_left, tolerance)
+        return descent.point

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltrip.models.blocks import Block
+from tilltrip.tasks import as_lists
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:
@@ -16,12 +17,6 @@ def softmax(margins: np.ndarray) -> np.ndarray:
     return odds / sum(odds)
 
 
-def as_lists(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as an Arrow list column."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
 def with_scores(rows: DataFrame, score: Callable[[Block], np.ndarray]) -> DataFrame:
     """Add ``scores``, one per class, to a batch or a stream of feature rows."""
 

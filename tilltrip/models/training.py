@@ -11,7 +11,8 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple, TypeVar
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,7 @@ from pyspark.sql import functions as F
 
 from tilltrip.models.blocks import Block
 from tilltrip.session import shared_folder
-from tilltrip.tasks import regroup
-
-Total = TypeVar("Total")
+from tilltrip.tasks import for_many_tasks, regroup
 
 BLOCK_ROWS = 32_000
 # A task with fewer rows spends its time on start-up; one with more is slow to redo when lost.
@@ -43,8 +42,13 @@ class TrainingSet:
     class_count: int
 
     def weighted(self) -> DataFrame:
-        """The distinct rows, each with the ``weight`` of its visits. Small baskets recur often."""
-        return self.rows.groupBy("indices", "units", "label").agg(F.count("*").alias("weight"))
+        """The distinct rows, each with the ``weight`` of its visits. Small baskets recur often.
+
+        Learners order rows by ``key``, so that a fit does not depend on the order of a shuffle.
+        """
+        content = ("indices", "units", "label")
+        distinct = self.rows.groupBy(*content).agg(F.count("*").alias("weight"))
+        return distinct.withColumn("key", F.xxhash64(*content))
 
 
 class Examples(NamedTuple):
@@ -69,7 +73,6 @@ class Passes:
         tasks = max(2, busy, math.ceil(training.visits / MAX_TASK_ROWS))
         packed = (
             training.weighted()
-            .withColumn("key", F.xxhash64("indices", "units", "label"))
             .repartition(tasks, "key")
             .sortWithinPartitions("key")
             .mapInArrow(_pack, "examples binary")
@@ -86,18 +89,23 @@ class Passes:
         self._release()
 
     def total(
-        self, measure: Callable[[Examples], Total], merge: Callable[[Total, Total], Total] = np.add
-    ) -> Total:
-        """Measure every block and merge the results."""
-        measured = self._blocks.map(lambda stored: measure(_restore(stored)))
+        self,
+        measure: Callable[..., np.ndarray],
+        *arguments: object,
+        merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
+    ) -> np.ndarray:
+        """Call ``measure(examples, *arguments)`` on every block and merge the results."""
+        apply = _on_stored(measure)
+        measured = self._blocks.map(lambda stored: apply(stored, *arguments))
         total = measured.treeReduce(merge, self._merge_depth)
         self._release()
         return total
 
-    def update(self, new_state: Callable[[Examples], np.ndarray]) -> None:
-        """Replace every block's state. The work is done during the next pass."""
+    def update(self, new_state: Callable[..., np.ndarray], *arguments: object) -> None:
+        """Set every block's state to ``new_state(examples, *arguments)``, during the next pass."""
+        apply = _on_stored(new_state)
         self._superseded.append(self._blocks)
-        self._keep(self._blocks.map(lambda stored: (*stored[:3], new_state(_restore(stored)))))
+        self._keep(self._blocks.map(lambda stored: (*stored[:3], apply(stored, *arguments))))
 
     def _keep(self, blocks: RDD) -> None:
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
@@ -115,5 +123,11 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"examples": [pickle.dumps(stored)]})
 
 
-def _restore(stored: tuple) -> Examples:
-    return Examples(Block(*stored[0]), *stored[1:])
+@cache
+def _on_stored(function: Callable[..., np.ndarray]) -> Callable[..., np.ndarray]:
+    """Adapt a function of :class:`Examples` to the plain tuples in which they are cached."""
+
+    def apply(stored: tuple, *arguments: object) -> np.ndarray:
+        return function(Examples(Block(*stored[0]), *stored[1:]), *arguments)
+
+    return for_many_tasks(apply)

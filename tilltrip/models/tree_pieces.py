@@ -1,0 +1,129 @@
+"""What a task does with one cell of a forest: grow pieces of trees, route rows, or vote."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from tilltrip.models.blocks import Block
+from tilltrip.models.gini_tree import Grower, Tree
+from tilltrip.tasks import as_lists
+
+# A piece of a trunk has no ``tree``. A crown's ``votes`` stand at node * classes + class.
+PIECES = """trunk int, path string, tree int,
+    features array<int>, thresholds array<double>, children array<int>,
+    vote_places array<int>, votes array<int>, gain_features array<int>, gains array<double>"""
+BALLOTS = "visit_id bigint, votes array<bigint>"
+
+# Votes are whole numbers, so their sum and any tie do not depend on the order of tasks.
+_VOTES_PER_TREE = 1 << 24
+_MAX_DENSE_CELLS = 4_000_000
+
+
+class ForestShape(NamedTuple):
+    """What every task must know about a forest. Tree ``n`` stands on trunk ``n % trunks``."""
+
+    trees: int
+    trunks: int
+    max_depth: int | None
+    seed: int
+    cell_rows: int
+    feature_count: int
+    class_count: int
+
+
+def grow_trunk(shape: ForestShape, sample: pa.Table) -> pa.Table:
+    """Split a crowded cell's sample until each leaf stands for at most half a full cell."""
+    sample = sample.sort_by("key")
+    block, labels = Block.of(sample["indices"], sample["units"]), sample["label"].to_numpy()
+    stands_for = 1 / sample["rate"].to_numpy()
+    weights = np.round(sample["weight"].to_numpy() * stands_for)
+    grower = Grower(block, labels, weights, shape.feature_count, 2 * stands_for / shape.cell_rows)
+    grower.grow(_random(shape, sample, stream=0), _depth_left(shape, sample))
+    return _piece(sample, None, grower, votes=np.zeros(0))
+
+
+def grow_crowns(shape: ForestShape, rows: pa.Table) -> pa.Table:
+    """Grow a crown for every tree on the cell's trunk, each from a Poisson bootstrap of visits."""
+    rows = rows.sort_by("key")
+    block, labels = Block.of(rows["indices"], rows["units"]), rows["label"].to_numpy()
+    visits = rows["weight"].to_numpy()
+    crowns = []
+    for tree in range(rows["trunk"][0].as_py(), shape.trees, shape.trunks):
+        random = _random(shape, rows, stream=1 + tree)
+        drawn = random.poisson(visits)
+        weights = (drawn if drawn.any() else visits).astype(float)
+        grower = Grower(block, labels, weights, shape.feature_count)
+        leaves = grower.grow(random, _depth_left(shape, rows)).leaves
+        shares = weights / np.bincount(leaves, weights)[leaves]
+        votes = np.bincount(leaves * shape.class_count + labels, shares)
+        crowns.append(_piece(rows, tree, grower, np.round(votes * _VOTES_PER_TREE)))
+    return pa.concat_tables(crowns)
+
+
+def route(shape: ForestShape, columns: list[str], rows: pa.Table, trunk: pa.Table) -> pa.Table:
+    """Move rows through their cell's piece of the trunk. Without one, they stay."""
+    moved = {name: rows[name] for name in columns}
+    if len(rows) and len(trunk):
+        tree = _tree(trunk, 0)
+        leaves = np.concatenate([tree.walk(part) for part in _dense_parts(shape, rows)])
+        paths = [f"{rows['path'][0]}/{node}" for node in range(len(tree.features))]
+        moved["path"] = pa.array(paths).take(leaves)
+        moved["depth"] = rows["depth"].to_numpy() + tree.depths()[leaves]
+    return pa.table(moved)
+
+
+def vote(shape: ForestShape, rows: pa.Table, crowns: pa.Table) -> pa.Table:
+    """Sum the votes of a cell's crowns for each of its visits."""
+    totals = [np.zeros((0, shape.class_count), np.int64)]
+    for part in _dense_parts(shape, rows):
+        totals.append(np.zeros((len(part), shape.class_count), np.int64))
+        for n in range(len(crowns)):
+            tree = _tree(crowns, n)
+            votes = np.zeros((len(tree.features), shape.class_count), np.int32)
+            votes.put(_array(crowns, "vote_places", n), _array(crowns, "votes", n))
+            totals[-1] += votes.take(tree.walk(part), axis=0)
+    return pa.table({"visit_id": rows["visit_id"], "votes": as_lists(np.concatenate(totals))})
+
+
+def _random(shape: ForestShape, rows: pa.Table, stream: int) -> np.random.Generator:
+    """Random numbers that depend on the cell, not on the task, so a retry grows the same piece."""
+    trunk, path = rows["trunk"][0].as_py(), rows["path"][0].as_py()
+    return np.random.default_rng([shape.seed, stream, trunk, *path.encode()])
+
+
+def _depth_left(shape: ForestShape, rows: pa.Table) -> float:
+    return math.inf if shape.max_depth is None else shape.max_depth - rows["depth"][0].as_py()
+
+
+def _dense_parts(shape: ForestShape, rows: pa.Table) -> Iterator[np.ndarray]:
+    step = math.ceil(_MAX_DENSE_CELLS / shape.feature_count)
+    for start in range(0, len(rows), step):
+        part = rows.slice(start, step)
+        yield Block.of(part["indices"], part["units"]).dense(shape.feature_count)
+
+
+def _array(pieces: pa.Table, column: str, n: int) -> np.ndarray:
+    return pieces[column][n].values.to_numpy()
+
+
+def _tree(pieces: pa.Table, n: int) -> Tree:
+    return Tree(*(_array(pieces, name, n) for name in Tree._fields))
+
+
+def _piece(rows: pa.Table, tree: int | None, grown: Grower, votes: np.ndarray) -> pa.Table:
+    """One row of :data:`PIECES`, for the cell of ``rows``."""
+    arrays = grown.tree._asdict() | {
+        "vote_places": np.flatnonzero(votes).astype(np.int32),
+        "votes": votes[votes != 0].astype(np.int32),
+        "gain_features": np.flatnonzero(grown.gains).astype(np.int32),
+        "gains": grown.gains[grown.gains != 0],
+    }
+    return pa.table(
+        {"trunk": rows["trunk"][:1], "path": rows["path"][:1], "tree": pa.array([tree], pa.int32())}
+        | {name: as_lists(array[None]) for name, array in arrays.items()}
+    )

@@ -1,9 +1,12 @@
 """Cleaning of scan lines, and accounts of what the cleaning changes."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltrip.functions.scans import bought_units, returned_units, sum_or_zero
+from tilltrip.functions.scans import bought_units, from_train, returned_units, sum_or_zero
+from tilltrip.operators.partitioning import per_visit
 from tilltrip.schemas import TEST, TRAIN
 
 
@@ -46,6 +49,22 @@ def clean_lines(train: DataFrame, test: DataFrame) -> DataFrame:
     return zero_returns(stack_lines(drop_repeats(train), test))
 
 
+def per_clean_visit(lines: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Drop the train repeats from raw lines and apply aggregates by visit, in a shared shuffle.
+
+    ``lines`` are train lines or stacked lines. Quantities reach ``reduce`` with their sign.
+    """
+
+    def without_repeats(part: DataFrame) -> DataFrame:
+        if "source" not in part.columns:
+            return drop_repeats(part)
+        # Its own line number keeps a test line from equalling any other.
+        apart = part.withColumn("test_line", F.when(~from_train(), F.col("line_no")))
+        return drop_repeats(apart).drop("test_line")
+
+    return per_visit(lines, lambda part: reduce(without_repeats(part)))
+
+
 def repeat_audit(lines: DataFrame) -> DataFrame:
     """One row with the number of lines before and after dropping repeats."""
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tilltrip.functions.arrays import literal_array
 from tilltrip.functions.scans import bought_units
+from tilltrip.operators.cleaning import per_clean_visit
 from tilltrip.operators.visits import labelled_visits
 from tilltrip.session import materialize
 
@@ -43,12 +44,13 @@ def _estimate_distinct(column: str) -> Column:
 
 
 def basket_size_quantiles(train: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
-    """Estimated percentiles of bought units per visit, for each trip type."""
+    """Estimated percentiles of cleaned units per visit, for each trip type."""
     fractions = [percent / 100 for percent in percents]
     quantiles = F.percentile_approx("units", fractions, round(1 / QUANTILE_RANK_ERROR))
     pairs = F.arrays_zip(literal_array(percents, "int"), "quantiles")
+    size = F.sum(bought_units()).alias("units")
     return (
-        labelled_visits(train, F.sum(bought_units()).alias("units"))
+        per_clean_visit(train, lambda kept: labelled_visits(kept, size))
         .groupBy("trip_type")
         .agg(F.count("*").alias("visits"), quantiles.alias("quantiles"))
         .select("trip_type", "visits", F.inline(pairs).alias("percent", "units"))

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilltrip.functions.arrays import array_total, dense_slice, literal_array, ml_vector
+from tilltrip.functions.arrays import array_total, as_shares, dense_slice, literal_array, ml_vector
 from tilltrip.functions.scans import (
     bought_units,
     fineline_code,
@@ -21,7 +21,7 @@ from tilltrip.functions.scans import (
     split_name,
     weekday_position,
 )
-from tilltrip.operators.cleaning import clean_lines, stack_lines
+from tilltrip.operators.cleaning import per_clean_visit, stack_lines
 from tilltrip.operators.ordering import with_position
 from tilltrip.operators.vocabulary import FeatureSet, FeatureSpace
 from tilltrip.session import broadcast_if_small, materialize
@@ -73,13 +73,9 @@ class VisitFeatures:
 
     def as_shares(self) -> DataFrame:
         """Each visit that has units, with its categories' ``indices`` and ``shares``."""
-        total = F.col("total")
-        shares = F.transform(self._without_weekday("units"), lambda units: units / total)
-        indices = self._without_weekday("indices")
-        return (
-            self.rows.withColumn("total", self.category_units())
-            .where(total > 0)
-            .select("visit_id", indices.alias("indices"), shares.alias("shares"))
+        indices, units = self._without_weekday("indices"), self._without_weekday("units")
+        return self.rows.where(F.get("indices", 0) < len(self.space.categories)).select(
+            "visit_id", indices.alias("indices"), as_shares(units).alias("shares")
         )
 
     def as_vectors(self) -> DataFrame:
@@ -165,8 +161,13 @@ def assemble_features(totals: DataFrame, space: FeatureSpace, *extras: Column) -
 
 def build_features(train: DataFrame, test: DataFrame, feature_set: FeatureSet) -> VisitFeatures:
     """Clean raw train and test lines and encode them together, so both get the same columns."""
-    space = FeatureSpace.of_lines(stack_lines(train, test), feature_set)
-    return assemble_features(feature_totals(clean_lines(train, test), feature_set), space)
+    lines = stack_lines(train, test)
+    space = FeatureSpace.of_lines(lines, feature_set)
+
+    def encode(kept: DataFrame) -> DataFrame:
+        return assemble_features(feature_totals(kept, feature_set), space).rows
+
+    return VisitFeatures(per_clean_visit(lines, encode), space)
 
 
 def pair_totals(lines: DataFrame) -> DataFrame:
@@ -188,17 +189,21 @@ def pair_vocabulary(lines: DataFrame) -> DataFrame:
 
 
 def pair_vectors(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One sparse row per visit over the pairs of :func:`pair_vocabulary`."""
-    return (
-        pair_totals(lines)
-        .join(broadcast_if_small(vocabulary), ["department", "fineline"], "left")
-        .groupBy("visit_id")
-        .agg(first_of_visit("trip_type"), positive_entries("feature_index").alias("entries"))
-        .select(
-            "visit_id",
-            "trip_type",
-            F.lit(vocabulary.count()).alias("feature_count"),
-            F.col("entries.feature_index").alias("indices"),
-            F.col("entries.units").alias("units"),
+    """Clean raw stacked lines into one sparse row per visit, over a :func:`pair_vocabulary`."""
+    lookup = broadcast_if_small(vocabulary)
+
+    def encode(kept: DataFrame) -> DataFrame:
+        return (
+            pair_totals(kept)
+            .join(lookup, ["department", "fineline"], "left")
+            .groupBy("visit_id")
+            .agg(first_of_visit("trip_type"), positive_entries("feature_index").alias("entries"))
         )
+
+    return per_clean_visit(lines, encode).select(
+        "visit_id",
+        "trip_type",
+        F.lit(vocabulary.count()).alias("feature_count"),
+        F.col("entries.feature_index").alias("indices"),
+        F.col("entries.units").alias("units"),
     )

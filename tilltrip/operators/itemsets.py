@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tilltrip.functions.arrays import sorted_set
 from tilltrip.session import materialize
-from tilltrip.tasks import regroup, unnest
+from tilltrip.tasks import as_lists, regroup, unnest
 
 # A set counts if at least this many visits buy it, and one visit in so many.
 MIN_VISITS = 10
@@ -50,7 +50,8 @@ def pair_affinity(baskets: DataFrame) -> DataFrame:
         margins = singles.select(F.col("items")[0], "visits").toDF(f"item_{side}", f"visits_{side}")
         pairs = pairs.join(margins, f"item_{side}")
     lift = F.col("visits_both") / F.col("visits_a") * baskets.count() / F.col("visits_b")
-    return pairs.select("item_a", "item_b", "visits_both", "visits_a", "visits_b", lift.alias("lift"))
+    counts = ("visits_both", "visits_a", "visits_b")
+    return pairs.select("item_a", "item_b", *counts, lift.alias("lift"))
 
 
 def frequent_sets(
@@ -63,8 +64,9 @@ def frequent_sets(
     levels = [_count_items(baskets).where(is_frequent)]
     while len(levels) == 1 or not levels[-1].isEmpty():
         levels.append(materialize(_count_extensions(baskets, levels[-1]).where(is_frequent)))
+    support = F.col("visits") / total
     return reduce(DataFrame.unionByName, levels[1:]).select(
-        "items", F.size("items").alias("set_size"), "visits", (F.col("visits") / total).alias("support")
+        "items", F.size("items").alias("set_size"), "visits", support.alias("support")
     )
 
 
@@ -127,8 +129,8 @@ def _count_items(baskets: DataFrame) -> DataFrame:
 
 def _count_extensions(baskets: DataFrame, sets: DataFrame) -> DataFrame:
     """``visits`` per trip type of every union of two ``sets`` that differ in their last item."""
-    stem = F.slice("items", 1, F.size("items") - 1)
-    families = sets.groupBy(stem.alias("stem")).agg(sorted_set(F.element_at("items", -1)).alias("ends"))
+    stem, end = F.slice("items", 1, F.size("items") - 1), F.element_at("items", -1)
+    families = sets.groupBy(stem.alias("stem")).agg(sorted_set(end).alias("ends"))
     item_type = baskets.schema["bought"].dataType.elementType.simpleString()
     schema = f"items array<{item_type}>, trip_type int, visits bigint"
     passes = [
@@ -162,18 +164,23 @@ def _count_families(
         for stem, ends in families:
             stem, ends = ([code_of[item] for item in part] for part in (stem, ends))
             holders = bitmaps[ends] & np.bitwise_and.reduce(bitmaps[stem], axis=0)
-            found = []
-            for first in range(len(ends) - 1):
-                both = np.bitwise_count(holders[first + 1 :] & holders[first])
-                counts = np.add.reduceat(both, class_starts, axis=1, dtype=np.int64)
-                later, label = counts.nonzero()
-                found.append([np.full_like(later, first), later + first + 1, label, counts[later, label]])
-            first, second, label, visits = np.concatenate(found, axis=1)
-            codes = np.empty((len(visits), len(stem) + 2), np.int32)
-            codes[:, :-2], codes[:, -2], codes[:, -1] = stem, np.take(ends, first), np.take(ends, second)
-            offsets = np.arange(len(visits) + 1, dtype=np.int32) * codes.shape[1]
-            sets = pa.ListArray.from_arrays(offsets, items.take(codes.ravel()))
-            yield pa.record_batch({"items": sets, "trip_type": classes.take(label), "visits": visits})
+            first, second, label, visits = _intersections(holders, class_starts)
+            stems = np.full((len(visits), len(stem)), stem, int)
+            codes = as_lists(np.column_stack([stems, np.take(ends, first), np.take(ends, second)]))
+            sets = pa.ListArray.from_arrays(codes.offsets, items.take(codes.values))
+            columns = {"items": sets, "trip_type": classes.take(label), "visits": visits}
+            yield pa.record_batch(columns)
+
+
+def _intersections(bitmaps: np.ndarray, class_starts: np.ndarray) -> np.ndarray:
+    """Four rows: two bitmaps, a class, and their common bits in that class, if there are any."""
+    found = []
+    for first in range(len(bitmaps) - 1):
+        both = np.bitwise_count(bitmaps[first + 1 :] & bitmaps[first])
+        counts = np.add.reduceat(both, class_starts, axis=1, dtype=np.int64)
+        later, label = counts.nonzero()
+        found.append([np.full_like(later, first), later + first + 1, label, counts[later, label]])
+    return np.concatenate(found, axis=1)
 
 
 def _bitmaps(block: pa.Table, items: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tilltrip.functions.arrays import dense_slice, literal_array
 from tilltrip.functions.scans import bought_units, first_of_visit
+from tilltrip.operators.cleaning import per_clean_visit
 from tilltrip.operators.features import VisitFeatures, pair_totals, positive_entries
 from tilltrip.operators.visits import labelled_visits
 from tilltrip.schemas import WEEKDAYS
@@ -44,10 +45,9 @@ def class_profile(features: VisitFeatures) -> DataFrame:
 
 
 def top_pairs(train: DataFrame, count: int = TOP_PAIRS) -> DataFrame:
-    """Each trip type's best-selling pairs of department and fineline, with their share of units."""
-    visits = labelled_visits(
-        pair_totals(train), positive_entries("department", "fineline").alias("entries")
-    )
+    """Each trip type's best-selling pairs of department and fineline, by cleaned units."""
+    entries = positive_entries("department", "fineline").alias("entries")
+    visits = per_clean_visit(train, lambda kept: labelled_visits(pair_totals(kept), entries))
     sales = materialize(
         visits.select("trip_type", F.inline("entries"))
         .groupBy("trip_type", "department", "fineline")
@@ -65,8 +65,9 @@ def top_pairs(train: DataFrame, count: int = TOP_PAIRS) -> DataFrame:
 
 
 def weekday_profile(train: DataFrame) -> DataFrame:
-    """Visits and units per trip type on each day of the week and on unknown days, with zeros."""
-    visits = labelled_visits(train, first_of_visit("weekday"), F.sum(bought_units()).alias("units"))
+    """Visits and cleaned units per trip type on each weekday and on unknown days, with zeros."""
+    extras = first_of_visit("weekday"), F.sum(bought_units()).alias("units")
+    visits = per_clean_visit(train, lambda kept: labelled_visits(kept, *extras))
     weekday = F.col("weekday")
     day = F.when(weekday.isin(*WEEKDAYS), weekday).otherwise(UNKNOWN_WEEKDAY)
     weeks = (

@@ -63,19 +63,28 @@ def count_visits(lines: DataFrame) -> DataFrame:
 def summarise_visits(lines: DataFrame) -> DataFrame:
     """Size, variety, returns and main department of each visit.
 
-    Lines are first totalled per item, per department and per fineline. Counting those totals gives
+    Lines are first totalled per department, per item and per fineline. Counting those totals gives
     the distinct counts, and no task holds a visit's set of items.
     """
-    facets = ("item_id", "department", "fineline")
-    totals = lines.groupingSets([["visit_id", facet] for facet in facets], "visit_id", *facets).agg(
-        (F.grouping("department") == 0).alias("by_department"),
-        F.count("*").alias("lines"),
-        F.sum(bought_units()).alias("bought"),
-        F.sum(returned_units()).alias("returned"),
+    facets = ("department", "item_id", "fineline")
+
+    def only(facet: str) -> Column:
+        return F.struct(*(F.when(F.lit(name == facet), F.col(name)).alias(name) for name in facets))
+
+    # Unlike grouping sets, a generator keeps a partitioning by visit.
+    by_facet = F.posexplode(F.array(*map(only, facets))).alias("facet", "key")
+    totals = (
+        lines.select("visit_id", "quantity", by_facet)
+        .groupBy("visit_id", "facet", *(f"key.{name}" for name in facets))
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum(bought_units()).alias("bought"),
+            F.sum(returned_units()).alias("returned"),
+        )
     )
 
     def visit_total(column: str) -> Column:
-        return F.sum(F.when(F.col("by_department"), F.col(column)))
+        return F.sum(F.when(F.col("facet") == 0, F.col(column)))
 
     sells = F.col("department").isNotNull() & (F.col("bought") > 0)
     leader = F.min(F.when(sells, F.struct(-F.col("bought"), "department")))

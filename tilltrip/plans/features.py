@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tilltrip.operators import relevance
-from tilltrip.operators.cleaning import clean_lines, drop_repeats, stack_lines
+from tilltrip.operators.cleaning import drop_repeats, per_clean_visit, stack_lines
 from tilltrip.operators.features import (
     VisitFeatures,
     build_features,
@@ -75,7 +75,8 @@ def prepared_fineline_statistics(
 
 def visit_fineline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the cleaned units per visit and fineline, with the first label and weekday seen."""
-    totals = category_totals(clean_lines(*read_scans(spark, data_dir)), FeatureSet.FINELINE)
+    lines = stack_lines(*read_scans(spark, data_dir))
+    totals = per_clean_visit(lines, lambda kept: category_totals(kept, FeatureSet.FINELINE))
     return totals.withColumnRenamed("category", "fineline")
 
 
@@ -89,15 +90,14 @@ def department_fineline_vectors(
 ) -> DataFrame:
     """Store sparse visit features on department and fineline together, with their vocabulary."""
     folder = output_dir or new_folder(spark, "pair-vectors")
-    train, test = read_scans(spark, data_dir)
-    vocabulary = store_table(pair_vocabulary(stack_lines(train, test)), f"{folder}/pair_features")
-    return store_table(pair_vectors(clean_lines(train, test), vocabulary), f"{folder}/pair_vectors")
+    lines = stack_lines(*read_scans(spark, data_dir))
+    vocabulary = store_table(pair_vocabulary(lines), f"{folder}/pair_features")
+    return store_table(pair_vectors(lines, vocabulary), f"{folder}/pair_vectors")
 
 
 def visit_summary_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each visit by size, variety and main department, and by the returns it made."""
-    train, test = read_scans(spark, data_dir)
-    return summarise_visits(stack_lines(drop_repeats(train), test))
+    return per_clean_visit(stack_lines(*read_scans(spark, data_dir)), summarise_visits)
 
 
 def fineline_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltrip.functions.times import utc_date
-from tilltrip.operators.cleaning import clean_lines, stack_lines
+from tilltrip.operators.cleaning import per_clean_visit, stack_lines
 from tilltrip.operators.feed import department_units, distinct_scans
 from tilltrip.operators.reviews import label_changes, starting_labels
 from tilltrip.session import collect_at_most, materialize, new_folder
@@ -31,7 +31,8 @@ def upsert_visit_department_units(
     A day is merged once, so the feed should hold whole days.
     """
     folder = output_dir or new_folder(spark, "visit-units")
-    start = department_units(clean_lines(*read_scans(spark, data_dir)), "visit_id")
+    lines = stack_lines(*read_scans(spark, data_dir))
+    start = per_clean_visit(lines, lambda kept: department_units(kept, "visit_id"))
     keys = ["visit_id", "department"]
     table = KeyedTable(spark, f"{folder}/visit_units", start.schema, keys, additive=True)
     table.merge(start, START)

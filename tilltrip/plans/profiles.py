@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltrip.operators import itemsets, profiles
-from tilltrip.operators.cleaning import drop_repeats, stack_lines
+from tilltrip.operators.cleaning import stack_lines
 from tilltrip.operators.clustering import segment_visits
 from tilltrip.operators.features import VisitFeatures, build_features
 from tilltrip.operators.relevance import department_lift
@@ -37,12 +37,12 @@ def trip_type_department_profile(
 
 def trip_type_top_finelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each trip type's twenty best-selling pairs of department and fineline."""
-    return profiles.top_pairs(drop_repeats(read_table(spark, data_dir, "train_scans")))
+    return profiles.top_pairs(read_table(spark, data_dir, "train_scans"))
 
 
 def trip_type_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show on which weekdays each trip type happens and how much it buys then."""
-    return profiles.weekday_profile(drop_repeats(read_table(spark, data_dir, "train_scans")))
+    return profiles.weekday_profile(read_table(spark, data_dir, "train_scans"))
 
 
 def trip_type_department_lift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tilltrip.operators import estimates, quality
-from tilltrip.operators.cleaning import cleaning_impact, drop_repeats, repeat_audit, stack_lines
+from tilltrip.operators.cleaning import cleaning_impact, repeat_audit, stack_lines
 from tilltrip.operators.visits import count_visits
 from tilltrip.sources.tables import read_scans, read_table
 
@@ -50,8 +50,7 @@ def approx_department_cardinalities(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of the cleaned units per visit for each trip type."""
-    train = drop_repeats(read_table(spark, data_dir, "train_scans"))
-    return estimates.basket_size_quantiles(train)
+    return estimates.basket_size_quantiles(read_table(spark, data_dir, "train_scans"))
 
 
 def approx_heavy_items(spark: SparkSession, data_dir: str) -> DataFrame:

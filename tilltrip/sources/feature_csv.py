@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilltrip.functions.csv_text import whole_number
 from tilltrip.operators.features import VisitFeatures
 from tilltrip.operators.ordering import row_in_partition
 from tilltrip.operators.vocabulary import FeatureSet, FeatureSpace
@@ -30,7 +30,8 @@ TEST_FEATURES = "test_features"
 LABELS = "labels"
 
 _ZERO_CELL = ",0"
-_BEFORE_FILLED_CELL = r",(?!0(?:,|\z))"
+# A cell with the zero cells and the comma behind it. The regex engine skips these in a tight loop.
+_RUN = "[^,]++[,0]*"
 # A quoted name may hold line breaks, so a header is looked for within this many lines.
 _MAX_HEADER_LINES = 200
 
@@ -68,15 +69,16 @@ def read_matrix(
     spark: SparkSession, path: str, feature_set: FeatureSet
 ) -> tuple[DataFrame, FeatureSpace]:
     """Read one matrix as ``visit_id``, ``indices`` and ``units``, with the space of its header."""
-    text = spark.read.text(path, lineSep="\n")
-    opening = [line for (line,) in text.head(_MAX_HEADER_LINES)]
-    reader = csv.reader(line + "\n" for line in opening)
+    opening = spark.read.text(path, lineSep="\n").head(_MAX_HEADER_LINES)
+    opening = [f"{line}\n" for (line,) in opening]
+    reader = csv.reader(opening)
     names = next(reader, [])
     categories = tuple(map(feature_set.category_of, names[1 : -len(WEEKDAYS)]))
     space = FeatureSpace(feature_set, categories)
     if names != [VISIT_HEADER, *space.column_names] or list(categories) != sorted(set(categories)):
         raise ValueError(f"{path} does not start with a header of {feature_set.value} features")
-    lines = text.where(~F.col("value").isin(opening[: reader.line_num]))
+    header_lines = re.split("[\r\n]", "".join(opening[: reader.line_num]))
+    lines = spark.read.text(path).where(~F.col("value").isin(header_lines))
     return _parse_cells(lines, space.size), space
 
 
@@ -116,27 +118,33 @@ def _cells_text(size: int) -> Column:
 def _parse_cells(lines: DataFrame, size: int) -> DataFrame:
     """Cut each line into runs of one filled cell and the zeros behind it; the visit comes first."""
 
-    def value(run: Column) -> Column:
+    def filled_cell(run: Column) -> Column:
         return F.substring_index(run, ",", 1)
 
-    def advance(ends: Column, run: Column) -> Column:
-        zeros = (F.octet_length(run) - F.octet_length(value(run))) / len(_ZERO_CELL)
-        return F.concat(ends, F.array(F.element_at(ends, -1) + 1 + zeros.cast("int")))
-
-    runs = lines.select(F.split(F.rtrim("value", F.lit("\r")), _BEFORE_FILLED_CELL).alias("runs"))
-    # The visit stands at index -1, and every run ends where the next one starts.
-    parsed = runs.select(
-        F.transform("runs", lambda run: whole_number(value(run), "bigint")).alias("values"),
-        F.aggregate("runs", F.array(F.lit(-1)), advance).alias("starts"),
-    )
-    sound = (F.element_at("starts", -1) == size) & ~F.exists("values", F.isnull)
-    damage = F.format_string("Damaged feature line for visit %s", F.get("values", 0))
-    entries = F.filter(
-        F.arrays_zip("starts", "values"), lambda cell: (cell.starts >= 0) & (cell["values"] > 0)
+    def width(run: Column, cell: Column) -> Column:
+        zeros = ((F.octet_length(run) - F.octet_length(cell)) / len(_ZERO_CELL)).cast("int")
+        return F.when(run == F.concat(cell, F.repeat(F.lit(_ZERO_CELL), zeros), comma), zeros + 1)
+
+    def append_start(starts: Column, run_width: Column) -> Column:
+        return F.concat(starts, F.array(F.element_at(starts, -1) + run_width))
+
+    comma = F.lit(",")
+    # Other tools write whole numbers like 3.0.
+    text = F.replace(F.concat("value", comma), F.lit(".0,"), comma)
+    runs = lines.select(F.regexp_extract_all(text, F.lit(_RUN), 0).alias("runs"))
+    # The visit stands at index -1, and each run ends where the next one starts.
+    starts = F.aggregate(F.zip_with("runs", "cells", width), F.array(F.lit(-1)), append_start)
+    parsed = runs.withColumn("cells", F.transform("runs", filled_cell)).select(
+        F.transform("cells", lambda cell: cell.try_cast("bigint")).alias("numbers"),
+        starts.alias("starts"),
     )
+    indices, units = (F.slice(name, 2, F.size("numbers") - 1) for name in ("starts", "numbers"))
+    visit = F.get("numbers", 0)
+    complete = visit.isNotNull() & (F.element_at("starts", -1) == size)
+    sound = complete & F.forall(units, lambda cell: cell > 0)
+    damage = F.raise_error(F.format_string("Damaged feature line for visit %s", visit))
     return parsed.select(
-        F.get("values", 0).alias("visit_id"),
-        F.when(sound, entries).otherwise(F.raise_error(damage)).alias("entries"),
-    ).select(
-        "visit_id", F.col("entries.starts").alias("indices"), F.col("entries.values").alias("units")
+        visit.alias("visit_id"),
+        F.when(sound, indices).otherwise(damage).alias("indices"),
+        units.alias("units"),
     )

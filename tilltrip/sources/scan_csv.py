@@ -11,8 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tilltrip.functions.csv_text import raw_fields, strip_line, unquote, whole_number
 from tilltrip.operators.ordering import ROW_BITS, row_in_partition, with_position
+from tilltrip.operators.partitioning import spread
 from tilltrip.schemas import (
     LABEL_HEADER,
     LABELLED_SCAN,
@@ -108,37 +107,37 @@ def validate_lines(raw: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKEN
     Unreadable lines, empty lines and headers are skipped wherever they stand.
     """
     is_train, record = F.col("file_name").startswith(TRAIN), F.col("record")
-    records = (
-        raw.withColumn("record", strip_line(F.col("raw_line")))
-        .where((record != "") & ~record.rlike(_HEADER))
-        # With an empty label in front, a test record has the train layout.
-        .withColumn("record", F.when(is_train, record).otherwise(F.concat(F.lit(","), record)))
-        # Filters are not pushed through a generator, so a record is split only once.
-        .withColumn("fields", F.explode(F.array(raw_fields(record))))
-    )
-
-    def text(place: int) -> Column:
-        value = unquote(F.get("fields", place))
-        return F.when(~value.isin(*missing_tokens), value)
-
-    texts = records.withColumns({name: text(n) for n, name in enumerate(LABELLED_SCAN.names)})
-    numbers = {
-        field.name: whole_number(F.col(field.name), field.dataType)
-        for field in LABELLED_SCAN
-        if field.dataType != StringType()
-    }
-    misshapen = (F.size("fields") != len(LABELLED_SCAN)) | (F.array_join("fields", ",") != record)
-    unreadable = reduce(or_, (F.col(c).isNotNull() & n.isNull() for c, n in numbers.items()))
+    lines = _computed_once(spread(raw), "record", strip_line(F.col("raw_line")))
+    lines = lines.where((record != "") & ~record.rlike(_HEADER))
+    # With an empty label in front, a test record has the train layout.
+    lines = lines.withColumn("record", F.concat(F.when(is_train, "").otherwise(","), record))
+
+    fields = F.col("fields")
+    well_shaped = (F.size(fields) == len(LABELLED_SCAN)) & (F.array_join(fields, ",") == record)
+    spellings = [*missing_tokens, *(f'"{token}"' for token in missing_tokens)]
+    texts = F.transform(fields, lambda field: F.when(~field.isin(spellings), unquote(field)))
+    lines = lines.withColumn("fields", raw_fields(record))
+    lines = _computed_once(lines, "texts", F.when(well_shaped, texts))
+
+    values, unreadable = {}, F.lit(False)
+    for place, field in enumerate(LABELLED_SCAN):
+        values[field.name] = text = F.col("texts")[place]
+        if field.dataType != StringType():
+            values[field.name] = whole_number(text, field.dataType)
+            unreadable |= text.isNotNull() & F.col(field.name).isNull()
     reason = (
-        F.when(misshapen, "shape")
+        F.when(F.col("texts").isNull(), "shape")
         .when(unreadable, "number")
         .when(F.col("visit_id").isNull(), "visit")
     )
+    lines = _computed_once(lines.withColumns(values), "reason", reason)
+
     rejected = F.col("reason").isNotNull()
-    checked = texts.withColumns({"reason": reason, **numbers}).withColumns(
-        {
-            "outcome": F.when(rejected, REJECTED).when(is_train, TRAIN).otherwise(TEST),
-            "raw_line": F.when(rejected, F.col("raw_line")),
-        }
-    )
-    return Delivery(checked.select(*_CHECKED.names))
+    outcome = F.when(rejected, REJECTED).when(is_train, TRAIN).otherwise(TEST)
+    lines = lines.withColumns({"outcome": outcome, "raw_line": F.when(rejected, F.col("raw_line"))})
+    return Delivery(lines.select(*_CHECKED.names))
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator, so that later filters do not each get a copy of it."""
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import gc
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,22 @@ import tilltrip
 cloudpickle.register_pickle_by_value(tilltrip)
 
 
+def for_many_tasks(function: Callable) -> Callable:
+    """Cut the fixed cost of a function that hundreds of short jobs will call.
+
+    It is pickled once instead of once per job. And since a worker collects garbage after every
+    task, the worker's imported modules are exempted from that.
+    """
+    pickled = cloudpickle.dumps(function)
+
+    def call(*arguments: object) -> object:
+        if not gc.get_freeze_count():
+            gc.freeze()
+        return pickle.loads(pickled)(*arguments)
+
+    return call
+
+
 def regroup(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """Cut a task's batches into tables of ``rows`` rows, whatever batch size the session uses."""
     held: list[pa.RecordBatch] = []
@@ -32,3 +50,9 @@ def unnest(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
     return np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten()
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow list column."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
