@@ -11,12 +11,17 @@ from importlib.resources import files
 _SHARED = "_shared.sql"
 
 
+def with_shared_definitions(statement: str) -> str:
+    """Complete a statement that uses the shared definitions."""
+    shared = (files("tilltrip.plans") / "sql" / _SHARED).read_text("utf-8")
+    return f"{shared}SELECT * FROM (\n{statement})"
+
+
 def equivalent_sql() -> dict[str, str]:
     """A complete statement for every job that has one, by job name."""
-    folders = [files(package) / "sql" for package in ("tilltrip.plans", "tilltrip.streaming")]
-    shared = (folders[0] / _SHARED).read_text("utf-8")
+    folders = (files(package) / "sql" for package in ("tilltrip.plans", "tilltrip.streaming"))
     statements = (file for folder in folders for file in folder.iterdir() if file.name != _SHARED)
     return {
-        file.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{file.read_text('utf-8')})"
+        file.name.removesuffix(".sql"): with_shared_definitions(file.read_text("utf-8"))
         for file in sorted(statements, key=lambda file: file.name)
     }

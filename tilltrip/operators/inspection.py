@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltrip.operators.ordering import with_position
-from tilltrip.session import broadcast_if_small
+from tilltrip.session import MAX_BROADCAST_ROWS, broadcast_if_small, materialize
 
 PREVIEW_LINES = 100
 PAGE_LINES = 1_000
+_PUSHED_RANGES = 16
 
 
 def first_lines(lines: DataFrame, count: int = PREVIEW_LINES) -> DataFrame:
@@ -19,10 +22,21 @@ def first_lines(lines: DataFrame, count: int = PREVIEW_LINES) -> DataFrame:
     return lines.orderBy("line_no").limit(count)
 
 
-def lines_of_visits(lines: DataFrame, visits: DataFrame) -> DataFrame:
-    """The lines whose ``visit_id`` occurs in ``visits``, each once."""
-    wanted = broadcast_if_small(visits.select("visit_id").distinct())
-    return lines.join(wanted, "visit_id", "left_semi").select(*lines.columns)
+def rows_of_visits(rows: DataFrame, visits: DataFrame) -> DataFrame:
+    """The rows whose ``visit_id`` occurs in ``visits``, each once.
+
+    A few id ranges that cover the visits are pushed to the scan, so it skips unrelated row groups.
+    """
+    visit = F.col("visit_id")
+    wanted = materialize(visits.select(visit).distinct())
+    count, lowest, highest = wanted.agg(F.count("*"), F.min(visit), F.max(visit)).first()
+    if not count:
+        return rows.where(F.lit(False))
+    stretch = F.floor(visit / ((highest - lowest) // _PUSHED_RANGES + 1))
+    ranges = wanted.groupBy(stretch).agg(F.min(visit), F.max(visit)).collect()
+    nearby = rows.where(reduce(or_, (visit.between(low, high) for _, low, high in ranges)))
+    lookup = F.broadcast(wanted) if count <= MAX_BROADCAST_ROWS else wanted
+    return nearby.join(lookup, "visit_id", "left_semi").select(*rows.columns)
 
 
 def blank_cells(lines: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:

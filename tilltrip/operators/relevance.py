@@ -1,5 +1,7 @@
 """Statistics that show which categories are worth keeping as features."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,13 +85,11 @@ def label_information(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"))
     )
     entropy = _label_entropy(counts, ()).select("entropy").scalar()
-    first, *others = (
+    rows = (
         _label_entropy(counts, columns).select(F.lit(name).alias("category"), "*")
         for name, columns in INFORMATION_CATEGORIES.items()
     )
-    for other in others:
-        first = first.unionByName(other)
-    return first.select(
+    return reduce(DataFrame.unionByName, rows).select(
         "category",
         "value_count",
         F.greatest(entropy - F.col("entropy"), F.lit(0.0)).alias("mutual_information"),

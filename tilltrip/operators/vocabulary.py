@@ -41,6 +41,8 @@ class FeatureSet(Enum):
         """The category that a column of a feature file stands for."""
         if self is FeatureSet.DEPARTMENT:
             return column_name.removeprefix(NAME_COLUMN_PREFIX)
+        if not column_name.removeprefix("-").isdecimal():
+            raise ValueError(f"{column_name!r} does not belong in a header of fineline features")
         return int(column_name)
 
 
@@ -51,6 +53,10 @@ class FeatureSpace:
     feature_set: FeatureSet
     categories: tuple[str, ...] | tuple[int, ...]
 
+    def __post_init__(self) -> None:
+        if len(self.categories) > MAX_CATEGORIES:
+            raise ValueError(f"A feature space holds at most {MAX_CATEGORIES:,} categories")
+
     @classmethod
     def of_lines(cls, lines: DataFrame, feature_set: FeatureSet) -> FeatureSpace:
         """The space with every category of ``lines``, whatever its quantity."""
@@ -80,13 +86,13 @@ class FeatureSpace:
         return names + [NAME_COLUMN_PREFIX + day for day in WEEKDAYS]
 
     def category_index(self, spark: SparkSession) -> DataFrame:
-        """``category`` and ``feature_index``, for looking lines up."""
+        """``category`` and ``feature_index``, as the broadcast side of a join."""
         is_text = self.feature_set is FeatureSet.DEPARTMENT
         columns = {
             "category": pa.array(self.categories, pa.string() if is_text else pa.int32()),
             "feature_index": pa.array(self.category_positions, pa.int32()),
         }
-        return spark.createDataFrame(pa.table(columns))
+        return F.broadcast(spark.createDataFrame(pa.table(columns)))
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """``feature_index``, ``kind``, ``feature`` and ``column_name`` of every feature."""

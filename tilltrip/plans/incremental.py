@@ -6,6 +6,8 @@ nothing.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,25 @@ START = "start"
 REVIEW_BATCHES = 3
 MAX_DAYS = 100_000
 
+_UNIT_TOTALS = ("line_count", "units")
+
+
+def merge_day(table: KeyedTable, totals: DataFrame, day: date, scans: int) -> None:
+    """Add one day's totals, made from ``scans`` scans, to the table of units.
+
+    If the day was merged while its uploads were still going on, only the difference is added.
+    """
+    earlier = [batch for batch in table.batches() if batch.startswith(f"{day}_")]
+    if earlier:
+        undone = table.read_batches(earlier).withColumns({c: -F.col(c) for c in _UNIT_TOTALS})
+        totals = (
+            totals.unionByName(undone)
+            .groupBy(*table.keys)
+            .agg(*(F.sum(column).alias(column) for column in _UNIT_TOTALS))
+            .where(F.col("line_count") > 0)
+        )
+    table.merge(totals, f"{day}_{scans}_scans")
+
 
 def upsert_visit_department_units(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -28,7 +49,6 @@ def upsert_visit_department_units(
     """Keep lines and units per visit and department current, one day of uploads at a time.
 
     Copies of a scan share their upload time, so a day holds all of them and days are independent.
-    A day is merged once, so the feed should hold whole days.
     """
     folder = output_dir or new_folder(spark, "visit-units")
     lines = stack_lines(*read_scans(spark, data_dir))
@@ -39,42 +59,50 @@ def upsert_visit_department_units(
 
     # One pass totals all days, so that each merge reads just its own day's folder.
     scans = read_table(spark, data_dir, "till_feed").select(
-        "scan_id", "visit_id", "department", "quantity", utc_date(F.col("uploaded_at")).alias("day")
+        "scan_id", *keys, "quantity", utc_date(F.col("uploaded_at")).alias("day")
     )
     daily = department_units(distinct_scans(scans), "day", "visit_id")
     daily = store_table(daily, new_folder(spark, "daily-units"), "day")
-    for (day,) in sorted(collect_at_most(daily.select("day").distinct(), MAX_DAYS, "upload days")):
-        table.merge(daily.where(F.col("day") == day), day.isoformat())
+    days = collect_at_most(daily.groupBy("day").sum("line_count"), MAX_DAYS, "upload days")
+    for day, scan_count in sorted(days):
+        merge_day(table, daily.where(F.col("day") == day).drop("day"), day, scan_count)
     table.compact()
     return table.read()
 
 
 def merge_reviews(table: KeyedTable, reviews: DataFrame, batch: str, quarantine: str) -> None:
     """Merge one batch of reviews into a label table, and set aside those of unknown visits."""
-    if table.has_merged(batch):
+    if batch in table.batches():
         return
-    records = materialize(table.read(matching=reviews.select("visit_id")))
+    records = materialize(table.read(visits=reviews))
     unknown = reviews.distinct().join(records, "visit_id", "left_anti").select(*reviews.columns)
-    store_table(unknown, f"{quarantine}/batch={batch}")
+    KeyedTable(table.spark, quarantine, reviews.schema, ["review_id"]).merge(unknown, batch)
     table.merge(label_changes(records, reviews), batch)
 
 
 def merge_label_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the corrections made by hand into the label table: update, add and withdraw labels."""
+    """Merge the corrections made by hand into the label table: update, add and withdraw labels.
+
+    Reviews are numbered on arrival. A batch is named after its last one, and a later run goes on
+    from there.
+    """
     folder = output_dir or new_folder(spark, "labels")
     start = starting_labels(stack_lines(*read_scans(spark, data_dir)))
     table = KeyedTable(spark, f"{folder}/labels", start.schema, ["visit_id"])
     table.merge(start, START)
 
     reviews, review_id = read_table(spark, data_dir, "label_reviews"), F.col("review_id")
-    fractions = [n / REVIEW_BATCHES for n in range(1, REVIEW_BATCHES)]
-    first, cuts, last = reviews.agg(
-        F.min(review_id), F.percentile_approx(review_id, fractions), F.max(review_id)
-    ).first()
-    for end in sorted({*cuts, last}) if cuts else ():
-        batch = reviews.where(review_id.between(first, end))
-        merge_reviews(table, batch, f"{first}_to_{end}", f"{folder}/unknown_visits")
-        first = end + 1
+
+    def pending() -> DataFrame:
+        latest = table.batches()[-1]
+        return reviews if latest == START else reviews.where(review_id > int(latest))
+
+    first, last = pending().agg(F.min(review_id), F.max(review_id)).first()
+    if first is not None:
+        size = (last - first) // REVIEW_BATCHES + 1
+        for end in (*range(first + size - 1, last, size), last):
+            batch = pending().where(review_id <= end)
+            merge_reviews(table, batch, str(end), f"{folder}/unknown_visits")
     return table.read().where(F.col("trip_type").isNotNull()).drop("reviewed_at")

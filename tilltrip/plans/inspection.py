@@ -33,7 +33,7 @@ def paged_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviewed_visit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull the raw lines of the visits whose label is under review."""
     reviews = read_table(spark, data_dir, "label_reviews")
-    return inspection.lines_of_visits(stack_lines(*read_scans(spark, data_dir)), reviews)
+    return inspection.rows_of_visits(stack_lines(*read_scans(spark, data_dir)), reviews)
 
 
 def debug_sample_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ LABEL_HEADER = "TripType"
 CLASS_COLUMN_PREFIX = "TripType_"
 NAME_COLUMN_PREFIX = "_"
 
-# How CSV files spell a missing value.
-MISSING_TOKENS = ("", "NULL", "NA", "NaN")
+# How CSV files spell a missing value, besides leaving the field empty.
+MISSING_TOKENS = ("NULL", "NA", "NaN")
 
 _LINE_NO = StructField("line_no", LongType())
 _TRIP_TYPE = StructField("trip_type", IntegerType())

@@ -19,15 +19,22 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 500_000
 MAX_CONCURRENT_STEPS = 6
 
+# The jobs give the same results in any session. These settings make them cheaper to run.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Spark frees the checkpoints of finished training passes.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs share their first stages, whose generated code then stays compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Leave ``master`` out under ``spark-submit``, which supplies its own."""
-    builder = SparkSession.builder.appName("tilltrip").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    builder = SparkSession.builder.appName("tilltrip").config(map=SETTINGS | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

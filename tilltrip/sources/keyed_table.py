@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tilltrip.session import broadcast_if_small
+from tilltrip.operators.inspection import rows_of_visits
 from tilltrip.sources.folders import create_marker, list_names
 
 MAX_LIVE_VERSIONS = 32
@@ -41,9 +41,9 @@ class KeyedTable:
     keys: Sequence[str]
     additive: bool = False
 
-    def has_merged(self, batch: str) -> bool:
-        """Whether the batch of this name is part of the table."""
-        return _BATCH + batch in self._log()
+    def batches(self) -> list[str]:
+        """The names of the batches that are part of the table, in the order of their merges."""
+        return [entry.removeprefix(_BATCH) for entry in self._log() if entry != _SNAPSHOT]
 
     def merge(self, changes: DataFrame, batch: str) -> None:
         """Update or insert ``changes``, one row per key, unless ``batch`` was merged before."""
@@ -58,19 +58,26 @@ class KeyedTable:
         """Fold all merges into one snapshot, after which a read is a plain scan."""
         log = self._log()
         if len(_live_versions(log)) > 1:
-            self._commit(self.read(), len(log), _SNAPSHOT)
+            self._commit(self.read().sortWithinPartitions(*self.keys), len(log), _SNAPSHOT)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that equal a row of ``matching`` in its key columns."""
-        folders = [self._folder(version) for version in _live_versions(self._log())]
-        if not folders:
+    def read(self, visits: DataFrame | None = None) -> DataFrame:
+        """The current rows or, in a table keyed by ``visit_id``, those of the given visits."""
+        return self._resolve(_live_versions(self._log()), visits)
+
+    def read_batches(self, batches: Sequence[str]) -> DataFrame:
+        """The table that the named batches alone would make."""
+        log = self._log()
+        return self._resolve([log.index(_BATCH + batch) for batch in batches])
+
+    def _resolve(self, versions: Sequence[int], visits: DataFrame | None = None) -> DataFrame:
+        if not versions:
             return self.spark.createDataFrame([], self.schema)
         versioned = StructType([*self.schema, StructField("version", LongType())])
         reader = self.spark.read.schema(versioned).option("basePath", f"{self.path}/rows")
-        rows = reader.parquet(*folders)
-        if matching is not None:
-            rows = rows.join(broadcast_if_small(matching.distinct()), matching.columns, "left_semi")
-        if len(folders) > 1:
+        rows = reader.parquet(*map(self._folder, versions))
+        if visits is not None:
+            rows = rows_of_visits(rows, visits)
+        if len(versions) > 1:
             values = [name for name in self.schema.names if name not in self.keys]
             resolved = [F.sum(v) if self.additive else F.max_by(v, "version") for v in values]
             rows = rows.groupBy(*self.keys).agg(*resolved).toDF(*self.keys, *values)

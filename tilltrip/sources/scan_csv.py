@@ -104,7 +104,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def validate_lines(raw: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS) -> Delivery:
     """Check text lines against the train schema, or the test schema in files not named train*.
 
-    Unreadable lines, empty lines and headers are skipped wherever they stand.
+    Unreadable lines, empty lines and headers are skipped wherever they stand. A field is missing if
+    it is empty or one of ``missing_tokens``, quoted or not.
     """
     is_train, record = F.col("file_name").startswith(TRAIN), F.col("record")
     lines = _computed_once(spread(raw), "record", strip_line(F.col("raw_line")))
@@ -114,7 +115,7 @@ def validate_lines(raw: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKEN
 
     fields = F.col("fields")
     well_shaped = (F.size(fields) == len(LABELLED_SCAN)) & (F.array_join(fields, ",") == record)
-    spellings = [*missing_tokens, *(f'"{token}"' for token in missing_tokens)]
+    spellings = [text for token in ("", *missing_tokens) for text in (token, f'"{token}"')]
     texts = F.transform(fields, lambda field: F.when(~field.isin(spellings), unquote(field)))
     lines = lines.withColumn("fields", raw_fields(record))
     lines = _computed_once(lines, "texts", F.when(well_shaped, texts))

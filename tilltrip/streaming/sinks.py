@@ -32,7 +32,7 @@ def upsert_stream(totals: DataFrame, keys: Sequence[str], folder: str) -> DataFr
     table = KeyedTable(totals.sparkSession, f"{folder}/table", totals.schema, keys)
 
     def upsert(changes: DataFrame, batch: int) -> None:
-        if table.has_merged(str(batch)):
+        if str(batch) in table.batches():
             # A replayed batch must still run, or Spark would not commit its state.
             changes.write.format("noop").mode("append").save()
         else:
@@ -57,14 +57,17 @@ def upsert_visits(
     def upsert(changes: DataFrame, batch: int) -> None:
         changes = materialize(changes)
         stored.merge(changes, str(batch))
-        visits.merge(assemble(stored.read(matching=changes.select("visit_id"))), str(batch))
+        visits.merge(assemble(stored.read(visits=changes)), str(batch))
 
     _drain(spark, cells.writeStream.outputMode("update").foreachBatch(upsert), folder)
     return visits.read()
 
 
 def _drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    defaults = {k: v for k, v in STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
+    # The number of state partitions is fixed for good at the first start: one per core.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    wanted = STATE_SETTINGS | partitions
+    defaults = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     # A query copies the session's settings when it starts, so they are needed only until then.
     try:
         for key, value in defaults.items():
