@@ -53,6 +53,14 @@ def test_department_matrix(spark):
     )
 
 
+def test_named_columns(spark):
+    wide = build_features(*scan_frames(spark), FeatureSet.DEPARTMENT).as_columns()
+    visit = wide.where("visit_id = 4").first()
+    filled = {name: cell for name, cell in visit.asDict().items() if cell != 0}
+    assert len(wide.columns) == 2 + 5 + 7
+    assert filled == {"visit_id": 4, "trip_type": 25, "_PHARMACY": 2, "_PRODUCE": 4, "_Monday": 1}
+
+
 def test_fineline_matrix(spark):
     features = build_features(*scan_frames(spark), FeatureSet.FINELINE)
     assert features.space.column_names[:6] == ["-999", "10", "20", "30", "100", "_Friday"]

@@ -1,5 +1,6 @@
 """Reading raw scan files, and writing and reading feature, label and submission files."""
 
+import json
 import logging
 
 import numpy as np
@@ -76,8 +77,9 @@ def test_text_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
 
 def test_cleaning_reports_the_dropped_lines(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "tilltrip")
-    clean_scan_lines(spark, write_tables(tmp_path, train_scans=numbered(SHOP_TRAIN)))
-    assert "Dropped 2 repeated train lines" in caplog.text
+    clean_scan_lines(spark, write_tables(tmp_path, train_scans=numbered(SHOP_TRAIN)), str(tmp_path))
+    assert "'dropped_train_lines': 2" in caplog.text
+    assert json.loads((tmp_path / "report.json").read_text()) == {"dropped_train_lines": 2}
 
 
 @pytest.mark.parametrize("feature_set", FeatureSet)

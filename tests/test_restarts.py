@@ -87,15 +87,17 @@ def test_resumes_after_a_stop_just_behind_a_commit(spark, awkward_dir, tmp_path,
     assert_same_table(result.toArrow(), run_sql(awkward_dir, SQL[name]))
 
 
-def test_stream_takes_up_new_files_and_drops_late_copies(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("files_at_first", [1, 3])
+def test_stream_takes_up_new_files_and_drops_copies(spark, awkward_dir, tmp_path, files_at_first):
     feed, folder = awkward_tables()["till_feed"], tmp_path / "till_feed.parquet"
+    files = [feed[:50], feed[50:90] + feed[:1] * 200, feed[90:200], feed[200:] + feed[:60]]
     folder.mkdir()
-    for parts in ({0: feed[:50], 1: feed[50:90], 2: feed[90:200]}, {3: feed[200:] + feed[:60]}):
-        for number, scans in parts.items():
-            pq.write_table(arrow_table("till_feed", scans), folder / f"{number}.parquet")
+    for arrivals in (range(files_at_first), range(files_at_first, len(files))):
+        for number in arrivals:
+            pq.write_table(arrow_table("till_feed", files[number]), folder / f"{number}.parquet")
         result = JOBS["stream_clean_scans"](spark, str(tmp_path), str(tmp_path / "out"))
     assert_same_table(result.toArrow(), run_sql(awkward_dir, SQL["stream_clean_scans"]))
-    assert not (tmp_path / "out/inbox").exists()
+    assert (tmp_path / "out/inbox").exists() == (files_at_first == 1)
 
 
 @pytest.mark.parametrize("name", ["upsert_visit_department_units", "merge_label_reviews"])

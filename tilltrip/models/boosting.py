@@ -11,13 +11,13 @@ from gradients that are a round or two old.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from functools import partial
+import math
+from dataclasses import dataclass
 from typing import Any, ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilltrip.models.blocks import CONSTANT, Block, run_keys
@@ -27,14 +27,15 @@ from tilltrip.models.training import Examples, Passes, TrainingSet
 MAX_DEPTH = 8
 # Thresholds have this many significant bits: 1 to 8, 10, 12, 14, 16, 20, 24, ...
 THRESHOLD_BITS = 3
+QUANTILES = 4_096
 # Stored margins are brought up to date after this many rounds. Until then each pass adds the
 # newer trees itself, which is cheaper than storing margins every round.
 ROUNDS_PER_UPDATE = 12
 MIN_GAIN = 1e-6
+# Splits this close count as tied, and the lowest feature wins whatever order the sums were made in.
+_ROUNDING = 2e-6
 # A node without a split tests the constant against a threshold that it never reaches.
 _NO_SPLIT = run_keys(CONSTANT, 2.0)
-# A block's sums are single precision; sums over blocks are double.
-_ADD_PRECISELY = partial(np.add, dtype=np.complex128)
 
 
 class Trees(NamedTuple):
@@ -107,7 +108,7 @@ class BoostedTrees:
 
     def fit(self, training: TrainingSet) -> BoostedModel:
         """Grow one tree per class and round."""
-        rounded = training.rows.withColumn("units", F.transform("units", _round_down))
+        candidates = split_candidates(training)
         shape = (self.rounds, training.class_count)
         splits = np.full((*shape, 2**self.depth - 1), _NO_SPLIT)
         leaves = np.zeros((*shape, 2**self.depth), np.float32)
@@ -115,8 +116,7 @@ class BoostedTrees:
         def finished(rounds: slice) -> Trees:
             return Trees(splits[rounds].real.astype(int), -splits[rounds].imag, leaves[rounds])
 
-        with Passes(replace(training, rows=rounded)) as passes:
-            candidates = passes.total(_split_candidates, merge=np.union1d)
+        with Passes(training) as passes:
             stored = 0
             for step in range(self.rounds + self.depth - 1):
                 growing = range(max(step - self.depth + 1, 0), min(step + 1, self.rounds))
@@ -125,7 +125,7 @@ class BoostedTrees:
                     stored = growing.start
                 newer = finished(slice(stored, growing.start))
                 tops = [splits[n, :, : 2 ** (step - n) - 1] for n in growing]
-                sums = passes.total(_histograms, candidates, tops, *newer, merge=_ADD_PRECISELY)
+                sums = passes.total(_histograms, candidates, tops, *newer).astype(complex)
                 for n, histogram in zip(growing, _node_histograms(sums, tops)):
                     width = histogram.shape[1]
                     best, steps = self._best_splits(candidates, histogram)
@@ -147,23 +147,40 @@ class BoostedTrees:
         feature_start = np.searchsorted(candidates.real, candidates.real)
         right = running - (running - histogram).take(feature_start, axis=-1)
         left = whole - right
-        gain = merit(left) + merit(right) - merit(whole)
-        gain[np.minimum(left.imag, right.imag) < self.min_child_weight] = 0
-        best, worthwhile = gain.argmax(axis=-1), gain.max(axis=-1) > MIN_GAIN
+        merits = merit(left) + merit(right)
+        merits[np.minimum(left.imag, right.imag) < self.min_child_weight] = 0
+        near_best = merits.max(axis=-1, keepdims=True) * (1 - _ROUNDING)
+        best = (merits >= near_best).argmax(axis=-1)
+        worthwhile = (near_best - merit(whole))[..., 0] > MIN_GAIN
         right = np.take_along_axis(right, best[..., None], axis=-1) * worthwhile[..., None]
         children = np.concatenate([whole - right, right], axis=-1).reshape(len(histogram), -1)
         steps = -children.real / (np.abs(children.imag) + self.l2)
         return np.where(worthwhile, candidates[best], _NO_SPLIT), steps
 
 
-def _round_down(units: Column) -> Column:
-    """Round units down to the nearest threshold, which bounds the histograms' size."""
-    spare_bits = F.greatest(F.length(F.bin(units)) - THRESHOLD_BITS, F.lit(0))
-    return units - units % F.pow(2, spare_bits).cast("bigint")
-
+def split_candidates(training: TrainingSet) -> np.ndarray:
+    """The sorted run keys of the splits to try, after the constant.
 
-def _split_candidates(examples: Examples) -> np.ndarray:
-    return run_keys(examples.block.features, examples.block.values)
+    Units are rounded down to a ladder, which allows a feature at most 250 thresholds. Of those it
+    keeps the lowest, and one for every further small share of the visits, as quantiles would. So
+    histograms do not grow with the data.
+    """
+    units, visits = F.col("units"), F.col("count")
+    spare_bits = F.greatest(F.length(F.bin(units)) - THRESHOLD_BITS, F.lit(0))
+    rung = units - units % F.pow(2, spare_bits).cast("bigint")
+    downwards = Window.partitionBy("indices").orderBy(units.desc())
+    reaching, quantile = F.sum(visits).over(downwards), math.ceil(training.visits / QUANTILES)
+    is_kept = (reaching % quantile < visits) | F.lead(units).over(downwards).isNull()
+    kept = (
+        training.rows.select(F.inline(F.arrays_zip("indices", "units")))
+        .groupBy("indices", rung.alias("units"))
+        .count()
+        .withColumn("is_kept", is_kept)
+        .where("is_kept")
+        .toArrow()
+    )
+    keys = run_keys(kept["indices"].to_numpy(), kept["units"].to_numpy())
+    return np.sort(np.append(keys, run_keys(CONSTANT, 1.0)))
 
 
 def _margins(examples: Examples, *newer: np.ndarray) -> np.ndarray:
@@ -199,14 +216,14 @@ def _histograms(
     derivatives = (probabilities - is_own) + 2j * probabilities * (1 - probabilities)
     derivatives *= examples.weights.astype(np.float32)
 
-    run_bins = candidates.searchsorted(_split_candidates(examples))
+    run_bins = candidates.searchsorted(run_keys(block.features, block.values))
     rows, bins = block.rows.astype(np.intp), block.per_entry(run_bins)
     offsets = np.cumsum([0, *(top.shape[-1] for top in tops)])
     reached = [_descend(block, top) for top in tops if top.size]
     sums = np.zeros((len(derivatives), offsets[-1] + 1, len(candidates)), np.complex64)
     for label, class_sums in enumerate(sums):
         addends = derivatives[label].take(rows)
-        class_sums[0, run_bins] = np.add.reduceat(addends, block.starts[:-1])
+        np.add.at(class_sums[0], run_bins, np.add.reduceat(addends, block.starts[:-1]))
         for offset, nodes in zip(offsets, reached):
             entry_nodes = nodes[label].take(rows)
             moved = np.flatnonzero(entry_nodes != 0)

@@ -61,6 +61,15 @@ class VisitFeatures:
         cells = self._cells(self.space.category_positions)
         return self._with_weekday_flags(cells.alias(f"{self.space.feature_set.value}_units"))
 
+    def as_columns(self) -> DataFrame:
+        """Each visit with one named column per feature. This suits small feature sets."""
+        cells = F.map_from_arrays("indices", "units")
+        columns = (
+            F.coalesce(F.try_element_at(cells, F.lit(index)), F.lit(0)).alias(name)
+            for index, name in enumerate(self.space.column_names)
+        )
+        return self.rows.select("visit_id", "trip_type", *columns)
+
     def as_sparse(self) -> DataFrame:
         """Each visit with the categories it bought, their units, and its day flags."""
         feature_set = self.space.feature_set

@@ -1,4 +1,4 @@
-"""Operators on the till feed. Each works on a stored table and on a stream alike."""
+"""Operators on the distinct scans of the till feed. Totals work on tables and on streams."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +16,6 @@ from tilltrip.operators.vocabulary import FeatureSet, FeatureSpace
 from tilltrip.schemas import TEST
 
 
-def distinct_scans(feed: DataFrame) -> DataFrame:
-    """Each scan once. Copies may come any time later, so a stream keeps its ids without expiry.
-
-    Copies are equal in all columns. A table is therefore reduced by a plain ``distinct``, which
-    needs no sort, while a stream remembers the id alone.
-    """
-    return feed.dropDuplicates(["scan_id"]) if feed.isStreaming else feed.distinct()
-
-
 def _as_lines(scans: DataFrame) -> DataFrame:
     """Scans as unlabelled lines in the order of their ids."""
     return scans.withColumns(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tilltrip.operators import relevance
@@ -19,10 +17,9 @@ from tilltrip.operators.visits import summarise_visits
 from tilltrip.operators.vocabulary import FeatureSet, vocabulary_report
 from tilltrip.session import new_folder
 from tilltrip.sources.feature_csv import read_feature_files, write_feature_files
+from tilltrip.sources.folders import report
 from tilltrip.sources.tables import read_scans, read_table, store_table
 
-log = logging.getLogger(__name__)
-
 
 def visit_features(spark: SparkSession, data_dir: str, feature_set: FeatureSet) -> VisitFeatures:
     """The features of all train and test visits, computed once for several uses."""
@@ -35,7 +32,7 @@ def prepare_files(
     """Write the feature and label files to ``folder`` and return the features they hold."""
     features = visit_features(spark, data_dir, feature_set)
     write_feature_files(features, folder)
-    log.info("Wrote the features of %d visits to %s", features.rows.count(), folder)
+    report(spark, folder, visits=features.rows.count(), features=features.space.size)
     return features
 
 

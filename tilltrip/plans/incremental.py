@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tilltrip.functions.times import utc_date
 from tilltrip.operators.cleaning import per_clean_visit, stack_lines
-from tilltrip.operators.feed import department_units, distinct_scans
+from tilltrip.operators.feed import department_units
 from tilltrip.operators.reviews import label_changes, starting_labels
 from tilltrip.session import collect_at_most, materialize, new_folder
 from tilltrip.sources.keyed_table import KeyedTable
@@ -61,7 +61,7 @@ def upsert_visit_department_units(
     scans = read_table(spark, data_dir, "till_feed").select(
         "scan_id", *keys, "quantity", utc_date(F.col("uploaded_at")).alias("day")
     )
-    daily = department_units(distinct_scans(scans), "day", "visit_id")
+    daily = department_units(scans.distinct(), "day", "visit_id")
     daily = store_table(daily, new_folder(spark, "daily-units"), "day")
     days = collect_at_most(daily.groupBy("day").sum("line_count"), MAX_DAYS, "upload days")
     for day, scan_count in sorted(days):

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tilltrip.functions.scans import from_train
 from tilltrip.operators.cleaning import clean_lines, stack_lines
 from tilltrip.session import new_folder
+from tilltrip.sources.folders import report
 from tilltrip.sources.scan_csv import validate_lines
 from tilltrip.sources.tables import read_scans, read_table, store_table
 
-log = logging.getLogger(__name__)
-
 
 def load_scan_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the delivered CSV lines as typed train and test lines, and quarantine damaged ones."""
@@ -35,5 +32,5 @@ def clean_scan_lines(
     folder = output_dir or new_folder(spark, "clean-lines")
     train, test = read_scans(spark, data_dir)
     lines = store_table(clean_lines(train, test), f"{folder}/clean_lines")
-    log.info("Dropped %d repeated train lines", train.count() - lines.where(from_train()).count())
+    report(spark, folder, dropped_train_lines=train.count() - lines.where(from_train()).count())
     return lines

@@ -144,7 +144,7 @@ def score_with_saved_model(
         features = visit_features(spark, data_dir, FeatureSet.DEPARTMENT)
         _check_reload(fit_and_save(BoostedTrees(), features, folder), model_dir, features)
     classifier = TripClassifier.load(spark, model_dir)
-    scans = feed.distinct_scans(read_table(spark, data_dir, "till_feed"))
+    scans = read_table(spark, data_dir, "till_feed").distinct()
     cells = feed.scoring_cells(scans, classifier.space.feature_set)
     scored = classifier.predict(feed.scoring_features(cells, classifier.space))
     return store_table(scored.drop("trip_type", "scans"), f"{folder}/{SCORES}")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
-import posixpath
+import logging
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -46,7 +48,13 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
         stream.close()
 
 
+def report(spark: SparkSession, folder: str, **figures: int) -> None:
+    """Log a job's key figures and keep them beside its output."""
+    log.info("%s: %s", folder, figures)
+    write_json(spark, f"{folder}/report.json", figures)
+
+
 def create_marker(spark: SparkSession, folder: str, name: str) -> None:
     """Create an empty file, and fail if it is there already."""
-    file_system, location = _locate(spark, posixpath.join(folder, name))
+    file_system, location = _locate(spark, f"{folder}/{name}")
     file_system.create(location, False).close()

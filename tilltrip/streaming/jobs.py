@@ -14,12 +14,13 @@ from tilltrip.operators.cleaning import stack_lines, zero_returns
 from tilltrip.plans.training import saved_department_model
 from tilltrip.session import broadcast_if_small, new_folder
 from tilltrip.sources.tables import read_scans
+from tilltrip.streaming.copies import drop_copies
 from tilltrip.streaming.replay import stream_table
 from tilltrip.streaming.sinks import append_stream, upsert_stream, upsert_visits
 
 
 def _scans(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    return feed.distinct_scans(stream_table(spark, data_dir, "till_feed", f"{folder}/inbox"))
+    return drop_copies(stream_table(spark, data_dir, "till_feed", f"{folder}/inbox"), "scan_id")
 
 
 def stream_clean_scans(
@@ -53,8 +54,8 @@ def stream_trip_type_profile(
 ) -> DataFrame:
     """Keep units per trip type and department as train lines arrive, each under its own label."""
     folder = output_dir or new_folder(spark, "running-profile")
-    lines = stream_table(spark, data_dir, "train_scans", f"{folder}/inbox")
-    totals = feed.department_units(lines.drop("line_no").dropDuplicates(), "trip_type")
+    lines = stream_table(spark, data_dir, "train_scans", f"{folder}/inbox").drop("line_no")
+    totals = feed.department_units(drop_copies(lines, *lines.columns), "trip_type")
     return upsert_stream(totals, ["trip_type", "department"], folder)
 
 

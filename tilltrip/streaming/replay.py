@@ -7,34 +7,46 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tilltrip.schemas import TABLES
+from tilltrip.session import collect_at_most
 from tilltrip.sources.folders import create_marker, list_names
-from tilltrip.sources.tables import read_table, table_path
+from tilltrip.sources.tables import file_versions, table_path
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 5_000
+MAX_FILES_TO_CUT = 100_000
 
-_COMPLETE = "_COMPLETE"
 
-
-def stream_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
+def stream_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet files that arrive in ``folder``, read against the schema of table ``name``."""
-    reader = spark.readStream.schema(TABLES[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    share = _file_count(spark, folder, name) // REPLAY_BATCHES
+    reader = spark.readStream.option("maxFilesPerTrigger", min(max(share, 1), MAX_FILES_PER_BATCH))
+    return reader.schema(TABLES[name]).parquet(folder)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, inbox: str) -> DataFrame:
-    """Read a table as a stream of at least :data:`REPLAY_BATCHES` batches.
+    """Read a table as a stream of several batches. A later run picks up what was added to it.
 
-    A table of enough files is streamed where it lies, and a later run picks up its new files.
-    Spark cannot split a file over batches, so any other is first cut into parts in ``inbox``.
+    A table of enough files is streamed where it lies. Spark cannot split a file over batches, so
+    any other is cut into parts in ``inbox``. A rewritten file then delivers its rows again.
     """
-    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    is_cut = _COMPLETE in list_names(spark, inbox)
-    if is_cut or len(table.inputFiles()) < REPLAY_BATCHES:
-        if not is_cut:
-            rows_per_file = math.ceil(table.count() / REPLAY_BATCHES)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, mode="overwrite")
-            create_marker(spark, inbox, _COMPLETE)
-        table, folder = spark.read.schema(TABLES[name]).parquet(inbox), inbox
-    files_per_batch = min(max(len(table.inputFiles()) // REPLAY_BATCHES, 1), MAX_FILES_PER_BATCH)
-    return stream_folder(spark, folder, name, files_per_batch)
+    folder = table_path(data_dir, name)
+    if list_names(spark, inbox) or _file_count(spark, folder, name) < REPLAY_BATCHES:
+        _cut_new_files(spark, folder, name, inbox)
+        folder = inbox
+    return stream_folder(spark, folder, name)
+
+
+def _file_count(spark: SparkSession, folder: str, name: str) -> int:
+    return len(spark.read.schema(TABLES[name]).parquet(folder).inputFiles())
+
+
+def _cut_new_files(spark: SparkSession, folder: str, name: str, inbox: str) -> None:
+    files = collect_at_most(file_versions(spark, folder), MAX_FILES_TO_CUT, "files to cut")
+    paths = {f"_cut_{version}": path for path, version in files}
+    new = paths.keys() - list_names(spark, inbox)
+    if new or not paths:
+        rows = spark.read.schema(TABLES[name]).parquet(*(paths[marker] for marker in new))
+        rows_per_file = math.ceil(rows.count() / REPLAY_BATCHES)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, mode="append")
+    for marker in new:
+        create_marker(spark, inbox, marker)
