@@ -97,7 +97,7 @@ def test_feature_files_hold_the_dense_matrix(spark, awkward_dir, tmp_path, featu
     labels = [(int(visit), int(label)) for visit, label in records]
     same_rows(features.labelled.select("visit_id", "trip_type"), labels)
 
-    read_back = read_feature_files(spark, str(tmp_path), feature_set)
+    read_back = read_feature_files(spark, str(tmp_path))
     assert read_back.space == features.space
     assert rows_of(read_back.rows) == rows_of(features.rows)
 
@@ -120,7 +120,7 @@ def read_hand_made(spark, folder, line, labels="10,999.0", test_codes="3,40,500"
     (folder / "train_features").write_text(f"VisitNumber,3,40,500,{DAYS}\r\n{line}\r\n")
     (folder / "test_features").write_text(f"VisitNumber,{test_codes},{DAYS}\n")
     (folder / "labels").write_text(f"VisitNumber,TripType\n{labels}\n")
-    return rows_of(read_feature_files(spark, str(folder), FeatureSet.FINELINE).rows)
+    return rows_of(read_feature_files(spark, str(folder)).rows)
 
 
 def test_reads_files_with_decimals_and_carriage_returns(spark, tmp_path):
@@ -138,8 +138,8 @@ def test_files_that_do_not_belong_together_fail_the_read(spark, tmp_path):
     line = "10,0,1,0,0,0,0,0,0,0,1"
     with pytest.raises(ValueError, match="different columns"):
         read_hand_made(spark, tmp_path, line, test_codes="3,41,500")
-    with pytest.raises(ValueError, match="header of fineline features"):
-        read_hand_made(spark, tmp_path, line, test_codes="_DAIRY")
+    with pytest.raises(ValueError, match="must be ascending categories"):
+        read_hand_made(spark, tmp_path, line, test_codes="3,40,_DAIRY")
     with pytest.raises(Exception, match="lacks its features or its label"):
         read_hand_made(spark, tmp_path, line, labels="11,8")
 

@@ -15,7 +15,7 @@ from tilltrip.session import build_session
 # A job offers those of these options that its function takes.
 _OPTIONS = {
     "output_dir": {"help": "where to write (default: a new folder under spark.checkpoint.dir)"},
-    "features_dir": {"help": "prepared feature files to read (default: prepare them first)"},
+    "features_dir": {"help": "prepared feature files to start from, instead of the tables"},
     "model_dir": {"help": "a saved classifier to use (default: fit one first)"},
     "feature_set": {"help": "department (the default) or fineline", "type": FeatureSet},
 }

@@ -6,7 +6,6 @@ Rows also carry the cell's ``depth`` in splits.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -17,6 +16,9 @@ from tilltrip.session import broadcast_if_small
 
 CELL = ["trunk", "path"]
 
+_FULL_CELLS_PER_TASK = 3
+_MAX_WAVES = 100
+
 
 def at_roots(rows: DataFrame, trunks: int) -> DataFrame:
     """Place a copy of every row at the root of each trunk."""
@@ -28,7 +30,7 @@ def map_cells(
     placed: DataFrame, cell_rows: int, apply: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Apply a function to each cell's rows. No cell may have many more than ``cell_rows``."""
-    cells = _deal(placed, math.ceil(placed.count() / cell_rows), F.lit(0))
+    cells = _deal(placed, _task_count(placed, cell_rows), F.lit(0))
     return cells.applyInArrow(lambda rows: apply(rows), schema)
 
 
@@ -45,7 +47,7 @@ def join_cells(
     """
     slices = F.ceil(F.count("*") / cell_rows).alias("slices")
     sizes = broadcast_if_small(placed.groupBy(*CELL).agg(slices))
-    tasks = math.ceil(placed.count() / cell_rows)
+    tasks = _task_count(placed, cell_rows)
     salt = F.pmod(F.xxhash64(*placed.columns), F.col("slices"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     rows = _deal(placed.join(sizes, CELL), tasks, salt)
@@ -53,12 +55,17 @@ def join_cells(
     return rows.cogroup(copies).applyInArrow(lambda left, right: apply(left, right), schema)
 
 
+def _task_count(placed: DataFrame, cell_rows: int) -> int:
+    cores = placed.sparkSession.sparkContext.defaultParallelism
+    waves = placed.count() // (cores * cell_rows * _FULL_CELLS_PER_TASK) + 1
+    return cores * min(waves, _MAX_WAVES)
+
+
 def _deal(rows: DataFrame, tasks: int, salt: Column) -> GroupedData:
     """Group by cell and salt, dealing the trunks out to the tasks in turn.
 
     The groups are few and costly, so plain hashing would leave some tasks idle.
     """
-    tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
     task = (F.pmod(F.xxhash64("path", "salt"), F.lit(tasks)) + F.col("trunk")) % tasks
     dealt = rows.withColumn("salt", salt).withColumn("task", task.cast("int"))
     return dealt.repartitionById(tasks, "task").groupBy("task", *CELL, "salt")

@@ -37,14 +37,6 @@ class FeatureSet(Enum):
         """The name of a category's column in feature files."""
         return f"{NAME_COLUMN_PREFIX}{category}" if self is FeatureSet.DEPARTMENT else str(category)
 
-    def category_of(self, column_name: str) -> str | int:
-        """The category that a column of a feature file stands for."""
-        if self is FeatureSet.DEPARTMENT:
-            return column_name.removeprefix(NAME_COLUMN_PREFIX)
-        if not column_name.removeprefix("-").isdecimal():
-            raise ValueError(f"{column_name!r} does not belong in a header of fineline features")
-        return int(column_name)
-
 
 @dataclass(frozen=True)
 class FeatureSpace:
@@ -64,6 +56,19 @@ class FeatureSpace:
         rows = collect_at_most(found, MAX_CATEGORIES, f"{feature_set.value}s")
         return cls(feature_set, tuple(sorted(category for (category,) in rows)))
 
+    @classmethod
+    def of_columns(cls, names: list[str]) -> FeatureSpace:
+        """The space whose :attr:`column_names` these are."""
+        named = set(names[: -len(WEEKDAYS)])
+        if named and all(name.removeprefix("-").isdecimal() for name in named):
+            space = cls(FeatureSet.FINELINE, tuple(sorted(map(int, named))))
+        else:
+            departments = (name.removeprefix(NAME_COLUMN_PREFIX) for name in named)
+            space = cls(FeatureSet.DEPARTMENT, tuple(sorted(departments)))
+        if space.column_names != names:
+            raise ValueError("Feature columns must be ascending categories, then the seven days")
+        return space
+
     @property
     def size(self) -> int:
         """The number of features."""

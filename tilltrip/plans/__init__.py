@@ -1,5 +1,6 @@
 """Batch jobs. Each takes a session and the folder of input tables and returns a DataFrame.
 
 Jobs that store something also take ``output_dir``. Without it they write to a new folder under
-the session's ``spark.checkpoint.dir``.
+the session's ``spark.checkpoint.dir``. Jobs that take ``features_dir`` can start from the prepared
+feature files of an earlier run, of either feature set, instead of the tables.
 """

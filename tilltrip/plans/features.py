@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tilltrip.operators import relevance
@@ -14,15 +16,22 @@ from tilltrip.operators.features import (
     pair_vocabulary,
 )
 from tilltrip.operators.visits import summarise_visits
-from tilltrip.operators.vocabulary import FeatureSet, vocabulary_report
+from tilltrip.operators.vocabulary import FeatureSet, FeatureSpace, vocabulary_report
 from tilltrip.session import new_folder
 from tilltrip.sources.feature_csv import read_feature_files, write_feature_files
 from tilltrip.sources.folders import report
 from tilltrip.sources.tables import read_scans, read_table, store_table
 
 
-def visit_features(spark: SparkSession, data_dir: str, feature_set: FeatureSet) -> VisitFeatures:
-    """The features of all train and test visits, computed once for several uses."""
+def visit_features(
+    spark: SparkSession, data_dir: str, feature_set: FeatureSet, features_dir: str | None = None
+) -> VisitFeatures:
+    """The features of all train and test visits, computed once for several uses.
+
+    With ``features_dir``, they are those of its prepared files, whichever feature set that is.
+    """
+    if features_dir is not None:
+        return read_feature_files(spark, features_dir).materialized()
     return build_features(*read_scans(spark, data_dir), feature_set).materialized()
 
 
@@ -43,7 +52,11 @@ def features_from_files(
     if features_dir is None:
         features_dir = new_folder(spark, "features")
         prepare_files(spark, data_dir, feature_set, features_dir)
-    return read_feature_files(spark, features_dir, feature_set)
+    features = read_feature_files(spark, features_dir)
+    if not features.space.categories:
+        # A header of day flags alone does not show its feature set.
+        return replace(features, space=FeatureSpace(feature_set, ()))
+    return features
 
 
 def prepare_department_features(

@@ -132,7 +132,7 @@ class FullRun:
 
     @cached_property
     def _features(self) -> VisitFeatures:
-        return read_feature_files(self.spark, self.folder, self.feature_set).materialized()
+        return read_feature_files(self.spark, self.folder).materialized()
 
     @cached_property
     def _classifier(self) -> TripClassifier:

@@ -99,35 +99,47 @@ def retrain_after_reviews(
 
 
 def forest_trip_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Fit a random forest on department features and write the submission."""
-    features = visit_features(spark, data_dir, FeatureSet.DEPARTMENT)
+    features = visit_features(spark, data_dir, FeatureSet.DEPARTMENT, features_dir)
     return _submit(RandomForest(), features, output_dir)
 
 
 def logistic_fineline_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Fit multinomial logistic regression on fineline features and write the submission."""
-    features = visit_features(spark, data_dir, FeatureSet.FINELINE)
+    features = visit_features(spark, data_dir, FeatureSet.FINELINE, features_dir)
     return _submit(LogisticRegression(), features, output_dir)
 
 
 def predict_trip_types(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Fit boosted trees on department features and write each visit's likeliest trip type."""
-    features = visit_features(spark, data_dir, FeatureSet.DEPARTMENT)
+    features = visit_features(spark, data_dir, FeatureSet.DEPARTMENT, features_dir)
     scored = _classify(BoostedTrees(), features, output_dir)
     return scored.withColumn("probability", F.array_max("probabilities")).drop("probabilities")
 
 
 def svm_trip_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Fit linear support vector classifiers on department features and write the trip types."""
-    features = visit_features(spark, data_dir, FeatureSet.DEPARTMENT)
+    features = visit_features(spark, data_dir, FeatureSet.DEPARTMENT, features_dir)
     return _classify(LinearSvm(), features, output_dir)
 
 
@@ -160,21 +172,28 @@ def _check_reload(fitted: TripClassifier, path: str, features: VisitFeatures) ->
 
 
 def boosted_split_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Rank the department features by how often the boosted trees split on them."""
     folder = output_dir or new_folder(spark, "training")
-    features = visit_features(spark, data_dir, FeatureSet.DEPARTMENT)
+    features = visit_features(spark, data_dir, FeatureSet.DEPARTMENT, features_dir)
     return explain.split_ranking(spark, fit_and_save(BoostedTrees(), features, folder))
 
 
-def forest_impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_impurity_importance(
+    spark: SparkSession, data_dir: str, features_dir: str | None = None
+) -> DataFrame:
     """Rank the department features by the impurity decrease they bring in a random forest."""
-    features = visit_features(spark, data_dir, FeatureSet.DEPARTMENT)
+    features = visit_features(spark, data_dir, FeatureSet.DEPARTMENT, features_dir)
     return explain.impurity_ranking(spark, TripClassifier.fit(RandomForest(), features))
 
 
-def logistic_department_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_department_weights(
+    spark: SparkSession, data_dir: str, features_dir: str | None = None
+) -> DataFrame:
     """Show how each department feature pulls towards each trip type in a logistic regression."""
-    features = visit_features(spark, data_dir, FeatureSet.DEPARTMENT)
+    features = visit_features(spark, data_dir, FeatureSet.DEPARTMENT, features_dir)
     return explain.weight_table(spark, TripClassifier.fit(LogisticRegression(), features))

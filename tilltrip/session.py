@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs share their first stages, whose generated code then stays compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression slows down building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tilltrip.operators.features import VisitFeatures
 from tilltrip.operators.ordering import row_in_partition
-from tilltrip.operators.vocabulary import FeatureSet, FeatureSpace
-from tilltrip.schemas import VISIT_HEADER, WEEKDAYS
+from tilltrip.operators.vocabulary import FeatureSpace
+from tilltrip.schemas import VISIT_HEADER
 from tilltrip.session import concurrently
 from tilltrip.sources.label_csv import read_labels, write_labels
 
@@ -47,13 +47,13 @@ def write_feature_files(features: VisitFeatures, folder: str) -> None:
     )
 
 
-def read_feature_files(spark: SparkSession, folder: str, feature_set: FeatureSet) -> VisitFeatures:
-    """Read prepared files back, taking the columns from their headers.
+def read_feature_files(spark: SparkSession, folder: str) -> VisitFeatures:
+    """Read prepared files back, taking the feature set and its columns from their headers.
 
     Labels are matched by visit. A train visit without a label, or the reverse, is an error.
     """
-    train, space = read_matrix(spark, f"{folder}/{TRAIN_FEATURES}", feature_set)
-    test, test_space = read_matrix(spark, f"{folder}/{TEST_FEATURES}", feature_set)
+    train, space = read_matrix(spark, f"{folder}/{TRAIN_FEATURES}")
+    test, test_space = read_matrix(spark, f"{folder}/{TEST_FEATURES}")
     if space != test_space:
         raise ValueError(f"Train and test features in {folder} have different columns")
     matched = F.col("trip_type").isNotNull() & F.col("indices").isNotNull()
@@ -65,18 +65,15 @@ def read_feature_files(spark: SparkSession, folder: str, feature_set: FeatureSet
     return VisitFeatures(rows.select("visit_id", "trip_type", "indices", "units"), space)
 
 
-def read_matrix(
-    spark: SparkSession, path: str, feature_set: FeatureSet
-) -> tuple[DataFrame, FeatureSpace]:
+def read_matrix(spark: SparkSession, path: str) -> tuple[DataFrame, FeatureSpace]:
     """Read one matrix as ``visit_id``, ``indices`` and ``units``, with the space of its header."""
     opening = spark.read.text(path, lineSep="\n").head(_MAX_HEADER_LINES)
     opening = [f"{line}\n" for (line,) in opening]
     reader = csv.reader(opening)
     names = next(reader, [])
-    categories = tuple(map(feature_set.category_of, names[1 : -len(WEEKDAYS)]))
-    space = FeatureSpace(feature_set, categories)
-    if names != [VISIT_HEADER, *space.column_names] or list(categories) != sorted(set(categories)):
-        raise ValueError(f"{path} does not start with a header of {feature_set.value} features")
+    if names[:1] != [VISIT_HEADER]:
+        raise ValueError(f"{path} does not start with a header")
+    space = FeatureSpace.of_columns(names[1:])
     header_lines = re.split("[\r\n]", "".join(opening[: reader.line_num]))
     lines = spark.read.text(path).where(~F.col("value").isin(header_lines))
     return _parse_cells(lines, space.size), space
