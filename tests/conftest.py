@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.tables import awkward_tables, write_tables
+from tilltrip.catalog import JOBS
 from tilltrip.session import build_session
 
 
@@ -22,6 +24,31 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def job_results(spark, request):
+    """Futures of Arrow tables, for the selected tests with the parameters ``job`` and ``tables``.
+
+    Jobs on small tables mostly wait, so several run at a time.
+    """
+
+    def run(job, data_dir):
+        return JOBS[job](spark.newSession(), data_dir).toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (job, tables): pool.submit(run, job, request.getfixturevalue(tables))
+        for job, tables in dict.fromkeys((case["job"], case["tables"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(job_results, job, tables):
+    """What the test's ``job`` returns on the folder that the fixture ``tables`` gives."""
+    return job_results[job, tables].result()
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -1,36 +1,16 @@
 """Every job that SQL can describe returns what its SQL returns in DuckDB."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.compare import assert_same_table, run_sql
-from tilltrip.catalog import JOBS
 from tilltrip.equivalent_sql import equivalent_sql
 
 SQL = equivalent_sql()
-CASES = [(name, tables) for tables in ("medium_dir", "awkward_dir", "empty_dir") for name in SQL]
+CASES = [(job, tables) for tables in ("medium_dir", "awkward_dir", "empty_dir") for job in SQL]
 # Without any labelled visit there is no model to fit.
 CASES.remove(("run_all_stages", "empty_dir"))
 
 
-@pytest.fixture(scope="module")
-def results(spark, request):
-    """The selected cases' results. Jobs on small tables mostly wait, so several run at a time."""
-
-    def run(name, data_dir):
-        return JOBS[name](spark.newSession(), data_dir).toArrow()
-
-    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
-        for name, tables in map(dict.values, selected)
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize(("name", "tables"), CASES)
-def test_job_matches_its_sql(request, results, name, tables):
-    expected = run_sql(request.getfixturevalue(tables), SQL[name])
-    assert_same_table(results[name, tables].result(), expected)
+@pytest.mark.parametrize(("job", "tables"), CASES)
+def test_job_matches_its_sql(request, result, job, tables):
+    assert_same_table(result, run_sql(request.getfixturevalue(tables), SQL[job]))

@@ -38,13 +38,18 @@ def position_of_max(values: Column) -> Column:
 
 
 def dense_slice(indices: Column, values: Column, positions: range) -> Column:
-    """The cells of a sparse row at ``positions``, with 0 where it has no entry."""
-    return F.transform(
-        literal_array(positions, "int"),
-        lambda at: F.coalesce(
-            F.get(values, (F.array_position(indices, at) - 1).cast("int")), F.lit(0)
-        ),
-    )
+    """The cells of a sparse row at ``positions``, with 0 where it has no entry.
+
+    ``indices`` must ascend. The work is per entry, not per cell.
+    """
+
+    def zeros_then_value(index: Column, entry: Column) -> Column:
+        previous = F.greatest(F.get(indices, entry - 1), F.lit(positions.start - 1))
+        run = F.concat(F.array_repeat(F.lit(0), index - previous - 1), F.array(values[entry]))
+        return F.when(index >= positions.start, run).otherwise(F.array())
+
+    filled = F.flatten(F.transform(indices, zeros_then_value))
+    return F.slice(F.concat(filled, F.array_repeat(F.lit(0), len(positions))), 1, len(positions))
 
 
 def ml_vector(indices: Column, values: Column, size: int) -> Column:

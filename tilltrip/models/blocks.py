@@ -18,6 +18,11 @@ def run_keys(features: np.ndarray, values: np.ndarray | float) -> np.ndarray:
     return features - 1j * values
 
 
+def key_parts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features and values that :func:`run_keys` combined."""
+    return keys.real.astype(int), -keys.imag
+
+
 class Block(NamedTuple):
     """The entries of ``size`` rows, in runs of equal feature and value.
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tilltrip.models.blocks import CONSTANT, Block, run_keys
+from tilltrip.models.blocks import CONSTANT, Block, key_parts, run_keys
 from tilltrip.models.scoring import softmax, with_scores
 from tilltrip.models.training import Examples, Passes, TrainingSet
 
@@ -114,7 +114,7 @@ class BoostedTrees:
         leaves = np.zeros((*shape, 2**self.depth), np.float32)
 
         def finished(rounds: slice) -> Trees:
-            return Trees(splits[rounds].real.astype(int), -splits[rounds].imag, leaves[rounds])
+            return Trees(*key_parts(splits[rounds]), leaves[rounds])
 
         with Passes(training) as passes:
             stored = 0
@@ -137,15 +137,18 @@ class BoostedTrees:
     def _best_splits(
         self, candidates: np.ndarray, histogram: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best split, and the Newton steps of its left and right child."""
+        """Each node's best split, and the Newton steps of its left and right child.
+
+        A histogram's real parts are sums of slopes, and its imaginary parts sums of curvatures.
+        """
 
         def merit(sums: np.ndarray) -> np.ndarray:
             return sums.real**2 / (np.abs(sums.imag) + self.l2)
 
         # The first candidate is the constant, whose sums are the node's totals.
         whole, running = histogram[..., :1], histogram.cumsum(axis=-1)
-        feature_start = np.searchsorted(candidates.real, candidates.real)
-        right = running - (running - histogram).take(feature_start, axis=-1)
+        features, _ = key_parts(candidates)
+        right = running - (running - histogram).take(features.searchsorted(features), axis=-1)
         left = whole - right
         merits = merit(left) + merit(right)
         merits[np.minimum(left.imag, right.imag) < self.min_child_weight] = 0
@@ -191,7 +194,7 @@ def _margins(examples: Examples, *newer: np.ndarray) -> np.ndarray:
 def _descend(block: Block, splits: np.ndarray) -> np.ndarray:
     """For the upper levels of some trees, the node that each row reaches on the level below."""
     tests, test_of = np.unique(splits, return_inverse=True)
-    passed, test_of = block.at_least(tests.real, -tests.imag), test_of.reshape(splits.shape)
+    passed, test_of = block.at_least(*key_parts(tests)), test_of.reshape(splits.shape)
     reached = np.zeros((*splits.shape[:-1], block.size), np.uint8)
     for level in range(splits.shape[-1].bit_length()):
         below = reached + reached

@@ -52,7 +52,7 @@ def segment_visits(
         .groupBy("prediction", "indices")
         .agg(F.sum("shares").alias("shares"))
         .groupBy("prediction")
-        .agg(F.collect_list(F.struct("indices", "shares")).alias("sums"))
+        .agg(F.sort_array(F.collect_list(F.struct("indices", "shares"))).alias("sums"))
     )
     sizes = assigned.groupBy("prediction").agg(
         F.count("*").alias("visits"), F.min("visit_id").alias("first_visit")
