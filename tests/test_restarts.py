@@ -2,6 +2,7 @@
 
 import csv
 from contextlib import contextmanager
+from datetime import date
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -110,6 +111,15 @@ def test_a_later_run_merges_what_has_arrived_since(spark, awkward_dir, tmp_path,
     assert_same_table(result.toArrow(), run_sql(awkward_dir, SQL[name]))
 
 
+def test_days_can_be_merged_in_any_order(spark, awkward_dir, tmp_path):
+    name = "upsert_visit_department_units"
+    JOBS[name](spark, awkward_dir, str(tmp_path), since=date(2025, 3, 5))
+    result = JOBS[name](spark, awkward_dir, str(tmp_path))
+    assert_same_table(result.toArrow(), run_sql(awkward_dir, SQL[name]))
+    _, *days = KeyedTable(spark, f"{tmp_path}/visit_units", result.schema, []).batches()
+    assert [date.fromisoformat(batch[:10]).day for batch in days] == [5, 6, 3, 4]
+
+
 def test_reviews_of_unknown_visits_are_quarantined(spark, awkward_dir, tmp_path):
     JOBS["merge_label_reviews"](spark, awkward_dir, str(tmp_path))
     stored = KeyedTable(spark, f"{tmp_path}/unknown_visits", TABLES["label_reviews"], ["review_id"])

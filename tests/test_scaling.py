@@ -11,7 +11,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of, same_rows
+from tests.matrices import as_features, random_baskets
 from tilltrip.catalog import JOBS
+from tilltrip.models import BoostedTrees, TripClassifier
 from tilltrip.operators import itemsets, partitioning
 from tilltrip.operators.cleaning import drop_repeats
 from tilltrip.operators.components import component_roots
@@ -48,6 +50,13 @@ def test_features_take_one_shuffle_and_no_python(spark, small_dir):
     assert shuffles_in(JOBS["visit_summary_features"](spark, small_dir)) == 1
 
 
+def test_scoring_takes_no_shuffle_and_calls_the_model_once(spark):
+    features = as_features(spark, *random_baskets(30))
+    scored = TripClassifier.fit(BoostedTrees(rounds=1), features).predict(features)
+    assert shuffles_in(scored) == 0
+    assert plan_of(scored).count("class_scores(") == 1
+
+
 def test_columns_and_filters_reach_the_scan(spark, small_dir):
     overlap = plan_of(JOBS["department_fineline_overlap"](spark, small_dir))
     assert "ReadSchema: struct<department:string,fineline:int>" in overlap

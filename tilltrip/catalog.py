@@ -58,6 +58,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         profiles.cluster_visits,
         overlap.department_fineline_sets,
         overlap.department_fineline_overlap,
+        overlap.department_overlap_with_missing_codes,
         overlap.department_overlap_check,
         overlap.ambiguous_finelines,
         overlap.department_overlap_groups,

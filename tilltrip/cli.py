@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from tilltrip.catalog import JOBS
 from tilltrip.operators.vocabulary import FeatureSet
@@ -18,6 +19,7 @@ _OPTIONS = {
     "features_dir": {"help": "prepared feature files to start from, instead of the tables"},
     "model_dir": {"help": "a saved classifier to use (default: fit one first)"},
     "feature_set": {"help": "department (the default) or fineline", "type": FeatureSet},
+    "since": {"help": "the first upload day to read, as YYYY-MM-DD", "type": date.fromisoformat},
 }
 
 

@@ -1,13 +1,14 @@
 """Sets of categories that are bought in one visit: pairs, frequent sets, and rules for trip types.
 
-The search goes level by level (Agrawal and Srikant, 1994). A visit is never expanded into its
-pairs or subsets. Each task turns a block of visits into one bitmap per category and counts a set by
-intersecting bitmaps, so a huge visit costs no more than a small one.
+An *item* here is a department or a fineline, as is usual in set mining. The search goes level by
+level (Agrawal and Srikant, 1994). A visit is never expanded into its pairs or subsets. Each task
+turns a block of visits into one bitmap per item and counts a set by intersecting bitmaps, so a huge
+visit costs no more than a small one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -27,7 +28,7 @@ RULE_ONE_IN = 200
 MIN_CONFIDENCE = 0.5
 
 BLOCK_VISITS = 65_536
-# One pass extends this many sets. A level with more takes further passes.
+# About this many sets are sent to the tasks at a time. A level with more takes further passes.
 SETS_PER_PASS = 200_000
 
 # Sets that agree in all but their last item: the common items, and the last ones in order.
@@ -41,7 +42,7 @@ def pair_affinity(baskets: DataFrame) -> DataFrame:
     """
     baskets = _prepare(baskets)
     singles = materialize(_count_items(baskets))
-    pairs = _count_extensions(baskets, singles).select(
+    pairs = _next_level(baskets, singles, keep=lambda counts: counts).select(
         F.col("items")[1].alias("item_a"),
         F.col("items")[0].alias("item_b"),
         F.col("visits").alias("visits_both"),
@@ -61,11 +62,15 @@ def frequent_sets(
     baskets = _prepare(baskets)
     total = baskets.count()
     is_frequent = (F.col("visits") >= min_visits) & (F.col("visits") * one_in >= total)
-    levels = [_count_items(baskets).where(is_frequent)]
-    while len(levels) == 1 or not levels[-1].isEmpty():
-        levels.append(materialize(_count_extensions(baskets, levels[-1]).where(is_frequent)))
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        return counts.where(is_frequent)
+
+    levels = [_next_level(baskets, frequent(_count_items(baskets)), frequent)]
+    while not levels[-1].isEmpty():
+        levels.append(_next_level(baskets, levels[-1], frequent))
     support = F.col("visits") / total
-    return reduce(DataFrame.unionByName, levels[1:]).select(
+    return reduce(DataFrame.unionByName, levels).select(
         "items", F.size("items").alias("set_size"), "visits", support.alias("support")
     )
 
@@ -90,10 +95,12 @@ def minimal_rules(
         set_visits = F.sum("visits").over(Window.partitionBy("items"))
         return counts.withColumn("set_visits", set_visits).where(is_frequent)
 
+    def minimal(smaller: DataFrame, counts: DataFrame) -> DataFrame:
+        return _with_all_subsets_in(frequent(counts), smaller)
+
     levels = [materialize(frequent(_count_items(baskets)))]
     while not (still_open := levels[-1].where(~is_confident)).isEmpty():
-        extended = frequent(_count_extensions(baskets, still_open))
-        levels.append(materialize(_with_all_subsets_in(extended, still_open)))
+        levels.append(_next_level(baskets, still_open, partial(minimal, still_open)))
 
     shares = baskets.groupBy("trip_type").agg((F.count("*") / total).alias("class_share"))
     confidence = F.col("visits") / F.col("set_visits")
@@ -127,18 +134,25 @@ def _count_items(baskets: DataFrame) -> DataFrame:
     )
 
 
-def _count_extensions(baskets: DataFrame, sets: DataFrame) -> DataFrame:
-    """``visits`` per trip type of every union of two ``sets`` that differ in their last item."""
+def _next_level(
+    baskets: DataFrame, sets: DataFrame, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Count the unions of two ``sets`` that differ in their last item, and ``keep`` some of them.
+
+    Counts are ``visits`` per trip type. A portion of the sets is stored before the next is fetched.
+    """
     stem, end = F.slice("items", 1, F.size("items") - 1), F.element_at("items", -1)
     families = sets.groupBy(stem.alias("stem")).agg(sorted_set(end).alias("ends"))
     item_type = baskets.schema["bought"].dataType.elementType.simpleString()
     schema = f"items array<{item_type}>, trip_type int, visits bigint"
-    passes = [
-        baskets.mapInArrow(partial(_count_families, portion), schema)
-        for portion in _portions(families.where(F.size("ends") > 1).toLocalIterator())
-    ]
-    counts = reduce(DataFrame.unionByName, passes)
-    return counts.groupBy("items", "trip_type").agg(F.sum("visits").alias("visits"))
+
+    def count(portion: list[Family]) -> DataFrame:
+        by_block = baskets.mapInArrow(partial(_count_families, portion), schema)
+        counts = by_block.groupBy("items", "trip_type").agg(F.sum("visits").alias("visits"))
+        return materialize(keep(counts))
+
+    portions = _portions(families.where(F.size("ends") > 1).toLocalIterator())
+    return reduce(DataFrame.unionByName, map(count, portions))
 
 
 def _portions(families: Iterable[Family]) -> Iterator[list[Family]]:

@@ -6,7 +6,7 @@ nothing.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +44,12 @@ def merge_day(table: KeyedTable, totals: DataFrame, day: date, scans: int) -> No
 
 
 def upsert_visit_department_units(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
 ) -> DataFrame:
     """Keep lines and units per visit and department current, one day of uploads at a time.
 
     Copies of a scan share their upload time, so a day holds all of them and days are independent.
+    A daily run can pass ``since`` to leave the uploads of earlier UTC days unread.
     """
     folder = output_dir or new_folder(spark, "visit-units")
     lines = stack_lines(*read_scans(spark, data_dir))
@@ -57,10 +58,11 @@ def upsert_visit_department_units(
     table = KeyedTable(spark, f"{folder}/visit_units", start.schema, keys, additive=True)
     table.merge(start, START)
 
+    feed, uploaded_at = read_table(spark, data_dir, "till_feed"), F.col("uploaded_at")
+    if since:
+        feed = feed.where(uploaded_at >= datetime.combine(since, time(), UTC))
+    scans = feed.select("scan_id", *keys, "quantity", utc_date(uploaded_at).alias("day"))
     # One pass totals all days, so that each merge reads just its own day's folder.
-    scans = read_table(spark, data_dir, "till_feed").select(
-        "scan_id", *keys, "quantity", utc_date(F.col("uploaded_at")).alias("day")
-    )
     daily = department_units(scans.distinct(), "day", "visit_id")
     daily = store_table(daily, new_folder(spark, "daily-units"), "day")
     days = collect_at_most(daily.groupBy("day").sum("line_count"), MAX_DAYS, "upload days")

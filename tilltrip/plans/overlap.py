@@ -16,6 +16,11 @@ def department_fineline_overlap(spark: SparkSession, data_dir: str) -> DataFrame
     return overlap.shared_finelines(read_table(spark, data_dir, "train_scans"))
 
 
+def department_overlap_with_missing_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the common codes as fineline features see them, with a missing code counting as -999."""
+    return overlap.shared_finelines(read_table(spark, data_dir, "train_scans"), match_missing=True)
+
+
 def department_overlap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say whether any departments share a code, without and with missing codes counting."""
     return overlap.overlap_verdicts(read_table(spark, data_dir, "train_scans"))

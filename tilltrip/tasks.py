@@ -15,6 +15,8 @@ import tilltrip
 # Task code travels with its closure, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(tilltrip)
 
+_MAX_TRACKED_OBJECTS = 10_000
+
 
 def for_many_tasks(function: Callable) -> Callable:
     """Cut the fixed cost of a function that hundreds of short jobs will call.
@@ -25,7 +27,7 @@ def for_many_tasks(function: Callable) -> Callable:
     pickled = cloudpickle.dumps(function)
 
     def call(*arguments: object) -> object:
-        if not gc.get_freeze_count():
+        if len(gc.get_objects()) > _MAX_TRACKED_OBJECTS:
             gc.freeze()
         return pickle.loads(pickled)(*arguments)
 
