@@ -1,6 +1,8 @@
 """The jobs that fit models, at their full settings: what they return and what they write."""
 
+import inspect
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -11,6 +13,45 @@ from tilltrip.catalog import JOBS
 from tilltrip.equivalent_sql import equivalent_sql
 from tilltrip.models import TripClassifier
 from tilltrip.schemas import WEEKDAYS
+from tilltrip.session import materialize
+
+# Jobs that write a submission, with their highest log loss as a share of the class entropy.
+SUBMITTING = {
+    "train_and_submit_departments": 0.6,
+    "train_and_submit_finelines": 0.7,
+    "retrain_after_reviews": 0.6,
+    "forest_trip_classifier": 0.4,
+    "logistic_fineline_classifier": 0.55,
+}
+# Jobs that write trip types, with their lowest accuracy.
+CLASSIFYING = {"predict_trip_types": 0.65, "svm_trip_classifier": 0.55}
+REPORTING = [
+    "boosted_split_importance",
+    "forest_impurity_importance",
+    "out_of_fold_predictions",
+    "cross_validate_boosted_trees",
+    "trip_confusion_matrix",
+    "compare_classifiers",
+    "tune_boosted_trees",
+    "tune_random_forest",
+]
+
+
+@pytest.fixture(scope="module")
+def run(spark, small_dir, tmp_path_factory):
+    """Gives a job's rows and output folder. The jobs mostly wait, so several run at a time."""
+
+    def start(job, folder):
+        (folder / "submission").mkdir()
+        (folder / "submission/part-earlier.csv").write_text("VisitNumber\n-1\n")
+        writes = "output_dir" in inspect.signature(JOBS[job]).parameters
+        options = {"output_dir": str(folder)} if writes else {}
+        return materialize(JOBS[job](spark, small_dir, **options)), folder
+
+    pool, jobs = ThreadPoolExecutor(3), [*SUBMITTING, *CLASSIFYING, *REPORTING]
+    runs = {job: pool.submit(start, job, tmp_path_factory.mktemp(job)) for job in jobs}
+    yield lambda job: runs[job].result()
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")
@@ -26,8 +67,8 @@ def class_entropy(visits):
 
 
 @pytest.fixture(scope="module")
-def held_out(spark, small_dir):
-    return JOBS["out_of_fold_predictions"](spark, small_dir).checkpoint()
+def held_out(run):
+    return run("out_of_fold_predictions")[0]
 
 
 def split_labels(result):
@@ -37,20 +78,9 @@ def split_labels(result):
     return labelled, *np.unique(trip_types[labelled].astype(int), return_inverse=True)
 
 
-@pytest.mark.parametrize(
-    ("job", "share_of_entropy"),
-    [
-        ("train_and_submit_departments", 0.6),
-        ("train_and_submit_finelines", 0.7),
-        ("retrain_after_reviews", 0.6),
-        ("forest_trip_classifier", 0.4),
-        ("logistic_fineline_classifier", 0.55),
-    ],
-)
-def test_submissions(spark, small_dir, tmp_path, visits, job, share_of_entropy):
-    (tmp_path / "submission").mkdir()
-    (tmp_path / "submission/part-earlier.csv").write_text("VisitNumber\n-1\n")
-    result = JOBS[job](spark, small_dir, str(tmp_path))
+@pytest.mark.parametrize(("job", "share_of_entropy"), SUBMITTING.items())
+def test_submissions(spark, run, visits, job, share_of_entropy):
+    result, folder = run(job)
     labelled, classes, labels = split_labels(result)
     probabilities = column(result, "probabilities")
 
@@ -59,33 +89,31 @@ def test_submissions(spark, small_dir, tmp_path, visits, job, share_of_entropy):
     assert mean_log_loss(probabilities[labelled], labels) <= share_of_entropy * entropy(labels)
     if "predicted_type" in result.columns:
         assert (column(result, "predicted_type") == classes[probabilities.argmax(axis=1)]).all()
-    assert TripClassifier.load(spark, str(tmp_path / "model")).classes == tuple(classes)
+    assert TripClassifier.load(spark, str(folder / "model")).classes == tuple(classes)
 
-    header, rows = read_csv_folder(tmp_path / "submission")
+    header, rows = read_csv_folder(folder / "submission")
     assert header == ["VisitNumber", *(f"TripType_{trip_type}" for trip_type in classes)]
     expected = np.column_stack([visits["visit_id"], probabilities])[~labelled]
     assert sorted(np.array(rows, float).tolist()) == expected.tolist()
 
 
-@pytest.mark.parametrize(
-    ("job", "accuracy"), [("predict_trip_types", 0.65), ("svm_trip_classifier", 0.55)]
-)
-def test_predicted_trip_types(spark, small_dir, tmp_path, visits, job, accuracy):
-    result = JOBS[job](spark, small_dir, str(tmp_path))
+@pytest.mark.parametrize(("job", "accuracy"), CLASSIFYING.items())
+def test_predicted_trip_types(run, visits, job, accuracy):
+    result, folder = run(job)
     labelled, predicted = visits["split"] == "train", column(result, "predicted_type")
     assert (column(result, "trip_type") == visits["trip_type"]).all()
     assert (predicted == visits["trip_type"])[labelled].mean() >= accuracy
 
-    header, rows = read_csv_folder(tmp_path / "predictions")
+    header, rows = read_csv_folder(folder / "predictions")
     assert header == ["VisitNumber", "TripType"]
     expected = np.column_stack([visits["visit_id"], predicted])[~labelled]
     assert sorted(np.array(rows, int).tolist()) == expected.tolist()
 
 
-def test_split_importance_counts_the_saved_model(spark, small_dir, tmp_path):
-    result = JOBS["boosted_split_importance"](spark, small_dir, str(tmp_path))
+def test_split_importance_counts_the_saved_model(spark, run):
+    result, folder = run("boosted_split_importance")
     ranking = result.orderBy("ordinal").collect()
-    saved = TripClassifier.load(spark, str(tmp_path / "model"))
+    saved = TripClassifier.load(spark, str(folder / "model"))
     names = [*saved.space.categories, *WEEKDAYS]
     splits = Counter(names[index] for index in saved.model.trees.features.ravel() if index >= 0)
     assert {row.feature: row.splits for row in ranking} == splits
@@ -96,8 +124,8 @@ def test_split_importance_counts_the_saved_model(spark, small_dir, tmp_path):
     assert ranking[-1].kind == "department"
 
 
-def test_impurity_importance_covers_every_feature(spark, small_dir, visits):
-    ranking = JOBS["forest_impurity_importance"](spark, small_dir).orderBy("ordinal").collect()
+def test_impurity_importance_covers_every_feature(run, visits):
+    ranking = run("forest_impurity_importance")[0].orderBy("ordinal").collect()
     assert len(ranking) == visits["department_units"].shape[1] + len(WEEKDAYS)
     assert ranking == sorted(ranking, key=lambda row: (row.importance, row.kind, row.feature))
     assert sum(row.importance for row in ranking) == pytest.approx(1)
@@ -114,8 +142,8 @@ def test_out_of_fold_predictions(small_dir, held_out):
     assert 0.25 <= loss / entropy(labels) <= 0.75
 
 
-def test_cross_validation_averages_the_held_out_losses(spark, small_dir, held_out):
-    rows = JOBS["cross_validate_boosted_trees"](spark, small_dir).orderBy("fold").collect()
+def test_cross_validation_averages_the_held_out_losses(run, held_out):
+    rows = run("cross_validate_boosted_trees")[0].orderBy("fold").collect()
     folds, losses = column(held_out, "fold"), column(held_out, "loss")
     expected = [losses[folds == fold].mean() for fold in range(3)]
     assert [row.visits for row in rows] == np.bincount(folds).tolist()
@@ -124,8 +152,8 @@ def test_cross_validation_averages_the_held_out_losses(spark, small_dir, held_ou
     assert 0.25 <= sum(expected) / sum(row.baseline_log_loss for row in rows) <= 0.75
 
 
-def test_confusion_matrix_counts_the_held_out_predictions(spark, small_dir, held_out):
-    rows = sorted(JOBS["trip_confusion_matrix"](spark, small_dir).collect())
+def test_confusion_matrix_counts_the_held_out_predictions(run, held_out):
+    rows = sorted(run("trip_confusion_matrix")[0].collect())
     _, classes, labels = split_labels(held_out)
     cells = labels * len(classes) + column(held_out, "probabilities").argmax(axis=1)
     assert [row.visits for row in rows] == np.bincount(cells, minlength=len(classes) ** 2).tolist()
@@ -140,20 +168,21 @@ def test_confusion_matrix_counts_the_held_out_predictions(spark, small_dir, held
     ],
 )
 def test_tuning_saves_the_best_candidate(
-    spark, small_dir, tmp_path, class_entropy, job, candidates, share_of_entropy
+    spark, run, class_entropy, job, candidates, share_of_entropy
 ):
-    rows = JOBS[job](spark, small_dir, str(tmp_path)).orderBy("mean_log_loss").collect()
+    result, folder = run(job)
+    rows = result.orderBy("mean_log_loss").collect()
     best, *others = rows
     assert {row[:2] for row in rows} == candidates
     assert all(row.mean_log_loss == pytest.approx(np.mean(row.fold_losses)) for row in rows)
     assert best.is_best and not any(row.is_best for row in others)
     assert 0.25 <= best.mean_log_loss / class_entropy <= share_of_entropy
-    saved = TripClassifier.load(spark, str(tmp_path / "model")).model
+    saved = TripClassifier.load(spark, str(folder / "model")).model
     assert best[0] == (len(saved.trees.leaves) if "boosted" in job else saved.shape.trees)
 
 
-def test_comparison_of_all_classifiers(spark, small_dir, class_entropy, held_out):
-    rows = JOBS["compare_classifiers"](spark, small_dir).collect()
+def test_comparison_of_all_classifiers(run, class_entropy, held_out):
+    rows = run("compare_classifiers")[0].collect()
     assert len({row[:2] for row in rows}) == 8
     assert {row.visits for row in rows} == {held_out.count()}
     assert all((row.mean_log_loss is None) == (row.model == "svm") for row in rows)

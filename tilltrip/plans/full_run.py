@@ -26,7 +26,7 @@ from tilltrip.sources.feature_csv import (
     read_feature_files,
     write_feature_files,
 )
-from tilltrip.sources.folders import read_json, write_json
+from tilltrip.sources.folders import list_names, read_json, write_json
 from tilltrip.sources.label_csv import read_submission, write_submission
 from tilltrip.sources.scan_csv import Delivery, read_text_lines, validate_lines
 from tilltrip.sources.tables import files_fingerprint, read_table, store_table, table_path
@@ -145,7 +145,7 @@ def run_all_stages(
     output_dir: str | None = None,
     feature_set: FeatureSet = FeatureSet.DEPARTMENT,
 ) -> DataFrame:
-    """Run everything from the table of delivered CSV lines on; a restart skips finished stages."""
+    """Run all stages on the table of delivered CSV lines; a restart skips the finished ones."""
     version = files_fingerprint(spark, table_path(data_dir, "scan_files"))
     folder = output_dir or new_folder(spark, "run")
     read_input = partial(read_table, spark, data_dir, "scan_files")
@@ -158,8 +158,10 @@ def run_on_csv_files(
     output_dir: str | None = None,
     feature_set: FeatureSet = FeatureSet.DEPARTMENT,
 ) -> DataFrame:
-    """Run everything from a folder of train*.csv and test*.csv files on."""
-    files = f"{data_dir}/*.csv"
+    """Run all stages on a folder of train*.csv and test*.csv files."""
+    files = [f"{data_dir}/{name}" for name in list_names(spark, data_dir) if name.endswith(".csv")]
+    if not files:
+        raise FileNotFoundError(f"{data_dir} holds no CSV files")
     folder = output_dir or new_folder(spark, "run")
     read_input = partial(read_text_lines, spark, files)
     return FullRun(spark, read_input, files_fingerprint(spark, files), folder, feature_set).run()

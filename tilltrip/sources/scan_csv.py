@@ -78,8 +78,8 @@ class Delivery:
         return self.lines.where(F.col("outcome") == outcome)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder or glob of CSV files as ``line_no``, ``file_name`` and ``raw_line``.
+def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read a folder or list of CSV files as ``line_no``, ``file_name`` and ``raw_line``.
 
     ``line_no`` rises, with gaps, through each file and from file to file in path order. Only the
     list of file blocks is sorted for that, not the text.

@@ -28,12 +28,12 @@ def store_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def file_versions(spark: SparkSession, path: str) -> DataFrame:
+def file_versions(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Each file's ``path`` and a ``version`` that changes when it is rewritten. None is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select("path", F.xxhash64("path", "length", "modificationTime").alias("version"))
 
 
-def files_fingerprint(spark: SparkSession, path: str) -> str:
+def files_fingerprint(spark: SparkSession, path: str | list[str]) -> str:
     """A value that changes when a file under ``path`` is added, removed or rewritten."""
     return str(file_versions(spark, path).agg(F.bit_xor("version")).first()[0])
