@@ -106,3 +106,9 @@ def test_importance_goes_to_the_feature_that_decides(spark):
     ranking = impurity_ranking(spark, classifier).orderBy("ordinal").collect()
     assert (ranking[0].feature, ranking[0].importance) == ("1", 0)
     assert ranking[-1].feature == "3" and ranking[-1].importance > 0.7
+
+
+@pytest.mark.parametrize("options", [{"trees": 0}, {"trunks": 0}, {"seed": -1}, {"max_depth": -1}])
+def test_rejects_unusable_settings(options):
+    with pytest.raises(ValueError, match="A forest needs"):
+        RandomForest(**options)

@@ -105,6 +105,10 @@ class RandomForest:
     trunks: int = 8
     cell_rows: int = 50_000
 
+    def __post_init__(self) -> None:
+        if min(self.trees, self.trunks) < 1 or min(self.seed, self.max_depth or 0) < 0:
+            raise ValueError("A forest needs trees and trunks >= 1, and seed and max_depth >= 0")
+
     def fit(self, training: TrainingSet) -> ForestModel:
         """Extend the trunks until every cell is small, then grow the crowns."""
         cell_rows = max(self.cell_rows, _MIN_SAMPLE_PER_CLASS * training.class_count)

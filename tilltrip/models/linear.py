@@ -1,8 +1,8 @@
 """Multinomial logistic regression and one-against-the-rest support vector classifiers.
 
 The executors sum the loss and its gradient for all classes in one pass, and L-BFGS picks the next
-weights. MLlib's estimators do not serve here: its logistic loss becomes infinite on trade visits of
-a thousand units, which ends the fit early, and its SVM repeats every pass for each class.
+weights. MLlib's SVM would repeat every pass for each class. Its logistic regression takes hundreds
+of passes once a visit is very large, and can give up early when a trial step's loss overflows.
 """
 
 from __future__ import annotations

@@ -61,8 +61,8 @@ def basket_size_quantiles(train: DataFrame, percents: Sequence[int] = PERCENTS)
 def heavy_items(lines: DataFrame, one_in: int = HEAVY_ONE_IN) -> DataFrame:
     """The items that are on at least one in ``one_in`` of the lines that name an item.
 
-    Counting per item combines before the shuffle and reads one column once, so the counts are
-    exact for less than a two-pass sketch would cost.
+    Counting per item reads one column once and combines before the shuffle. That is cheap enough
+    without a sketch, so the counts are exact.
     """
     counts = materialize(
         lines.where(F.col("item_id").isNotNull())

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 
 import tilltrip
 
-# Task code travels with its closure, so executors need NumPy and PyArrow but not this package.
+# Task code travels with its closure, so executors need only the dependencies of this package.
 cloudpickle.register_pickle_by_value(tilltrip)
 
 _MAX_TRACKED_OBJECTS = 10_000
