@@ -26,10 +26,12 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice
         start = stop
 
 
-def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's batches, cut by the size of their ``text`` so that work arrays stay small."""
+def sliced(
+    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """A task's batches, cut by the size of one column so that work arrays stay small."""
     for batch in batches:
-        yield from (batch[rows] for rows in text_slices(batch["text"]))
+        yield from (batch[rows] for rows in text_slices(batch[column], max_bytes))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -48,6 +50,20 @@ def list_column(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
+def binary_column(content: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Consecutive runs of the bytes of ``content`` as an Arrow binary column."""
+    buffers = [None, pa.py_buffer(offsets_of(lengths).astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string or binary column without nulls, and the offsets of its rows in them."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sums of consecutive runs of ``values``. An empty run sums to 0."""
     sums = np.zeros((len(lengths), *values.shape[1:]), values.dtype)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 
-from tilltrip.llm.batches import offsets_of
+from tilltrip.llm.batches import binary_column, bytes_of, list_column, offsets_of, ranges
+from tilltrip.tasks import unnest
 
 # A code is read from a 32-bit window that starts up to seven bits before it.
 LONGEST_SUPPORTED_CODE = 25
@@ -62,13 +64,16 @@ class HuffmanCode:
         """The id whose code begins each possible string of as many bits as the longest code has."""
         return np.repeat(self._ordered.astype(np.uint32), self._spans)
 
-    def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """Pack one or more ids, highest bit first. Also give the bit offset of every block."""
-        lengths = self.lengths.take(ids)
-        if not lengths.all():
-            raise ValueError("Found an id that was not counted; did the input change meanwhile?")
-        offsets = offsets_of(lengths)
-        starts, codes = offsets[:-1], self._codes.take(ids)
+    def encode(self, ids: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.ListArray]:
+        """Pack consecutive runs of ``counts`` ids, none of them empty, highest bit first.
+
+        Gives the payload of each run, and as its checkpoints the bit offset of each of its blocks.
+        """
+        lengths, bounds = self.lengths.take(ids), offsets_of(counts)
+        bits = np.add.reduceat(lengths, bounds[:-1], dtype=np.int64)
+        # Zeros after the last code of a run fill its last byte.
+        lengths[bounds[1:] - 1] += (-bits % 8).astype(np.uint8)
+        starts, codes = offsets_of(lengths)[:-1], self._codes.take(ids)
         shifts = (starts & 63).view(np.uint64)
 
         # Codes are shorter than words, so some code starts in every word but perhaps the last,
@@ -77,22 +82,33 @@ class HuffmanCode:
         last = np.append(first[1:], len(ids)) - 1
         words = np.append(np.bitwise_or.reduceat(codes >> shifts, first), np.uint64(0))
         words[1:] |= codes[last] << (63 - shifts[last]) << 1
-        payload = words.astype(">u8").tobytes()[: (offsets[-1] + 7) // 8]
-        return payload, starts[:: self.block_tokens].copy()
 
-    def decode(self, payload: bytes, checkpoints: np.ndarray, count: int) -> np.ndarray:
-        """Unpack the first ``count`` ids of the blocks that start at ``checkpoints``.
+        blocks, places = self._blocks(counts)
+        run_starts = np.repeat(bounds[:-1], blocks)
+        checkpoints = starts[run_starts + places] - starts[run_starts]
+        return binary_column(words.astype(">u8"), (bits + 7) // 8), list_column(checkpoints, blocks)
+
+    def decode(self, payloads: pa.Array, checkpoints: pa.Array, counts: np.ndarray) -> np.ndarray:
+        """Unpack the first ``counts`` ids from the listed blocks of each payload.
 
         Blocks do not depend on each other, so each step looks up one id of every block.
         """
-        steps = min(self.block_tokens, count)
-        padded = payload + bytes(4 * steps + 4)
+        content, bounds = bytes_of(payloads)
+        runs, offsets = unnest(checkpoints)
+        positions = 8 * bounds[runs] + offsets.to_numpy()
+        steps = min(self.block_tokens, counts.max())
+        padded = np.append(content, np.zeros(4 * steps + 4, np.uint8))
         windows = np.ndarray(len(padded) - 3, ">u4", padded, strides=1).astype(np.uint32)
-        positions = checkpoints.astype(np.int64)
-        ids = np.empty((steps, len(positions)), np.uint32)
-        mask = (1 << self._bits) - 1
+
+        ids, mask = np.empty((steps, len(positions)), np.uint32), (1 << self._bits) - 1
         for step in range(steps):
             ahead = windows.take(positions >> 3) >> (32 - self._bits - (positions & 7))
-            ids[step] = self._table.take(ahead & mask)
+            ids[step] = self._table.take(ahead & mask, mode="clip")
             positions += self.lengths.take(ids[step])
-        return ids.T.ravel()[:count]
+        remaining = counts[runs] - self._blocks(counts)[1]
+        return ids.T[np.arange(steps) < remaining[:, None]]
+
+    def _blocks(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of blocks of each run, and where in its run each block starts."""
+        blocks = -(-counts // self.block_tokens)
+        return blocks, ranges(np.zeros_like(blocks), blocks) * self.block_tokens

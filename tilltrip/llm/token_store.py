@@ -2,10 +2,10 @@
 
 A store is a folder with two entries:
 
-``frames``
-    Parquet files in ascending order of ``doc_id``. A row holds consecutive whole documents: their
-    ``doc_ids`` and ``doc_lengths``, the coded ``payload``, and as ``checkpoints`` the bit offset of
-    every block. ``part`` numbers the file and ``offset`` counts the tokens before the row in it.
+``documents``
+    Parquet files in ascending order of ``doc_id``. A row holds a document's ``n_tokens``, its coded
+    ``payload``, and as ``checkpoints`` the bit offset of every block in it. ``part`` numbers the
+    file, and ``offset`` counts the tokens before the row in that file.
 ``manifest.json``
     The code length of every id, the tokens per block, and the tokens before each part. It is
     written last, so a store that has it is complete.
@@ -14,32 +14,28 @@ A store is a folder with two entries:
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilltrip.llm.batches import list_column, offsets_of, sliced
+from tilltrip.llm.batches import binary_column, bytes_of, offsets_of, sliced
 from tilltrip.llm.huffman import HuffmanCode, limited_code_lengths
 from tilltrip.llm.tokenizing import TextEncoder
+from tilltrip.session import materialize
 from tilltrip.sources.folders import read_json, write_json
 
-FRAME_SCHEMA = (
-    "part long, offset long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, "
-    "checkpoints array<long>, payload binary"
-)
-# Frames are large and already compressed. Small row groups keep writers' and readers' memory low.
-_PARQUET_OPTIONS = {
-    "compression": "none",
-    "parquet.enable.dictionary": "false",
-    "parquet.block.size": str(8 << 20),
-    "parquet.page.size.row.check.min": "1",
-}
+_CODED = "doc_id long, n_tokens long, payload binary, checkpoints array<long>"
+_STORED = f"{_CODED}, offset long, part int"
+# Each call to the encoder first indexes its memo, which large slices pay for less often.
+_TEXT_SLICE_BYTES = 1 << 23
+# Payloads are compressed already. Small row groups let a reader seek to a document.
+_PARQUET_OPTIONS = {"compression": "none", "parquet.block.size": str(16 << 20)}
 
 
 def write_token_store(
@@ -51,24 +47,23 @@ def write_token_store(
 ) -> None:
     """Tokenise each ``text`` and store the ids by ascending ``doc_id`` in the new folder ``path``.
 
-    A first pass counts the ids of the whole corpus, and a second one codes them. Tokenising twice
-    costs less than keeping plain ids in between. A null text counts as empty, null ids come first,
-    and rows that share an id are all stored, ordered by a hash of their text.
+    The code comes from the id counts of the whole corpus, and documents are coded before they are
+    sorted, so the shuffle moves the fewest bytes. A null text counts as empty, null ids come first,
+    and rows that share an id are all stored, the one with fewer tokens first.
     """
     spark = documents.sparkSession
-    shared = _one_per_worker(spark, encoder)
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    code = HuffmanCode(limited_code_lengths(_id_counts(texts, shared), max_code_bits), block_tokens)
-
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    frames = ordered.mapInArrow(partial(_pack_frames, shared, code), FRAME_SCHEMA)
-    frames.write.options(**_PARQUET_OPTIONS).parquet(f"{path}/frames")
-
-    sizes = dict(_frames(spark, path).groupBy("part").sum("n_tokens").collect())
+    plain = materialize(_tokenized(documents, encoder))
+    lengths = limited_code_lengths(_id_counts(plain, encoder.id_type), max_code_bits)
+    pack = partial(_pack, HuffmanCode(lengths, block_tokens), encoder.id_type)
+    ordered = plain.mapInArrow(pack, _CODED).orderBy("doc_id", "n_tokens", "payload")
+    placed = ordered.mapInArrow(_with_offsets, f"{_CODED}, offset long")
+    writer = placed.withColumn("part", F.spark_partition_id()).write
+    writer.options(**_PARQUET_OPTIONS).parquet(f"{path}/documents")
+
+    sizes = dict(_stored(spark, path).groupBy("part").sum("n_tokens").collect())
     before = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
     manifest = {
-        "code_lengths": code.lengths.tolist(),
+        "code_lengths": lengths.tolist(),
         "block_tokens": block_tokens,
         "part_starts": list(before),
     }
@@ -84,74 +79,72 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     if manifest is None:
         raise FileNotFoundError(f"No complete token store at {path}")
     code = HuffmanCode(manifest["code_lengths"], manifest["block_tokens"])
-    unpack = partial(_unpack_frames, code, manifest["part_starts"])
-    return _frames(spark, path).mapInArrow(unpack, "doc_id long, start long, ids binary")
+    unpack = partial(_unpack, code, np.array(manifest["part_starts"]))
+    return _stored(spark, path).mapInArrow(unpack, "doc_id long, start long, ids binary")
 
 
-def _frames(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FRAME_SCHEMA).parquet(f"{path}/frames")
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_STORED).parquet(f"{path}/documents")
 
 
-def _one_per_worker(spark: SparkSession, encoder: TextEncoder) -> Callable[[], TextEncoder]:
-    """A function that gives a worker its copy of ``encoder``, whose memo outlasts a task."""
-    shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(encoder)})
+def _tokenized(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast({"pickled": cloudpickle.dumps(encoder)})
 
-    def own_copy() -> TextEncoder:
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = pickle.loads(shared.value["pickled"])
-        return shared.value["encoder"]
+    def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker keeps a broadcast value from task to task, and with it the encoder's memo.
+        own = shared.value.pop("encoder", None) or pickle.loads(shared.value["pickled"])
+        for batch in sliced(batches, "text", _TEXT_SLICE_BYTES):
+            ids, counts = own.encode(batch["text"])
+            packed = binary_column(ids, counts * ids.itemsize)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed})
+        shared.value["encoder"] = own
 
-    return own_copy
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(tokenize, "doc_id long, ids binary")
 
 
-def _id_counts(texts: DataFrame, encoder: Callable[[], TextEncoder]) -> np.ndarray:
+def _id_counts(plain: DataFrame, id_type: np.dtype) -> np.ndarray:
     """How often each id occurs in the corpus. The vocabulary bounds the size of the result."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, np.int64)
-        for batch in sliced(batches):
-            counts = np.bincount(encoder().encode(batch["text"])[0], minlength=len(totals))
+        for batch in sliced(batches, "ids"):
+            counts = np.bincount(bytes_of(batch["ids"])[0].view(id_type), minlength=len(totals))
             counts[: len(totals)] += totals
             totals = counts
         used = np.flatnonzero(totals)
         yield pa.record_batch({"id": used, "count": totals[used]})
 
-    partial_counts = texts.select("text").mapInArrow(count, "id long, count long")
+    partial_counts = plain.select("ids").mapInArrow(count, "id long, count long")
     totals = dict(partial_counts.groupBy("id").sum("count").collect())
     return np.array([totals.get(token, 0) for token in range(max(totals, default=0) + 1)])
 
 
-def _pack_frames(
-    encoder: Callable[[], TextEncoder], code: HuffmanCode, batches: Iterable[pa.RecordBatch]
+def _pack(
+    code: HuffmanCode, id_type: np.dtype, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    offset = 0
-    for batch in sliced(batches):
-        ids, lengths = encoder().encode(batch["text"])
-        payload, checkpoints = code.encode(ids)
-        yield pa.record_batch(
-            {
-                "part": [TaskContext.get().partitionId()],
-                "offset": [offset],
-                "n_tokens": [len(ids)],
-                "doc_ids": list_column(batch["doc_id"], [len(batch)]),
-                "doc_lengths": list_column(lengths, [len(batch)]),
-                "checkpoints": list_column(checkpoints, [len(checkpoints)]),
-                "payload": [payload],
-            }
-        )
-        offset += len(ids)
+    for batch in sliced(batches, "ids"):
+        content, bounds = bytes_of(batch["ids"])
+        counts = np.diff(bounds) // id_type.itemsize
+        columns = [batch["doc_id"], counts, *code.encode(content.view(id_type), counts)]
+        yield pa.record_batch(columns, ["doc_id", "n_tokens", "payload", "checkpoints"])
 
 
-def _unpack_frames(
-    code: HuffmanCode, part_starts: list[int], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _with_offsets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    passed = 0
     for batch in batches:
-        for frame in batch.to_struct_array():
-            checkpoints = frame["checkpoints"].values.to_numpy()
-            ids = code.decode(frame["payload"].as_py(), checkpoints, frame["n_tokens"].as_py())
-            offsets = offsets_of(frame["doc_lengths"].values.to_numpy())
-            first = part_starts[frame["part"].as_py()] + frame["offset"].as_py()
-            packed = [own.tobytes() for own in np.split(ids.astype("<u4"), offsets[1:-1])]
-            yield pa.record_batch(
-                {"doc_id": frame["doc_ids"].values, "start": first + offsets[:-1], "ids": packed}
-            )
+        offsets = passed + offsets_of(batch["n_tokens"].to_numpy())
+        yield batch.append_column("offset", pa.array(offsets[:-1]))
+        passed = offsets[-1]
+
+
+def _unpack(
+    code: HuffmanCode, part_starts: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches, "payload"):
+        counts = batch["n_tokens"].to_numpy()
+        ids = code.decode(batch["payload"], batch["checkpoints"], counts).astype("<u4")
+        starts = part_starts[batch["part"].to_numpy()] + batch["offset"].to_numpy()
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"], "start": starts, "ids": binary_column(ids, 4 * counts)}
+        )

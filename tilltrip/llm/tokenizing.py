@@ -1,37 +1,85 @@
-"""Token ids for batches of text, from a tokenizer file of the ``tokenizers`` library."""
+"""Token ids for batches of text, from a byte-level tokenizer file of the ``tokenizers`` library."""
 
 from __future__ import annotations
 
 import json
 from functools import cached_property
-from itertools import chain, repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tilltrip.llm.batches import offsets_of, ranges
+from tilltrip.llm.batches import bytes_of, offsets_of, ranges
 
-# A worker forgets the pieces that it has encoded once they take about this much memory.
-_MEMO_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 130
-_PIECES_PER_CALL = 4096
+# Past this size the memo keeps its older half, which holds the common pieces.
+_MEMO_BYTES = 32 << 20
+_WORDS_PER_STRING = 256
+_STRINGS_PER_CALL = 256
 
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, and appends ``end_id`` to each.
 
-    A byte-level tokenizer never merges a space with the visible character before it. Texts are cut
-    at such spaces, and a worker asks the library only about pieces that it has not met yet. Other
-    tokenizers get whole texts.
+    A byte-level tokenizer splits a text at words and punctuation before it merges anything. Texts
+    are cut at places where it is sure to split, and the library is asked only about pieces that the
+    encoder has not met yet.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
-        self.end_id = end_id
         self._definition = Path(tokenizer_file).read_text("utf-8")
-        self._cuts_at_spaces = _splits_before_spaces(json.loads(self._definition))
-        self._forget()
+        definition = json.loads(self._definition)
+        if not _splits_at_words(definition):
+            raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer")
+        added = (token["id"] for token in definition["added_tokens"])
+        highest_id = max(end_id, *definition["model"]["vocab"].values(), *added)
+        self.id_type = np.min_scalar_type(highest_id)
+        # The memo: pieces and their ids. No text has an empty piece, so that stands for its end.
+        self._pieces = pa.array([""], pa.large_string())
+        self._ids = np.array([end_id], self.id_type)
+        self._offsets = np.array([0, 1])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many belong to each. Null counts as empty."""
+        pieces, text_ends = _cut(texts.fill_null(""))
+        entries = np.insert(self._entries(pieces), text_ends, 0)
+        lengths = np.diff(self._offsets).take(entries)
+        ids = self._ids.take(ranges(self._offsets.take(entries), lengths))
+        return ids, np.diff(np.cumsum(lengths)[text_ends + np.arange(len(texts))], prepend=0)
+
+    def _entries(self, pieces: pa.Array) -> np.ndarray:
+        """Where the memo holds each piece, after adding the new ones."""
+        while self._pieces.nbytes > _MEMO_BYTES:
+            self._pieces = self._pieces[: len(self._pieces) // 2]
+        known = len(self._pieces)
+        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
+        ids, lengths = self._encode_new(numbered.dictionary[known:])
+        self._pieces = numbered.dictionary
+        self._ids = np.append(self._ids[: self._offsets[known]], ids)
+        self._offsets = np.append(self._offsets[:known], self._offsets[known] + offsets_of(lengths))
+        return numbered.indices[known:].to_numpy()
+
+    def _encode_new(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words with their leading space are sent many to a string, which is much faster."""
+        is_word = pc.match_substring_regex(pieces, r"^ \pL+$").to_numpy(zero_copy_only=False)
+        words, others = pieces.filter(is_word).to_pylist(), pieces.filter(~is_word).to_pylist()
+        strings = [*map("".join, _runs(words, _WORDS_PER_STRING)), *others]
+        results = (
+            result.ids
+            for some in _runs(strings, _STRINGS_PER_CALL)
+            for result in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        )
+        ids = np.fromiter(chain.from_iterable(results), self.id_type)
+
+        # Tokens cover the bytes without gaps, so byte offsets tell where each piece's ids start.
+        sent = np.argsort(~is_word, kind="stable")
+        piece_offsets = offsets_of(pc.binary_length(pieces).to_numpy()[sent])
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), piece_offsets)
+        place = np.argsort(sent, kind="stable")
+        lengths = np.diff(bounds)[place]
+        return ids[ranges(bounds[place], lengths)], lengths
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -40,69 +88,52 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and how many belong to each. Null counts as empty."""
-        pieces, text_ends = self._cut(texts.fill_null("").cast(pa.large_binary()))
-        distinct = pieces.dictionary_encode()
-        entries = self._entries(distinct.dictionary.to_numpy(zero_copy_only=False))
-        entries = np.insert(entries.take(distinct.indices.to_numpy()), text_ends, 0)
-        starts = self._offsets.take(entries)
-        lengths = self._offsets.take(entries + 1) - starts
-        ends = np.cumsum(lengths)[text_ends + np.arange(len(texts))]
-        return self._ids.take(ranges(starts, lengths)), np.diff(ends, prepend=0)
-
-    def _cut(self, texts: pa.LargeBinaryArray) -> tuple[pa.Array, np.ndarray]:
-        """The pieces of all texts, without a copy, and their number up to the end of each text."""
-        _, offsets, data = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-        content = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-        is_cut = np.zeros(len(content) + 1, bool)
-        if self._cuts_at_spaces:
-            # Printable ASCII and the two-byte characters from U+00C0 on are known to be visible.
-            is_cut[1:] = (content > 0x20) & (content < 0x7F)
-            is_cut[2:] |= (content[:-1] >= 0xC3) & (content[:-1] <= 0xDF)
-            is_cut[:-1] &= content == 0x20
-        is_cut[bounds - bounds[0]] = True
-        cuts = np.flatnonzero(is_cut) + bounds[0]
-        pieces = pa.Array.from_buffers(texts.type, len(cuts) - 1, [None, pa.py_buffer(cuts), data])
-        return pieces, np.searchsorted(cuts, bounds[1:])
-
-    def _entries(self, pieces: np.ndarray) -> np.ndarray:
-        """Where the memo holds each of the distinct ``pieces``, after adding the new ones."""
-        if self._memo_bytes > _MEMO_BYTES:
-            self._forget()
-        entries = np.fromiter(map(self._memo.get, pieces, repeat(0)), np.int64, len(pieces))
-        unknown = np.flatnonzero(entries == 0)
-        entries[unknown] = np.arange(len(unknown)) + len(self._memo) + 1
-        new = pieces[unknown]
-        self._memo.update(zip(new, entries[unknown].tolist()))
-
-        encoded = []
-        for start in range(0, len(new), _PIECES_PER_CALL):
-            texts = [piece.decode() for piece in new[start : start + _PIECES_PER_CALL]]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            encoded.extend(result.ids for result in results)
-        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        ends = offsets_of(np.fromiter(map(len, encoded), np.int64))[1:] + len(self._ids)
-        self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, ends)
-        self._memo_bytes += ids.nbytes + sum(map(len, new)) + _BYTES_PER_ENTRY * len(new)
-        return entries
-
-    def _forget(self) -> None:
-        """Empty the memo. Entry 0 always stands for the end of a text."""
-        self._memo: dict[bytes, int] = {}
-        self._memo_bytes = 0
-        self._ids = np.array([self.end_id], np.uint32)
-        self._offsets = np.array([0, 1])
-
-
-def _splits_before_spaces(definition: dict) -> bool:
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes each id stands for. The vocabulary spells a byte as one character."""
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        return sizes
+
+
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all texts, without a copy, and their number up to the end of each text."""
+    content, bounds = bytes_of(texts)
+    is_newline = content == ord("\n")
+    is_lower_case = (content >= ord("a")) & (content <= ord("z"))
+    is_stop = (content == ord(".")) | (content == ord(","))
+    # Printable ASCII and the two-byte characters from U+00C0 on are known not to be white space.
+    is_printable = (content > ord(" ")) & (content <= ord("~"))
+    ends_visible = is_printable.copy()
+    ends_visible[1:] |= (content[:-1] >= 0xC3) & (content[:-1] <= 0xDF)
+
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[1:-1] = ends_visible[:-1] & (is_newline | (content == ord(" ")))[1:]
+    is_cut[1:-1] |= is_lower_case[:-1] & is_stop[1:]
+    is_cut[2:-1] |= ends_visible[:-2] & is_newline[1:-1] & is_printable[2:]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+    pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+    return pieces, np.searchsorted(cuts, bounds[1:])
+
+
+def _runs(items: list[str], length: int) -> list[list[str]]:
+    return [items[start : start + length] for start in range(0, len(items), length)]
+
+
+def _splits_at_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens", [])
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["rstrip"] for token in added)
+        and not any(
+            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,")
+            for token in definition["added_tokens"]
+        )
     )
