@@ -7,8 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilltrip.llm.decontamination import Decontaminator
 from tilltrip.llm.language import LanguageModel
+from tilltrip.llm.lines import LineDeduplicator
 from tilltrip.llm.mixing import Mixture, repeating_weights
+from tilltrip.llm.near_duplicates import NearDuplicates
+from tilltrip.llm.pii import find_personal_data
+from tilltrip.llm.pii_rules import BASE_KINDS
 from tilltrip.llm.quality import FactorizationMachine
 from tilltrip.llm.search import quantize, top_inner_products
 from tilltrip.llm.sharding import assign_shards
@@ -77,6 +82,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return guesses.select("doc_id", "held_out", F.col("best.lang").alias("lang_pred"), "best.score")
 
 
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every line that repeats an earlier one of the corpus, exactly or nearly."""
+    return LineDeduplicator().apply(read_documents(spark, data_dir))
+
+
 def threshold_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five highest inner products of every fiftieth embedding with all the others."""
     vector = quantize(F.col("embedding"), VECTOR_SCALE).alias("vector")
@@ -94,6 +104,36 @@ def minimax_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's spans of personal data, and count and digest the base ones."""
+
+    def listed(spans: str) -> Column:
+        names = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(names, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long")
+
+    found = find_personal_data(read_documents(spark, data_dir))
+    return found.withColumn("base", F.filter("spans", lambda span: span.is_base)).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles."""
+    return NearDuplicates().components(read_documents(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document whether it holds a benchmark item, and which one fits best."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return Decontaminator().report(read_documents(spark, data_dir), benchmark)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a checksum of ``doc_id`` puts the row into ``fold``. A null id is in no fold."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))

@@ -96,7 +96,12 @@ class LanguageModel:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """Drop the rows whose ``text`` has no language, or none that reaches ``min_score``."""
+    """Drop the rows whose ``text`` has no letter, or no language that reaches ``min_score``.
+
+    A model that has learned nothing cannot judge, and drops only the texts without a letter.
+    """
+    if not model.languages:
+        return documents.where(documents["text"].rlike(r"\p{L}"))
     score = model.predict(documents["text"])["score"]
     return documents.where((score > 0) & (score >= min_score))
 

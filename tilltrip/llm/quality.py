@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tilltrip.llm.batches import list_column, run_sums, sliced, text_slices
 from tilltrip.llm.quality_features import STATISTIC_COLUMNS, SparseRows, featurize
+from tilltrip.llm.weak_supervision import sigmoid
 from tilltrip.session import materialize
 
 
@@ -42,7 +43,7 @@ def loss_gradient(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The parameter rows that the mean log loss depends on, and its gradient in them."""
     log_odds, factor_sums = margins(parameters, rows)
-    errors = (_sigmoid(log_odds) - labels) / len(labels)
+    errors = (sigmoid(log_odds) - labels) / len(labels)
     slopes = np.repeat(errors, rows.lengths) * rows.values
     own_factors = parameters[rows.columns, 1:] * rows.values[:, None]
     other_factors = np.repeat(factor_sums, rows.lengths, axis=0) - own_factors
@@ -70,7 +71,7 @@ class QualityModel:
             width = len(shared.value) - 1
             slices = (featurize(texts[rows], tags[rows], width) for rows in text_slices(texts))
             log_odds = np.concatenate([margins(shared.value, rows)[0] for rows in slices])
-            return pa.array(_sigmoid(log_odds.astype(float)))
+            return pa.array(sigmoid(log_odds.astype(float)))
 
         return score_quality(text, _tags(self.metadata))
 
@@ -177,7 +178,3 @@ def _tags(metadata: Sequence[Column]) -> Column:
     """Metadata values as strings. They hold a space, so that no word equals one."""
     tags = (F.concat_ws("", F.lit(f"{n} "), value.cast("string")) for n, value in enumerate(metadata))
     return F.array(*tags).cast("array<string>")
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
