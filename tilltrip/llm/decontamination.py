@@ -81,13 +81,14 @@ class Decontaminator:
     def matches(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The best window, as ``similarity`` and ``start_word``, of each ``row`` and ``item_id``."""
         items = materialize(self._items(benchmark))
-        weighted = broadcast_if_small(self._weighted_shingles(items))
+        weighted = materialize(self._weighted_shingles(items))
         known = broadcast_if_small(weighted.select("shingle").distinct())
         candidates = self._candidates(self._windows(documents, items, known), items)
 
         window = ["row", "start", "item"]
-        counted = self._shingles(candidates.repartition(*window), *window)
-        joined = counted.groupBy(*window, "shingle").count().join(weighted, ["item", "shingle"], "left")
+        counted = self._shingles(candidates.dropDuplicates(window), *window)
+        counted = counted.groupBy(*window, "shingle").count()
+        joined = counted.join(broadcast_if_small(weighted), ["item", "shingle"], "left")
         shared = F.col("weight") * F.least("count", "item_count")
         sums = joined.groupBy(*window).agg(
             F.sum(shared).alias("shared"),

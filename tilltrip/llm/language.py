@@ -122,13 +122,15 @@ class _NgramCounts:
         lengths = np.array([len(text) for text in padded])
         symbols, is_letter = _letters_and_spaces("".join(padded) + padding)
         rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << BUCKET_BITS, lengths)
+        # An n-gram that started in the padding would reach into the next text.
+        is_start = np.repeat(lengths.cumsum(), lengths) - np.arange(len(rows)) > len(padding)
 
         cells, hashes, lettered = [], np.uint32(0), False
         for shift in range(LONGEST_NGRAM):
             following = slice(shift, shift + len(rows))
             hashes = (hashes + symbols[following]) * _HASH_FACTOR
             lettered = lettered | is_letter[following]
-            cells.append((rows | (hashes >> (32 - BUCKET_BITS)))[lettered])
+            cells.append((rows | (hashes >> (32 - BUCKET_BITS)))[is_start & lettered])
         filled, counts = np.unique(np.concatenate(cells), return_counts=True)
         row_lengths = np.bincount(filled >> BUCKET_BITS, minlength=len(texts))
         return cls(row_lengths, filled & (BUCKETS - 1), counts, row_lengths > 0)

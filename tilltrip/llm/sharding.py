@@ -26,8 +26,8 @@ def assign_shards(documents: DataFrame, shards: int, *carried: Column) -> DataFr
     """Give each ``doc_id`` its ``size``, ``shard`` and gapless ``slot``, plus ``carried`` columns.
 
     The size is the UTF-8 length of ``text`` plus one for a separator. A null text counts as empty.
-    Repeated rows get a slot each, and null ids come first. A shard stays empty only if there are
-    fewer groups than shards.
+    Repeated rows get a slot each, and null ids come first in their group. A shard stays empty only
+    if there are fewer groups than shards.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
