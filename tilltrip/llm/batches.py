@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tilltrip.tasks import unnest
+from tilltrip.tasks import offsets_of, unnest
 
 SLICE_BYTES = 1 << 21
 SLICE_ROWS = 1 << 12
@@ -34,17 +34,6 @@ def sliced(
         yield from (batch[rows] for rows in text_slices(batch[column], max_bytes))
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where consecutive runs of the given lengths start, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The ranges from each start and of each length, one after the other."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
 def list_column(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values`` as an Arrow list column."""
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
@@ -85,10 +74,3 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Mix the bits of 64-bit integers, one to one. The constants are those of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)

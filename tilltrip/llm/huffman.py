@@ -7,8 +7,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from tilltrip.llm.batches import binary_column, bytes_of, list_column, offsets_of, ranges
-from tilltrip.tasks import unnest
+from tilltrip.llm.batches import binary_column, bytes_of, list_column
+from tilltrip.tasks import offsets_of, ranges, unnest
 
 # A code is read from a 32-bit window that starts up to seven bits before it.
 LONGEST_SUPPORTED_CODE = 25

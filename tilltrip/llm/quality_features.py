@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tilltrip.llm.batches import hash_strings, offsets_of, ranges, split_words
-from tilltrip.tasks import unnest
+from tilltrip.llm.batches import hash_strings, split_words
+from tilltrip.tasks import offsets_of, ranges, unnest
 
 # A text's share of words that match each of these patterns is one of its statistics.
 WORD_SHAPES = (

@@ -13,10 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilltrip.llm.batches import offsets_of
 from tilltrip.llm.columns import digest
 from tilltrip.operators.ordering import with_position
 from tilltrip.session import materialize
+from tilltrip.tasks import offsets_of
 
 # The search holds at most this many group sizes at a time.
 _MAX_FETCHED_GROUPS = 4_000_000

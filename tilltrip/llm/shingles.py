@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from tilltrip.llm.batches import hash_strings, list_column, offsets_of, scramble, sliced, split_words
+from tilltrip.llm.batches import hash_strings, list_column, sliced, split_words
+from tilltrip.tasks import offsets_of, scramble
 
 SIGNATURE_LENGTH = 128
 _ROLLING_FACTOR = np.uint64(0x9E3779B97F4A7C15)

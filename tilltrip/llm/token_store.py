@@ -24,11 +24,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilltrip.llm.batches import binary_column, bytes_of, offsets_of, sliced
+from tilltrip.llm.batches import binary_column, bytes_of, sliced
 from tilltrip.llm.huffman import HuffmanCode, limited_code_lengths
 from tilltrip.llm.tokenizing import TextEncoder
 from tilltrip.session import materialize
 from tilltrip.sources.folders import read_json, write_json
+from tilltrip.tasks import offsets_of
 
 _CODED = "doc_id long, n_tokens long, payload binary, checkpoints array<long>"
 _STORED = f"{_CODED}, offset long, part int"

@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tilltrip.llm.batches import bytes_of, offsets_of, ranges
+from tilltrip.llm.batches import bytes_of
+from tilltrip.tasks import offsets_of, ranges
 
 # Past this size the memo keeps its older half, which holds the common pieces.
 _MEMO_BYTES = 32 << 20
