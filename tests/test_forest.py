@@ -1,96 +1,95 @@
-"""Single trees against an exhaustive search, and forests whose rows span many cells."""
+"""Forests against a node-by-node check on a dense matrix, and over many partitions."""
 
-import math
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
-from hypothesis.extra.numpy import arrays
 
 from tests.matrices import as_features, column, random_baskets
-from tilltrip.models import RandomForest, TripClassifier, forest
-from tilltrip.models.blocks import Block
+from tilltrip.models import RandomForest, TripClassifier, forest, forest_levels, training
+from tilltrip.models.blocks import CONSTANT
 from tilltrip.models.explain import impurity_ranking
-from tilltrip.models.gini_tree import LEAF, Grower
 from tilltrip.operators.features import VisitFeatures
 
 
-def as_block(matrix):
-    indices = pa.array([row.nonzero()[0] for row in matrix], pa.list_(pa.int32()))
-    return Block.of(indices, pa.array([row[row > 0] for row in matrix], pa.list_(pa.int64())))
-
-
 def probabilities(learner, features):
     return column(TripClassifier.fit(learner, features).predict(features), "probabilities")
 
 
-@settings(deadline=None, database=None)
-@given(arrays(int, (30, 7), elements=st.integers(0, 3)), st.sampled_from([0, 2, math.inf]))
-def test_tree_takes_the_best_cut_of_each_feature_and_stops_only_when_it_must(data, max_depth):
-    matrix, labels, weights = data[:, :5], data[:, 5], data[:, 6].astype(float)
-    weights[0] = 1
-    grower = Grower(as_block(matrix), labels, weights, 5).grow(np.random.default_rng(0), max_depth)
-    tree, gains = grower.tree, np.zeros(5)
+@pytest.mark.parametrize("max_depth", [2, 30])
+def test_trees_take_the_best_cut_of_a_feature_and_stop_only_when_they_must(
+    spark, monkeypatch, max_depth
+):
+    def plant_whole(examples, _candidates, tree_seeds):
+        trees, rows = np.indices((len(tree_seeds), examples.block.size)).reshape(2, -1)
+        return np.array([trees, rows, examples.weights[rows]], np.int32)
+
+    monkeypatch.setattr(forest_levels, "plant", plant_whole)
+    rng = np.random.default_rng(0)
+    matrix, labels = np.repeat(rng.integers(0, 4, (60, 8)), 2, axis=0), rng.integers(0, 3, 120)
+    features = as_features(spark, matrix, labels)
+    model = TripClassifier.fit(RandomForest(20, max_depth), features).model
+    nodes, gains, votes = model.nodes, np.zeros((20, 8)), np.zeros((120, 3))
 
     def impurity(rows):
-        classes = np.bincount(labels[rows], weights[rows])
+        classes = np.bincount(labels[rows])
         return classes.sum() - (classes**2).sum() / max(classes.sum(), 1)
 
-    def check(node, rows, depth):
-        assert rows.any() and tree.depths()[node] == depth <= max_depth
-        if tree.features[node] == LEAF:
+    def check(tree, node, rows, depth):
+        assert rows.any() and depth <= max_depth
+        child, feature = nodes.children[node], nodes.features[node]
+        if child == node:
             alike = len(set(labels[rows])) == 1 or len(np.unique(matrix[rows], axis=0)) == 1
             assert alike or depth == max_depth
-            assert (grower.leaves[rows] == node).all()
-            assert (tree.walk(as_block(matrix).dense(5))[rows] == node).all()
-            return
-        values = matrix[:, tree.features[node]]
-        right = values > tree.thresholds[node]
-        left_over = impurity(rows & right) + impurity(rows & ~right)
-        cuts = [impurity(rows & (values > v)) + impurity(rows & (values <= v)) for v in range(3)]
-        assert left_over == pytest.approx(min(cuts))
-        gains[tree.features[node]] += impurity(rows) - left_over
-        check(tree.children[node], rows & ~right, depth + 1)
-        check(tree.children[node] + 1, rows & right, depth + 1)
-
-    check(0, weights > 0, 0)
-    assert grower.gains == pytest.approx(gains, abs=1e-9)
-
-
-def test_small_cells_hold_every_visit_and_predict_as_well_as_one_cell(spark, monkeypatch):
+            votes[rows] += np.bincount(labels[rows], minlength=3) / rows.sum() / 20
+        elif feature == CONSTANT:
+            check(tree, child, rows, depth)
+        else:
+            values = matrix[:, feature]
+            right = values >= nodes.thresholds[node]
+            left_over = impurity(rows & right) + impurity(rows & ~right)
+            cuts = (impurity(rows & (values > v)) + impurity(rows & (values <= v)) for v in range(3))
+            assert left_over == pytest.approx(min(cuts))
+            gains[tree, feature] += impurity(rows) - left_over
+            check(tree, child, rows & ~right, depth + 1)
+            check(tree, child + 1, rows & right, depth + 1)
+
+    for tree in range(20):
+        check(tree, tree, np.ones(120, bool), 0)
+    assert model.gains == pytest.approx(gains, abs=1e-9)
+    assert column(model.score(features.rows), "scores") == pytest.approx(votes, abs=1e-6)
+
+
+def test_many_tasks_and_blocks_grow_the_same_independent_trees(spark, monkeypatch):
     matrix, labels = random_baskets(9000)
     matrix[::3], labels[::3] = matrix[0], labels[0]
-    features = as_features(spark, matrix, [*labels[:8000], *[None] * 1000])
-    whole = probabilities(RandomForest(trees=24, trunks=4), features)
-
-    grown_on, map_cells = [], forest.map_cells
-    monkeypatch.setattr(forest, "map_cells", lambda *a: grown_on.append(a[0]) or map_cells(*a))
-    classifier = TripClassifier.fit(RandomForest(trees=24, trunks=4, cell_rows=250), features)
-    tiered = column(classifier.predict(features), "probabilities")
-
-    assert classifier.model.tiers >= 2
-    assert grown_on[-1].groupBy("trunk", "path").count().agg({"count": "max"}).first()[0] <= 250
-    assert {total for _, total in grown_on[-1].groupBy("trunk").sum("weight").collect()} == {8000}
-    assert tiered.sum(axis=1) == pytest.approx(1)
-    assert (tiered[::3] == tiered[0]).all()
-    accuracy = [(scores.argmax(axis=1) == labels)[8000:].mean() for scores in (whole, tiered)]
-    assert accuracy[0] > 0.9 and accuracy[1] == pytest.approx(accuracy[0], abs=0.015)
-    importances = [row.importance for row in impurity_ranking(spark, classifier).collect()]
-    assert sum(importances) == pytest.approx(1)
-
-
-def test_crowded_cell_at_the_depth_limit_votes_with_all_its_visits(spark):
+    features, learner = as_features(spark, matrix, [*labels[:8000], *[None] * 1000]), RandomForest(24, 12)
+    few = probabilities(learner, features)
+
+    monkeypatch.setattr(training, "MAX_TASK_ROWS", 700)
+    monkeypatch.setattr(training, "BLOCK_ROWS", 250)
+    monkeypatch.setattr(forest, "_SCORING_CELLS", 5_000)
+    classifier = TripClassifier.fit(learner, features)
+    many = column(classifier.predict(features), "probabilities")
+
+    assert (many == few).all() and (many[::3] == many[0]).all()
+    assert many.sum(axis=1) == pytest.approx(1)
+    assert (many.argmax(axis=1) == labels)[8000:].mean() > 0.9
+    assert len(np.unique(classifier.model.gains, axis=0)) == 24
+    assert len(np.unique(classifier.model.nodes.features[:24])) > 4
+
+
+def test_bootstraps_keep_the_class_shares_and_the_visits_can_be_bounded(spark):
     matrix, _ = random_baskets(3000)
+    matrix[:2000] = 0
     features = as_features(spark, matrix, [1] * 2700 + [2] * 300)
-    stumps = RandomForest(trees=8, max_depth=0, trunks=2, cell_rows=100)
+    stumps = RandomForest(trees=8, max_depth=0)
     assert probabilities(stumps, features)[:, 0] == pytest.approx(0.9, abs=0.01)
+    assert set(probabilities(replace(stumps, max_visits=1), features).ravel()) == {0, 1}
 
 
 def test_forest_depends_on_its_seed_but_not_on_partitions_or_later_trees(spark):
-    features, learner = as_features(spark, *random_baskets(300)), RandomForest(trees=5, trunks=3)
+    features, learner = as_features(spark, *random_baskets(300)), RandomForest(trees=5)
     expected = probabilities(learner, features)
     reshuffled = VisitFeatures(features.rows.repartition(5), features.space)
     larger = TripClassifier.fit(replace(learner, trees=9), reshuffled).model
@@ -108,7 +107,7 @@ def test_importance_goes_to_the_feature_that_decides(spark):
     assert ranking[-1].feature == "3" and ranking[-1].importance > 0.7
 
 
-@pytest.mark.parametrize("options", [{"trees": 0}, {"trunks": 0}, {"seed": -1}, {"max_depth": -1}])
+@pytest.mark.parametrize("options", [{"trees": 0}, {"max_visits": 0}, {"seed": -1}, {"max_depth": -1}])
 def test_rejects_unusable_settings(options):
     with pytest.raises(ValueError, match="A forest needs"):
         RandomForest(**options)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -59,11 +60,15 @@ class Block(NamedTuple):
         """Repeat one value per run for each of the run's entries."""
         return np.repeat(per_run, np.diff(self.starts))
 
-    def dense(self, width: int) -> np.ndarray:
-        """The rows as a matrix of ``width`` features, with the constant in a last column."""
-        matrix = np.zeros((self.size, width + 1), np.min_scalar_type(int(self.values.max())))
-        matrix[self.rows, self.per_entry(self.features)] = self.per_entry(self.values)
-        return matrix
+    def dense(self, width: int, max_rows: int) -> Iterator[np.ndarray]:
+        """The rows as matrices of ``width`` features, with the constant in a last column."""
+        features, values = self.per_entry(self.features), self.per_entry(self.values)
+        cell_type = np.min_scalar_type(int(self.values.max()))
+        for start in range(0, self.size, max_rows):
+            matrix = np.zeros((min(max_rows, self.size - start), width + 1), cell_type)
+            own = (self.rows >= start) & (self.rows < start + len(matrix))
+            matrix[self.rows[own] - start, features[own]] = values[own]
+            yield matrix
 
     def at_least(self, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
         """For each test, whether each row's feature reaches the positive threshold."""

@@ -1,36 +1,28 @@
 """Multiclass gradient-boosted trees with a softmax loss.
 
 MLlib boosts two classes only, and one model per class would pass over the data once per class,
-tree and level. Here the executors sum gradient histograms for all classes in one pass, and trees
-are grown in a staggered way: a pass picks the root splits of one round's trees, the second level of
-the round before, and so on, and completes the oldest. A hundred rounds of depth 3 take 102 passes.
-
-Leaf values are exact second-order steps (Chen and Guestrin, 2016). Only the upper splits are chosen
-from gradients that are a round or two old.
+tree and level. Here the executors sum gradient histograms for all classes in one pass per level.
+Every value that a feature takes is tried as a threshold, and leaf values are second-order steps
+(Chen and Guestrin, 2016).
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from typing import Any, ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tilltrip.models.blocks import CONSTANT, Block, key_parts, run_keys
 from tilltrip.models.scoring import softmax, with_scores
 from tilltrip.models.training import Examples, Passes, TrainingSet
 
 MAX_DEPTH = 8
-# Thresholds have this many significant bits: 1 to 8, 10, 12, 14, 16, 20, 24, ...
-THRESHOLD_BITS = 3
-QUANTILES = 4_096
 # Stored margins are brought up to date after this many rounds. Until then each pass adds the
 # newer trees itself, which is cheaper than storing margins every round.
-ROUNDS_PER_UPDATE = 12
+ROUNDS_PER_UPDATE = 5
 MIN_GAIN = 1e-6
 # Splits this close count as tied, and the lowest feature wins whatever order the sums were made in.
 _ROUNDING = 2e-6
@@ -93,7 +85,7 @@ class BoostedTrees:
     """Settings for boosting. Nothing is sampled, so there is no seed.
 
     ``l2`` shrinks leaf values, and each side of a split needs a loss curvature of at least
-    ``min_child_weight``.
+    ``min_child_weight``. No leaf's step exceeds ``max_step``, before the learning rate.
     """
 
     rounds: int = 100
@@ -101,14 +93,16 @@ class BoostedTrees:
     learning_rate: float = 0.1
     l2: float = 1.0
     min_child_weight: float = 1.0
+    max_step: float = 10.0
 
     def __post_init__(self) -> None:
-        if self.rounds < 1 or not 1 <= self.depth <= MAX_DEPTH or self.l2 <= 0:
-            raise ValueError(f"Boosting needs rounds >= 1, depth 1 to {MAX_DEPTH} and l2 > 0")
+        positive = (self.rounds, self.depth, self.learning_rate, self.l2, self.max_step)
+        if min(positive) <= 0 or self.depth > MAX_DEPTH:
+            raise ValueError(f"Boosting needs positive settings and a depth up to {MAX_DEPTH}")
 
     def fit(self, training: TrainingSet) -> BoostedModel:
         """Grow one tree per class and round."""
-        candidates = split_candidates(training)
+        candidates = training.split_candidates()
         shape = (self.rounds, training.class_count)
         splits = np.full((*shape, 2**self.depth - 1), _NO_SPLIT)
         leaves = np.zeros((*shape, 2**self.depth), np.float32)
@@ -117,21 +111,17 @@ class BoostedTrees:
             return Trees(*key_parts(splits[rounds]), leaves[rounds])
 
         with Passes(training) as passes:
-            stored = 0
-            for step in range(self.rounds + self.depth - 1):
-                growing = range(max(step - self.depth + 1, 0), min(step + 1, self.rounds))
-                if growing.start - stored == ROUNDS_PER_UPDATE:
-                    passes.update(_margins, *finished(slice(stored, growing.start)))
-                    stored = growing.start
-                newer = finished(slice(stored, growing.start))
-                tops = [splits[n, :, : 2 ** (step - n) - 1] for n in growing]
-                sums = passes.total(_histograms, candidates, tops, *newer).astype(complex)
-                for n, histogram in zip(growing, _node_histograms(sums, tops)):
-                    width = histogram.shape[1]
+            for number in range(self.rounds):
+                stored = number - number % ROUNDS_PER_UPDATE
+                if stored == number > 0:
+                    passes.update(_margins, *finished(slice(stored - ROUNDS_PER_UPDATE, stored)))
+                newer = finished(slice(stored, number))
+                for width in 2 ** np.arange(self.depth):
+                    top = splits[number, :, : width - 1]
+                    histogram = passes.total(_histograms, candidates, top, *newer)
                     best, steps = self._best_splits(candidates, histogram)
-                    splits[n, :, width - 1 : 2 * width - 1] = best
-                    if 2 * width == 2**self.depth:
-                        leaves[n] = self.learning_rate * steps
+                    splits[number, :, width - 1 : 2 * width - 1] = best
+                leaves[number] = self.learning_rate * steps.clip(-self.max_step, self.max_step)
         return BoostedModel(finished(slice(None)))
 
     def _best_splits(
@@ -161,31 +151,6 @@ class BoostedTrees:
         return np.where(worthwhile, candidates[best], _NO_SPLIT), steps
 
 
-def split_candidates(training: TrainingSet) -> np.ndarray:
-    """The sorted run keys of the splits to try, after the constant.
-
-    Units are rounded down to a ladder, which allows a feature at most 250 thresholds. Of those it
-    keeps the lowest, and one for every further small share of the visits, as quantiles would. So
-    histograms do not grow with the data.
-    """
-    units, visits = F.col("units"), F.col("count")
-    spare_bits = F.greatest(F.length(F.bin(units)) - THRESHOLD_BITS, F.lit(0))
-    rung = units - units % F.pow(2, spare_bits).cast("bigint")
-    downwards = Window.partitionBy("indices").orderBy(units.desc())
-    reaching, quantile = F.sum(visits).over(downwards), math.ceil(training.visits / QUANTILES)
-    is_kept = (reaching % quantile < visits) | F.lead(units).over(downwards).isNull()
-    kept = (
-        training.rows.select(F.inline(F.arrays_zip("indices", "units")))
-        .groupBy("indices", rung.alias("units"))
-        .count()
-        .withColumn("is_kept", is_kept)
-        .where("is_kept")
-        .toArrow()
-    )
-    keys = run_keys(kept["indices"].to_numpy(), kept["units"].to_numpy())
-    return np.sort(np.append(keys, run_keys(CONSTANT, 1.0)))
-
-
 def _margins(examples: Examples, *newer: np.ndarray) -> np.ndarray:
     """The stored margins plus those of the ``newer`` trees, which come as their arrays."""
     return examples.state + Trees(*newer).margins(examples.block)
@@ -205,37 +170,27 @@ def _descend(block: Block, splits: np.ndarray) -> np.ndarray:
 
 
 def _histograms(
-    examples: Examples, candidates: np.ndarray, tops: list[np.ndarray], *newer: np.ndarray
+    examples: Examples, candidates: np.ndarray, top: np.ndarray, *newer: np.ndarray
 ) -> np.ndarray:
-    """Sum the loss's slope and curvature by class, node and split candidate.
+    """Sum the loss's slope and curvature by class, node below ``top``, and split candidate.
 
-    The two travel as the parts of one complex number, so one scatter adds both. The first node
-    stands for all rows. Then come the nodes below each of ``tops`` but its leftmost, which holds
-    most rows and follows by subtraction.
+    The two travel as the parts of one complex number, so one scatter adds both. The leftmost node
+    holds most rows, and follows by subtraction from the sums over all rows.
     """
     block = examples.block
     probabilities = softmax(_margins(examples, *newer))
     is_own = examples.labels == np.arange(len(probabilities))[:, None]
     derivatives = (probabilities - is_own) + 2j * probabilities * (1 - probabilities)
-    derivatives *= examples.weights.astype(np.float32)
+    derivatives = derivatives * examples.weights
 
     run_bins = candidates.searchsorted(run_keys(block.features, block.values))
     rows, bins = block.rows.astype(np.intp), block.per_entry(run_bins)
-    offsets = np.cumsum([0, *(top.shape[-1] for top in tops)])
-    reached = [_descend(block, top) for top in tops if top.size]
-    sums = np.zeros((len(derivatives), offsets[-1] + 1, len(candidates)), np.complex64)
-    for label, class_sums in enumerate(sums):
-        addends = derivatives[label].take(rows)
-        np.add.at(class_sums[0], run_bins, np.add.reduceat(addends, block.starts[:-1]))
-        for offset, nodes in zip(offsets, reached):
-            entry_nodes = nodes[label].take(rows)
-            moved = np.flatnonzero(entry_nodes != 0)
-            cells = (entry_nodes[moved].astype(np.intp) + offset) * len(candidates) + bins[moved]
-            np.add.at(class_sums.reshape(-1), cells, addends[moved])
+    sums = np.zeros((len(derivatives), top.shape[-1] + 1, len(candidates)), complex)
+    for class_sums, class_derivatives, nodes in zip(sums, derivatives, _descend(block, top)):
+        addends, entry_nodes = class_derivatives.take(rows), nodes.take(rows)
+        class_sums[0, run_bins] = np.add.reduceat(addends, block.starts[:-1])
+        moved = np.flatnonzero(entry_nodes != 0)
+        cells = entry_nodes[moved].astype(np.intp) * len(candidates) + bins[moved]
+        np.add.at(class_sums.reshape(-1), cells, addends[moved])
+    sums[:, 0] -= sums[:, 1:].sum(axis=1)
     return sums
-
-
-def _node_histograms(sums: np.ndarray, tops: list[np.ndarray]) -> list[np.ndarray]:
-    """Take the result of :func:`_histograms` apart by tree, and restore each leftmost node."""
-    whole, *trees = np.split(sums, np.cumsum([1, *(top.shape[-1] for top in tops[:-1])]), axis=1)
-    return [np.hstack([whole - nodes.sum(axis=1, keepdims=True), nodes]) for nodes in trees]

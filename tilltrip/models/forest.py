@@ -1,172 +1,219 @@
-"""Random forests of unlimited depth, kept as a distributed table.
+"""Random forests, grown level by level from split statistics that Spark aggregates.
 
-A fully grown tree has about as many nodes as there are rows, so such a forest can be neither
-collected nor broadcast, as MLlib does with its forests. The trees are built in pieces instead,
-after Gieseke and Igel, "Training Big Random Forests with Little Resources" (2018):
-
-* The trees share a few *trunks*. A trunk splits the rows into *cells* that are small enough for a
-  task, and is extended tier by tier until all of them are. Its split points come from a sample,
-  like the bounds of a range partitioning, and every row is then routed through it.
-* Spark shuffles the rows to their cells, and each tree grows its own *crown* there from a bootstrap
-  of all the cell's rows.
-
-Scoring routes visits through the same trunks and joins them with the crowns of their cells.
+The method follows Panda et al., "PLANET" (2009). The training rows stay in their blocks, and every
+tree has its own bootstrap of them. For each level, all blocks count the classes per open node,
+tried feature and value. The counts are shuffled by node, and the tasks that get them pick the
+splits. Only those splits return, and the finished forest is broadcast, so scoring needs no shuffle.
 """
 
 from __future__ import annotations
 
+import io
 from dataclasses import dataclass, replace
-from functools import partial, reduce
-from typing import Any, ClassVar
+from typing import Any, ClassVar, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilltrip.functions.arrays import as_shares
-from tilltrip.models import tree_pieces
-from tilltrip.models.cells import CELL, at_roots, join_cells, map_cells
-from tilltrip.models.training import TrainingSet
-from tilltrip.models.tree_pieces import BALLOTS, PIECES, ForestShape
-from tilltrip.session import broadcast_if_small, materialize
+from tilltrip.models import forest_levels
+from tilltrip.models.blocks import CONSTANT, Block, key_parts
+from tilltrip.models.forest_levels import LEAF, RETRY, Decisions
+from tilltrip.models.scoring import with_scores
+from tilltrip.models.training import Passes, TrainingSet
+from tilltrip.tasks import offsets_of, ranges, scramble
+
+MAX_DEPTH = 30
+# A node whose tried features allow no split tries this many times as many, as do its descendants.
+_RETRY_FACTOR = 4
+_ROWS_PER_PART = 500_000
+_SCORING_CELLS = 1 << 20
+_STORED_CHUNK_BYTES = 1 << 20
 
-_MIN_SAMPLE_PER_CLASS = 32
+
+class Nodes(NamedTuple):
+    """The nodes of all trees, level by level, so that node ``n`` is the root of tree ``n``.
+
+    A row goes to ``children[node]``, or one further if its feature reaches the threshold. A leaf is
+    its own child, and has the ``labels`` and ``shares`` from ``starts[node]`` to the next start.
+    """
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    children: np.ndarray
+    starts: np.ndarray
+    labels: np.ndarray
+    shares: np.ndarray
+
+    def votes(self, matrix: np.ndarray, trees: int, classes: int) -> np.ndarray:
+        """Each class's mean share in the leaves that each row of a dense matrix reaches."""
+        rows = np.tile(np.arange(len(matrix)), trees)
+        reached = np.repeat(np.arange(trees), len(matrix))
+        moving = np.arange(len(rows))
+        while len(moving):
+            nodes = reached[moving]
+            goes_right = matrix[rows[moving], self.features[nodes]] >= self.thresholds[nodes]
+            reached[moving] = below = self.children[nodes] + goes_right
+            moving = moving[below != nodes]
+        sizes = self.starts[reached + 1] - self.starts[reached]
+        entries = ranges(self.starts[reached], sizes)
+        cells = np.repeat(rows, sizes) * classes + self.labels[entries]
+        votes = np.bincount(cells, self.shares[entries], len(matrix) * classes).reshape(-1, classes)
+        return votes / votes.sum(axis=1, keepdims=True)
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """A fitted forest: a table with a row for every piece of a trunk and every crown."""
+    """A fitted forest. ``gains`` holds the decrease in Gini impurity by tree and feature."""
 
-    pieces: DataFrame
-    shape: ForestShape
-    tiers: int
+    nodes: Nodes
+    gains: np.ndarray
+    class_count: int
     gives_probabilities: ClassVar[bool] = True
 
     def first(self, trees: int) -> ForestModel:
         """The forest that the same settings give with only this many trees."""
-        kept = self.pieces.where(F.coalesce("tree", "trunk") < trees)
-        return replace(self, pieces=kept, shape=self.shape._replace(trees=trees))
+        return replace(self, gains=self.gains[:trees])
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add each class's mean share in the visit's leaves as ``scores``."""
-        shape = self.shape
-        placed = _planted(rows.select("visit_id", "indices", "units"), shape)
-        for _ in range(self.tiers):
-            placed = materialize(_route(placed, self.pieces.where(F.col("tree").isNull()), shape))
-        crowns = self.pieces.where(F.col("tree").isNotNull()).drop("gain_features", "gains")
-        vote = partial(tree_pieces.vote, shape)
-        votes = F.array(*(F.sum(F.col("votes")[label]) for label in range(shape.class_count)))
-        scores = (
-            join_cells(placed, crowns, shape.cell_rows, vote, BALLOTS)
-            .groupBy("visit_id")
-            .agg(as_shares(votes).alias("scores"))
-        )
-        return rows.join(scores, "visit_id")
-
-    def importances(self) -> DataFrame:
-        """Each used ``feature_index`` with its mean share of a tree's impurity decrease."""
-        on_trunk = F.sequence("trunk", F.lit(self.shape.trees - 1), F.lit(self.shape.trunks))
-        owners = F.when(F.col("tree").isNull(), on_trunk).otherwise(F.array("tree"))
-        gain = F.inline(F.arrays_zip("gain_features", "gains")).alias("feature_index", "gain")
-        shares = materialize(
-            self.pieces.withColumn("tree", F.explode(owners))
-            .select("tree", gain)
-            .groupBy("tree", "feature_index")
-            .agg(F.sum("gain").alias("gain"))
-            .withColumn("share", F.col("gain") / F.sum("gain").over(Window.partitionBy("tree")))
-            .groupBy("feature_index")
-            .agg(F.sum("share").alias("share"))
-        )
-        importance = F.col("share") / shares.select(F.sum("share")).scalar()
-        return shares.select("feature_index", importance.alias("importance"))
+        shared = rows.sparkSession.sparkContext.broadcast(tuple(self.nodes))
+        (trees, width), classes = self.gains.shape, self.class_count
+
+        def vote(block: Block) -> np.ndarray:
+            nodes = Nodes(*shared.value)
+            matrices = block.dense(width, _SCORING_CELLS // max(trees, width // 16) + 1)
+            return np.vstack([nodes.votes(matrix, trees, classes) for matrix in matrices]).T
+
+        return with_scores(rows, vote)
+
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """Each ``feature_index`` with its mean share of a tree's impurity decrease."""
+        split_trees = self.gains[self.gains.any(axis=1)]
+        shares = split_trees / split_trees.sum(axis=1, keepdims=True)
+        importance = shares.sum(axis=0) / max(len(shares), 1)
+        table = pa.table({"feature_index": np.arange(len(importance)), "importance": importance})
+        return spark.createDataFrame(table)
 
     def save(self, path: str) -> dict[str, Any]:
-        """Write the pieces under ``path`` and return the rest as a JSON document."""
-        self.pieces.write.parquet(f"{path}/pieces", mode="overwrite")
-        return {"shape": self.shape._asdict(), "tiers": self.tiers}
+        """Write the arrays under ``path``, as an NPZ archive in numbered chunks."""
+        archive = io.BytesIO()
+        np.savez(archive, gains=self.gains, **self.nodes._asdict())
+        archive.seek(0)
+        chunks = list(iter(lambda: archive.read(_STORED_CHUNK_BYTES), b""))
+        table = pa.table({"number": np.arange(len(chunks)), "content": chunks})
+        batched = pa.Table.from_batches(table.to_batches(max_chunksize=16))
+        SparkSession.active().createDataFrame(batched).write.parquet(f"{path}/arrays", "overwrite")
+        return {"class_count": self.class_count}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, document: dict[str, Any]) -> ForestModel:
         """The model that :meth:`save` wrote."""
-        pieces = spark.read.schema(PIECES).parquet(f"{path}/pieces")
-        return cls(pieces, ForestShape(**document["shape"]), document["tiers"])
+        chunks = spark.read.parquet(f"{path}/arrays").toArrow().sort_by("number")["content"]
+        arrays = np.load(io.BytesIO(b"".join(chunks.to_pylist())))
+        nodes = Nodes(*(arrays[name] for name in Nodes._fields))
+        return cls(nodes, arrays["gains"], document["class_count"])
 
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Settings for a forest. Each split tries the square root of the number of features.
+    """Settings for a forest. A split tries, on average, the square root of the number of features.
 
-    ``max_depth`` of ``None`` is unlimited. ``cell_rows`` bounds the distinct rows in one task, and
-    the rows are shuffled once for each of the ``trunks``.
+    Deep trees grow with their data, and a forest has to fit in memory. So it is fitted on at most
+    ``max_visits`` labelled visits, picked by a seeded hash of their ids.
     """
 
     trees: int = 50
-    max_depth: int | None = None
+    max_depth: int = MAX_DEPTH
     seed: int = 0
-    trunks: int = 8
-    cell_rows: int = 50_000
+    max_visits: int = 500_000
 
     def __post_init__(self) -> None:
-        if min(self.trees, self.trunks) < 1 or min(self.seed, self.max_depth or 0) < 0:
-            raise ValueError("A forest needs trees and trunks >= 1, and seed and max_depth >= 0")
+        if min(self.trees, self.max_visits) < 1 or min(self.seed, self.max_depth) < 0:
+            raise ValueError("A forest needs trees and max_visits >= 1, and seed and max_depth >= 0")
 
     def fit(self, training: TrainingSet) -> ForestModel:
-        """Extend the trunks until every cell is small, then grow the crowns."""
-        cell_rows = max(self.cell_rows, _MIN_SAMPLE_PER_CLASS * training.class_count)
-        counts = (training.feature_count, training.class_count)
-        shape = ForestShape(self.trees, self.trunks, self.max_depth, self.seed, cell_rows, *counts)
-        placed, tiers = _planted(materialize(training.weighted()), shape), []
-        while not (crowded := _crowded_cells(placed, shape)).isEmpty():
-            tier, placed = _split_cells(placed, crowded, shape)
-            tiers.append(tier)
-        crowns = map_cells(placed, cell_rows, partial(tree_pieces.grow_crowns, shape), PIECES)
-        pieces = reduce(DataFrame.unionByName, tiers, materialize(crowns))
-        return ForestModel(pieces, shape, len(tiers))
-
-
-def _planted(rows: DataFrame, shape: ForestShape) -> DataFrame:
-    return at_roots(rows, min(shape.trunks, shape.trees))
-
-
-def _route(placed: DataFrame, trunks: DataFrame, shape: ForestShape) -> DataFrame:
-    """Move rows one tier down the trunks."""
-    route = partial(tree_pieces.route, shape, placed.columns)
-    return join_cells(placed, trunks, shape.cell_rows, route, placed.schema.simpleString())
-
-
-def _crowded_cells(placed: DataFrame, shape: ForestShape) -> DataFrame:
-    """Each class of each cell that is too large, with the ``rate`` at which to sample it.
+        """Grow all trees together, with one pass over the rows for each level."""
+        drawn = training.rows.orderBy(F.xxhash64(F.lit(self.seed), "visit_id"), "visit_id")
+        if training.visits > self.max_visits:
+            training = replace(training, rows=drawn.limit(self.max_visits), visits=self.max_visits)
+        context = training.rows.sparkSession.sparkContext
+        candidates = training.split_candidates()
+        roots = np.arange(self.trees)
+        frontier = _Frontier(
+            trees=roots,
+            depths=np.zeros(self.trees, int),
+            seeds=scramble(roots.astype(np.uint64) + scramble(np.array([self.seed + 1], np.uint64))),
+            rates=np.full(self.trees, training.feature_count**-0.5),
+        )
 
-    The rate is 0 where the cell cannot be split, being pure or at the depth limit.
-    """
-    cell = Window.partitionBy(*CELL)
-    classes, rows = F.count("*").over(cell), F.col("count")
-    can_split = (classes > 1) & ~F.col("depth").eqNullSafe(shape.max_depth)
-    rate = F.when(can_split, F.least(F.lit(1.0), shape.cell_rows / classes / rows)).otherwise(0.0)
-    return materialize(
-        placed.groupBy(*CELL, "depth", "label")
-        .count()
-        .withColumns({"rate": rate, "cell_size": F.sum(rows).over(cell)})
-        .where(F.col("cell_size") > shape.cell_rows)
-        .select(*CELL, "label", "rate")
-    )
+        levels: list[tuple[np.ndarray, Decisions]] = []
+        with Passes(training) as passes:
+            parts = max(passes.tasks, training.visits * self.trees // _ROWS_PER_PART)
+            passes.update(forest_levels.plant, candidates, _draw(passes, candidates, frontier.seeds))
+            while len(frontier.trees):
+                rates = frontier.rates * (frontier.depths < self.max_depth)
+                shared = context.broadcast((frontier.seeds, rates, candidates))
+                layout = (shared, training.class_count, parts)
+                results = passes.by_part(forest_levels.count, forest_levels.decide, parts, *layout)
+                shared.unpersist()
+                decisions = Decisions(*map(np.concatenate, zip(*results)))
+                passes.update(forest_levels.descend, candidates, decisions.splits)
+                levels.append((frontier.trees, decisions))
+                frontier = frontier.below(decisions.splits)
+        return _assemble(levels, candidates, self.trees, training)
+
+
+def _draw(passes: Passes, candidates: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """A seed for each tree's bootstrap. One that draws none of a few visits is drawn again."""
+    while not (sizes := passes.total(forest_levels.bootstrap_sizes, candidates, seeds)).all():
+        seeds = np.where(sizes > 0, seeds, scramble(seeds))
+    return seeds
+
+
+class _Frontier(NamedTuple):
+    """The open nodes. Each tries the share ``rates`` of the features, as its seed picks them."""
+
+    trees: np.ndarray
+    depths: np.ndarray
+    seeds: np.ndarray
+    rates: np.ndarray
+
+    def below(self, splits: np.ndarray) -> _Frontier:
+        counts = forest_levels.child_counts(splits)
+        trees, depths, seeds, rates = (np.repeat(part, counts) for part in self)
+        retries, sides = np.repeat(splits == RETRY, counts), ranges(np.ones_like(counts), counts)
+        return _Frontier(
+            trees,
+            depths + ~retries,
+            scramble(seeds + sides.astype(np.uint64)),
+            np.where(retries, rates * _RETRY_FACTOR, rates),
+        )
 
 
-def _split_cells(
-    placed: DataFrame, crowded: DataFrame, shape: ForestShape
-) -> tuple[DataFrame, DataFrame]:
-    """The next tier of the trunks, and all rows in their new cells."""
-    rated = placed.join(broadcast_if_small(crowded), [*CELL, "label"], "left")
-    lot = F.xxhash64("key", *CELL, F.lit(shape.seed)) / 2.0**64 + 0.5
-    grow = partial(tree_pieces.grow_trunk, shape)
-    tier = materialize(map_cells(rated.where(lot < F.col("rate")), shape.cell_rows, grow, PIECES))
-
-    # A crowded cell that cannot be split is a leaf, which needs its class totals only.
-    is_leaf = F.col("rate").eqNullSafe(0)
-    leaves = (
-        rated.where(is_leaf)
-        .withColumns({name: F.slice(name, 1, 0) for name in ("indices", "units")})
-        .groupBy(*placed.drop("key", "weight").columns)
-        .agg(F.min("key").alias("key"), F.sum("weight").alias("weight"))
+def _assemble(
+    levels: list[tuple[np.ndarray, Decisions]],
+    candidates: np.ndarray,
+    trees: int,
+    training: TrainingSet,
+) -> ForestModel:
+    owners, by_level = zip(*levels)
+    decisions = Decisions(*map(np.concatenate, zip(*by_level)))
+    counts = forest_levels.child_counts(decisions.splits)
+    features, thresholds = key_parts(candidates)
+    # A node without a split tests the constant against a threshold that it never reaches.
+    thresholds[features == CONSTANT] = 2
+    tests = np.maximum(decisions.splits, 0)
+    children = np.where(decisions.splits == LEAF, np.arange(len(counts)), trees + offsets_of(counts)[:-1])
+    nodes = Nodes(
+        features.astype(np.int32)[tests],
+        thresholds.astype(np.min_scalar_type(int(thresholds.max())))[tests],
+        children.astype(np.int32),
+        offsets_of(decisions.leaf_sizes).astype(np.int32),
+        decisions.labels,
+        decisions.shares,
     )
-    routed = _route(rated.where(~is_leaf).select(*placed.columns), tier, shape)
-    return tier, materialize(routed.unionByName(leaves))
+    gains = np.zeros((trees, training.feature_count))
+    np.add.at(gains, (np.concatenate(owners), nodes.features), decisions.gains)
+    return ForestModel(nodes, gains, training.class_count)

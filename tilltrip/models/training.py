@@ -1,8 +1,8 @@
 """Training data, and repeated aggregation passes over it.
 
-Boosting and the linear models pass over the same rows about a hundred times. Like MLlib, they keep
-the rows as a cached RDD of packed blocks, because a DataFrame pass would plan and convert them anew
-each time. A pass returns only a sum whose size depends on the features, not on the rows.
+The learners pass over the same rows up to hundreds of times. Like MLlib, they keep the rows as a
+cached RDD of packed blocks, because a DataFrame pass would plan and convert them anew each time.
+Only sums leave a block, never its rows.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltrip.models.blocks import Block
+from tilltrip.models.blocks import CONSTANT, Block, run_keys
 from tilltrip.session import shared_folder
 from tilltrip.tasks import for_many_tasks, regroup
 
@@ -30,6 +30,9 @@ MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 2_000_000
 # Sums are merged in a tree, at most this many at a time.
 MERGE_FAN_IN = 16
+# A lost block is rebuilt from its last checkpoint by fewer updates than this.
+UPDATES_PER_CHECKPOINT = 6
+MAX_SPLIT_CANDIDATES = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -50,6 +53,15 @@ class TrainingSet:
         distinct = self.rows.groupBy(*content).agg(F.count("*").alias("weight"))
         return distinct.withColumn("key", F.xxhash64(*content))
 
+    def split_candidates(self) -> np.ndarray:
+        """The sorted run keys of the constant and of every feature and value that occurs."""
+        observed = self.rows.select(F.inline(F.arrays_zip("indices", "units"))).distinct()
+        table = observed.limit(MAX_SPLIT_CANDIDATES + 1).toArrow()
+        if len(table) > MAX_SPLIT_CANDIDATES:
+            raise ValueError(f"Found more than {MAX_SPLIT_CANDIDATES:,} features and values")
+        keys = run_keys(table["indices"].to_numpy(), table["units"].to_numpy())
+        return np.unique(np.append(keys, run_keys(CONSTANT, 1.0)))
+
 
 class Examples(NamedTuple):
     """One block of training rows, and what a learner keeps about each between passes."""
@@ -63,7 +75,7 @@ class Examples(NamedTuple):
 class Passes:
     """The blocks of a training set, cached for as long as the ``with`` statement lasts.
 
-    They are also checkpointed to the shared folder, so a lost executor costs one read.
+    They are also checkpointed to the shared folder, so a lost executor costs little.
     """
 
     def __init__(self, training: TrainingSet) -> None:
@@ -79,6 +91,8 @@ class Passes:
         )
         self._merge_depth = math.ceil(math.log(tasks, MERGE_FAN_IN))
         self._superseded: list[RDD] = []
+        self._updates = 0
+        self.tasks = tasks
         self._keep(packed.rdd.map(lambda row: pickle.loads(row.examples)))
 
     def __enter__(self) -> Passes:
@@ -101,15 +115,36 @@ class Passes:
         self._release()
         return total
 
+    def by_part(
+        self,
+        measure: Callable[..., Iterable[tuple[int, object]]],
+        conclude: Callable[..., object],
+        parts: int,
+        *arguments: object,
+    ) -> list:
+        """A pass whose sums are too many for one machine.
+
+        ``measure(examples, *arguments)`` yields pairs of a part number and a piece. The pieces are
+        shuffled, and ``conclude(pieces, *arguments)`` gives each part's result, in order.
+        """
+        apply, finish = _on_stored(measure), for_many_tasks(conclude)
+        pieces = self._blocks.flatMap(lambda stored: apply(stored, *arguments))
+        dealt = pieces.partitionBy(parts, int).values().glom().filter(len)
+        results = dealt.map(lambda own: finish(own, *arguments)).collect()
+        self._release()
+        return results
+
     def update(self, new_state: Callable[..., np.ndarray], *arguments: object) -> None:
         """Set every block's state to ``new_state(examples, *arguments)``, during the next pass."""
         apply = _on_stored(new_state)
         self._superseded.append(self._blocks)
+        self._updates += 1
         self._keep(self._blocks.map(lambda stored: (*stored[:3], apply(stored, *arguments))))
 
     def _keep(self, blocks: RDD) -> None:
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self._blocks.checkpoint()
+        if self._updates % UPDATES_PER_CHECKPOINT == 0:
+            self._blocks.checkpoint()
 
     def _release(self) -> None:
         while self._superseded:
