@@ -1,25 +1,19 @@
 """Sets of categories that are bought in one visit: pairs, frequent sets, and rules for trip types.
 
 An *item* here is a department or a fineline, as is usual in set mining. The search goes level by
-level (Agrawal and Srikant, 1994). A visit is never expanded into its pairs or subsets. Each task
-turns a block of visits into one bitmap per item and counts a set by intersecting bitmaps, so a huge
-visit costs no more than a small one.
+level (Agrawal and Srikant, 1994), with joins and counts only. A visit is never expanded into all
+its subsets: it goes on only with the sets that have survived, and with items that can extend them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial, reduce
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltrip.functions.arrays import sorted_set
-from tilltrip.session import materialize
-from tilltrip.tasks import as_lists, regroup, unnest
+from tilltrip.session import MAX_BROADCAST_ROWS, materialize
 
 # A set counts if at least this many visits buy it, and one visit in so many.
 MIN_VISITS = 10
@@ -27,22 +21,16 @@ FREQUENT_ONE_IN = 500
 RULE_ONE_IN = 200
 MIN_CONFIDENCE = 0.5
 
-BLOCK_VISITS = 65_536
-# About this many sets are sent to the tasks at a time. A level with more takes further passes.
-SETS_PER_PASS = 200_000
-
-# Sets that agree in all but their last item: the common items, and the last ones in order.
-Family = tuple[list, list]
-
 
 def pair_affinity(baskets: DataFrame) -> DataFrame:
     """For each pair of items that some visit ``bought``, the visits with both and with each.
 
-    ``lift`` compares the pair with chance, and ``item_a`` is the later of the two.
+    ``lift`` compares the pair with chance, and ``item_a`` is the later of the two. A visit lists
+    its pairs, so this suits items with few distinct values, such as departments.
     """
-    baskets = _prepare(baskets)
-    singles = materialize(_count_items(baskets))
-    pairs = _next_level(baskets, singles, keep=lambda counts: counts).select(
+    baskets = _branches(baskets)
+    singles = _count_extensions(baskets)
+    pairs = _count_extensions(_grow(baskets)).select(
         F.col("items")[1].alias("item_a"),
         F.col("items")[0].alias("item_b"),
         F.col("visits").alias("visits_both"),
@@ -59,18 +47,16 @@ def frequent_sets(
     baskets: DataFrame, min_visits: int = MIN_VISITS, one_in: int = FREQUENT_ONE_IN
 ) -> DataFrame:
     """Every set of two or more ``items`` that enough visits ``bought``, with its exact support."""
-    baskets = _prepare(baskets)
+    baskets = branches = _branches(baskets)
     total = baskets.count()
     is_frequent = (F.col("visits") >= min_visits) & (F.col("visits") * one_in >= total)
 
-    def frequent(counts: DataFrame) -> DataFrame:
-        return counts.where(is_frequent)
-
-    levels = [_next_level(baskets, frequent(_count_items(baskets)), frequent)]
-    while not levels[-1].isEmpty():
-        levels.append(_next_level(baskets, levels[-1], frequent))
+    levels = [materialize(_count_extensions(branches).where(is_frequent))]
+    while len(levels) == 1 or not levels[-1].isEmpty():
+        branches = _grow_within(branches, levels[-1])
+        levels.append(materialize(_count_extensions(branches).where(is_frequent)))
     support = F.col("visits") / total
-    return reduce(DataFrame.unionByName, levels).select(
+    return reduce(DataFrame.unionByName, levels[1:]).select(
         "items", F.size("items").alias("set_size"), "visits", support.alias("support")
     )
 
@@ -86,7 +72,7 @@ def minimal_rules(
     A set stays open for a class while it is frequent there but not yet confident. Only a set whose
     subsets are all open can be a new rule, so the search ends where the rules begin.
     """
-    baskets = _prepare(baskets)
+    baskets = branches = _branches(baskets)
     total = baskets.count()
     is_frequent = (F.col("visits") >= min_visits) & (F.col("visits") * one_in >= total)
     is_confident = F.col("visits") >= min_confidence * F.col("set_visits")
@@ -95,12 +81,11 @@ def minimal_rules(
         set_visits = F.sum("visits").over(Window.partitionBy("items"))
         return counts.withColumn("set_visits", set_visits).where(is_frequent)
 
-    def minimal(smaller: DataFrame, counts: DataFrame) -> DataFrame:
-        return _with_all_subsets_in(frequent(counts), smaller)
-
-    levels = [materialize(frequent(_count_items(baskets)))]
+    levels = [materialize(frequent(_count_extensions(branches)))]
     while not (still_open := levels[-1].where(~is_confident)).isEmpty():
-        levels.append(_next_level(baskets, still_open, partial(minimal, still_open)))
+        branches = _grow_within(branches, still_open)
+        minimal = _with_all_subsets_in(frequent(_count_extensions(branches)), still_open)
+        levels.append(materialize(minimal))
 
     shares = baskets.groupBy("trip_type").agg((F.count("*") / total).alias("class_share"))
     confidence = F.col("visits") / F.col("set_visits")
@@ -119,101 +104,50 @@ def minimal_rules(
     )
 
 
-def _prepare(baskets: DataFrame) -> DataFrame:
-    """Store the baskets for repeated passes. Without labels, all count under a null trip type."""
+def _branches(baskets: DataFrame) -> DataFrame:
+    """Store each basket as an empty ``stem`` and the sorted ``rest`` of its items.
+
+    Without labels, all count under a null trip type.
+    """
     label = F.col("trip_type") if "trip_type" in baskets.columns else F.lit(None).cast("int")
-    return materialize(baskets.select("bought", label.alias("trip_type")))
+    stem, rest = F.slice("bought", 1, 0).alias("stem"), F.sort_array("bought").alias("rest")
+    return materialize(baskets.select(label.alias("trip_type"), stem, rest))
 
 
-def _count_items(baskets: DataFrame) -> DataFrame:
+def _count_extensions(branches: DataFrame) -> DataFrame:
+    """The ``visits`` per trip type of each stem with one more item."""
     return (
-        baskets.select("trip_type", F.explode("bought").alias("item"))
-        .groupBy("item", "trip_type")
+        branches.select("stem", "trip_type", F.explode("rest").alias("item"))
+        .groupBy("stem", "item", "trip_type")
         .agg(F.count("*").alias("visits"))
-        .select(F.array("item").alias("items"), "trip_type", "visits")
+        .select(F.array_append("stem", F.col("item")).alias("items"), "trip_type", "visits")
     )
 
 
-def _next_level(
-    baskets: DataFrame, sets: DataFrame, keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Count the unions of two ``sets`` that differ in their last item, and ``keep`` some of them.
+def _grow(branches: DataFrame) -> DataFrame:
+    """Move each item in turn from the rest to the stem, and keep the later items as the rest."""
+    place, size = F.col("place"), F.size("rest")
+    return (
+        branches.select("*", F.posexplode("rest").alias("place", "item"))
+        .where(place + 1 < size)
+        .select(
+            "trip_type",
+            F.array_append("stem", F.col("item")).alias("stem"),
+            F.slice("rest", place + 2, size).alias("rest"),
+        )
+    )
 
-    Counts are ``visits`` per trip type. A portion of the sets is stored before the next is fetched.
-    """
+
+def _grow_within(branches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Grow the branches, using only the items that extend their stem to one of ``sets``."""
     stem, end = F.slice("items", 1, F.size("items") - 1), F.element_at("items", -1)
     families = sets.groupBy(stem.alias("stem")).agg(sorted_set(end).alias("ends"))
-    item_type = baskets.schema["bought"].dataType.elementType.simpleString()
-    schema = f"items array<{item_type}>, trip_type int, visits bigint"
-
-    def count(portion: list[Family]) -> DataFrame:
-        by_block = baskets.mapInArrow(partial(_count_families, portion), schema)
-        counts = by_block.groupBy("items", "trip_type").agg(F.sum("visits").alias("visits"))
-        return materialize(keep(counts))
-
-    portions = _portions(families.where(F.size("ends") > 1).toLocalIterator())
-    return reduce(DataFrame.unionByName, map(count, portions))
-
-
-def _portions(families: Iterable[Family]) -> Iterator[list[Family]]:
-    portion, size = [], 0
-    for stem, ends in families:
-        if size >= SETS_PER_PASS:
-            yield portion
-            portion, size = [], 0
-        portion.append((stem, ends))
-        size += len(ends)
-    yield portion
-
-
-def _count_families(
-    families: list[Family], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Count the families' extensions in a task's visits, leaving out those that none buys."""
-    names = sorted({item for stem, ends in families for item in (*stem, *ends)})
-    code_of = {item: code for code, item in enumerate(names)}
-    for block in regroup(batches, BLOCK_VISITS):
-        items = pa.array(names, block.schema.field("bought").type.value_type)
-        bitmaps, classes, class_starts = _bitmaps(block, items)
-        for stem, ends in families:
-            stem, ends = ([code_of[item] for item in part] for part in (stem, ends))
-            holders = bitmaps[ends] & np.bitwise_and.reduce(bitmaps[stem], axis=0)
-            first, second, label, visits = _intersections(holders, class_starts)
-            stems = np.full((len(visits), len(stem)), stem, int)
-            codes = as_lists(np.column_stack([stems, np.take(ends, first), np.take(ends, second)]))
-            sets = pa.ListArray.from_arrays(codes.offsets, items.take(codes.values))
-            columns = {"items": sets, "trip_type": classes.take(label), "visits": visits}
-            yield pa.record_batch(columns)
-
-
-def _intersections(bitmaps: np.ndarray, class_starts: np.ndarray) -> np.ndarray:
-    """Four rows: two bitmaps, a class, and their common bits in that class, if there are any."""
-    found = []
-    for first in range(len(bitmaps) - 1):
-        both = np.bitwise_count(bitmaps[first + 1 :] & bitmaps[first])
-        counts = np.add.reduceat(both, class_starts, axis=1, dtype=np.int64)
-        later, label = counts.nonzero()
-        found.append([np.full_like(later, first), later + first + 1, label, counts[later, label]])
-    return np.concatenate(found, axis=1)
-
-
-def _bitmaps(block: pa.Table, items: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """One bit per item and visit, the block's classes, and the word at which each class starts."""
-    encoded = block["trip_type"].combine_chunks().dictionary_encode(null_encoding="encode")
-    labels = encoded.indices.to_numpy()
-    sizes = np.bincount(labels)
-    padding = -sizes % 64
-    bit_of = np.empty(len(block), np.intp)
-    bit_of[labels.argsort()] = np.arange(len(block)) + np.repeat(padding.cumsum() - padding, sizes)
-    word_ends = (sizes + padding).cumsum() // 64
-
-    visits, bought = unnest(block["bought"])
-    # Items that no family needs share a spare last bitmap.
-    codes = pc.index_in(bought, items).fill_null(len(items)).to_numpy()
-    words, bits = np.divmod(bit_of[visits], 64)
-    bitmaps = np.zeros((len(items) + 1, word_ends[-1]), np.uint64)
-    np.bitwise_or.at(bitmaps, (codes, words), np.uint64(1) << bits.astype(np.uint64))
-    return bitmaps, encoded.dictionary, np.append(0, word_ends[:-1])
+    families = materialize(families.where(F.size("ends") > 1))
+    if sets.count() <= MAX_BROADCAST_ROWS:
+        families = F.broadcast(families)
+    # The second array is the one that is hashed, and the first gives the order.
+    usable = F.array_intersect("ends", "rest").alias("rest")
+    return _grow(branches.join(families, "stem").select("trip_type", "stem", usable))
 
 
 def _with_all_subsets_in(sets: DataFrame, smaller: DataFrame) -> DataFrame:
