@@ -102,6 +102,15 @@ def test_feature_files_hold_the_dense_matrix(spark, awkward_dir, tmp_path, featu
     assert rows_of(read_back.rows) == rows_of(features.rows)
 
 
+def test_a_header_of_hundreds_of_lines_reads_back(spark, tmp_path):
+    train = [(8, n, "Friday", 1, n + 1, f"line {n}\nbreak", 10) for n in range(600)]
+    features = build_features(*scan_frames(spark, train), FeatureSet.DEPARTMENT).materialized()
+    write_feature_files(features, str(tmp_path))
+    restored = read_feature_files(spark, str(tmp_path))
+    assert restored.space == features.space
+    assert rows_of(restored.rows) == rows_of(features.rows)
+
+
 def test_a_split_without_visits_still_has_its_header(spark, tmp_path):
     features = build_features(*scan_frames(spark, SHOP_TRAIN[:1], []), FeatureSet.DEPARTMENT)
     write_feature_files(features, str(tmp_path))

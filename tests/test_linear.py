@@ -102,3 +102,11 @@ def test_svm_refuses_probabilities_and_log_loss(spark):
         classifier.predict_probabilities(features)
     with pytest.raises(ValueError, match="no probabilities or log loss"):
         log_loss(classifier, features)
+
+
+def test_a_fit_that_runs_out_of_passes_warns_and_saves_that(spark, tmp_path, caplog):
+    features = as_features(spark, *random_baskets(100))
+    assert TripClassifier.fit(LogisticRegression(), features).model.converged and not caplog.text
+    TripClassifier.fit(LogisticRegression(max_passes=3), features).save(spark, str(tmp_path))
+    assert "used all 3 passes" in caplog.text
+    assert not TripClassifier.load(spark, str(tmp_path)).model.converged

@@ -7,6 +7,7 @@ of passes once a visit is very large, and can give up early when a trial step's
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -20,6 +21,8 @@ from tilltrip.models.descent import Descent
 from tilltrip.models.scoring import softmax, with_scores
 from tilltrip.models.training import Examples, Passes, TrainingSet
 
+log = logging.getLogger(__name__)
+
 # From margins and own-class flags, both by class and row, to each row's loss and its slopes.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -32,10 +35,14 @@ _EARLY_STAGE_SLACK = 5
 
 @dataclass(frozen=True)
 class LinearModel:
-    """One row of ``weights`` per class: a weight per feature, then the intercept."""
+    """One row of ``weights`` per class: a weight per feature, then the intercept.
+
+    ``converged`` is false if the fit ran out of passes before it stopped gaining.
+    """
 
     weights: np.ndarray
     gives_probabilities: bool
+    converged: bool = True
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add each class's probability, or else its margin, as ``scores``."""
@@ -50,12 +57,12 @@ class LinearModel:
 
     def save(self, _path: str) -> dict[str, Any]:
         """The model as a JSON document."""
-        return {"weights": self.weights.tolist(), "gives_probabilities": self.gives_probabilities}
+        return vars(self) | {"weights": self.weights.tolist()}
 
     @classmethod
     def load(cls, _spark: SparkSession, _path: str, document: dict[str, Any]) -> LinearModel:
         """The model that :meth:`save` described."""
-        return cls(np.array(document["weights"]), document["gives_probabilities"])
+        return cls(**document | {"weights": np.array(document["weights"])})
 
 
 @dataclass(frozen=True)
@@ -71,8 +78,8 @@ class LogisticRegression:
 
     def fit(self, training: TrainingSet) -> LinearModel:
         """Fit all classes together. Each feature's weights, and the intercepts, sum to 0."""
-        weights = _fit(training, _log_loss, self.l2, self.max_passes, self.tolerance)
-        return LinearModel(weights - weights.mean(axis=0), gives_probabilities=True)
+        weights, converged = _fit(training, _log_loss, self.l2, self.max_passes, self.tolerance)
+        return LinearModel(weights - weights.mean(axis=0), True, converged)
 
 
 @dataclass(frozen=True)
@@ -89,8 +96,8 @@ class LinearSvm:
     def fit(self, training: TrainingSet) -> LinearModel:
         """Fit every class against the rest. The model gives margins, not probabilities."""
         penalty = self.l2 * training.visits
-        weights = _fit(training, _hinge_loss, penalty, self.max_passes, self.tolerance)
-        return LinearModel(weights, gives_probabilities=False)
+        weights, converged = _fit(training, _hinge_loss, penalty, self.max_passes, self.tolerance)
+        return LinearModel(weights, False, converged)
 
 
 def _log_loss(margins: np.ndarray, is_own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +122,7 @@ def _sizes(examples: Examples) -> np.ndarray:
 
 
 def _largest_size(examples: Examples) -> np.ndarray:
-    return examples.state.max()
+    return _sizes(examples).max()
 
 
 def _class_units(examples: Examples, shape: tuple[int, int]) -> np.ndarray:
@@ -138,8 +145,8 @@ def _loss_and_gradient(
 
 def _fit(
     training: TrainingSet, loss: Loss, l2: float, max_passes: int, tolerance: float
-) -> np.ndarray:
-    """Minimise the summed loss and penalty.
+) -> tuple[np.ndarray, bool]:
+    """Minimise the summed loss and penalty. Gives the weights, and whether passes were left over.
 
     A huge visit makes the objective so steep that a descent from zero stalls. Early stages scale
     such visits down, less and less, and the last stage takes every visit as it is.
@@ -153,8 +160,8 @@ def _fit(
             value = sums[-1] + np.sum(penalty * weights**2) / 2
             return value, sums[:-1].reshape(shape) + penalty * weights
 
-        passes.update(_sizes)
         largest = passes.total(_largest_size, merge=np.maximum)
+        passes.update(_sizes)
         # Common features take short steps and rare ones long steps. The minimum is the same.
         units = passes.total(_class_units, shape)
         descent = Descent(1 / ((units + units.mean(axis=0)) / 2 + np.maximum(penalty, 1)))
@@ -163,5 +170,7 @@ def _fit(
             stage, rough = partial(objective, stage_units), _EARLY_STAGE_SLACK * tolerance
             passes_left -= descent.minimise(stage, passes_left // 2, rough)
             stage_units *= _STAGE_GROWTH
-        descent.minimise(partial(objective, np.inf), passes_left, tolerance)
-        return descent.point
+        passes_left -= descent.minimise(partial(objective, np.inf), passes_left, tolerance)
+    if passes_left <= 0:
+        log.warning("The fit used all %d passes and may be short of the minimum", max_passes)
+    return descent.point, passes_left > 0

@@ -32,8 +32,7 @@ LABELS = "labels"
 _ZERO_CELL = ",0"
 # A cell with the zero cells and the comma behind it. The regex engine skips these in a tight loop.
 _RUN = "[^,]++[,0]*"
-# A quoted name may hold line breaks, so a header is looked for within this many lines.
-_MAX_HEADER_LINES = 200
+_FIRST_HEADER_LINES = 8
 
 
 def write_feature_files(features: VisitFeatures, folder: str) -> None:
@@ -67,18 +66,28 @@ def read_feature_files(spark: SparkSession, folder: str) -> VisitFeatures:
 
 def read_matrix(spark: SparkSession, path: str) -> tuple[DataFrame, FeatureSpace]:
     """Read one matrix as ``visit_id``, ``indices`` and ``units``, with the space of its header."""
-    opening = spark.read.text(path, lineSep="\n").head(_MAX_HEADER_LINES)
-    opening = [f"{line}\n" for (line,) in opening]
-    reader = csv.reader(opening)
-    names = next(reader, [])
+    opening = _first_record(spark.read.text(path, lineSep="\n"))
+    names = next(csv.reader(opening), [])
     if names[:1] != [VISIT_HEADER]:
         raise ValueError(f"{path} does not start with a header")
     space = FeatureSpace.of_columns(names[1:])
-    header_lines = re.split("[\r\n]", "".join(opening[: reader.line_num]))
+    header_lines = re.split("[\r\n]", "".join(opening))
     lines = spark.read.text(path).where(~F.col("value").isin(header_lines))
     return _parse_cells(lines, space.size), space
 
 
+def _first_record(lines: DataFrame) -> list[str]:
+    """The lines of the first CSV record. Quoted names may hold any number of line breaks."""
+    wanted = _FIRST_HEADER_LINES
+    while True:
+        opening = [f"{line}\n" for (line,) in lines.head(wanted)]
+        reader = csv.reader(opening)
+        next(reader, None)
+        if reader.line_num < wanted:
+            return opening[: reader.line_num]
+        wanted *= 8
+
+
 def _write_matrix(rows: DataFrame, header: str, cells: Column, path: str) -> None:
     if rows.isEmpty():
         lines = rows.sparkSession.range(1, numPartitions=1).select(F.lit(header))
