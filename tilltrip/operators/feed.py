@@ -60,20 +60,26 @@ def known_categories(lines: DataFrame) -> DataFrame:
     return _categories(lines.select("department", "fineline").distinct()).distinct()
 
 
-def unseen_categories(scans: DataFrame, known: DataFrame) -> DataFrame:
-    """Scans, units and first upload of each category that is not ``known``."""
-    return (
-        _categories(scans, "quantity", "uploaded_at")
-        .join(known, ["kind", "category"], "left_anti")
-        .groupBy("kind", "category")
-        .agg(
-            F.count("*").alias("scans"),
-            F.sum(bought_units()).alias("units"),
-            F.min("uploaded_at").alias("first_uploaded_at"),
-        )
+def unseen_scans(scans: DataFrame, known: DataFrame) -> DataFrame:
+    """A row for each ``kind`` and ``category`` of a scan that is not ``known``."""
+    categories = _categories(scans, "scan_id", "quantity", "uploaded_at")
+    return categories.join(known, ["kind", "category"], "left_anti")
+
+
+def unseen_totals(unseen: DataFrame) -> DataFrame:
+    """Scans, units and first upload of each category of :func:`unseen_scans`."""
+    return unseen.groupBy("kind", "category").agg(
+        F.count("*").alias("scans"),
+        F.sum(bought_units()).alias("units"),
+        F.min("uploaded_at").alias("first_uploaded_at"),
     )
 
 
+def cell_columns(feature_set: FeatureSet) -> list[str]:
+    """What totals per visit and category need of a scan, besides its id."""
+    return ["visit_id", "weekday", "quantity", feature_set.value]
+
+
 def fineline_cells(scans: DataFrame) -> DataFrame:
     """Totals per visit and fineline, from which :func:`fineline_rows` are assembled."""
     extras = F.count("*").alias("scans"), F.max("scanned_at").alias("last_scanned_at")

@@ -10,12 +10,13 @@ from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tilltrip.functions.times import utc_date
 from tilltrip.operators.cleaning import per_clean_visit, stack_lines
 from tilltrip.operators.feed import department_units
 from tilltrip.operators.reviews import label_changes, starting_labels
-from tilltrip.session import collect_at_most, materialize, new_folder
+from tilltrip.session import collect_at_most, materialize, new_folder, output_folder
 from tilltrip.sources.keyed_table import KeyedTable
 from tilltrip.sources.tables import read_scans, read_table, store_table
 
@@ -26,6 +27,21 @@ MAX_DAYS = 100_000
 _UNIT_TOTALS = ("line_count", "units")
 
 
+def unit_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The stored lines and units per visit and department."""
+    columns = StructType.fromDDL("visit_id long, department string, line_count long, units long")
+    keys = ["visit_id", "department"]
+    return KeyedTable(spark, f"{folder}/visit_units", columns, keys, additive=True)
+
+
+def label_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The stored labels. Reading it gives only the visits that have one."""
+    columns = StructType.fromDDL(
+        "visit_id long, trip_type int, original_type int, review_id long, reviewed_at timestamp"
+    )
+    return KeyedTable(spark, f"{folder}/labels", columns, ["visit_id"], required="trip_type")
+
+
 def merge_day(table: KeyedTable, totals: DataFrame, day: date, scans: int) -> None:
     """Add one day's totals, made from ``scans`` scans, to the table of units.
 
@@ -51,24 +67,22 @@ def upsert_visit_department_units(
     Copies of a scan share their upload time, so a day holds all of them and days are independent.
     A daily run can pass ``since`` to leave the uploads of earlier UTC days unread.
     """
-    folder = output_dir or new_folder(spark, "visit-units")
-    lines = stack_lines(*read_scans(spark, data_dir))
-    start = per_clean_visit(lines, lambda kept: department_units(kept, "visit_id"))
-    keys = ["visit_id", "department"]
-    table = KeyedTable(spark, f"{folder}/visit_units", start.schema, keys, additive=True)
-    table.merge(start, START)
+    folder = output_folder(spark, output_dir, "visit-units")
+    table = unit_table(spark, folder)
+    if START not in table.batches():
+        lines = stack_lines(*read_scans(spark, data_dir))
+        table.merge(per_clean_visit(lines, lambda kept: department_units(kept, "visit_id")), START)
 
     feed, uploaded_at = read_table(spark, data_dir, "till_feed"), F.col("uploaded_at")
     if since:
         feed = feed.where(uploaded_at >= datetime.combine(since, time(), UTC))
-    scans = feed.select("scan_id", *keys, "quantity", utc_date(uploaded_at).alias("day"))
+    scans = feed.select("scan_id", *table.keys, "quantity", utc_date(uploaded_at).alias("day"))
     # One pass totals all days, so that each merge reads just its own day's folder.
     daily = department_units(scans.distinct(), "day", "visit_id")
     daily = store_table(daily, new_folder(spark, "daily-units"), "day")
     days = collect_at_most(daily.groupBy("day").sum("line_count"), MAX_DAYS, "upload days")
     for day, scan_count in sorted(days):
         merge_day(table, daily.where(F.col("day") == day).drop("day"), day, scan_count)
-    table.compact()
     return table.read()
 
 
@@ -76,7 +90,7 @@ def merge_reviews(table: KeyedTable, reviews: DataFrame, batch: str, quarantine:
     """Merge one batch of reviews into a label table, and set aside those of unknown visits."""
     if batch in table.batches():
         return
-    records = materialize(table.read(visits=reviews))
+    records = materialize(table.records(visits=reviews))
     unknown = reviews.distinct().join(records, "visit_id", "left_anti").select(*reviews.columns)
     KeyedTable(table.spark, quarantine, reviews.schema, ["review_id"]).merge(unknown, batch)
     table.merge(label_changes(records, reviews), batch)
@@ -90,10 +104,10 @@ def merge_label_reviews(
     Reviews are numbered on arrival. A batch is named after its last one, and a later run goes on
     from there.
     """
-    folder = output_dir or new_folder(spark, "labels")
-    start = starting_labels(stack_lines(*read_scans(spark, data_dir)))
-    table = KeyedTable(spark, f"{folder}/labels", start.schema, ["visit_id"])
-    table.merge(start, START)
+    folder = output_folder(spark, output_dir, "labels")
+    table = label_table(spark, folder)
+    if START not in table.batches():
+        table.merge(starting_labels(stack_lines(*read_scans(spark, data_dir))), START)
 
     reviews, review_id = read_table(spark, data_dir, "label_reviews"), F.col("review_id")
 
@@ -107,4 +121,4 @@ def merge_label_reviews(
         for end in (*range(first + size - 1, last, size), last):
             batch = pending().where(review_id <= end)
             merge_reviews(table, batch, str(end), f"{folder}/unknown_visits")
-    return table.read().where(F.col("trip_type").isNotNull()).drop("reviewed_at")
+    return table.read().drop("reviewed_at")

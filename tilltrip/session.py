@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
@@ -13,6 +14,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -26,6 +29,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs share their first stages, whose generated code then stays compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Training makes hundreds of short Python tasks, which these sockets start sooner.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Recording a call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -39,6 +44,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in one process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach.
 
@@ -48,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tilltrip-"))
     return (configured or context.getCheckpointDir()).rstrip("/")
@@ -59,6 +69,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """The folder that a job writes to: the chosen one, or else a new one. Its path is logged."""
+    folder = chosen or new_folder(spark, purpose)
+    log.info("Writing to %s", folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -24,6 +24,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is no folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Write a document, replacing an earlier one."""
     file_system, location = _locate(spark, path)
@@ -48,12 +54,19 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
         stream.close()
 
 
-def report(spark: SparkSession, folder: str, **figures: int) -> None:
+def report(spark: SparkSession, folder: str, **figures: float) -> None:
     """Log a job's key figures and keep them beside its output."""
     log.info("%s: %s", folder, figures)
     write_json(spark, f"{folder}/report.json", figures)
 
 
+def report_outputs(spark: SparkSession, folder: str, *names: str, **elsewhere: str) -> None:
+    """Log where a job wrote each of its outputs, and keep that list beside them."""
+    paths = {name: f"{folder}/{name}" for name in names} | elsewhere
+    log.info("Outputs: %s", ", ".join(paths.values()))
+    write_json(spark, f"{folder}/outputs.json", paths)
+
+
 def create_marker(spark: SparkSession, folder: str, name: str) -> None:
     """Create an empty file, and fail if it is there already."""
     file_system, location = _locate(spark, f"{folder}/{name}")

@@ -3,28 +3,36 @@
 A merge writes only the rows of its batch, into a folder of their own, and then records the batch
 with an empty marker file. Readers resolve the recorded folders to one row per key. A merge thus
 costs as much as its batch, not as the table; a stopped merge is invisible; and a batch that comes
-again is recognised by its name. Every so often the folders are folded into a snapshot.
+again is recognised by its name.
 
-One job at a time may write to a table. Folders older than the latest snapshot are no longer read
-and are left to the storage's retention rules.
+A table with ``visit_id`` among its keys is partitioned into buckets by ranges of that id. A lookup
+opens only the buckets of its visits, and only a bucket that has gathered many merges is folded
+into one.
+
+One job at a time may write to a table. Nothing is deleted here, as a reader may still be at work:
+:meth:`KeyedTable.superseded_folders` tells a retention job what it may remove.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tilltrip.operators.inspection import rows_of_visits
-from tilltrip.sources.folders import create_marker, list_names
+from tilltrip.sources.folders import create_marker, list_names, read_json, write_json
 
 MAX_LIVE_VERSIONS = 32
+MAX_BUCKETS = 4_096
 
-_SNAPSHOT = "snapshot"
+_FOLD = "fold"
 _BATCH = "batch-"
+_BUCKET = "bucket="
+_LAYOUT = "_layout.json"
 
 
 @dataclass(frozen=True)
@@ -32,7 +40,8 @@ class KeyedTable:
     """A stored table with one row per value of ``keys``.
 
     A merged row replaces the stored one with its key or, if the table is ``additive``, is added to
-    it column by column.
+    it column by column. A row whose ``required`` column is null is deleted: it is remembered, but
+    not read. ``required`` and the ``bucket_visits`` in a range of ids are fixed by the first merge.
     """
 
     spark: SparkSession
@@ -40,61 +49,107 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     additive: bool = False
+    required: str | None = None
+    bucket_visits: int = 1 << 22
 
     def batches(self) -> list[str]:
         """The names of the batches that are part of the table, in the order of their merges."""
-        return [entry.removeprefix(_BATCH) for entry in self._log() if entry != _SNAPSHOT]
+        return [entry.removeprefix(_BATCH) for entry in self._log() if entry != _FOLD]
 
     def merge(self, changes: DataFrame, batch: str) -> None:
         """Update or insert ``changes``, one row per key, unless ``batch`` was merged before."""
-        log = self._log()
-        if _BATCH + batch in log:
-            return
-        self._commit(changes, len(log), _BATCH + batch)
-        if len(_live_versions(log)) >= MAX_LIVE_VERSIONS:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold all merges into one snapshot, after which a read is a plain scan."""
-        log = self._log()
-        if len(_live_versions(log)) > 1:
-            self._commit(self.read().sortWithinPartitions(*self.keys), len(log), _SNAPSHOT)
+        if _BATCH + batch not in self._log():
+            self._commit(changes, _BATCH + batch)
+            self.compact(MAX_LIVE_VERSIONS)
+
+    def compact(self, max_versions: int = 1) -> None:
+        """Fold each bucket that consists of more than ``max_versions`` merges into one."""
+        live = self._layout()["versions"]
+        crowded = {bucket: own for bucket, own in live.items() if len(own) > max_versions}
+        if crowded:
+            self._commit(self._resolve(crowded), _FOLD, replaced=crowded)
 
     def read(self, visits: DataFrame | None = None) -> DataFrame:
         """The current rows or, in a table keyed by ``visit_id``, those of the given visits."""
-        return self._resolve(_live_versions(self._log()), visits)
+        required = self._layout()["required"]
+        return self.records(visits).dropna(subset=[required] if required else [])
+
+    def records(self, visits: DataFrame | None = None) -> DataFrame:
+        """What :meth:`read` gives, and also the rows that stand for a deletion."""
+        layout = self._layout()
+        live = layout["versions"]
+        if visits is not None:
+            buckets = visits.select(self._bucket(layout).cast("string")).distinct().collect()
+            live = {bucket: live[bucket] for (bucket,) in buckets if bucket in live}
+        return self._resolve(live, visits)
 
     def read_batches(self, batches: Sequence[str]) -> DataFrame:
         """The table that the named batches alone would make."""
-        log = self._log()
-        return self._resolve([log.index(_BATCH + batch) for batch in batches])
-
-    def _resolve(self, versions: Sequence[int], visits: DataFrame | None = None) -> DataFrame:
+        log, versions = self._log(), {}
+        for version in (log.index(_BATCH + batch) for batch in batches):
+            for bucket in self._buckets_of(version):
+                versions.setdefault(bucket, []).append(version)
+        return self._resolve(versions)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that were folded into later ones. Only :meth:`read_batches` opens them."""
+        live = self._layout()["versions"]
+        return [
+            f"{self._folder(version)}/{_BUCKET}{bucket}"
+            for version in range(len(self._log()))
+            for bucket in self._buckets_of(version)
+            if version not in live[bucket]
+        ]
+
+    def _resolve(
+        self, versions: Mapping[str, list[int]], visits: DataFrame | None = None
+    ) -> DataFrame:
         if not versions:
             return self.spark.createDataFrame([], self.schema)
-        versioned = StructType([*self.schema, StructField("version", LongType())])
-        reader = self.spark.read.schema(versioned).option("basePath", f"{self.path}/rows")
-        rows = reader.parquet(*map(self._folder, versions))
+        partitions = [StructField("version", LongType()), StructField("bucket", IntegerType())]
+        reader = self.spark.read.schema(StructType([*self.schema, *partitions]))
+        rows = reader.option("basePath", f"{self.path}/rows").parquet(
+            *(f"{self._folder(n)}/{_BUCKET}{bucket}" for bucket in versions for n in versions[bucket])
+        )
         if visits is not None:
             rows = rows_of_visits(rows, visits)
-        if len(versions) > 1:
+        if max(map(len, versions.values())) > 1:
             values = [name for name in self.schema.names if name not in self.keys]
             resolved = [F.sum(v) if self.additive else F.max_by(v, "version") for v in values]
             rows = rows.groupBy(*self.keys).agg(*resolved).toDF(*self.keys, *values)
         return rows.select(*self.schema.names)
 
+    def _commit(self, rows: DataFrame, entry: str, replaced: Collection[str] = ()) -> None:
+        version, layout = len(self._log()), self._layout()
+        bucketed = rows.select(*self.schema.names, self._bucket(layout).alias("bucket"))
+        writer = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys).write
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy("bucket")
+        writer.parquet(self._folder(version), mode="overwrite")
+
+        live = {bucket: own for bucket, own in layout["versions"].items() if bucket not in replaced}
+        for bucket in self._buckets_of(version):
+            live.setdefault(bucket, []).append(version)
+        write_json(self.spark, f"{self._folder(version)}/{_LAYOUT}", layout | {"versions": live})
+        create_marker(self.spark, f"{self.path}/log", f"{version:012d}-{entry}")
+
+    def _bucket(self, layout: dict[str, Any]) -> Column:
+        if "visit_id" not in self.keys:
+            return F.lit(0)
+        return F.expr(f"pmod(visit_id DIV {layout['bucket_visits']}, {MAX_BUCKETS})")
+
+    def _layout(self) -> dict[str, Any]:
+        """The table's settings, and the versions that make up each bucket now."""
+        if log := self._log():
+            return read_json(self.spark, f"{self._folder(len(log) - 1)}/{_LAYOUT}")
+        return {"required": self.required, "bucket_visits": self.bucket_visits, "versions": {}}
+
     def _log(self) -> list[str]:
         """What each version holds, from version 0 on."""
         return [name.partition("-")[2] for name in list_names(self.spark, f"{self.path}/log")]
 
+    def _buckets_of(self, version: int) -> list[str]:
+        names = list_names(self.spark, self._folder(version))
+        return [name.removeprefix(_BUCKET) for name in names if name.startswith(_BUCKET)]
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/rows/version={version}"
-
-    def _commit(self, rows: DataFrame, version: int, entry: str) -> None:
-        rows.select(*self.schema.names).write.parquet(self._folder(version), mode="overwrite")
-        create_marker(self.spark, f"{self.path}/log", f"{version:012d}-{entry}")
-
-
-def _live_versions(log: list[str]) -> range:
-    snapshots = [version for version, entry in enumerate(log) if entry == _SNAPSHOT]
-    return range(max(snapshots, default=0), len(log))

@@ -29,7 +29,8 @@ from tilltrip.schemas import (
     VISIT_HEADER,
 )
 from tilltrip.session import broadcast_if_small, materialize
-from tilltrip.sources.tables import store_table
+from tilltrip.sources.folders import create_marker, list_names
+from tilltrip.sources.tables import LOADED, read_table, store_table
 
 REJECTED = "rejected"
 
@@ -57,7 +58,10 @@ class Delivery:
 
     def store(self, path: str) -> Delivery:
         """Write train lines, test lines and the quarantine in one pass, a folder for each."""
-        return Delivery(store_table(self.lines, path, "outcome"))
+        stored = Delivery(store_table(self.lines, path, "outcome"))
+        for outcome in (TRAIN, TEST):
+            create_marker(self.lines.sparkSession, f"{path}/outcome={outcome}", LOADED)
+        return stored
 
     @property
     def train(self) -> DataFrame:
@@ -78,6 +82,21 @@ class Delivery:
         return self.lines.where(F.col("outcome") == outcome)
 
 
+def csv_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the CSV files in ``folder``. Finding none is an error."""
+    files = [f"{folder}/{name}" for name in list_names(spark, folder) if name.endswith(".csv")]
+    if not files:
+        raise FileNotFoundError(f"{folder} holds no CSV files")
+    return files
+
+
+def read_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's ``scan_files`` table or, if it has none, the lines of its CSV files."""
+    if "scan_files.parquet" in list_names(spark, data_dir):
+        return read_table(spark, data_dir, "scan_files")
+    return read_text_lines(spark, csv_files(spark, data_dir))
+
+
 def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read a folder or list of CSV files as ``line_no``, ``file_name`` and ``raw_line``.
 

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilltrip.schemas import TABLES
+from tilltrip.schemas import TABLES, TEST, TRAIN
+from tilltrip.sources.folders import is_file, list_names
+
+# The folder of lines that were loaded from CSV files, and the marker of a finished load.
+LINES = "lines"
+LOADED = "_loaded"
+_LOADED_TABLES = {"train_scans": TRAIN, "test_scans": TEST}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -11,9 +17,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path of a table or, if it is absent, of the loaded CSV lines that stand for it."""
+    if f"{name}.parquet" in list_names(spark, data_dir):
+        return table_path(data_dir, name)
+    if name not in _LOADED_TABLES:
+        raise FileNotFoundError(f"{data_dir} holds no {name}.parquet")
+    loaded = f"{data_dir}/{LINES}/outcome={_LOADED_TABLES[name]}"
+    if not is_file(spark, f"{loaded}/{LOADED}"):
+        raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor loaded CSV lines")
+    return loaded
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in :data:`tilltrip.schemas.TABLES`."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(locate_table(spark, data_dir, name))
 
 
 def read_scans(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -15,6 +15,7 @@ def drop_copies(stream: DataFrame, *key: str) -> DataFrame:
 
     Spark does not combine ahead of a streaming deduplication, so a till that resends one scan
     without end would load a single task. Each task therefore first drops the copies it holds.
+    That step reads every row and column of ``stream``, so select and filter before it.
     """
     return stream.mapInArrow(_distinct_rows, stream.schema).dropDuplicates(list(key))
 

@@ -2,6 +2,7 @@
 
 Run a job again with the same ``output_dir`` to resume it. No scan is lost or counted twice, however
 late it or its copies arrive, and the result does not depend on where batches begin and end.
+``replay`` is that of :func:`tilltrip.streaming.replay.stream_table`.
 """
 
 from __future__ import annotations
@@ -11,78 +12,93 @@ from pyspark.sql import DataFrame, SparkSession
 from tilltrip.models import TripClassifier
 from tilltrip.operators import feed
 from tilltrip.operators.cleaning import stack_lines, zero_returns
+from tilltrip.operators.vocabulary import FeatureSet
 from tilltrip.plans.training import saved_department_model
-from tilltrip.session import broadcast_if_small, new_folder
+from tilltrip.session import broadcast_if_small, output_folder
 from tilltrip.sources.tables import read_scans
 from tilltrip.streaming.copies import drop_copies
 from tilltrip.streaming.replay import stream_table
 from tilltrip.streaming.sinks import append_stream, upsert_stream, upsert_visits
 
 
-def _scans(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    return drop_copies(stream_table(spark, data_dir, "till_feed", f"{folder}/inbox"), "scan_id")
+def _feed(spark: SparkSession, data_dir: str, folder: str, replay: int | None) -> DataFrame:
+    return stream_table(spark, data_dir, "till_feed", f"{folder}/inbox", replay)
+
+
+def _each_scan_once(scans: DataFrame, *needed: str) -> DataFrame:
+    return drop_copies(scans.select("scan_id", *needed), "scan_id")
 
 
 def stream_clean_scans(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, replay: int | None = None
 ) -> DataFrame:
     """Turn the till feed into a table that holds each scan once, with returns set to zero."""
-    folder = output_dir or new_folder(spark, "clean-scans")
-    return append_stream(zero_returns(_scans(spark, data_dir, folder)), folder)
+    folder = output_folder(spark, output_dir, "clean-scans")
+    scans = drop_copies(_feed(spark, data_dir, folder, replay), "scan_id")
+    return append_stream(zero_returns(scans), folder)
 
 
 def stream_visit_fineline_rows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, replay: int | None = None
 ) -> DataFrame:
     """Keep each visit's sparse fineline features current while its scans come in."""
-    folder = output_dir or new_folder(spark, "fineline-rows")
-    cells = feed.fineline_cells(_scans(spark, data_dir, folder))
+    folder = output_folder(spark, output_dir, "fineline-rows")
+    needed = (*feed.cell_columns(FeatureSet.FINELINE), "scanned_at")
+    cells = feed.fineline_cells(_each_scan_once(_feed(spark, data_dir, folder, replay), *needed))
     return upsert_visits(cells, feed.fineline_rows, folder)
 
 
 def stream_hourly_department_units(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, replay: int | None = None
 ) -> DataFrame:
     """Keep units sold and returned per hour and department; late scans correct past hours."""
-    folder = output_dir or new_folder(spark, "hourly-units")
-    totals = feed.hourly_department_units(_scans(spark, data_dir, folder))
-    return upsert_stream(totals, ["hour_start", "department"], folder)
+    folder = output_folder(spark, output_dir, "hourly-units")
+    scans = _feed(spark, data_dir, folder, replay).where("department IS NOT NULL")
+    scans = _each_scan_once(scans, "department", "quantity", "scanned_at", "uploaded_at")
+    return upsert_stream(feed.hourly_department_units(scans), ["hour_start", "department"], folder)
 
 
 def stream_trip_type_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, replay: int | None = None
 ) -> DataFrame:
     """Keep units per trip type and department as train lines arrive, each under its own label."""
-    folder = output_dir or new_folder(spark, "running-profile")
-    lines = stream_table(spark, data_dir, "train_scans", f"{folder}/inbox").drop("line_no")
+    folder = output_folder(spark, output_dir, "running-profile")
+    lines = stream_table(spark, data_dir, "train_scans", f"{folder}/inbox", replay).drop("line_no")
+    lines = lines.where("trip_type IS NOT NULL AND department IS NOT NULL")
     totals = feed.department_units(drop_copies(lines, *lines.columns), "trip_type")
     return upsert_stream(totals, ["trip_type", "department"], folder)
 
 
 def stream_unseen_categories(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, replay: int | None = None
 ) -> DataFrame:
     """List the feed's departments and finelines that the features lack, as a cue to retrain."""
-    folder = output_dir or new_folder(spark, "unseen-categories")
+    folder = output_folder(spark, output_dir, "unseen-categories")
     known = broadcast_if_small(feed.known_categories(stack_lines(*read_scans(spark, data_dir))))
-    totals = feed.unseen_categories(_scans(spark, data_dir, folder), known)
+    unseen = feed.unseen_scans(_feed(spark, data_dir, folder, replay), known)
+    totals = feed.unseen_totals(drop_copies(unseen, "scan_id", "kind"))
     return upsert_stream(totals, ["kind", "category"], folder)
 
 
 def stream_score_visits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    replay: int | None = None,
 ) -> DataFrame:
     """Classify the feed's visits with a saved model, and again whenever more scans arrive.
 
     Without ``model_dir``, the department model is fitted on the first run and kept for later ones.
     """
-    folder = output_dir or new_folder(spark, "live-scores")
+    folder = output_folder(spark, output_dir, "live-scores")
     model_dir = model_dir or saved_department_model(spark, data_dir, folder)
     classifier = TripClassifier.load(spark, model_dir)
+    feature_set = classifier.space.feature_set
 
     def score(cells: DataFrame) -> DataFrame:
         scored = classifier.predict(feed.scoring_features(cells, classifier.space))
         return scored.drop("trip_type", "ignored_units")
 
-    cells = feed.scoring_cells(_scans(spark, data_dir, folder), classifier.space.feature_set)
-    return upsert_visits(cells, score, folder)
+    scans = _each_scan_once(_feed(spark, data_dir, folder, replay), *feed.cell_columns(feature_set))
+    return upsert_visits(feed.scoring_cells(scans, feature_set), score, folder)

@@ -7,46 +7,40 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tilltrip.schemas import TABLES
-from tilltrip.session import collect_at_most
-from tilltrip.sources.folders import create_marker, list_names
-from tilltrip.sources.tables import file_versions, table_path
+from tilltrip.sources.folders import is_file, read_json, write_json
+from tilltrip.sources.tables import files_fingerprint, locate_table
 
-REPLAY_BATCHES = 3
+SINGLE_FILE_BATCHES = 3
 MAX_FILES_PER_BATCH = 5_000
-MAX_FILES_TO_CUT = 100_000
 
-
-def stream_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, read against the schema of table ``name``."""
-    share = _file_count(spark, folder, name) // REPLAY_BATCHES
-    reader = spark.readStream.option("maxFilesPerTrigger", min(max(share, 1), MAX_FILES_PER_BATCH))
-    return reader.schema(TABLES[name]).parquet(folder)
+# A backlog is taken in at least this many batches, so that a stop does not undo all of it.
+_MIN_BATCHES = 3
+_REPLAYED = "_replayed.json"
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, inbox: str) -> DataFrame:
-    """Read a table as a stream of several batches. A later run picks up what was added to it.
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, inbox: str, replay: int | None = None
+) -> DataFrame:
+    """Watch a table's folder where it lies. A later run picks up the files that were added.
 
-    A table of enough files is streamed where it lies. Spark cannot split a file over batches, so
-    any other is cut into parts in ``inbox``. A rewritten file then delivers its rows again.
+    ``replay`` instead copies the table, as it is now, to ``inbox`` in so many parts. A table that
+    is a plain file has no folder to watch and is always replayed. If a replayed table changes, all
+    its rows are delivered again.
     """
-    folder = table_path(data_dir, name)
-    if list_names(spark, inbox) or _file_count(spark, folder, name) < REPLAY_BATCHES:
-        _cut_new_files(spark, folder, name, inbox)
-        folder = inbox
-    return stream_folder(spark, folder, name)
-
-
-def _file_count(spark: SparkSession, folder: str, name: str) -> int:
-    return len(spark.read.schema(TABLES[name]).parquet(folder).inputFiles())
+    path = locate_table(spark, data_dir, name)
+    batches = replay or _MIN_BATCHES
+    if replay or is_file(spark, path):
+        _copy_in_parts(spark, path, name, inbox, replay or SINGLE_FILE_BATCHES)
+        path = inbox
+    share = len(spark.read.schema(TABLES[name]).parquet(path).inputFiles()) // batches
+    reader = spark.readStream.option("maxFilesPerTrigger", min(max(share, 1), MAX_FILES_PER_BATCH))
+    return reader.schema(TABLES[name]).parquet(path)
 
 
-def _cut_new_files(spark: SparkSession, folder: str, name: str, inbox: str) -> None:
-    files = collect_at_most(file_versions(spark, folder), MAX_FILES_TO_CUT, "files to cut")
-    paths = {f"_cut_{version}": path for path, version in files}
-    new = paths.keys() - list_names(spark, inbox)
-    if new or not paths:
-        rows = spark.read.schema(TABLES[name]).parquet(*(paths[marker] for marker in new))
-        rows_per_file = math.ceil(rows.count() / REPLAY_BATCHES)
+def _copy_in_parts(spark: SparkSession, path: str, name: str, inbox: str, parts: int) -> None:
+    version = {"fingerprint": files_fingerprint(spark, path)}
+    if read_json(spark, f"{inbox}/{_REPLAYED}") != version:
+        rows = spark.read.schema(TABLES[name]).parquet(path)
+        rows_per_file = math.ceil(rows.count() / parts)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, mode="append")
-    for marker in new:
-        create_marker(spark, inbox, marker)
+        write_json(spark, f"{inbox}/{_REPLAYED}", version)

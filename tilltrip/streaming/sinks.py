@@ -7,9 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tilltrip.session import materialize
+from tilltrip.session import is_local, materialize
 from tilltrip.sources.keyed_table import KeyedTable
 
+STATE_PARTITIONS_SETTING = "spark.tilltrip.statePartitions"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State never expires, because scans may be any amount late. RocksDB keeps it off the heap and
 # uploads only each batch's changes. A session that chooses otherwise is left alone.
 STATE_SETTINGS = {
@@ -63,20 +66,34 @@ def upsert_visits(
     return visits.read()
 
 
+def _state_partitions(spark: SparkSession) -> str:
+    """How many partitions a new stream's state gets. Spark fixes that for good at the first start.
+
+    It is the setting, or else the session's shuffle partitions. Only a single machine that sets
+    neither takes its cores; on a cluster their number at the start says nothing about later.
+    """
+    chosen = spark.conf.get(STATE_PARTITIONS_SETTING, spark.conf.get(_SHUFFLE_PARTITIONS, None))
+    if chosen is None and is_local(spark):
+        return str(spark.sparkContext.defaultParallelism)
+    return chosen or spark.conf.get(_SHUFFLE_PARTITIONS)
+
+
 def _drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    # The number of state partitions is fixed for good at the first start: one per core.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    wanted = STATE_SETTINGS | partitions
-    defaults = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+    wanted = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+    wanted[_SHUFFLE_PARTITIONS] = _state_partitions(spark)
+    before = {key: spark.conf.get(key, None) for key in wanted}
     # A query copies the session's settings when it starts, so they are needed only until then.
     try:
-        for key, value in defaults.items():
+        for key, value in wanted.items():
             spark.conf.set(key, value)
         checkpointed = writer.option("checkpointLocation", f"{folder}/checkpoint")
         query = checkpointed.trigger(availableNow=True).start()
     finally:
-        for key in defaults:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     try:
         query.awaitTermination()
     finally:
