@@ -1,6 +1,7 @@
 """The jobs that fit models, at their full settings: what they return and what they write."""
 
 import inspect
+import json
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.compare import read_csv_folder, rows_of, run_sql
-from tests.matrices import column, entropy, mean_log_loss
+from tests.matrices import as_features, column, entropy, mean_log_loss
 from tilltrip.catalog import JOBS
 from tilltrip.equivalent_sql import equivalent_sql
 from tilltrip.models import TripClassifier
@@ -34,6 +35,10 @@ REPORTING = [
     "compare_classifiers",
     "tune_boosted_trees",
     "tune_random_forest",
+    "submit_from_tuned_model",
+    "blend_and_submit",
+    "explain_visit_predictions",
+    "run_chosen_learners",
 ]
 
 
@@ -110,6 +115,11 @@ def test_predicted_trip_types(run, visits, job, accuracy):
     assert sorted(np.array(rows, int).tolist()) == expected.tolist()
 
 
+def test_predicted_type_comes_with_its_probability(run):
+    all_classes = column(run("train_and_submit_departments")[0], "probabilities")
+    assert column(run("predict_trip_types")[0], "probability") == pytest.approx(all_classes.max(1))
+
+
 def test_split_importance_counts_the_saved_model(spark, run):
     result, folder = run("boosted_split_importance")
     ranking = result.orderBy("ordinal").collect()
@@ -178,7 +188,7 @@ def test_tuning_saves_the_best_candidate(
     assert best.is_best and not any(row.is_best for row in others)
     assert 0.25 <= best.mean_log_loss / class_entropy <= share_of_entropy
     saved = TripClassifier.load(spark, str(folder / "model")).model
-    assert best[0] == (len(saved.trees.leaves) if "boosted" in job else saved.shape.trees)
+    assert best[0] == (len(saved.trees.leaves) if "boosted" in job else len(saved.gains))
 
 
 def test_comparison_of_all_classifiers(run, class_entropy, held_out):
@@ -192,6 +202,111 @@ def test_comparison_of_all_classifiers(run, class_entropy, held_out):
     assert best.mean_log_loss <= 0.75 * class_entropy
 
 
+def assert_submitted(result, folder):
+    labelled, _, _ = split_labels(result)
+    expected = np.column_stack([column(result, "visit_id"), column(result, "probabilities")])
+    _, rows = read_csv_folder(folder / "submission")
+    assert sorted(np.array(rows, float).tolist()) == expected[~labelled].tolist()
+
+
+def test_submission_comes_from_the_best_tuned_model(run):
+    result, folder = run("submit_from_tuned_model")
+    best = run("tune_boosted_trees")[0].where("is_best").select("rounds", "learning_rate")
+    assert rows_of(result.select("rounds", "learning_rate").distinct()) == rows_of(best)
+    labelled, _, labels = split_labels(result)
+    assert mean_log_loss(column(result, "probabilities")[labelled], labels) <= 0.6 * entropy(labels)
+    assert set(json.loads((folder / "outputs.json").read_text())) == {"model", "submission"}
+    assert_submitted(result, folder)
+
+
+def test_blend_has_the_weight_with_the_least_held_out_loss(spark, run, held_out):
+    result, folder = run("blend_and_submit")
+    labelled, classes, labels = split_labels(result)
+    boosted, logistic = column(result, "boosted"), column(result, "logistic")
+    (weight,) = set(column(result, "weight"))
+    fitted_on_all = column(run("train_and_submit_departments")[0], "probabilities")
+
+    def loss(share):
+        return mean_log_loss((share * boosted + (1 - share) * logistic)[labelled], labels)
+
+    assert boosted[labelled] == pytest.approx(column(held_out, "probabilities"))
+    assert boosted[~labelled] == pytest.approx(fitted_on_all[~labelled])
+    assert column(result, "probabilities") == pytest.approx(logistic + weight * (boosted - logistic))
+    assert loss(weight) <= min(map(loss, np.linspace(0, 1, 1001))) + 1e-6
+    assert 0.35 <= loss(0) / entropy(labels) <= 0.8
+    reported = json.loads((folder / "report.json").read_text())
+    assert list(reported.values()) == pytest.approx([loss(1), loss(0), loss(weight)])
+    assert json.loads((folder / "weights.json").read_text())["boosted"] == weight
+    assert TripClassifier.load(spark, str(folder / "logistic/model")).classes == tuple(classes)
+    assert_submitted(result, folder)
+
+
+def test_explanations_are_the_saved_model_s_scores_with_one_department_zeroed(spark, run, visits):
+    result, folder = run("explain_visit_predictions")
+    saved = TripClassifier.load(spark, str(folder / "model"))
+    rows = result.orderBy("visit_id", "department").toPandas()
+    owners, departments = visits["department_units"].nonzero()
+    whole = np.hstack([visits["department_units"], visits["weekday_flags"]])[owners]
+    zeroed = whole * (np.arange(whole.shape[1]) != departments[:, None])
+    before, after = (
+        column(saved.model.score(as_features(spark, matrix, owners).rows), "scores")
+        for matrix in (whole, zeroed)
+    )
+    assert rows.visit_id.tolist() == visits["visit_id"][owners].tolist()
+    assert rows.department.tolist() == [saved.space.categories[n] for n in departments]
+    assert (rows.units == (whole - zeroed).sum(axis=1)).all()
+    assert (rows.predicted_type == np.take(saved.classes, before.argmax(axis=1))).all()
+    assert (rows.probability == before.max(axis=1)).all()
+    assert (rows.probability_without == np.choose(before.argmax(axis=1), after.T)).all()
+    assert (rows.ordinal == rows.groupby("visit_id").probability_without.rank("first")).all()
+    assert (rows.probability - rows.probability_without)[rows.ordinal == 1].mean() >= 0.15
+
+
+@pytest.mark.parametrize(
+    ("learner", "accuracy"), [("boosted", 0.65), ("forest", 0.55), ("logistic", 0.65), ("svm", 0.55)]
+)
+def test_each_chosen_learner_fits_predicts_and_reports(spark, run, learner, accuracy):
+    result, folder = run("run_chosen_learners")
+    own = result.where(f"learner = '{learner}'")
+    labelled, classes, labels = split_labels(own)
+    best = column(own, "scores").argmax(axis=1)
+    assert (column(own, "predicted_type") == classes[best]).all()
+    assert (best[labelled] == labels).mean() >= accuracy
+    header, rows = read_csv_folder(folder / learner / "submission")
+    assert (len(header), len(rows)) == (2 if learner == "svm" else len(classes) + 1, sum(~labelled))
+    outputs = json.loads((folder / learner / "outputs.json").read_text())
+    assert not spark.read.parquet(outputs["importances"]).isEmpty()
+
+
+def test_feed_visits_mostly_get_the_usual_type_of_their_top_department(spark, medium_dir, tmp_path):
+    batch = JOBS["score_with_saved_model"](spark, medium_dir, str(tmp_path))
+    stream = JOBS["stream_score_visits"](spark, medium_dir, model_dir=str(tmp_path / "model"))
+    usual = run_sql(
+        medium_dir,
+        """
+        WITH labelled AS (
+            SELECT arg_max(department, units) AS department, min(trip_type) AS trip_type
+            FROM (
+                SELECT visit_id, department, sum(quantity) AS units, min(trip_type) AS trip_type
+                FROM (SELECT DISTINCT * EXCLUDE line_no FROM train_scans)
+                WHERE quantity > 0 AND department IS NOT NULL GROUP BY ALL
+            ) GROUP BY visit_id
+        )
+        SELECT visit_id, arg_max(usual_type, units) AS usual_type
+        FROM (
+            SELECT visit_id, department, sum(quantity) AS units
+            FROM (SELECT DISTINCT * FROM till_feed) WHERE quantity > 0 GROUP BY ALL
+        )
+        JOIN (SELECT department, mode(trip_type) AS usual_type FROM labelled GROUP BY ALL)
+            USING (department)
+        GROUP BY visit_id
+        """,
+    ).to_pandas()
+    for scored in (batch, stream):
+        rows = scored.where("known_units > 0").toPandas().merge(usual, "left", "visit_id")
+        assert (rows.predicted_type == rows.usual_type).mean() > 0.6
+
+
 def test_saved_model_scores_the_feed_alike_as_a_table_and_as_a_stream(spark, awkward_dir, tmp_path):
     batch = JOBS["score_with_saved_model"](spark, awkward_dir, str(tmp_path / "batch"))
     stream = JOBS["stream_score_visits"](spark, awkward_dir, str(tmp_path / "stream"))

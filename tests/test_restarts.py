@@ -7,22 +7,23 @@ from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, read_csv_folder, rows_of, run_sql, same_rows
-from tests.tables import SHOP_TEST, SHOP_TRAIN, arrow_table, awkward_tables, write_tables
+from tests.tables import HEADER, SHOP_TEST, SHOP_TRAIN, arrow_table, awkward_tables, write_tables
 from tilltrip.catalog import JOBS
 from tilltrip.cli import main
 from tilltrip.equivalent_sql import equivalent_sql
 from tilltrip.models import BoostedTrees
-from tilltrip.plans import full_run
+from tilltrip.plans import full_run, incremental
 from tilltrip.schemas import TABLES
 from tilltrip.sources import keyed_table
 from tilltrip.sources.keyed_table import KeyedTable
 from tilltrip.sources.tables import read_table
+from tilltrip.streaming import jobs as streams
+from tilltrip.streaming import sinks
 
 SQL = equivalent_sql()
-# The column names in a train file's header.
-HEADER = "TripType VisitNumber Weekday Upc ScanCount DepartmentDescription FinelineNumber".split()
 
 
 @contextmanager
@@ -81,7 +82,7 @@ def test_resumes_after_a_stop_before_a_commit(spark, awkward_dir, tmp_path, name
 
 @pytest.mark.parametrize("name", ["stream_trip_type_profile", "stream_unseen_categories"])
 def test_resumes_after_a_stop_just_behind_a_commit(spark, awkward_dir, tmp_path, name):
-    with stopped_at(keyed_table, "_live_versions", call=2):
+    with stopped_at(KeyedTable, "compact", call=2):
         JOBS[name](spark, awkward_dir, str(tmp_path))
     assert len(list((tmp_path / "table/log").glob("0*"))) == 2
     result = JOBS[name](spark, awkward_dir, str(tmp_path))
@@ -98,7 +99,63 @@ def test_stream_takes_up_new_files_and_drops_copies(spark, awkward_dir, tmp_path
             pq.write_table(arrow_table("till_feed", files[number]), folder / f"{number}.parquet")
         result = JOBS["stream_clean_scans"](spark, str(tmp_path), str(tmp_path / "out"))
     assert_same_table(result.toArrow(), run_sql(awkward_dir, SQL["stream_clean_scans"]))
-    assert (tmp_path / "out/inbox").exists() == (files_at_first == 1)
+    assert not (tmp_path / "out/inbox").exists()
+
+
+def test_clean_scans_survive_a_stop_in_the_middle_of_a_batch(spark, awkward_dir, tmp_path):
+    def failing_on_one_scan(scans):
+        stop = F.when(F.col("scan_id") == 17, F.raise_error("stopped on purpose"))
+        return zero_returns(scans).withColumn("item_id", stop.otherwise(F.col("item_id")))
+
+    session, zero_returns = spark.newSession(), streams.zero_returns
+    session.conf.set(sinks.STATE_PARTITIONS_SETTING, "3")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(streams, "zero_returns", failing_on_one_scan)
+        streams.stream_clean_scans(session, awkward_dir, str(tmp_path), replay=2)
+    result = streams.stream_clean_scans(session, awkward_dir, str(tmp_path), replay=2)
+    assert_same_table(result.toArrow(), run_sql(awkward_dir, SQL["stream_clean_scans"]))
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 2
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_only_a_bucket_with_many_merges_is_folded_and_lookups_open_only_theirs(
+    spark, tmp_path, monkeypatch
+):
+    def rows(*visits):
+        return spark.createDataFrame([(visit, 1) for visit in visits], "visit_id long, units long")
+
+    def folders(frame):
+        return {"/".join(path.split("/")[-3:-1]) for path in frame.inputFiles()}
+
+    monkeypatch.setattr(keyed_table, "MAX_LIVE_VERSIONS", 2)
+    table = KeyedTable(spark, str(tmp_path), rows().schema, ["visit_id"], True, bucket_visits=10)
+    for batch, visits in enumerate([(1, 11, 21), (21, 22), (22,)]):
+        table.merge(rows(*visits), str(batch))
+    same_rows(table.read(), [(1, 1), (11, 1), (21, 2), (22, 2)])
+    assert folders(table.read()) == {"version=0/bucket=0", "version=0/bucket=1", "version=3/bucket=2"}
+    assert folders(table.read(visits=rows(11))) == {"version=0/bucket=1"}
+    assert table.superseded_folders() == [f"{tmp_path}/rows/version={n}/bucket=2" for n in range(3)]
+
+
+def test_merging_a_day_neither_reads_the_scan_tables_nor_rewrites_anything(
+    spark, awkward_dir, tmp_path
+):
+    def stored_files():
+        return {path: path.stat().st_mtime_ns for path in out.rglob("part-*")}
+
+    name, out, tables = "upsert_visit_department_units", tmp_path / "out", awkward_tables()
+    last_day = [scan for scan in tables["till_feed"] if scan[-1].day == 6]
+    tables["till_feed"] = [scan for scan in tables["till_feed"] if scan[-1].day < 6]
+    JOBS[name](spark, write_tables(tmp_path / "earlier", **tables), str(out))
+    before = stored_files()
+
+    pq.write_table(arrow_table("till_feed", last_day), tmp_path / "till_feed.parquet")
+    result = JOBS[name](spark, str(tmp_path), str(out))
+    assert_same_table(result.toArrow(), run_sql(awkward_dir, SQL[name]))
+    assert before.items() < stored_files().items()
+    added = stored_files().keys() - before.keys()
+    assert sum(pq.read_metadata(path).num_rows for path in added) <= len(last_day)
 
 
 @pytest.mark.parametrize("name", ["upsert_visit_department_units", "merge_label_reviews"])
@@ -120,8 +177,12 @@ def test_days_can_be_merged_in_any_order(spark, awkward_dir, tmp_path):
     assert [date.fromisoformat(batch[:10]).day for batch in days] == [5, 6, 3, 4]
 
 
-def test_reviews_of_unknown_visits_are_quarantined(spark, awkward_dir, tmp_path):
+def test_stored_labels_hide_unlabelled_visits_and_unknown_ones_are_quarantined(
+    spark, awkward_dir, tmp_path
+):
     JOBS["merge_label_reviews"](spark, awkward_dir, str(tmp_path))
+    labels = incremental.label_table(spark, str(tmp_path)).read().drop("reviewed_at")
+    assert_same_table(labels.toArrow(), run_sql(awkward_dir, SQL["merge_label_reviews"]))
     stored = KeyedTable(spark, f"{tmp_path}/unknown_visits", TABLES["label_reviews"], ["review_id"])
     unknown = """SELECT DISTINCT * FROM label_reviews
         ANTI JOIN train_scans USING (visit_id) ANTI JOIN test_scans USING (visit_id)"""
@@ -134,14 +195,14 @@ def test_full_run_restarts_at_the_stage_that_was_stopped(spark, small_dir, tmp_p
         def read():
             return read_table(spark, small_dir, "scan_files")
 
-        learner = BoostedTrees(rounds=2)
-        return full_run.FullRun(spark, read, input_version, str(tmp_path), learner=learner).run()
+        quick = [BoostedTrees(rounds=2)]
+        return full_run.FullRun(spark, read, input_version, str(tmp_path), candidates=quick).run()
 
     def finished_files():
         folders = (tmp_path / name for name in ("lines", "train_features", "model"))
         return {path: path.stat().st_mtime_ns for folder in folders for path in folder.rglob("*")}
 
-    with stopped_at(full_run, "write_submission", call=1):
+    with stopped_at(full_run, "write_predictions", call=1):
         run("first")
     (tmp_path / "submission").mkdir()
     (tmp_path / "submission/part-half.csv").write_text("VisitNumber,TripType_2\n17,0.")

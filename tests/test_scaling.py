@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of, same_rows
 from tests.matrices import as_features, random_baskets
 from tilltrip.catalog import JOBS
-from tilltrip.models import BoostedTrees, TripClassifier
+from tilltrip.models import BoostedTrees, RandomForest, TripClassifier
 from tilltrip.operators import itemsets, partitioning
 from tilltrip.operators.cleaning import drop_repeats
 from tilltrip.operators.components import component_roots
@@ -23,6 +23,7 @@ from tilltrip.operators.visits import summarise_visits
 from tilltrip.operators.vocabulary import FeatureSet
 from tilltrip.session import broadcast_if_small, shared_folder
 from tilltrip.sources.tables import read_scans, read_table
+from tilltrip.streaming import jobs as streams
 
 
 def plan_of(frame):
@@ -50,9 +51,10 @@ def test_features_take_one_shuffle_and_no_python(spark, small_dir):
     assert shuffles_in(JOBS["visit_summary_features"](spark, small_dir)) == 1
 
 
-def test_scoring_takes_no_shuffle_and_calls_the_model_once(spark):
+@pytest.mark.parametrize("learner", [BoostedTrees(rounds=1), RandomForest(trees=2, max_depth=1)])
+def test_scoring_takes_no_shuffle_and_calls_the_model_once(spark, learner):
     features = as_features(spark, *random_baskets(30))
-    scored = TripClassifier.fit(BoostedTrees(rounds=1), features).predict(features)
+    scored = TripClassifier.fit(learner, features).predict(features)
     assert shuffles_in(scored) == 0
     assert plan_of(scored).count("class_scores(") == 1
 
@@ -114,9 +116,35 @@ def test_components_follow_long_chains(spark):
     )
 
 
-def test_sets_and_rules_equal_brute_force_over_many_blocks_and_passes(spark, monkeypatch):
-    monkeypatch.setattr(itemsets, "BLOCK_VISITS", 70)
-    monkeypatch.setattr(itemsets, "SETS_PER_PASS", 12)
+@pytest.mark.parametrize(
+    ("job", "columns"),
+    [
+        ("stream_hourly_department_units", "scan_id quantity department scanned_at uploaded_at"),
+        ("stream_visit_fineline_rows", "scan_id visit_id weekday quantity fineline scanned_at"),
+        ("stream_unseen_categories", "scan_id quantity department fineline uploaded_at"),
+    ],
+)
+def test_streams_read_only_the_columns_that_they_need(spark, small_dir, monkeypatch, job, columns):
+    monkeypatch.setattr(streams, "stream_table", lambda *given: read_table(*given[:3]))
+    for sink in ("upsert_stream", "upsert_visits"):
+        monkeypatch.setattr(streams, sink, lambda totals, *_: totals)
+    (scanned,) = re.findall("ReadSchema: struct<(.*)>", plan_of(JOBS[job](spark, small_dir)))
+    assert re.findall(r"(\w+):", scanned) == columns.split()
+
+
+def test_pairs_are_counted_without_python(spark, small_dir):
+    assert not re.search("Python|Arrow", plan_of(JOBS["department_pair_affinity"](spark, small_dir)))
+
+
+def test_a_huge_visit_counts_for_every_set_without_being_expanded_into_its_subsets(spark):
+    baskets = [list(range(2500))] + [[n, n + 1, 2499 - n] for n in range(0, 600, 2)] * 9
+    frame = spark.createDataFrame([(basket,) for basket in baskets], "bought array<int>")
+    found = itemsets.frequent_sets(frame).groupBy("set_size", "visits").count()
+    same_rows(found, [(2, 10, 900), (3, 10, 300)])
+
+
+def test_sets_and_rules_equal_brute_force_with_and_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "MAX_BROADCAST_ROWS", 25)
     rng = random.Random(3)
     baskets = [rng.sample("abcdefg", rng.randrange(8)) for _ in range(400)]
     labels = [1 if set("acf") <= set(b) and len(b) < 7 else rng.randrange(1, 5) for b in baskets]

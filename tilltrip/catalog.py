@@ -15,6 +15,7 @@ from tilltrip.plans import (
     profiles,
     quality,
     training,
+    workflows,
 )
 from tilltrip.streaming import jobs as streams
 
@@ -24,6 +25,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         ingest.load_scan_files,
         ingest.scan_file_rejects,
         ingest.clean_scan_lines,
+        ingest.fill_missing_categories,
         inspection.first_lines_preview,
         inspection.nested_baskets,
         inspection.paged_baskets,
@@ -70,6 +72,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         training.predict_trip_types,
         training.svm_trip_classifier,
         training.score_with_saved_model,
+        training.explain_visit_predictions,
         training.boosted_split_importance,
         training.forest_impurity_importance,
         training.logistic_department_weights,
@@ -86,6 +89,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         incremental.upsert_visit_department_units,
         incremental.merge_label_reviews,
         full_run.run_all_stages,
+        workflows.run_steps_from_loaded_files,
+        workflows.run_chosen_learners,
+        workflows.submit_from_tuned_model,
+        workflows.blend_and_submit,
         streams.stream_clean_scans,
         streams.stream_visit_fineline_rows,
         streams.stream_hourly_department_units,

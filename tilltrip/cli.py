@@ -4,22 +4,29 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date
 
 from tilltrip.catalog import JOBS
+from tilltrip.models.learners import LEARNERS
 from tilltrip.operators.vocabulary import FeatureSet
 from tilltrip.plans.full_run import run_on_csv_files
+from tilltrip.plans.training import submit_saved_model
 from tilltrip.session import build_session
 
 # A job offers those of these options that its function takes.
 _OPTIONS = {
-    "output_dir": {"help": "where to write (default: a new folder under spark.checkpoint.dir)"},
+    "output_dir": {"help": "where to write", "required": True},
     "features_dir": {"help": "prepared feature files to start from, instead of the tables"},
-    "model_dir": {"help": "a saved classifier to use (default: fit one first)"},
+    "model_dir": {"help": "a saved classifier to use, instead of fitting one first"},
     "feature_set": {"help": "department (the default) or fineline", "type": FeatureSet},
     "since": {"help": "the first upload day to read, as YYYY-MM-DD", "type": date.fromisoformat},
+    "learner": {"help": "the kind of model (default: boosted)", "choices": list(LEARNERS)},
+    "settings": {"help": 'its settings, such as {"rounds": 50}', "type": json.loads},
+    "grid": {"help": 'candidates to tune, such as [{"depth": 2}, {"depth": 4}]', "type": json.loads},
+    "replay": {"help": "stream a copy of the table, cut into so many batches", "type": int},
 }
 
 
@@ -27,7 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
     parser = argparse.ArgumentParser("tilltrip", description="Basket analytics on Apache Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in (run_on_csv_files, *JOBS.values()):
+    for job in (run_on_csv_files, submit_saved_model, *JOBS.values()):
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0]
         command = commands.add_parser(job.__name__, help=summary, description=purpose)
@@ -35,10 +42,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of input data")
         command.add_argument("--master", help="the Spark master, unless spark-submit gives it")
         command.add_argument("--result", help="a new Parquet folder for the returned rows")
-        for name in inspect.signature(job).parameters:
+        for name, parameter in inspect.signature(job).parameters.items():
             if name in _OPTIONS:
                 flag = "--" + name.replace("_", "-")
-                command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS[name])
+                option = {"required": parameter.default is parameter.empty} | _OPTIONS[name]
+                command.add_argument(flag, default=argparse.SUPPRESS, **option)
     return parser
 
 

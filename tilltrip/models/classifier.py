@@ -1,9 +1,8 @@
-"""A fitted model together with the features and trip types that it was fitted on."""
+"""A fitted model together with its settings, features and trip types."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from tilltrip.functions.arrays import literal_array, position_of_max
 from tilltrip.models.boosting import BoostedModel
 from tilltrip.models.forest import ForestModel
+from tilltrip.models.learners import Learner, Model, describe_learner, make_learner
 from tilltrip.models.linear import LinearModel
 from tilltrip.models.training import TrainingSet
 from tilltrip.operators.features import VisitFeatures
@@ -21,18 +21,10 @@ from tilltrip.sources.folders import read_json, write_json
 # Every class is a column of the submission, which bounds their number.
 MAX_CLASSES = 1_000
 
-Model = BoostedModel | ForestModel | LinearModel
 _MODEL_TYPES = {kind.__name__: kind for kind in (BoostedModel, ForestModel, LinearModel)}
 _DOCUMENT = "classifier.json"
 
 
-class Learner(Protocol):
-    """The settings of one kind of model."""
-
-    def fit(self, training: TrainingSet) -> Model:
-        """Fit a model whose scores follow the training set's class labels."""
-
-
 def class_sizes(labelled: DataFrame) -> dict[int, int]:
     """The number of visits per trip type, in numeric order."""
     sizes = collect_at_most(labelled.groupBy("trip_type").count(), MAX_CLASSES, "trip types")
@@ -58,6 +50,7 @@ class TripClassifier:
     model: Model
     space: FeatureSpace
     classes: tuple[int, ...]
+    learner: Learner
 
     @classmethod
     def fit(cls, learner: Learner, features: VisitFeatures) -> TripClassifier:
@@ -65,7 +58,7 @@ class TripClassifier:
         sizes = class_sizes(features.labelled)
         rows = features.labelled.withColumn("label", class_label(tuple(sizes)))
         training = TrainingSet(rows, sum(sizes.values()), features.space.size, len(sizes))
-        return cls(learner.fit(training), features.space, tuple(sizes))
+        return cls(learner.fit(training), features.space, tuple(sizes), learner)
 
     def predict(self, features: VisitFeatures) -> DataFrame:
         """Add ``predicted_type``, and ``probabilities`` or, if the model has none, ``margins``."""
@@ -86,7 +79,7 @@ class TripClassifier:
         return self.predict(features).drop("predicted_type")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model with its feature names and classes, replacing an earlier one."""
+        """Write the model with its settings, feature names and classes, replacing an earlier one."""
         # Until the last write, the folder must not pass for the earlier model.
         write_json(spark, f"{path}/{_DOCUMENT}", {})
         document = {
@@ -94,6 +87,7 @@ class TripClassifier:
             "categories": self.space.categories,
             "feature_names": self.space.column_names,
             "classes": self.classes,
+            "learner": describe_learner(self.learner),
             "model_type": type(self.model).__name__,
             "model": self.model.save(path),
         }
@@ -112,4 +106,4 @@ class TripClassifier:
             raise FileNotFoundError(f"{path} holds no completely saved classifier")
         model = _MODEL_TYPES[document["model_type"]].load(spark, path, document["model"])
         space = FeatureSpace(FeatureSet(document["feature_set"]), tuple(document["categories"]))
-        return cls(model, space, tuple(document["classes"]))
+        return cls(model, space, tuple(document["classes"]), make_learner(**document["learner"]))

@@ -17,7 +17,7 @@ from tilltrip.operators.features import (
 )
 from tilltrip.operators.visits import summarise_visits
 from tilltrip.operators.vocabulary import FeatureSet, FeatureSpace, vocabulary_report
-from tilltrip.session import new_folder
+from tilltrip.session import new_folder, output_folder
 from tilltrip.sources.feature_csv import read_feature_files, write_feature_files
 from tilltrip.sources.folders import report
 from tilltrip.sources.tables import read_scans, read_table, store_table
@@ -63,7 +63,7 @@ def prepare_department_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write train features, test features and labels with units by department and day flags."""
-    folder = output_dir or new_folder(spark, "features")
+    folder = output_folder(spark, output_dir, "features")
     return prepare_files(spark, data_dir, FeatureSet.DEPARTMENT, folder).as_dense()
 
 
@@ -71,7 +71,7 @@ def prepare_fineline_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write train features, test features and labels with units by fineline and day flags."""
-    folder = output_dir or new_folder(spark, "features")
+    folder = output_folder(spark, output_dir, "features")
     return prepare_files(spark, data_dir, FeatureSet.FINELINE, folder).as_sparse()
 
 
@@ -99,7 +99,7 @@ def department_fineline_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store sparse visit features on department and fineline together, with their vocabulary."""
-    folder = output_dir or new_folder(spark, "pair-vectors")
+    folder = output_folder(spark, output_dir, "pair-vectors")
     lines = stack_lines(*read_scans(spark, data_dir))
     vocabulary = store_table(pair_vocabulary(lines), f"{folder}/pair_features")
     return store_table(pair_vectors(lines, vocabulary), f"{folder}/pair_vectors")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
@@ -11,14 +11,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltrip.functions.scans import sum_or_zero
-from tilltrip.models import BoostedTrees, TripClassifier
-from tilltrip.models.explain import split_ranking
+from tilltrip.models import BoostedTrees, Learner, TripClassifier
+from tilltrip.models.learners import Settings, make_candidates
+from tilltrip.models.validation import CrossValidation, best_of
 from tilltrip.operators.features import VisitFeatures, build_features
 from tilltrip.operators.overlap import shared_finelines
 from tilltrip.operators.vocabulary import FeatureSet
 from tilltrip.plans.profiles import store_profile
-from tilltrip.plans.training import MODEL, SUBMISSION, fit_and_save
-from tilltrip.session import new_folder
+from tilltrip.plans.training import (
+    IMPORTANCES,
+    MODEL,
+    SUBMISSION,
+    fit_and_save,
+    write_importances,
+    write_predictions,
+)
+from tilltrip.session import output_folder
 from tilltrip.sources.feature_csv import (
     LABELS,
     TEST_FEATURES,
@@ -26,15 +34,12 @@ from tilltrip.sources.feature_csv import (
     read_feature_files,
     write_feature_files,
 )
-from tilltrip.sources.folders import list_names, read_json, write_json
-from tilltrip.sources.label_csv import read_submission, write_submission
-from tilltrip.sources.scan_csv import Delivery, read_text_lines, validate_lines
-from tilltrip.sources.tables import files_fingerprint, read_table, store_table, table_path
+from tilltrip.sources.folders import read_json, report_outputs, write_json
+from tilltrip.sources.scan_csv import Delivery, csv_files, read_text_lines, validate_lines
+from tilltrip.sources.tables import LINES, files_fingerprint, read_table, store_table, table_path
 
 log = logging.getLogger(__name__)
 
-LINES = "lines"
-IMPORTANCES = "importances"
 PROFILE = "profile"
 OVERLAP = "overlap"
 PROGRESS = "progress.json"
@@ -46,7 +51,8 @@ class FullRun:
 
     A stage is recorded in ``progress.json`` after its output is complete, so a restart skips the
     finished stages and overwrites whatever a stopped one left. The record names the input and the
-    settings; if either has changed, the run starts afresh.
+    settings; if either has changed, the run starts afresh. Of several ``candidates``, the one with
+    the lowest cross-validated log loss is fitted.
     """
 
     spark: SparkSession
@@ -54,11 +60,11 @@ class FullRun:
     input_version: str
     folder: str
     feature_set: FeatureSet = FeatureSet.DEPARTMENT
-    learner: BoostedTrees = BoostedTrees()
+    candidates: Sequence[Learner] = (BoostedTrees(),)
 
     def run(self) -> DataFrame:
         """Run the stages that are not finished, and describe what is stored."""
-        settings = [self.input_version, self.feature_set.value, repr(self.learner)]
+        settings = [self.input_version, self.feature_set.value, repr(self.candidates)]
         progress = read_json(self.spark, self._path(PROGRESS)) or {}
         if progress.get("settings") != settings:
             progress = {"settings": settings, "finished": []}
@@ -70,6 +76,8 @@ class FullRun:
                 progress["finished"].append(stage.__name__)
                 write_json(self.spark, self._path(PROGRESS), progress)
                 log.info("Finished stage %s", stage.__name__)
+        prepared, fitted = (TRAIN_FEATURES, TEST_FEATURES, LABELS), (MODEL, SUBMISSION, IMPORTANCES)
+        report_outputs(self.spark, self.folder, LINES, *prepared, *fitted, PROFILE, OVERLAP)
         return self.summary()
 
     def load(self) -> None:
@@ -82,18 +90,22 @@ class FullRun:
         write_feature_files(features.materialized(), self.folder)
 
     def train(self) -> None:
-        """Fit and save the classifier."""
-        fit_and_save(self.learner, self._features, self.folder)
+        """Fit and save the best of the candidates."""
+        learner, *others = self.candidates
+        if others:
+            cards = CrossValidation.stratified(self._features).evaluate(self.candidates)
+            log.info("Log losses: %s", {card.learner: card.mean_log_loss for card in cards})
+            learner = best_of(cards).learner
+        fit_and_save(learner, self._features, self.folder)
 
     def submit(self) -> None:
-        """Write the class probabilities of the unlabelled visits."""
+        """Write the predictions for the unlabelled visits."""
         unlabelled = VisitFeatures(self._features.unlabelled, self._features.space)
-        scored = self._classifier.predict_probabilities(unlabelled)
-        write_submission(scored, self._classifier.classes, self._path(SUBMISSION))
+        write_predictions(self._classifier, self._classifier.predict(unlabelled), self.folder)
 
     def explain(self) -> None:
-        """Write the features' split counts."""
-        store_table(split_ranking(self.spark, self._classifier), self._path(IMPORTANCES))
+        """Write the features' importances."""
+        write_importances(self.spark, self._classifier, self.folder)
 
     def profile(self) -> None:
         """Write the units per trip type and category."""
@@ -112,12 +124,12 @@ class FullRun:
 
         features, read = self._features, self.spark.read
         units = sum_or_zero(features.category_units())
-        submission, classes = read_submission(self.spark, self._path(SUBMISSION))
+        submission = read.csv(self._path(SUBMISSION), header=True)
         outputs = [
             describe(TRAIN_FEATURES, features.labelled, units),
             describe(TEST_FEATURES, features.unlabelled, units),
             describe(LABELS, features.labelled, sum_or_zero("trip_type")),
-            describe(SUBMISSION, submission, F.lit(len(classes))),
+            describe(SUBMISSION, submission, F.lit(len(submission.columns) - 1)),
             describe(PROFILE, read.parquet(self._path(PROFILE)), sum_or_zero("units")),
             describe(OVERLAP, read.parquet(self._path(OVERLAP)), sum_or_zero("shared_count")),
         ]
@@ -144,12 +156,20 @@ def run_all_stages(
     data_dir: str,
     output_dir: str | None = None,
     feature_set: FeatureSet = FeatureSet.DEPARTMENT,
+    learner: str = "boosted",
+    settings: Settings | None = None,
+    grid: Sequence[Settings] = (),
 ) -> DataFrame:
-    """Run all stages on the table of delivered CSV lines; a restart skips the finished ones."""
+    """Run all stages on the table of delivered CSV lines; a restart skips the finished ones.
+
+    ``learner`` is boosted, forest, logistic or svm. ``settings`` change its defaults, and each entry
+    of ``grid`` is a candidate with further changes.
+    """
+    candidates = make_candidates(learner, settings, grid)
     version = files_fingerprint(spark, table_path(data_dir, "scan_files"))
-    folder = output_dir or new_folder(spark, "run")
+    folder = output_folder(spark, output_dir, "run")
     read_input = partial(read_table, spark, data_dir, "scan_files")
-    return FullRun(spark, read_input, version, folder, feature_set).run()
+    return FullRun(spark, read_input, version, folder, feature_set, candidates).run()
 
 
 def run_on_csv_files(
@@ -157,11 +177,14 @@ def run_on_csv_files(
     data_dir: str,
     output_dir: str | None = None,
     feature_set: FeatureSet = FeatureSet.DEPARTMENT,
+    learner: str = "boosted",
+    settings: Settings | None = None,
+    grid: Sequence[Settings] = (),
 ) -> DataFrame:
     """Run all stages on a folder of train*.csv and test*.csv files."""
-    files = [f"{data_dir}/{name}" for name in list_names(spark, data_dir) if name.endswith(".csv")]
-    if not files:
-        raise FileNotFoundError(f"{data_dir} holds no CSV files")
-    folder = output_dir or new_folder(spark, "run")
+    candidates = make_candidates(learner, settings, grid)
+    files = csv_files(spark, data_dir)
+    version = files_fingerprint(spark, files)
+    folder = output_folder(spark, output_dir, "run")
     read_input = partial(read_text_lines, spark, files)
-    return FullRun(spark, read_input, files_fingerprint(spark, files), folder, feature_set).run()
+    return FullRun(spark, read_input, version, folder, feature_set, candidates).run()

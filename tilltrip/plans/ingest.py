@@ -6,31 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilltrip.functions.scans import from_train
 from tilltrip.operators.cleaning import clean_lines, stack_lines
-from tilltrip.session import new_folder
-from tilltrip.sources.folders import report
-from tilltrip.sources.scan_csv import validate_lines
-from tilltrip.sources.tables import read_scans, read_table, store_table
+from tilltrip.operators.repair import fill_categories
+from tilltrip.session import output_folder
+from tilltrip.sources.folders import report, report_outputs
+from tilltrip.sources.scan_csv import read_delivered_lines, validate_lines
+from tilltrip.sources.tables import LINES, read_scans, store_table, table_path
 
 
 def load_scan_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the delivered CSV lines as typed train and test lines, and quarantine damaged ones."""
-    folder = output_dir or new_folder(spark, "delivery")
-    delivery = validate_lines(read_table(spark, data_dir, "scan_files")).store(f"{folder}/lines")
+    folder = output_folder(spark, output_dir, "delivery")
+    delivery = validate_lines(read_delivered_lines(spark, data_dir)).store(f"{folder}/{LINES}")
     lines = stack_lines(delivery.train, delivery.test)
     return lines.select("line_no", *lines.drop("line_no").columns)
 
 
 def scan_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each damaged CSV line with the reason, so that its sender can repair it."""
-    return validate_lines(read_table(spark, data_dir, "scan_files")).rejects
+    return validate_lines(read_delivered_lines(spark, data_dir)).rejects
 
 
 def clean_scan_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store train lines without repeats and all test lines in one table, with returns zeroed."""
-    folder = output_dir or new_folder(spark, "clean-lines")
+    folder = output_folder(spark, output_dir, "clean-lines")
     train, test = read_scans(spark, data_dir)
     lines = store_table(clean_lines(train, test), f"{folder}/clean_lines")
     report(spark, folder, dropped_train_lines=train.count() - lines.where(from_train()).count())
     return lines
+
+
+def fill_missing_categories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Repair lines without a department or fineline from their product's other lines.
+
+    The output folder holds both scan tables, so it can be the data folder of any other job.
+    """
+    folder = output_folder(spark, output_dir, "repaired-lines")
+    if folder.rstrip("/") == data_dir.rstrip("/"):
+        raise ValueError("The repaired tables need a folder other than that of their input")
+    lines = fill_categories(stack_lines(*read_scans(spark, data_dir)))
+    train = store_table(lines.where(from_train()), table_path(folder, "train_scans"))
+    test = store_table(lines.where(~from_train()), table_path(folder, "test_scans"))
+    report_outputs(spark, folder, "train_scans.parquet", "test_scans.parquet")
+    return train.unionByName(test).select("source", *train.drop("source").columns)

@@ -13,7 +13,7 @@ from tilltrip.operators.relevance import department_lift
 from tilltrip.operators.visits import bought_set, labelled_visits, purchases
 from tilltrip.operators.vocabulary import FeatureSet
 from tilltrip.plans.features import features_from_files
-from tilltrip.session import materialize, new_folder
+from tilltrip.session import materialize, output_folder
 from tilltrip.sources.tables import read_scans, read_table, store_table
 
 
@@ -30,7 +30,7 @@ def trip_type_department_profile(
     features_dir: str | None = None,
 ) -> DataFrame:
     """Total, from the prepared files, the units that each trip type buys in each department."""
-    folder = output_dir or new_folder(spark, "profile")
+    folder = output_folder(spark, output_dir, "profile")
     features = features_from_files(spark, data_dir, FeatureSet.DEPARTMENT, features_dir)
     return store_profile(features, f"{folder}/profile")
 
@@ -72,7 +72,7 @@ def trip_type_department_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Segment all visits by their mix of departments, to find trips that the classes miss."""
-    folder = output_dir or new_folder(spark, "segments")
+    folder = output_folder(spark, output_dir, "segments")
     segments = segment_visits(build_features(*read_scans(spark, data_dir), FeatureSet.DEPARTMENT))
     store_table(segments.clusters, f"{folder}/clusters")
     return segments.visits

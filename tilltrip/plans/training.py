@@ -21,7 +21,8 @@ from tilltrip.operators.features import VisitFeatures, build_features
 from tilltrip.operators.reviews import apply_reviews
 from tilltrip.operators.vocabulary import FeatureSet
 from tilltrip.plans.features import features_from_files, visit_features
-from tilltrip.session import materialize, new_folder
+from tilltrip.session import materialize, output_folder
+from tilltrip.sources.folders import report_outputs
 from tilltrip.sources.label_csv import write_labels, write_submission
 from tilltrip.sources.tables import read_scans, read_table, store_table
 
@@ -30,6 +31,7 @@ MODEL = "model"
 SUBMISSION = "submission"
 PREDICTIONS = "predictions"
 SCORES = "scores"
+IMPORTANCES = "importances"
 
 
 def fit_and_save(learner: Learner, features: VisitFeatures, folder: str) -> TripClassifier:
@@ -47,22 +49,37 @@ def saved_department_model(spark: SparkSession, data_dir: str, folder: str) -> s
     return path
 
 
+def write_predictions(classifier: TripClassifier, scored: DataFrame, folder: str) -> None:
+    """Write the submission: the unlabelled visits' probabilities or, without any, trip types."""
+    unlabelled, path = scored.where(F.col("trip_type").isNull()), f"{folder}/{SUBMISSION}"
+    if classifier.model.gives_probabilities:
+        write_submission(unlabelled, classifier.classes, path)
+    else:
+        write_labels(unlabelled, path, label="predicted_type")
+
+
+def write_importances(spark: SparkSession, classifier: TripClassifier, folder: str) -> None:
+    """Write what the classifier has learned about each feature."""
+    store_table(explain.importance_table(spark, classifier), f"{folder}/{IMPORTANCES}")
+
+
 def _submit(learner: Learner, features: VisitFeatures, output_dir: str | None) -> DataFrame:
     """Fit, score all visits, and write the class probabilities of the unlabelled ones."""
-    folder = output_dir or new_folder(features.rows.sparkSession, "training")
+    folder = output_folder(features.rows.sparkSession, output_dir, "training")
     classifier = fit_and_save(learner, features, folder)
     scored = materialize(classifier.predict(features))
-    unlabelled = scored.where(F.col("trip_type").isNull())
-    write_submission(unlabelled, classifier.classes, f"{folder}/{SUBMISSION}")
+    write_predictions(classifier, scored, folder)
+    report_outputs(scored.sparkSession, folder, MODEL, SUBMISSION)
     return scored
 
 
 def _classify(learner: Learner, features: VisitFeatures, output_dir: str | None) -> DataFrame:
     """Fit, score all visits, and write the predicted trip type of the unlabelled ones."""
-    folder = output_dir or new_folder(features.rows.sparkSession, "training")
+    folder = output_folder(features.rows.sparkSession, output_dir, "training")
     scored = materialize(fit_and_save(learner, features, folder).predict(features))
     unlabelled = scored.where(F.col("trip_type").isNull())
     write_labels(unlabelled, f"{folder}/{PREDICTIONS}", label="predicted_type")
+    report_outputs(scored.sparkSession, folder, MODEL, PREDICTIONS)
     return scored
 
 
@@ -143,6 +160,19 @@ def svm_trip_classifier(
     return _classify(LinearSvm(), features, output_dir)
 
 
+def submit_saved_model(
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score the prepared feature files in ``data_dir`` with a saved model, and submit that."""
+    classifier = TripClassifier.load(spark, model_dir)
+    features = features_from_files(spark, data_dir, classifier.space.feature_set, data_dir)
+    scored = materialize(classifier.predict_probabilities(features))
+    folder = output_folder(spark, output_dir, "submitting")
+    write_predictions(classifier, scored, folder)
+    report_outputs(spark, folder, SUBMISSION, model=model_dir)
+    return scored
+
+
 def score_with_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -150,13 +180,14 @@ def score_with_saved_model(
 
     Without ``model_dir``, the boosted department model is fitted and saved first.
     """
-    folder = output_dir or new_folder(spark, "scoring")
+    folder = output_folder(spark, output_dir, "scoring")
     if model_dir is None:
         model_dir = f"{folder}/{MODEL}"
         features = visit_features(spark, data_dir, FeatureSet.DEPARTMENT)
         _check_reload(fit_and_save(BoostedTrees(), features, folder), model_dir, features)
     classifier = TripClassifier.load(spark, model_dir)
-    scans = read_table(spark, data_dir, "till_feed").distinct()
+    needed = feed.cell_columns(classifier.space.feature_set)
+    scans = read_table(spark, data_dir, "till_feed").select("scan_id", *needed).distinct()
     cells = feed.scoring_cells(scans, classifier.space.feature_set)
     scored = classifier.predict(feed.scoring_features(cells, classifier.space))
     return store_table(scored.drop("trip_type", "scans"), f"{folder}/{SCORES}")
@@ -171,6 +202,18 @@ def _check_reload(fitted: TripClassifier, path: str, features: VisitFeatures) ->
         raise RuntimeError(f"The classifier saved at {path} differs from the fitted one")
 
 
+def explain_visit_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
+) -> DataFrame:
+    """Show how the probability of each visit's trip type changes without each of its departments."""
+    folder = output_folder(spark, output_dir, "training")
+    features = visit_features(spark, data_dir, FeatureSet.DEPARTMENT, features_dir)
+    return explain.category_effects(fit_and_save(BoostedTrees(), features, folder), features)
+
+
 def boosted_split_importance(
     spark: SparkSession,
     data_dir: str,
@@ -178,7 +221,7 @@ def boosted_split_importance(
     features_dir: str | None = None,
 ) -> DataFrame:
     """Rank the department features by how often the boosted trees split on them."""
-    folder = output_dir or new_folder(spark, "training")
+    folder = output_folder(spark, output_dir, "training")
     features = visit_features(spark, data_dir, FeatureSet.DEPARTMENT, features_dir)
     return explain.split_ranking(spark, fit_and_save(BoostedTrees(), features, folder))
 
