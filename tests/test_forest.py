@@ -48,7 +48,8 @@ def test_trees_take_the_best_cut_of_a_feature_and_stop_only_when_they_must(
             values = matrix[:, feature]
             right = values >= nodes.thresholds[node]
             left_over = impurity(rows & right) + impurity(rows & ~right)
-            cuts = (impurity(rows & (values > v)) + impurity(rows & (values <= v)) for v in range(3))
+            sides = (values > cut for cut in range(3))
+            cuts = (impurity(rows & side) + impurity(rows & ~side) for side in sides)
             assert left_over == pytest.approx(min(cuts))
             gains[tree, feature] += impurity(rows) - left_over
             check(tree, child, rows & ~right, depth + 1)
@@ -63,7 +64,8 @@ def test_trees_take_the_best_cut_of_a_feature_and_stop_only_when_they_must(
 def test_many_tasks_and_blocks_grow_the_same_independent_trees(spark, monkeypatch):
     matrix, labels = random_baskets(9000)
     matrix[::3], labels[::3] = matrix[0], labels[0]
-    features, learner = as_features(spark, matrix, [*labels[:8000], *[None] * 1000]), RandomForest(24, 12)
+    features = as_features(spark, matrix, [*labels[:8000], *[None] * 1000])
+    learner = RandomForest(trees=24, max_depth=12)
     few = probabilities(learner, features)
 
     monkeypatch.setattr(training, "MAX_TASK_ROWS", 700)
@@ -107,7 +109,9 @@ def test_importance_goes_to_the_feature_that_decides(spark):
     assert ranking[-1].feature == "3" and ranking[-1].importance > 0.7
 
 
-@pytest.mark.parametrize("options", [{"trees": 0}, {"max_visits": 0}, {"seed": -1}, {"max_depth": -1}])
+@pytest.mark.parametrize(
+    "options", [{"trees": 0}, {"max_visits": 0}, {"seed": -1}, {"max_depth": -1}]
+)
 def test_rejects_unusable_settings(options):
     with pytest.raises(ValueError, match="A forest needs"):
         RandomForest(**options)

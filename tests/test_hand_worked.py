@@ -39,7 +39,8 @@ BUSY_DAYS = {
 
 
 def vocabulary(feature_set, *columns):
-    days = [(f"_{day}", "test" if day in ("Wednesday", "Thursday") else "train") for day in WEEKDAYS]
+    test_days = ("Wednesday", "Thursday")
+    days = [(f"_{day}", "test" if day in test_days else "train") for day in WEEKDAYS]
     return [
         (feature_set, n, feature_set if n < 5 else "weekday", name, seen != "test", seen != "train")
         for n, (name, seen) in enumerate([*columns, *sorted(days)])
@@ -93,7 +94,7 @@ EXPECTED = {
         drift(100, 1, 0),
     ],
     "approx_heavy_items": [
-        (item, lines, 14) for item, lines in {101: 5, 102: 1, 201: 3, 202: 2, 301: 2, 401: 1}.items()
+        (item, n, 14) for item, n in {101: 5, 102: 1, 201: 3, 202: 2, 301: 2, 401: 1}.items()
     ],
     "prepared_fineline_statistics": [
         ("train", -999, 5, 3, 4, 2, 0.8, 0.56),

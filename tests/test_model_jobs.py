@@ -231,7 +231,8 @@ def test_blend_has_the_weight_with_the_least_held_out_loss(spark, run, held_out)
 
     assert boosted[labelled] == pytest.approx(column(held_out, "probabilities"))
     assert boosted[~labelled] == pytest.approx(fitted_on_all[~labelled])
-    assert column(result, "probabilities") == pytest.approx(logistic + weight * (boosted - logistic))
+    blended = weight * boosted + (1 - weight) * logistic
+    assert column(result, "probabilities") == pytest.approx(blended)
     assert loss(weight) <= min(map(loss, np.linspace(0, 1, 1001))) + 1e-6
     assert 0.35 <= loss(0) / entropy(labels) <= 0.8
     reported = json.loads((folder / "report.json").read_text())
@@ -263,7 +264,8 @@ def test_explanations_are_the_saved_model_s_scores_with_one_department_zeroed(sp
 
 
 @pytest.mark.parametrize(
-    ("learner", "accuracy"), [("boosted", 0.65), ("forest", 0.55), ("logistic", 0.65), ("svm", 0.55)]
+    ("learner", "accuracy"),
+    [("boosted", 0.65), ("forest", 0.55), ("logistic", 0.65), ("svm", 0.55)],
 )
 def test_each_chosen_learner_fits_predicts_and_reports(spark, run, learner, accuracy):
     result, folder = run("run_chosen_learners")

@@ -133,7 +133,8 @@ def test_only_a_bucket_with_many_merges_is_folded_and_lookups_open_only_theirs(
     for batch, visits in enumerate([(1, 11, 21), (21, 22), (22,)]):
         table.merge(rows(*visits), str(batch))
     same_rows(table.read(), [(1, 1), (11, 1), (21, 2), (22, 2)])
-    assert folders(table.read()) == {"version=0/bucket=0", "version=0/bucket=1", "version=3/bucket=2"}
+    untouched = {"version=0/bucket=0", "version=0/bucket=1"}
+    assert folders(table.read()) == {*untouched, "version=3/bucket=2"}
     assert folders(table.read(visits=rows(11))) == {"version=0/bucket=1"}
     assert table.superseded_folders() == [f"{tmp_path}/rows/version={n}/bucket=2" for n in range(3)]
 

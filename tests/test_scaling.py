@@ -133,7 +133,8 @@ def test_streams_read_only_the_columns_that_they_need(spark, small_dir, monkeypa
 
 
 def test_pairs_are_counted_without_python(spark, small_dir):
-    assert not re.search("Python|Arrow", plan_of(JOBS["department_pair_affinity"](spark, small_dir)))
+    plan = plan_of(JOBS["department_pair_affinity"](spark, small_dir))
+    assert not re.search("Python|Arrow", plan)
 
 
 def test_a_huge_visit_counts_for_every_set_without_being_expanded_into_its_subsets(spark):

@@ -79,7 +79,7 @@ class TripClassifier:
         return self.predict(features).drop("predicted_type")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model with its settings, feature names and classes, replacing an earlier one."""
+        """Write the model, its settings, feature names and classes, replacing earlier ones."""
         # Until the last write, the folder must not pass for the earlier model.
         write_json(spark, f"{path}/{_DOCUMENT}", {})
         document = {

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tilltrip.models import forest_levels
 from tilltrip.models.blocks import CONSTANT, Block, key_parts
-from tilltrip.models.forest_levels import LEAF, RETRY, Decisions
+from tilltrip.models.forest_levels import RETRY, Decisions
 from tilltrip.models.scoring import with_scores
 from tilltrip.models.training import Passes, TrainingSet
 from tilltrip.tasks import offsets_of, ranges, scramble
@@ -131,7 +131,7 @@ class RandomForest:
 
     def __post_init__(self) -> None:
         if min(self.trees, self.max_visits) < 1 or min(self.seed, self.max_depth) < 0:
-            raise ValueError("A forest needs trees and max_visits >= 1, and seed and max_depth >= 0")
+            raise ValueError("A forest needs trees and visits, and no negative seed or depth")
 
     def fit(self, training: TrainingSet) -> ForestModel:
         """Grow all trees together, with one pass over the rows for each level."""
@@ -141,17 +141,19 @@ class RandomForest:
         context = training.rows.sparkSession.sparkContext
         candidates = training.split_candidates()
         roots = np.arange(self.trees)
+        forest_seed = scramble(np.array([self.seed + 1], np.uint64))
         frontier = _Frontier(
             trees=roots,
             depths=np.zeros(self.trees, int),
-            seeds=scramble(roots.astype(np.uint64) + scramble(np.array([self.seed + 1], np.uint64))),
+            seeds=scramble(roots.astype(np.uint64) + forest_seed),
             rates=np.full(self.trees, training.feature_count**-0.5),
         )
 
         levels: list[tuple[np.ndarray, Decisions]] = []
         with Passes(training) as passes:
             parts = max(passes.tasks, training.visits * self.trees // _ROWS_PER_PART)
-            passes.update(forest_levels.plant, candidates, _draw(passes, candidates, frontier.seeds))
+            bootstrap_seeds = _draw(passes, candidates, frontier.seeds)
+            passes.update(forest_levels.plant, candidates, bootstrap_seeds)
             while len(frontier.trees):
                 rates = frontier.rates * (frontier.depths < self.max_depth)
                 shared = context.broadcast((frontier.seeds, rates, candidates))
@@ -205,7 +207,7 @@ def _assemble(
     # A node without a split tests the constant against a threshold that it never reaches.
     thresholds[features == CONSTANT] = 2
     tests = np.maximum(decisions.splits, 0)
-    children = np.where(decisions.splits == LEAF, np.arange(len(counts)), trees + offsets_of(counts)[:-1])
+    children = np.where(counts > 0, trees + offsets_of(counts)[:-1], np.arange(len(counts)))
     nodes = Nodes(
         features.astype(np.int32)[tests],
         thresholds.astype(np.min_scalar_type(int(thresholds.max())))[tests],

@@ -100,14 +100,14 @@ def decide(
     # A node's cells start with the constant, and each feature's values descend.
     nodes, places = np.divmod(cells[cell_starts], len(candidates))
     node_starts, node_of = _runs(nodes)
-    features = key_parts(candidates)[0]
-    feature_starts, feature_of = _runs(cells[cell_starts] - places + features.searchsorted(features)[places])
+    feature_starts, feature_of = _runs(nodes * len(candidates) + _highest(candidates)[places])
     totals, right = counts[node_starts], counts.cumsum(axis=0)
     right -= (right[feature_starts] - counts[feature_starts])[feature_of]
     left = totals[node_of] - right
     merits = np.where(left.any(axis=1), _purity(left) + _purity(right), -1)
     best_merits = np.maximum.reduceat(merits, node_starts)
-    best = np.minimum.reduceat(np.where(merits == best_merits[node_of], places, len(candidates)), node_starts)
+    tied = np.where(merits == best_merits[node_of], places, len(candidates))
+    best = np.minimum.reduceat(tied, node_starts)
 
     rates = rates[nodes[node_starts]]
     has_split = best_merits > 0
@@ -122,8 +122,7 @@ def decide(
 
 def descend(examples: Examples, candidates: np.ndarray, splits: np.ndarray) -> np.ndarray:
     """Move the pairs to their nodes on the next level. Those that reached a leaf are done."""
-    features, _ = key_parts(candidates)
-    highest = features.searchsorted(features)
+    highest = _highest(candidates)
     first_children = offsets_of(child_counts(splits))
     remaining = examples._replace(state=examples.state[:, splits[examples.state[0]] != LEAF])
     moved = [remaining.state[:, :0]]
@@ -135,6 +134,12 @@ def descend(examples: Examples, candidates: np.ndarray, splits: np.ndarray) -> n
     return np.hstack(moved)
 
 
+def _highest(candidates: np.ndarray) -> np.ndarray:
+    """For each candidate, the place of the highest value of its feature."""
+    features, _ = key_parts(candidates)
+    return features.searchsorted(features)
+
+
 def _places(block: Block, candidates: np.ndarray) -> np.ndarray:
     """Each entry's place among the candidates."""
     return block.per_entry(candidates.searchsorted(run_keys(block.features, block.values)))

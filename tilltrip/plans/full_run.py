@@ -162,8 +162,8 @@ def run_all_stages(
 ) -> DataFrame:
     """Run all stages on the table of delivered CSV lines; a restart skips the finished ones.
 
-    ``learner`` is boosted, forest, logistic or svm. ``settings`` change its defaults, and each entry
-    of ``grid`` is a candidate with further changes.
+    ``learner`` is boosted, forest, logistic or svm. ``settings`` change its defaults, and each
+    entry of ``grid`` is a candidate with further changes.
     """
     candidates = make_candidates(learner, settings, grid)
     version = files_fingerprint(spark, table_path(data_dir, "scan_files"))

@@ -208,7 +208,7 @@ def explain_visit_predictions(
     output_dir: str | None = None,
     features_dir: str | None = None,
 ) -> DataFrame:
-    """Show how the probability of each visit's trip type changes without each of its departments."""
+    """Show how the probability of a visit's trip type changes without each of its departments."""
     folder = output_folder(spark, output_dir, "training")
     features = visit_features(spark, data_dir, FeatureSet.DEPARTMENT, features_dir)
     return explain.category_effects(fit_and_save(BoostedTrees(), features, folder), features)

@@ -95,7 +95,7 @@ class KeyedTable:
         """The folders that were folded into later ones. Only :meth:`read_batches` opens them."""
         live = self._layout()["versions"]
         return [
-            f"{self._folder(version)}/{_BUCKET}{bucket}"
+            self._bucket_folder(version, bucket)
             for version in range(len(self._log()))
             for bucket in self._buckets_of(version)
             if version not in live[bucket]
@@ -108,9 +108,8 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         partitions = [StructField("version", LongType()), StructField("bucket", IntegerType())]
         reader = self.spark.read.schema(StructType([*self.schema, *partitions]))
-        rows = reader.option("basePath", f"{self.path}/rows").parquet(
-            *(f"{self._folder(n)}/{_BUCKET}{bucket}" for bucket in versions for n in versions[bucket])
-        )
+        folders = (self._bucket_folder(n, bucket) for bucket in versions for n in versions[bucket])
+        rows = reader.option("basePath", f"{self.path}/rows").parquet(*folders)
         if visits is not None:
             rows = rows_of_visits(rows, visits)
         if max(map(len, versions.values())) > 1:
@@ -122,8 +121,8 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, entry: str, replaced: Collection[str] = ()) -> None:
         version, layout = len(self._log()), self._layout()
         bucketed = rows.select(*self.schema.names, self._bucket(layout).alias("bucket"))
-        writer = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys).write
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy("bucket")
+        ordered = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys)
+        writer = ordered.write.option("partitionOverwriteMode", "static").partitionBy("bucket")
         writer.parquet(self._folder(version), mode="overwrite")
 
         live = {bucket: own for bucket, own in layout["versions"].items() if bucket not in replaced}
@@ -153,3 +152,6 @@ class KeyedTable:
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/rows/version={version}"
+
+    def _bucket_folder(self, version: int, bucket: str) -> str:
+        return f"{self._folder(version)}/{_BUCKET}{bucket}"
