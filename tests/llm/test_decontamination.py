@@ -6,7 +6,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import same_rows
 from tests.llm.corpus import assert_no_python, edited, frame, prose
@@ -14,7 +13,8 @@ from tilltrip.llm.decontamination import Decontaminator
 from tilltrip.llm.simhash import bit_mask, simhash
 
 INSTRUCTION = "choose the best answer to the following question"
-ITEMS = [prose(n, 12 + 9 * n) for n in range(6)] + [f"{INSTRUCTION} {prose(n, 9)}" for n in (7, 8, 9)]
+ITEMS = [prose(n, 12 + 9 * n) for n in range(6)]
+ITEMS += [f"{INSTRUCTION} {prose(n, 9)}" for n in (7, 8, 9)]
 
 
 def shingles(words):
@@ -24,17 +24,17 @@ def shingles(words):
 def brute_force(texts):
     items = [item.split() for item in ITEMS]
     holders = Counter(shingle for item in items for shingle in shingles(item))
-    for doc_id, text in enumerate(texts):
-        words = text.split()
-        for item_id, item in enumerate(items):
-            own = shingles(item)
 
-            def weight(counts, own=own):
-                return sum(n / (1 + math.log(holders[s] if s in own else 1)) for s, n in counts.items())
+    def similarity(own, other):
+        def weight(counts):
+            return sum(n / (1 + math.log(holders[s] if s in own else 1)) for s, n in counts.items())
+
+        return round(weight(own & other) / weight(own | other), 9)
 
-            starts = range(max(len(words) - len(item), 0) + 1)
-            windows = (shingles(words[start : start + len(item)]) for start in starts)
-            similarities = [round(weight(own & other) / weight(own | other), 9) for other in windows]
+    for doc_id, words in enumerate(map(str.split, texts)):
+        for item_id, item in enumerate(items):
+            starts, own = range(max(len(words) - len(item), 0) + 1), shingles(item)
+            similarities = [similarity(own, shingles(words[n : n + len(item)])) for n in starts]
             if max(similarities) >= 0.75:
                 yield doc_id, item_id, max(similarities), int(np.argmax(similarities))
 
@@ -53,7 +53,7 @@ def test_finds_the_best_window_of_every_item_that_is_similar_enough(spark):
     for n, item in enumerate(ITEMS * 8):
         words = edited(item, *rng.sample(range(60), n % 3)).split()
         passage = words[rng.randint(0, 2) : len(words) - rng.randint(0, 2)]
-        texts.append(" ".join([*prose(n + 100, n % 4 * 9).split(), *passage, *prose(-n - 1, n % 5, "east").split()]))
+        texts.append(" ".join([prose(n + 100, n % 4 * 9), *passage, prose(n, n % 5, "east")]))
     found = Decontaminator().matches(
         frame(spark, enumerate(texts)), frame(spark, enumerate(ITEMS), "benchmark")
     )
@@ -79,11 +79,13 @@ def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius, blo
 def test_case_punctuation_and_odd_rows(spark):
     shouted = ", ".join(ITEMS[1].upper().split())
     late = prose(50, 40_000) + "\n" + ITEMS[0]
-    rows = [(1, shouted), (1, shouted), (1, "clean"), (None, ITEMS[0]), (2, None), (3, ""), (4, late)]
+    rows = [(1, shouted), (1, shouted), (1, "clean"), (None, ITEMS[0])]
+    rows += [(2, None), (3, ""), (4, late)]
     items = [(8, ITEMS[0]), (5, ITEMS[0]), (None, ITEMS[1]), (6, None), (7, "clean")]
     documents, benchmark = frame(spark, rows), frame(spark, items, "benchmark")
     clean = [(doc_id, False, 0, None, None, None) for doc_id in (1, 2, 3)]
-    leaks = [(1, True, 1, None, 1.0, 0)] * 2 + [(None, True, 1, 5, 1.0, 0), (4, True, 1, 5, 1.0, 40_000)]
+    leaks = [(1, True, 1, None, 1.0, 0)] * 2
+    leaks += [(None, True, 1, 5, 1.0, 0), (4, True, 1, 5, 1.0, 40_000)]
     same_rows(Decontaminator().report(documents, benchmark), clean + leaks)
     kept = Decontaminator().drop(documents, benchmark)
     assert kept.dtypes == documents.dtypes

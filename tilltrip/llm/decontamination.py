@@ -31,6 +31,8 @@ from tilltrip.session import broadcast_if_small, materialize
 
 # Sums of weights are rounded to this many places, so their order cannot decide a close case.
 _PLACES = 9
+# A set of this many shingles takes about 150 MB, and spares a shuffle of every word of the corpus.
+_MAX_BROADCAST_SHINGLES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -79,10 +81,10 @@ class Decontaminator:
         return documents.join(found, row_key(documents) == found["row"], "anti")
 
     def matches(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The best window, as ``similarity`` and ``start_word``, of each ``row`` and ``item_id``."""
+        """Each ``row`` and ``item_id`` with the best window's ``similarity`` and ``start_word``."""
         items = materialize(self._items(benchmark))
         weighted = materialize(self._weighted_shingles(items))
-        known = broadcast_if_small(weighted.select("shingle").distinct())
+        known = broadcast_if_small(weighted.select("shingle").distinct(), _MAX_BROADCAST_SHINGLES)
         candidates = self._candidates(self._windows(documents, items, known), items)
 
         window = ["row", "start", "item"]
@@ -111,7 +113,7 @@ class Decontaminator:
 
     def _items(self, benchmark: DataFrame) -> DataFrame:
         """The distinct items, with their word ``hashes``, ``size`` in words and ``fingerprint``."""
-        words = benchmark.select("item_id", hashed(normal_words(F.col("text"))).alias("hashes"))
+        words = benchmark.select("item_id", _word_hashes())
         distinct = words.groupBy("hashes").agg(F.min("item_id").alias("item_id"))
         return distinct.where(F.size("hashes") >= self.width).select(
             F.struct("item_id", F.xxhash64("hashes").alias("text_hash")).alias("item"),
@@ -134,27 +136,39 @@ class Decontaminator:
         weights = counted.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight"))
         return counted.join(weights, "shingle")
 
+    def _needed_hits(self, words: Column) -> Column:
+        """How many of its shingles a window of so many words must share to reach the threshold."""
+        return F.ceil((words - self.width + 1) * (self.threshold - 10.0**-_PLACES)).cast("int")
+
+    def _hits(self, texts: DataFrame, known: DataFrame, least_size: int) -> DataFrame:
+        """The positions of known shingles, as ``hits``, in each ``row`` that has enough of them."""
+        sized = texts.select("row", _word_hashes()).withColumn("words", F.size("hashes"))
+        return (
+            self._shingles(sized, "row", "words")
+            .join(known, "shingle", "semi")
+            .groupBy("row", "words")
+            .agg(F.sort_array(F.collect_set("position")).alias("hits"))
+            .where(F.size("hits") >= self._needed_hits(F.least("words", F.lit(least_size))))
+        )
+
     def _windows(self, documents: DataFrame, items: DataFrame, known: DataFrame) -> DataFrame:
         """The ``hashes`` of each window of an item's ``size`` that has enough known shingles."""
+        # N distinct sizes take a benchmark of N * N / 2 words, so their list is short.
+        sizes = sorted(row.size for row in items.select("size").distinct().collect())
         texts = documents.select(evaluated_once(row_key(documents)).alias("row"), "text")
-        word_hashes = evaluated_once(hashed(normal_words(F.col("text")))).alias("hashes")
-        hits = self._shingles(texts.select("row", word_hashes), "row").join(known, "shingle", "semi")
-        hits = hits.groupBy("row").agg(F.sort_array(F.collect_set("position")).alias("hits"))
+        hits = self._hits(texts, known, min(sizes, default=self.width))
         suspects = texts.join(broadcast_if_light(hits, 4 * F.size("hits")), "row")
-
-        # N distinct sizes take a benchmark of N * N / 2 words, so their list is short.
-        sizes = literal_array(sorted(row.size for row in items.select("size").distinct().collect()), "int")
-        sized = suspects.select("row", "hits", word_hashes).withColumn("size", F.explode(sizes))
+        sized = suspects.select("row", "hits", _word_hashes())
+        sized = sized.withColumn("size", F.explode(literal_array(sizes, "int")))
         words = F.least("size", F.size("hashes"))
-        span = words - self.width + 1
-        needed = F.ceil(span * (self.threshold - 10.0**-_PLACES)).cast("int")
 
         # Each window is made once, from the first hit in it: it starts after the hit before,
         # and late enough to reach the needed number of hits.
         hit = sized.select("*", F.posexplode("hits").alias("number", "hit"))
         previous = F.coalesce(F.get("hits", F.col("number") - 1), F.lit(-1))
-        reached = F.get("hits", F.col("number") + needed - 1)
-        first, last = F.greatest(previous, reached - span) + 1, F.least("hit", F.size("hashes") - words)
+        reached = F.get("hits", F.col("number") + self._needed_hits(words) - 1)
+        first = F.greatest(previous + 1, reached + self.width - words)
+        last = F.least("hit", F.size("hashes") - words)
         starts = F.when(reached.isNotNull() & (first <= last), F.sequence(first, last))
         return hit.withColumn("start", F.explode(starts)).select(
             "row", "start", "size", F.slice("hashes", F.col("start") + 1, words).alias("hashes")
@@ -178,15 +192,16 @@ class Decontaminator:
         def key(fingerprint: Column) -> Column:
             return F.xxhash64("size", "block", fingerprint.bitwiseAND(masks[F.col("block")]))
 
-        index = items.select("*", F.inline(literal_array(changes, "struct<block: int, change: long>")))
-        index = index.select(
+        every_change = F.inline(literal_array(changes, "struct<block: int, change: long>"))
+        index = items.select("*", every_change).select(
             key(F.col("fingerprint").bitwiseXOR(F.col("change"))).alias("key"),
             "item",
             F.col("fingerprint").alias("target"),
         )
         probes = windows.withColumn("fingerprint", evaluated_once(simhash("hashes")))
         probes = probes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1))))
-        met = probes.withColumn("key", key(F.col("fingerprint"))).join(broadcast_if_small(index), "key")
+        probes = probes.withColumn("key", key(F.col("fingerprint")))
+        met = probes.join(broadcast_if_small(index), "key")
 
         difference = F.col("fingerprint").bitwiseXOR(F.col("target"))
         close_blocks = (
@@ -196,3 +211,7 @@ class Decontaminator:
         is_close = hamming_distance(F.col("fingerprint"), F.col("target")) <= self.radius
         once = met.where(is_close & (F.col("block") == F.coalesce(*close_blocks)))
         return once.select("row", "start", "item", "hashes")
+
+
+def _word_hashes() -> Column:
+    return evaluated_once(hashed(normal_words(F.col("text")))).alias("hashes")
