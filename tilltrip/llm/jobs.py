@@ -37,7 +37,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_documents(spark, data_dir)
     held_out = _in_fold(0, folds=5)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    length_class = F.floor(F.log2("n_chars"))
+    # The only metadata is the size, so that a text is not judged by where it comes from.
+    length_class = F.floor(F.log2(F.length("text")))
     model = FactorizationMachine().fit(
         documents, labels.select("doc_id", F.col("quality").alias("label")), [length_class]
     )

@@ -16,11 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilltrip.llm.columns import evaluated_once
 from tilltrip.llm.links import EDGES, star_edges, with_component
 from tilltrip.operators.components import component_roots
 from tilltrip.session import broadcast_if_small, materialize
 from tilltrip.tasks import unnest
 
+Sizes = Column | np.ndarray
+
 _COLUMNS_PER_PRODUCT = 2048
 # A group is spread over this many blocks before they grow beyond their least size.
 _SPREAD_BLOCKS = 64
@@ -41,7 +44,7 @@ class OverlapCheck:
         ``sets`` are stored rows with ``doc_id``, ``group`` and distinct ``shingles``.
         """
         dealt = self._dealt(sets)
-        others = _from_to(F.least(F.lit(1), F.col("blocks") - 1), F.col("blocks") - 1)
+        others = F.sequence(F.least(F.lit(1), F.col("blocks") - 1), F.col("blocks") - 1)
         tiles = F.when(F.col("block") == 0, others).otherwise(F.array("block"))
         roots = component_roots(self._links(dealt.withColumn("tile", F.explode(tiles))))
 
@@ -64,7 +67,8 @@ class OverlapCheck:
 
     def _strays(self, sets: DataFrame, roots: DataFrame) -> DataFrame:
         """The sets outside their group's largest component that may yet have a link."""
-        sized = sets.select("group", "doc_id", F.size("shingles").cast("long").alias("size"))
+        sets = sets.withColumn("key", F.xxhash64("doc_id", "shingles"))
+        sized = sets.select("group", "doc_id", "key", F.size("shingles").cast("long").alias("size"))
         labelled = materialize(with_component(sized, "doc_id", roots))
         components = labelled.groupBy("group", "component").agg(
             F.count("*").alias("members"), F.min("size").alias("size")
@@ -74,24 +78,13 @@ class OverlapCheck:
         )
         outside = labelled.join(broadcast_if_small(groups), "group").where("component != largest")
 
-        # Shingles that no other document of the group has are in no intersection.
-        holders = (
-            sets.select("group", "doc_id", F.size("shingles").alias("size"), F.explode("shingles"))
-            .groupBy("group", "col")
-            .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
-        )
-        private = holders.where("n = 1").groupBy("group", "doc_id", "size").count()
-        shared = F.col("size") - F.coalesce("count", F.lit(0))
+        # Shingles that no other set of the group has are in no intersection.
+        shared = F.col("size") - F.coalesce("private", F.lit(0))
         best_union = F.col("size") + F.greatest(F.col("least_size") - shared, F.lit(0))
-        open_sets = outside.join(private, ["group", "doc_id", "size"], "left")
-        open_ids = open_sets.groupBy("doc_id").agg(
-            # Several texts under one id pool their private shingles, so the bound is not theirs.
-            (F.bool_or(self._is_link(shared, best_union)) | (F.count("*") > 1)).alias("is_open")
-        )
-        wanted = broadcast_if_small(open_ids.where("is_open").select("doc_id"))
-        return sets.join(wanted, "doc_id", "semi").select(
-            "doc_id", "group", "shingles", F.col("blocks").alias("other_blocks")
-        )
+        bounded = outside.join(_private_counts(sets), "key", "left")
+        wanted = broadcast_if_small(bounded.where(self._is_link(shared, best_union)).select("key"))
+        strays = sets.join(wanted, "key", "semi").withColumnRenamed("blocks", "other_blocks")
+        return strays.drop("block")
 
     @staticmethod
     def _all_tiles(strays: DataFrame, sets: DataFrame) -> DataFrame:
@@ -100,7 +93,8 @@ class OverlapCheck:
         sets = sets.join(broadcast_if_small(stray_blocks), "group")
 
         def in_tiles(rows: DataFrame, *tile: str) -> DataFrame:
-            rows = rows.withColumn("other", F.explode(_from_to(F.lit(0), F.col("other_blocks") - 1)))
+            others = F.sequence(F.lit(0), F.col("other_blocks") - 1)
+            rows = rows.withColumn("other", F.explode(others))
             return rows.select("group", F.array(*tile).alias("tile"), "doc_id", "shingles")
 
         return in_tiles(strays, "block", "other").union(in_tiles(sets, "other", "block"))
@@ -116,7 +110,7 @@ class OverlapCheck:
         tiles = tiled.select("group", "tile", "doc_id", "shingles").groupBy("group", "tile")
         return tiles.applyInArrow(link, EDGES)
 
-    def _is_link(self, intersection, union):
+    def _is_link(self, intersection: Sizes, union: Sizes) -> Sizes:
         return intersection * self.threshold.denominator >= union * self.threshold.numerator
 
 
@@ -146,5 +140,14 @@ def intersection_sizes(owners: np.ndarray, elements: np.ndarray, sets: int) -> n
     return np.triu(sizes, 1)
 
 
-def _from_to(first: Column, last: Column) -> Column:
-    return F.sequence(first.cast("long"), last)
+def _private_counts(sets: DataFrame) -> DataFrame:
+    """For each set's ``key``, how many of its shingles are ``private`` to it within its group."""
+    keyed = sets.select("group", "shingles", evaluated_once(F.col("key")).alias("key"))
+    return (
+        keyed.select("group", "key", F.explode("shingles").alias("shingle"))
+        .groupBy("group", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("key").alias("key"))
+        .where("holders = 1")
+        .groupBy("key")
+        .agg(F.count("*").alias("private"))
+    )
