@@ -44,7 +44,7 @@ ODD_DOCUMENTS = [
 def run_all(spark, functions, folder):
     """Jobs on small tables mostly wait, so several run at a time."""
     with ThreadPoolExecutor(4) as pool:
-        return {job: pool.submit(lambda own: own(spark, folder).toArrow(), job) for job in functions}
+        return {job: pool.submit(lambda f: f(spark, folder).toArrow(), job) for job in functions}
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +54,7 @@ def on_odd_rows(spark, tmp_path_factory):
         documents=ODD_DOCUMENTS,
         labels=[(1, 1), (1, 0), (2, None), (None, 1), (8, 0), (9, 0), (77, 1)],
         benchmark=[(1, ITEM), (1, ITEM), (None, None), (2, "")],
-        embeddings=[(0, [1.0, 2.0]), (1, [0.5]), (1, [0.5]), (50, None), (None, [1.0]), (2, [None])],
+        embeddings=[(0, [1.0, 2.0]), *[(1, [0.5])] * 2, (50, None), (None, [1.0]), (2, [None])],
     )
     return run_all(spark, ALL, folder)
 
@@ -84,7 +84,8 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(on_odd_rows, on_empty_t
 
 
 def test_personal_data_is_listed_in_code_points(on_odd_rows):
-    found = {tuple(row.values())[1:] for row in on_odd_rows[jobs.personal_data].result().to_pylist()}
+    rows = on_odd_rows[jobs.personal_data].result().to_pylist()
+    found = {tuple(row.values())[1:] for row in rows}
     spans = "email:2:16,ip:17:25"
     digest, nothing = (duckdb.sql(f"SELECT sha256('{text}')").fetchone()[0] for text in (spans, ""))
     assert found == {(1, 1, 0, 0, digest, spans), (0, 0, 0, 0, nothing, "")}
@@ -111,7 +112,9 @@ def test_job_matches_its_sql(on_samples, medium_dir, job, sql):
         (jobs.language_id, "lang_pred", "documents", "lang", (4, 2)),
     ],
 )
-def test_held_out_documents_are_classified_well(on_samples, medium_dir, job, guess, table, truth, fold):
+def test_held_out_documents_are_classified_well(
+    on_samples, medium_dir, job, guess, table, truth, fold
+):
     known = pq.read_table(table_path(medium_dir, table), columns=["doc_id", truth])
     rows = on_samples[job].result().join(known, "doc_id", join_type="inner").to_pylist()
     for row in rows:
@@ -124,7 +127,8 @@ def test_held_out_documents_are_classified_well(on_samples, medium_dir, job, gue
 def test_each_pipeline_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     rows = [(n, prose(n, 100), "north", "ab"[n % 2]) for n in range(14)]
     rows += [(20, "12 34", "north", "a"), (21, rows[0][1], None, "a")]
-    rows += [(22, edited(rows[1][1], 50), "north", "a"), (23, f"{prose(23, 50)} {ITEM}", "north", "a")]
+    rows += [(22, edited(rows[1][1], 50), "north", "a")]
+    rows += [(23, f"{prose(23, 50)} {ITEM}", "north", "a")]
     folder = write_corpus(tmp_path, documents=rows, benchmark=[(1, ITEM)])
     docs, kept = read_documents(spark, folder), []
     columns = docs.dtypes

@@ -37,7 +37,8 @@ def test_posterior_is_that_of_naive_bayes(spark):
     for text, (lang, score) in zip(texts, predictions(spark, model, texts)):
         evidence = np.log([2 / 3, 1 / 3])
         for gram in filter(seen.get, ngrams(text).elements()):
-            evidence += np.log([(c[gram] + 0.1) / (c.total() + 0.1 * len(seen)) for c in counts]) / 3
+            chances = [(own[gram] + 0.1) / (own.total() + 0.1 * len(seen)) for own in counts]
+            evidence += np.log(chances) / 3
         assert lang == "xy"[evidence.argmax()]
         assert score == pytest.approx(np.exp(evidence).max() / np.exp(evidence).sum(), rel=1e-5)
 

@@ -37,7 +37,8 @@ def brute_force(texts):
 def test_chains_short_texts_and_pairs_exactly_at_the_threshold(spark):
     long = prose(0, 400).split()
     texts = [" ".join(long[n : n + 100]) for n in range(300, -1, -10)]
-    texts += [None, "", " \t\n", "", "One two", "one\tTWO ", "one two three", "É", "é", "a b", "a b"]
+    texts += [None, "", " \t\n", "", "One two", "one\tTWO ", "one two three"]
+    texts += ["É", "é", "a b", "a b"]
     for seed in range(1, 120):
         # 30 shingles of 40 are a link, and 29 are not.
         texts += [prose(seed, 44), prose(seed, 34 - seed % 2)]

@@ -96,10 +96,11 @@ def test_reliabilities_are_recovered_without_labels():
     answers = rng.choice([-1, 1], (40_000, 1))
     votes = np.where(rng.random((40_000, 5)) < truth, answers, -answers)
     votes *= rng.random(votes.shape) < 0.7
-    assert reliabilities(*np.unique(votes, axis=0, return_counts=True)) == pytest.approx(truth, abs=0.015)
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    assert reliabilities(patterns, counts) == pytest.approx(truth, abs=0.015)
 
 
 def test_logistic_fit_follows_many_soft_labels_and_else_its_prior():
     features, weights = np.array([[1, 0, 0], [1, 1, 0]]), np.array([-1.0, 3.0, 0.0])
-    fitted = fit_logistic(features, sigmoid(features @ weights), np.array([1e6, 1e6]), np.full(3, 9.0))
+    fitted = fit_logistic(features, sigmoid(features @ weights), np.full(2, 1e6), np.full(3, 9.0))
     assert fitted == pytest.approx([-1, 3, 9], abs=1e-3)

@@ -17,7 +17,8 @@ PARAMETERS = np.random.default_rng(0).normal(0, 0.5, (7, 4))
 
 def scores(spark, learner, rows, labels, metadata=()):
     documents = frame(spark, rows)
-    model = learner.fit(documents, spark.createDataFrame(labels, "doc_id long, label int"), metadata)
+    labelled = spark.createDataFrame(labels, "doc_id long, label int")
+    model = learner.fit(documents, labelled, metadata)
     return np.array(sorted(documents.select("doc_id", model.score(F.col("text"))).collect()))[:, 1]
 
 
@@ -74,7 +75,5 @@ def test_learns_an_interaction_of_a_word_and_metadata_that_no_linear_model_can(s
 
 
 def test_without_labels_every_score_is_one_half(spark):
-    assert scores(spark, FactorizationMachine(), [(1, "a b"), (2, None)], [(1, None)]).tolist() == [
-        0.5,
-        0.5,
-    ]
+    found = scores(spark, FactorizationMachine(), [(1, "a b"), (2, None)], [(1, None)])
+    assert found.tolist() == [0.5, 0.5]

@@ -20,7 +20,8 @@ def brute_force(queries, rows, k):
 
 
 def search(spark, queries, rows, k, **blocks):
-    frames = (spark.createDataFrame(own, "vec_id long, vector array<long>") for own in (queries, rows))
+    schema = "vec_id long, vector array<long>"
+    frames = (spark.createDataFrame(own, schema) for own in (queries, rows))
     return top_inner_products(*frames, k, **blocks)
 
 
@@ -44,7 +45,8 @@ def test_blocks_of_rows_and_of_queries_merge_to_the_exact_result(spark):
     rows = list(enumerate(np.random.default_rng(1).integers(-4, 5, (400, 6)).tolist()))
     rows += [(400 + n, rows[0][1]) for n in range(200)] + [rows[7], (600, [9]), (601, [])]
     queries = rows[::25] + rows[-2:]
-    found = search(spark, queries, [*rows, (None, [9] * 6), (9, None)], 5, block_rows=70, block_queries=8)
+    unusable = [(None, [9] * 6), (9, None)]
+    found = search(spark, queries, rows + unusable, 5, block_rows=70, block_queries=8)
     same_rows(found, brute_force(queries, rows, 5))
 
 

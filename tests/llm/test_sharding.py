@@ -23,7 +23,8 @@ def test_largest_shard_is_as_small_as_any_contiguous_cut_allows(spark, copies, s
     rng = random.Random(copies)
     texts = [f"{n}" + "é" * rng.randint(0, 200) for n in range(90)]
     texts += [texts[40]] * copies
-    placed = assign_shards(frame(spark, enumerate(texts)), shards).orderBy("shard", "slot").collect()
+    documents = frame(spark, enumerate(texts))
+    placed = assign_shards(documents, shards).orderBy("shard", "slot").collect()
 
     in_order = sorted(range(len(texts)), key=lambda n: (texts.index(texts[n]), n))
     assert [row.doc_id for row in placed] == in_order

@@ -37,7 +37,8 @@ def test_pieces_give_the_ids_of_whole_texts(encoder, library_ids, texts):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tokenizing, "_MEMO_BYTES", 2000)
         ids, counts = encoder.encode(pa.array(["skipped", *texts], pa.string())[1:])
-    assert [own.tolist() for own in np.split(ids, counts.cumsum()[:-1])] == [*map(library_ids, texts)]
+    by_text = np.split(ids, counts.cumsum()[:-1])
+    assert [own.tolist() for own in by_text] == [*map(library_ids, texts)]
 
 
 def test_refuses_a_tokenizer_that_may_not_be_cut():
@@ -89,7 +90,7 @@ def test_store_holds_every_document_in_order_over_several_files(spark, tmp_path,
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     write_token_store(frame(session, rows), str(tmp_path), TextEncoder(tokenizer_file(), 2), 12, 16)
 
-    stored, start = sorted(read_token_store(spark, str(tmp_path)).collect(), key=lambda r: r.start), 0
+    stored, start = read_token_store(spark, str(tmp_path)).orderBy("start").collect(), 0
     for row, (doc_id, text) in zip(stored, [rows[-1], *sorted(rows[:-1])], strict=True):
         assert (row.doc_id, row.start) == (doc_id, start)
         assert np.frombuffer(row.ids, "<u4").tolist() == library_ids(text)

@@ -90,7 +90,7 @@ class ChosenPathForest:
             signed = materialize(large.join(signatures, "doc_id"))
             judged = signed.join(broadcast_if_small(self._densities(signed)), "node")
             dense = judged.where(F.col("is_dense") & (F.col("doc_id") > F.col("first")))
-            edges.append(dense.select(F.col("doc_id").alias("node"), F.col("first").alias("parent")))
+            edges.append(dense.select("doc_id", "first").toDF("node", "parent"))
             members = self._shared_nodes(_descend(judged.where(~F.col("is_dense")), self.branches))
         compared = self._compare(reduce(DataFrame.union, leaves).join(signatures, "doc_id"))
         return reduce(DataFrame.union, edges, compared)
@@ -99,9 +99,10 @@ class ChosenPathForest:
         """Add each node's ``size``. Lone documents go, and so do repeats of the same leaf."""
         size, content = F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("content")
         nodes = members.groupBy("node").agg(size, content).where(F.col("size") > 1)
-        identity = F.when(F.col("size") <= self.leaf_size, F.col("content")).otherwise(F.col("node"))
-        distinct = nodes.groupBy(identity, "size").agg(F.min("node").alias("node"))
-        return materialize(members.join(broadcast_if_small(distinct.select("node", "size")), "node"))
+        is_leaf = F.col("size") <= self.leaf_size
+        identity = F.when(is_leaf, F.col("content")).otherwise(F.col("node")).alias("identity")
+        distinct = nodes.groupBy(identity, "size").agg(F.min("node").alias("node")).drop("identity")
+        return materialize(members.join(broadcast_if_small(distinct), "node"))
 
     def _densities(self, members: DataFrame) -> DataFrame:
         """Each node's ``first`` document, and whether branching would keep over half of its pairs.
@@ -110,8 +111,8 @@ class ChosenPathForest:
         """
         signs = (f"avg((signature[{n}] & 1) * 2 - 1)" for n in range(_DENSITY_BITS))
         similarity = F.expr(" + ".join(f"pow({mean}, 2)" for mean in signs)) / _DENSITY_BITS
-        is_dense = self.branches * similarity**LEVELS_PER_PASS > 0.5
-        return members.groupBy("node").agg(F.min("doc_id").alias("first"), is_dense.alias("is_dense"))
+        is_dense = (self.branches * similarity**LEVELS_PER_PASS > 0.5).alias("is_dense")
+        return members.groupBy("node").agg(F.min("doc_id").alias("first"), is_dense)
 
     def _compare(self, leaves: DataFrame) -> DataFrame:
         """Compare the signatures of all pairs in each leaf."""

@@ -50,8 +50,8 @@ class LanguageModel:
         known = examples.select("text", "lang").dropna()
         partial = known.mapInArrow(_count_by_language, "lang string, bucket long, count long")
         totals = materialize(partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")))
-        named = collect_at_most(totals.where(F.col("bucket") == BUCKETS), MAX_LANGUAGES, "languages")
-        languages = sorted(row.lang for row in named)
+        names = totals.where(F.col("bucket") == BUCKETS)
+        languages = sorted(row.lang for row in collect_at_most(names, MAX_LANGUAGES, "languages"))
 
         cells = totals.toArrow()
         counts = np.zeros((BUCKETS + 1, len(languages)))
@@ -95,7 +95,9 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """Drop the rows whose ``text`` has no letter, or no language that reaches ``min_score``.
 
     A model that has learned nothing cannot judge, and drops only the texts without a letter.

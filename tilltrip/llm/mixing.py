@@ -25,6 +25,7 @@ MAX_SOURCES = 500_000
 # The knapsack fits this much of a budget, or twice the longest document if that is more. Anything
 # above is first taken from all lengths in proportion, which also keeps their distribution.
 KNAPSACK_TOKENS = 1 << 16
+_TARGETS = "source struct<name: string>, source_size long, target double, epochs int, rest long"
 
 Weigh = Callable[[list[str | None]], Sequence[float]]
 
@@ -104,8 +105,7 @@ class Mixture:
             ((name,), size, float(target), *divmod(round(target), max(size, 1)))
             for name, size, target in zip(names, sizes, targets)
         ]
-        schema = "source struct<name: string>, source_size long, target double, epochs int, rest long"
-        return lengths.sparkSession.createDataFrame(rows, schema)
+        return lengths.sparkSession.createDataFrame(rows, _TARGETS)
 
     def _with_repeats(self, rows: DataFrame, quotas: DataFrame, sized: DataFrame) -> DataFrame:
         """Fill the quotas. A common length is ranked in cells of about ``cell_rows`` documents."""

@@ -61,8 +61,8 @@ class NearDuplicates:
         if repeated.isEmpty():
             return kept
         rows = documents.join(repeated, documents["doc_id"] == repeated["node"], "semi")
-        firsts = rows.groupBy("doc_id", "text").agg(F.min_by(F.struct("*"), F.to_json(F.struct("*"))))
-        return kept.union(firsts.toDF("doc_id", "text", "document").select("document.*"))
+        first = F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("first")
+        return kept.union(rows.groupBy("doc_id", "text").agg(first).select("first.*"))
 
     def _roots(self, documents: DataFrame, sketched: DataFrame) -> DataFrame:
         linkable = sketched.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())

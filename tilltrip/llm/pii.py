@@ -17,7 +17,7 @@ from tilltrip.functions.arrays import literal_array
 from tilltrip.llm import pii_rules
 from tilltrip.llm.columns import evaluated_once, row_key
 from tilltrip.llm.joins import broadcast_if_light
-from tilltrip.llm.pii_rules import CONTEXT_CHARACTERS, KINDS, PROPOSERS
+from tilltrip.llm.pii_rules import CONTEXT_CHARACTERS, KINDS, PROPOSERS, Proposer
 from tilltrip.llm.weak_supervision import fit_logistic, log_odds, reliabilities, sigmoid
 from tilltrip.session import materialize
 
@@ -56,7 +56,7 @@ class SpanClassifier:
     def probability(self) -> Column:
         """The chance that the candidate in ``kind`` and ``signals`` is personal data."""
         by_kind, by_signal = np.split(self.weights, [len(KINDS)])
-        terms = (F.getbit("signals", F.lit(bit)) * own for bit, own in enumerate(by_signal.tolist()))
+        terms = (F.getbit("signals", F.lit(n)) * own for n, own in enumerate(by_signal.tolist()))
         return 1 / (1 + F.exp(-sum(terms, literal_array(by_kind, "double")[_kind_number()])))
 
 
@@ -102,21 +102,43 @@ def redacted(text: Column, spans: Column) -> Column:
 
 def propose_spans(texts: DataFrame) -> DataFrame:
     """The candidates of each distinct ``row``, with the votes and traits as bits of ``signals``."""
-    hints = {hint: f"hint_{n}" for n, hint in enumerate(dict.fromkeys(p.hint for p in PROPOSERS))}
-    found_hints = F.struct(*(F.col("text").rlike(hint).alias(name) for hint, name in hints.items()))
-    hinted = texts.withColumn("hints", evaluated_once(found_hints))
-    matches = (
-        F.when(F.col("hints")[hints[own.hint]], F.regexp_extract_all("text", F.lit(own.pattern), 0))
-        for own in PROPOSERS
+    may_be_base = F.col("proposer").isin([n for n, own in enumerate(PROPOSERS) if own.is_base])
+    signals = sum(F.when(own, 1 << bit).otherwise(0) for bit, own in enumerate(_signals()))
+    checked = _matches(texts).withColumn("is_valid", evaluated_once(pii_rules.is_valid()))
+    voted = checked.select(
+        "row",
+        "proposer",
+        "number",
+        "kind",
+        "gap",
+        F.length("span").alias("length"),
+        (may_be_base & F.coalesce("is_valid", F.lit(True))).alias("is_base"),
+        signals.alias("signals"),
     )
-    matched = hinted.select("row", "text", F.posexplode(F.array(*matches)).alias("proposer", "span"))
+    # A match ends after all matches and gaps up to its own.
+    so_far = Window.partitionBy("row", "proposer").orderBy("number")
+    end = F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int")
+    start = (F.col("end") - F.col("length")).alias("start")
+    placed = voted.distinct().withColumn("end", end)
+    return placed.select("row", "kind", start, "end", "is_base", "signals")
+
+
+def _matches(texts: DataFrame) -> DataFrame:
+    """Each proposer's matches by ``number``, with the length and the end of the gap ``before``."""
+    hints = list(dict.fromkeys(own.hint for own in PROPOSERS))
+    hinted = texts.withColumn("hints", evaluated_once(F.array(*map(F.col("text").rlike, hints))))
+
+    def search(own: Proposer) -> Column:
+        is_hinted = F.col("hints")[hints.index(own.hint)]
+        return F.when(is_hinted, F.regexp_extract_all("text", F.lit(own.pattern), 0))
 
-    # A match starts after all earlier matches and the gaps around them.
+    searches = F.posexplode(F.array(*map(search, PROPOSERS))).alias("proposer", "span")
+    matched = hinted.select("row", "text", searches).where(F.size("span") > 0)
     proposer = F.col("proposer")
     gaps = (F.when(proposer == n, F.split("text", own.pattern)) for n, own in enumerate(PROPOSERS))
     pieces = F.posexplode(F.arrays_zip("span", F.coalesce(*gaps).alias("gap")))
-    paired = matched.where(F.size("span") > 0).select("row", proposer, pieces.alias("number", "piece"))
-    described = paired.where(F.col("piece.span").isNotNull()).select(
+    paired = matched.select("row", proposer, pieces.alias("number", "piece"))
+    return paired.where(F.col("piece.span").isNotNull()).select(
         "row",
         proposer,
         "number",
@@ -125,22 +147,6 @@ def propose_spans(texts: DataFrame) -> DataFrame:
         F.right("piece.gap", F.lit(CONTEXT_CHARACTERS)).alias("before"),
         F.length("piece.gap").alias("gap"),
     )
-    may_be_base = proposer.isin([n for n, own in enumerate(PROPOSERS) if own.is_base])
-    voted = described.withColumn("is_valid", evaluated_once(pii_rules.is_valid())).select(
-        "row",
-        proposer,
-        "number",
-        "kind",
-        "gap",
-        F.length("span").alias("length"),
-        (may_be_base & F.coalesce("is_valid", F.lit(True))).alias("is_base"),
-        sum(F.when(own, 1 << bit).otherwise(0) for bit, own in enumerate(_signals())).alias("signals"),
-    )
-    so_far = Window.partitionBy("row", proposer).orderBy("number")
-    end = F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int")
-    start = (F.col("end") - F.col("length")).alias("start")
-    placed = voted.distinct().withColumn("end", end)
-    return placed.select("row", "kind", start, "end", "is_base", "signals")
 
 
 def _signals() -> list[Column]:

@@ -25,6 +25,8 @@ from tilltrip.llm.quality_features import STATISTIC_COLUMNS, SparseRows, featuri
 from tilltrip.llm.weak_supervision import sigmoid
 from tilltrip.session import materialize
 
+_EXAMPLES = "draw long, label double, columns array<int>, values array<float>"
+
 
 def margins(parameters: np.ndarray, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
     """The log-odds of each row, and the sum of its features' factors.
@@ -135,7 +137,7 @@ class FactorizationMachine:
         return (
             texts.join(picked, "doc_id")
             .select(draw, "label", "text", "tags")
-            .mapInArrow(describe, "draw long, label double, columns array<int>, values array<float>")
+            .mapInArrow(describe, _EXAMPLES)
             .groupBy("draw")
             .agg(F.max(F.struct("label", "columns", "values")).alias("example"))
             .select("draw", "example.*", F.pmod(F.hash("draw"), F.lit(self.shards)).alias("shard"))
@@ -176,5 +178,5 @@ class FactorizationMachine:
 
 def _tags(metadata: Sequence[Column]) -> Column:
     """Metadata values as strings. They hold a space, so that no word equals one."""
-    tags = (F.concat_ws("", F.lit(f"{n} "), value.cast("string")) for n, value in enumerate(metadata))
+    tags = (F.concat_ws("", F.lit(f"{n} "), own.cast("string")) for n, own in enumerate(metadata))
     return F.array(*tags).cast("array<string>")

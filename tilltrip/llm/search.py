@@ -93,7 +93,8 @@ def threshold_search(
             some = new[start : start + _ROWS_PER_STEP]
             products = _as_longs(queries[active] @ rows[some].T)
             products[query_ids[active, None] == row_ids[some]] = _NO_SCORE
-            scores[active], ids[active] = _merge(scores[active], ids[active], products, row_ids[some])
+            best = _merge(scores[active], ids[active], products, row_ids[some])
+            scores[active], ids[active] = best
 
         depth = min(step.stop, len(rows) - 1)
         ends = np.where(queries[active] > 0, values[-1 - depth], values[depth])
