@@ -12,7 +12,9 @@ import corpus_pipeline
 from tests.compare import assert_same_table
 from tests.llm.corpus import edited, prose, write_corpus
 from tilltrip.llm import equivalent_sql, jobs
+from tilltrip.llm.__main__ import main
 from tilltrip.llm.tables import read_documents
+from tilltrip.llm.token_store import read_token_store
 from tilltrip.sources.tables import store_table, table_path
 
 PER_DOCUMENT = [
@@ -140,3 +142,11 @@ def test_each_pipeline_stage_takes_effect_and_keeps_clean_documents(spark, tmp_p
     assert kept[:3] == [[*clean, 21, 22, 23], [*clean, 23], clean]
     assert Counter(doc_id % 2 for doc_id in kept[3]) == {0: 10, 1: 4}
     assert kept[4] == kept[3]
+
+
+def test_command_line_writes_the_rows_and_the_token_store(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(2, "Hello world"), (1, None)])
+    main(["huffman_tokens", folder, f"{folder}/out"])
+    rows = spark.read.parquet(f"{folder}/out/rows").drop("ids_crc32")
+    assert sorted(rows.collect()) == [(1, 0, 1), (2, 1, 3)]
+    assert read_token_store(spark, f"{folder}/out/store").count() == 2

@@ -20,7 +20,7 @@ from tilltrip.llm.sharding import assign_shards
 from tilltrip.llm.tables import read_corpus_table, read_documents
 from tilltrip.llm.token_store import read_token_store, write_token_store
 from tilltrip.llm.tokenizing import TextEncoder
-from tilltrip.session import new_folder
+from tilltrip.session import output_folder
 
 QUALITY_THRESHOLD = 0.3
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -59,7 +59,7 @@ def store_tokens(
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
     spark = documents.sparkSession
-    path = output_dir or new_folder(spark, "tokens")
+    path = output_folder(spark, output_dir, "tokens")
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_token_store(documents, path, TextEncoder(tokenizer_file, END_ID))
     n_tokens = (F.length("ids") / 4).cast("long").alias("n_tokens")
