@@ -35,7 +35,7 @@ SYLLABLES = {
 
 
 def words(seed, count, language="north"):
-    rng = random.Random(seed)
+    rng = random.Random(seed % 2**32)
     return ["".join(rng.choices(SYLLABLES[language], k=rng.randint(2, 5))) for _ in range(count)]
 
 

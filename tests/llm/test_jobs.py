@@ -1,5 +1,6 @@
 """Every corpus job and the pipeline, on the sample tables, on odd rows and on empty tables."""
 
+import hashlib
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -89,7 +90,7 @@ def test_personal_data_is_listed_in_code_points(on_odd_rows):
     rows = on_odd_rows[jobs.personal_data].result().to_pylist()
     found = {tuple(row.values())[1:] for row in rows}
     spans = "email:2:16,ip:17:25"
-    digest, nothing = (duckdb.sql(f"SELECT sha256('{text}')").fetchone()[0] for text in (spans, ""))
+    digest, nothing = (hashlib.sha256(text.encode()).hexdigest() for text in (spans, ""))
     assert found == {(1, 1, 0, 0, digest, spans), (0, 0, 0, 0, nothing, "")}
 
 
