@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import same_rows
 from tests.llm.corpus import assert_no_python, components, edited, frame, prose
 from tilltrip.llm.lines import LineDeduplicator, edit_similar
-from tilltrip.llm.simhash import hashed, normal_words, simhash
+from tilltrip.llm.simhash import hashed, normal_words, simhash, with_simhash
 
 
 def is_similar(one, other):
@@ -22,10 +22,19 @@ def is_similar(one, other):
 
 def fingerprints(spark, lines):
     rows = spark.createDataFrame([(line,) for line in lines], "line string")
-    rows = rows.withColumn("hashes", hashed(normal_words(F.col("line"))))
+    rows = rows.withColumn("hashes", hashed(F.array_distinct(normal_words(F.col("line")))))
     return [fingerprint % 2**64 for (fingerprint,) in rows.select(simhash("hashes")).collect()]
 
 
+def test_summing_by_an_aggregate_gives_the_same_fingerprints(spark):
+    sizes = spark.createDataFrame([(n,) for n in (1, 2, 2, 300, 32_767, 32_768)], "size int")
+    varied = F.sequence(F.lit(1), "size").cast("array<string>")
+    rows = sizes.select(F.explode(F.array(varied, F.array_repeat(F.lit("a"), "size"))).alias("words"))
+    rows = rows.withColumn("hashes", hashed(F.col("words")))
+    both = with_simhash(rows.select("words", simhash("hashes").alias("expected")), "words").collect()
+    assert len(both) == 12 and all(row.fingerprint == row.expected for row in both)
+
+
 def test_keeps_the_first_line_of_each_group_also_in_crowded_buckets(spark):
     rng, base = random.Random(0), prose(0, 61)
     lines = [edited(base, *rng.sample(range(61), rng.randint(1, 2)), mark=n) for n in range(300)]

@@ -24,9 +24,8 @@ from tilltrip.llm.simhash import (
     bit_mask,
     block_bits,
     hamming_distance,
-    hashed,
     normal_words,
-    simhash,
+    with_simhash,
 )
 from tilltrip.operators.components import component_roots
 from tilltrip.session import broadcast_if_small, materialize
@@ -41,10 +40,10 @@ _PIECE_WORDS = (2, 32, 512)
 class LineDeduplicator:
     """Keeps one occurrence of each group of linked lines in rows of ``doc_id`` and ``text``.
 
-    Lines are compared as their lower-cased words, without punctuation. Two are linked if their
-    fingerprints differ in at most ``radius`` bits, and their edit distance is at most one less
-    ``min_similarity`` of the longer one's length. The occurrence that stays is in the document with
-    the smallest id, null first, and is the first there. Lines without a word always stay.
+    Lines are compared as their lower-cased words, without punctuation. Two are linked if the
+    fingerprints of their distinct words differ in at most ``radius`` bits, and their edit distance
+    leaves the share ``min_similarity`` of the longer one. The occurrence that stays is the first in
+    the document with the smallest id, null first. Lines without a word always stay.
 
     A null text stays null. Rows equal in id and text are one document and get the same result.
     """
@@ -195,10 +194,12 @@ def _line(prefix: str = "") -> Column:
 
 def _occurrences(texts: DataFrame) -> DataFrame:
     lines = texts.select("row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = evaluated_once(hashed(normal_words(F.col("line")))).alias("hashes")
-    worded = lines.select("row", "line_no", hashes).where(F.size("hashes") > 0)
-    identity = [simhash("hashes").alias("fingerprint"), F.xxhash64("hashes").alias("hash")]
-    return worded.select("row", "line_no", *identity)
+    worded = lines.withColumn("words", evaluated_once(normal_words(F.col("line"))))
+    # Counted with their repeats, common words would give all long lines the same fingerprint.
+    features = F.array_distinct("words").alias("words")
+    identified = worded.select("row.*", "line_no", F.xxhash64("words").alias("hash"), features)
+    row = F.struct("doc_id", "text_hash").alias("row")
+    return with_simhash(identified, "words").select(row, "line_no", "fingerprint", "hash")
 
 
 def _in_buckets(lines: DataFrame, masks: list[int]) -> DataFrame:

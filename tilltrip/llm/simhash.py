@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 64
+_SUM_LANE_BITS = 16
 
 
 def normal_words(text: Column) -> Column:
@@ -31,6 +34,30 @@ def simhash(hashes: str) -> Column:
     return F.expr(f"CASE {' '.join(cases)} ELSE {_majority(hashes, 32)} END")
 
 
+def with_simhash(rows: DataFrame, words: str) -> DataFrame:
+    """Replace the non-empty array ``words`` by the :func:`simhash` of its hashes, ``fingerprint``.
+
+    The lanes are summed by an aggregate, which Spark compiles, where it interprets lambdas. That
+    takes a third of the time, and shuffles one short row per input row. An array that is too long
+    for the lanes is first reduced to its fingerprint, which is then its only hash.
+    """
+    others = [name for name in rows.columns if name != words]
+    is_long = F.size(words) >= 2 ** (_SUM_LANE_BITS - 1)
+    reduced = rows.withColumn("hashes", F.when(is_long, hashed(F.col(words)))).select(
+        *others,
+        F.monotonically_increasing_id().alias("number"),
+        F.when(is_long, F.expr(_majority("hashes", 32))).alias("whole"),
+        F.when(is_long, F.slice(words, 1, 1)).otherwise(F.col(words)).alias(words),
+    )
+    hashes = reduced.withColumn("word", F.explode(words)).select(
+        *others, "number", F.coalesce("whole", F.xxhash64("word")).alias("h")
+    )
+    lanes = _Lanes(_SUM_LANE_BITS)
+    totals = (f"{lanes.start('count(*)')} + sum({lanes.addend(n)})" for n in range(lanes.bits))
+    fingerprint = F.expr(lanes.majorities(totals)).alias("fingerprint")
+    return hashes.groupBy("number", *others).agg(fingerprint).drop("number")
+
+
 def hamming_distance(left: Column, right: Column) -> Column:
     """The number of bits in which two fingerprints differ."""
     return F.bit_count(left.bitwiseXOR(right))
@@ -41,23 +68,43 @@ def block_bits(blocks: int) -> list[range]:
     return [range(BITS * n // blocks, BITS * (n + 1) // blocks) for n in range(blocks)]
 
 
-def bit_mask(positions) -> int:
+def bit_mask(positions: Iterable[int]) -> int:
     """The signed 64-bit integer with the given bits set."""
     mask = sum(1 << position for position in positions)
     return mask - (mask >> (BITS - 1) << BITS)
 
 
-def _majority(hashes: str, lane_bits: int) -> str:
-    """Each lane starts a majority below its top bit, so that bit comes on with the majority.
+class _Lanes:
+    """SQL that counts several bits of a hash ``h`` in one long, each in a lane of ``bits`` bits.
 
-    The highest lane starts below zero instead, which avoids an overflow and inverts its answer.
+    A lane starts a majority below its top bit, so that bit comes on with the majority. The highest
+    lane starts below zero instead, which avoids an overflow and inverts its answer.
     """
-    ones = bit_mask(range(0, BITS, lane_bits))
-    lower_tops = bit_mask(range(lane_bits - 1, BITS - 1, lane_bits))
-    start = f"{lower_tops}L - (size({hashes}) DIV 2 + 1) * {ones}L"
-    passes = (
-        f"aggregate({hashes}, {start}, (lanes, h) -> lanes + (shiftright(h, {bit}) & {ones}L), "
-        f"lanes -> shiftleft(shiftrightunsigned(lanes, {lane_bits - 1}) & {ones}L, {bit}))"
-        for bit in range(lane_bits)
+
+    def __init__(self, bits: int):
+        self.bits = bits
+        self._ones = f"{bit_mask(range(0, BITS, bits))}L"
+
+    def start(self, count: str) -> str:
+        lower_tops = bit_mask(range(self.bits - 1, BITS - 1, self.bits))
+        return f"{lower_tops}L - ({count} DIV 2 + 1) * {self._ones}"
+
+    def addend(self, shift: int) -> str:
+        return f"(shiftright(h, {shift}) & {self._ones})"
+
+    def majorities(self, totals: Iterable[str]) -> str:
+        """The fingerprint, from the total for each shift."""
+        tops = (
+            f"shiftleft(shiftrightunsigned({total}, {self.bits - 1}) & {self._ones}, {shift})"
+            for shift, total in enumerate(totals)
+        )
+        return f"({' | '.join(tops)}) ^ {bit_mask(range(BITS - self.bits, BITS))}L"
+
+
+def _majority(hashes: str, lane_bits: int) -> str:
+    lanes = _Lanes(lane_bits)
+    start = lanes.start(f"size({hashes})")
+    return lanes.majorities(
+        f"aggregate({hashes}, {start}, (total, h) -> total + {lanes.addend(shift)})"
+        for shift in range(lane_bits)
     )
-    return f"({' | '.join(passes)}) ^ {bit_mask(range(BITS - lane_bits, BITS))}L"
