@@ -29,9 +29,11 @@ def fingerprints(spark, lines):
 def test_summing_by_an_aggregate_gives_the_same_fingerprints(spark):
     sizes = spark.createDataFrame([(n,) for n in (1, 2, 2, 300, 32_767, 32_768)], "size int")
     varied = F.sequence(F.lit(1), "size").cast("array<string>")
-    rows = sizes.select(F.explode(F.array(varied, F.array_repeat(F.lit("a"), "size"))).alias("words"))
+    alike = F.array_repeat(F.lit("a"), "size")
+    rows = sizes.select(F.explode(F.array(varied, alike)).alias("words"))
     rows = rows.withColumn("hashes", hashed(F.col("words")))
-    both = with_simhash(rows.select("words", simhash("hashes").alias("expected")), "words").collect()
+    rows = rows.select("words", simhash("hashes").alias("expected"))
+    both = with_simhash(rows, "words").collect()
     assert len(both) == 12 and all(row.fingerprint == row.expected for row in both)
 
 
@@ -82,6 +84,7 @@ def test_comparing_by_pieces_decides_as_the_whole_edit_distance_does(spark):
         other = [word for word in one for _ in range(rng.choices([0, 1, 2], [1, 10, 1])[0])]
         pairs.append((one, other or ["x"]))
     rows = spark.createDataFrame(pairs, "one array<string>, other array<string>")
-    found = [own for (own,) in rows.select(edit_similar(F.col("one"), F.col("other"), 0.85)).collect()]
+    decisions = rows.select(edit_similar(F.col("one"), F.col("other"), 0.85))
+    found = [own for (own,) in decisions.collect()]
     assert found == [is_similar(" ".join(one), " ".join(other)) for one, other in pairs]
     assert 30 < sum(found) < 120

@@ -53,7 +53,7 @@ class LineDeduplicator:
     cell_lines: int = 16
 
     def apply(self, documents: DataFrame) -> DataFrame:
-        """Each ``doc_id`` with its remaining ``text``, its ``n_lines`` before, and ``n_removed``."""
+        """Each ``doc_id`` with its remaining ``text``, ``n_lines`` before, and ``n_removed``."""
         texts = documents.select(evaluated_once(row_key(documents)).alias("row"), "text")
         removed = self.repeats(texts).groupBy("row").agg(F.collect_set("line_no").alias("removed"))
         marked = texts.join(broadcast_if_light(removed, 4 * F.size("removed")), "row", "left")
@@ -89,7 +89,7 @@ class LineDeduplicator:
         sampled = _in_buckets(lines.where(F.pmod("hash", F.lit(self.cell_lines)) == 0), masks)
         cells = sampled.groupBy("bucket").agg(F.count("*").alias("cells")).where("cells > 2")
         members = _in_buckets(lines, masks).join(broadcast_if_small(cells), "bucket", "left")
-        crowded = materialize(members.where(F.col("cells").isNotNull()).select(_line(), "bucket", "cells"))
+        crowded = materialize(members.where("cells IS NOT NULL").select(_line(), "bucket", "cells"))
         pairs = materialize(self._pairs_within_cells(members))
 
         paired = pairs.select(F.explode(F.array("node", "parent")).alias("line"))
@@ -149,8 +149,8 @@ class LineDeduplicator:
         )
         tiled = crowded.withColumn("tile", F.pmod(F.xxhash64("line"), tiles))
         distance = hamming_distance(F.col("line.fingerprint"), F.col("other.fingerprint"))
-        met = tiled.join(seekers, ["bucket", "tile"])
-        return _as_edges(met.where((distance <= self.radius) & F.expr("component != other_component")))
+        met = tiled.join(seekers, ["bucket", "tile"]).where(distance <= self.radius)
+        return _as_edges(met.where("component != other_component"))
 
     def _confirmed(self, pairs: DataFrame, words: DataFrame) -> DataFrame:
         both = pairs.join(words.toDF("node", "left"), "node").join(
