@@ -33,8 +33,6 @@ from tilltrip.tasks import offsets_of
 
 _CODED = "doc_id long, n_tokens long, payload binary, checkpoints array<long>"
 _STORED = f"{_CODED}, offset long, part int"
-# Each call to the encoder first indexes its memo, which large slices pay for less often.
-_TEXT_SLICE_BYTES = 1 << 23
 # Payloads are compressed already. Small row groups let a reader seek to a document.
 _PARQUET_OPTIONS = {"compression": "none", "parquet.block.size": str(16 << 20)}
 
@@ -56,7 +54,7 @@ def write_token_store(
     plain = materialize(_tokenized(documents, encoder))
     lengths = limited_code_lengths(_id_counts(plain, encoder.id_type), max_code_bits)
     pack = partial(_pack, HuffmanCode(lengths, block_tokens), encoder.id_type)
-    ordered = plain.mapInArrow(pack, _CODED).orderBy("doc_id", "n_tokens", "payload")
+    ordered = plain.mapInArrow(pack, _CODED).orderBy("doc_id", "n_tokens", F.xxhash64("payload"))
     placed = ordered.mapInArrow(_with_offsets, f"{_CODED}, offset long")
     writer = placed.withColumn("part", F.spark_partition_id()).write
     writer.options(**_PARQUET_OPTIONS).parquet(f"{path}/documents")
@@ -94,7 +92,7 @@ def _tokenized(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps a broadcast value from task to task, and with it the encoder's memo.
         own = shared.value.pop("encoder", None) or pickle.loads(shared.value["pickled"])
-        for batch in sliced(batches, "text", _TEXT_SLICE_BYTES):
+        for batch in sliced(batches):
             ids, counts = own.encode(batch["text"])
             packed = binary_column(ids, counts * ids.itemsize)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed})

@@ -16,9 +16,9 @@ from tilltrip.llm.batches import bytes_of
 from tilltrip.tasks import offsets_of, ranges
 
 # Past this size the memo keeps its older half, which holds the common pieces.
-_MEMO_BYTES = 32 << 20
+_MEMO_BYTES = 20 << 20
 _WORDS_PER_STRING = 256
-_STRINGS_PER_CALL = 256
+_STRINGS_PER_CALL = 64
 
 
 class TextEncoder:
@@ -55,12 +55,19 @@ class TextEncoder:
         while self._pieces.nbytes > _MEMO_BYTES:
             self._pieces = self._pieces[: len(self._pieces) // 2]
         known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        ids, lengths = self._encode_new(numbered.dictionary[known:])
-        self._pieces = numbered.dictionary
+        numbered = pieces.dictionary_encode()
+        # The memo is looked up in the batch, whose hash table is far smaller than its own would be.
+        places = pc.index_in(self._pieces, numbered.dictionary).fill_null(-1).to_numpy()
+        entries = np.zeros(len(numbered.dictionary), np.int64)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = numbered.dictionary.filter(entries == 0)
+        entries[entries == 0] = known + np.arange(len(new))
+
+        ids, lengths = self._encode_new(new)
+        self._pieces = pa.concat_arrays([self._pieces, new])
         self._ids = np.append(self._ids[: self._offsets[known]], ids)
         self._offsets = np.append(self._offsets[:known], self._offsets[known] + offsets_of(lengths))
-        return numbered.indices[known:].to_numpy()
+        return entries.take(numbered.indices.to_numpy())
 
     def _encode_new(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words with their leading space are sent many to a string, which is much faster."""
