@@ -29,24 +29,27 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs share their first stages, whose generated code then stays compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Training makes hundreds of short Python tasks, which these sockets start sooner.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording a call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Training makes hundreds of short Python tasks, which these sockets serve sooner. A cluster's
+# temporary folders can have paths that are too long for them.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Leave ``master`` out under ``spark-submit``, which supplies its own."""
-    builder = SparkSession.builder.appName("tilltrip").config(map=SETTINGS | (settings or {}))
+    defaults = SETTINGS | (LOCAL_SETTINGS if _LOCAL_MASTER.fullmatch(master or "") else {})
+    builder = SparkSession.builder.appName("tilltrip").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs all its tasks in one process."""
-    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+    return bool(_LOCAL_MASTER.fullmatch(spark.sparkContext.master))
 
 
 def shared_folder(spark: SparkSession) -> str:
