@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import SYLLABLES, frame, prose
+from tilltrip.llm import language
 from tilltrip.llm.language import LanguageModel, keep_identified
 
 LANGUAGES = sorted(SYLLABLES)
@@ -23,12 +24,14 @@ def model(spark):
     return LanguageModel.fit(frame(spark, [*rows, (60, "123", "digits"), (61, "untagged")]))
 
 
-def test_posterior_is_that_of_naive_bayes(spark):
+@pytest.mark.parametrize("stretch", [5, 1000])
+def test_posterior_is_that_of_naive_bayes(spark, monkeypatch, stretch):
     def ngrams(text):
         padded = " " + "".join(c if c.isalpha() else " " for c in text.lower()) + "  "
         grams = (padded[i : i + n] for n in (1, 2, 3) for i in range(len(padded) - n + 1))
         return Counter(gram for gram in grams if gram.strip())
 
+    monkeypatch.setattr(language, "_STRETCH_LENGTH", stretch)
     examples = [("Ab, ba!", "x"), ("abba", "x"), ("bab cab", "y")]
     counts = [sum((ngrams(t) for t, own in examples if own == name), Counter()) for name in "xy"]
     seen = counts[0] + counts[1]

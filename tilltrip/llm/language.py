@@ -29,6 +29,9 @@ BUCKETS = 1 << BUCKET_BITS
 MAX_LANGUAGES = 512
 
 _SLICE_BYTES = 1 << 17
+# A text of any length is counted this many characters at a time.
+_STRETCH_LENGTH = 1 << 18
+_PADDING = " " * (LONGEST_NGRAM - 1)
 _SPACE = ord(" ")
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
@@ -48,10 +51,10 @@ class LanguageModel:
         Rows without a language or without a letter teach nothing; repeated rows count each time.
         """
         known = examples.select("text", "lang").dropna()
+        collect_at_most(examples.select("lang").dropna().distinct(), MAX_LANGUAGES, "languages")
         partial = known.mapInArrow(_count_by_language, "lang string, bucket long, count long")
         totals = materialize(partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")))
-        names = totals.where(F.col("bucket") == BUCKETS)
-        languages = sorted(row.lang for row in collect_at_most(names, MAX_LANGUAGES, "languages"))
+        languages = sorted(row.lang for row in totals.where(F.col("bucket") == BUCKETS).collect())
 
         cells = totals.toArrow()
         counts = np.zeros((BUCKETS + 1, len(languages)))
@@ -110,7 +113,7 @@ def keep_identified(
 
 @dataclass(frozen=True)
 class _NgramCounts:
-    """A sparse matrix of texts by buckets, stored row after row."""
+    """A sparse matrix of texts by buckets, stored row after row. A bucket may recur in a row."""
 
     row_lengths: np.ndarray
     buckets: np.ndarray
@@ -119,23 +122,32 @@ class _NgramCounts:
 
     @classmethod
     def of(cls, texts: pa.Array) -> _NgramCounts:
-        padding = " " * (LONGEST_NGRAM - 1)
-        padded = [f" {(text or '').lower()}{padding}" for text in texts.to_pylist()]
-        lengths = np.array([len(text) for text in padded])
-        symbols, is_letter = _letters_and_spaces("".join(padded) + padding)
-        rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << BUCKET_BITS, lengths)
-        # An n-gram that started in the padding would reach into the next text.
-        is_start = np.repeat(lengths.cumsum(), lengths) - np.arange(len(rows)) > len(padding)
-
-        cells, hashes, lettered = [], np.uint32(0), False
-        for shift in range(LONGEST_NGRAM):
-            following = slice(shift, shift + len(rows))
-            hashes = (hashes + symbols[following]) * _HASH_FACTOR
-            lettered = lettered | is_letter[following]
-            cells.append((rows | (hashes >> (32 - BUCKET_BITS)))[is_start & lettered])
-        filled, counts = np.unique(np.concatenate(cells), return_counts=True)
-        row_lengths = np.bincount(filled >> BUCKET_BITS, minlength=len(texts))
-        return cls(row_lengths, filled & (BUCKETS - 1), counts, row_lengths > 0)
+        padded = [f" {(text or '').lower()}{_PADDING}" for text in texts.to_pylist()]
+        ends, joined = np.cumsum([len(text) for text in padded]), "".join(padded) + _PADDING
+        stretches = [
+            _count_stretch(joined[start : start + _STRETCH_LENGTH + len(_PADDING)], ends - start)
+            for start in range(0, ends[-1], _STRETCH_LENGTH)
+        ]
+        cells, counts = map(np.concatenate, zip(*stretches))
+        row_lengths = np.bincount(cells >> BUCKET_BITS, minlength=len(texts))
+        return cls(row_lengths, cells & (BUCKETS - 1), counts, row_lengths > 0)
+
+
+def _count_stretch(stretch: str, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count by row and bucket the n-grams with a letter, given where each padded text ends."""
+    symbols, is_letter = _letters_and_spaces(stretch)
+    size = len(stretch) - len(_PADDING)
+    lengths = np.diff(ends.clip(0, size), prepend=0)
+    rows = np.repeat(np.arange(len(ends), dtype=np.uint32) << BUCKET_BITS, lengths)
+    # An n-gram that started in the padding would reach into the next text.
+    is_start = np.repeat(ends, lengths) - np.arange(size) > len(_PADDING)
+
+    cells, hashes, lettered = [], np.uint32(0), False
+    for shift in range(LONGEST_NGRAM):
+        hashes = (hashes + symbols[shift : shift + size]) * _HASH_FACTOR
+        lettered = lettered | is_letter[shift : shift + size]
+        cells.append((rows | (hashes >> (32 - BUCKET_BITS)))[is_start & lettered])
+    return np.unique(np.concatenate(cells), return_counts=True)
 
 
 def _letters_and_spaces(text: str) -> tuple[np.ndarray, np.ndarray]:
