@@ -117,7 +117,7 @@ _CUES = {
     "name": rf"(\b({_TITLES})\.?|(?i:name is|name:|signed|sincerely,|regards,))\s+$",
 }
 # Words that announce a number of a thing rather than of a person.
-_REFERENCE_CUES = (
+_OBJECT_CUES = (
     r"(?iu)\b(version|release|build|section|order|invoice|isbn|serial|tracking|part|commit|sha\d*"
     r"|md5|checksum)\b\W*((no|number|id|is)\W+)*$"
 )
@@ -156,7 +156,7 @@ def labelers() -> dict[str, tuple[int, Column]]:
         "gazetteer: impersonal": (-1, _matches("span", _IMPERSONAL) | has_word(_INSTITUTION_WORDS)),
         "context: cue": (1, _matches("before", _CUES)),
         "context: owner": (1, ~is_name & F.col("before").rlike(r"(?i)\b(my|your|his|her|their)\b")),
-        "context: reference": (-1, F.col("before").rlike(_REFERENCE_CUES)),
+        "context: object": (-1, F.col("before").rlike(_OBJECT_CUES)),
     }
 
 
