@@ -86,6 +86,12 @@ def test_classifier_adds_spans_with_support_and_leaves_look_alikes_alone(spark):
     assert_no_python(found)
 
 
+def test_numbers_that_fail_their_check_stay_harmless_among_many_valid_ones(spark):
+    numbers = [str(4_111_111_111_110_000 + n) for n in range(2000)]
+    found = find_personal_data(frame(spark, enumerate(numbers))).where("size(spans) > 0")
+    assert {row.text for row in found.collect()} == set(filter(is_card, numbers))
+
+
 def test_candidates_are_proposed_without_python(spark):
     documents = frame(spark, [(1, "a@b.c")])
     assert_no_python(propose_spans(documents.select(row_key(documents).alias("row"), "text")))

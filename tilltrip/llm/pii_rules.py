@@ -141,18 +141,20 @@ def is_valid() -> Column:
 def labelers() -> dict[str, tuple[int, Column]]:
     """Each labeler's vote, 1 for personal and -1 for not, and when it casts that vote."""
     span, is_name = F.col("span"), F.col("kind") == "name"
+    # Numbers that only look right are common. Votes on their looks would discredit the checks.
+    may_be_valid = F.coalesce("is_valid", F.lit(True))
 
     def has_word(gazetteer: str, position: str = "(^| )") -> Column:
         return is_name & span.rlike(f"{position}({'|'.join(gazetteer.split())})( |$)")
 
     return {
-        "regex: usual layout": (1, _matches("span", _USUAL_LAYOUTS)),
+        "regex: usual layout": (1, may_be_valid & _matches("span", _USUAL_LAYOUTS)),
         "regex: check passes": (1, F.col("is_valid")),
         "regex: check fails": (-1, ~F.col("is_valid")),
         "regex: placeholder": (-1, span.rlike(r"^\W*(\w)(?:\W*+\1)++$|^(\p{L}+) \2( |$)")),
         "gazetteer: given name": (1, has_word(_GIVEN_NAMES)),
         "gazetteer: family name": (1, has_word(_FAMILY_NAMES, " ")),
-        "gazetteer: issuer": (1, _matches("span", _KNOWN_ISSUERS)),
+        "gazetteer: issuer": (1, may_be_valid & _matches("span", _KNOWN_ISSUERS)),
         "gazetteer: impersonal": (-1, _matches("span", _IMPERSONAL) | has_word(_INSTITUTION_WORDS)),
         "context: cue": (1, _matches("before", _CUES)),
         "context: owner": (1, ~is_name & F.col("before").rlike(r"(?i)\b(my|your|his|her|their)\b")),
