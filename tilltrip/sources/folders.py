@@ -24,10 +24,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists and is no folder."""
+    """Whether the existing ``path`` is no folder."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+    return file_system.getFileStatus(location).isFile()
 
 
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:

@@ -29,8 +29,8 @@ from tilltrip.schemas import (
     VISIT_HEADER,
 )
 from tilltrip.session import broadcast_if_small, materialize
-from tilltrip.sources.folders import create_marker, list_names
-from tilltrip.sources.tables import LOADED, read_table, store_table
+from tilltrip.sources.folders import create_marker, exists, list_names
+from tilltrip.sources.tables import LOADED, read_table, store_table, table_path
 
 REJECTED = "rejected"
 
@@ -92,7 +92,7 @@ def csv_files(spark: SparkSession, folder: str) -> list[str]:
 
 def read_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's ``scan_files`` table or, if it has none, the lines of its CSV files."""
-    if "scan_files.parquet" in list_names(spark, data_dir):
+    if exists(spark, table_path(data_dir, "scan_files")):
         return read_table(spark, data_dir, "scan_files")
     return read_text_lines(spark, csv_files(spark, data_dir))
 

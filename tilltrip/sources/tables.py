@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltrip.schemas import TABLES, TEST, TRAIN
-from tilltrip.sources.folders import is_file, list_names
+from tilltrip.sources.folders import exists
 
 # The folder of lines that were loaded from CSV files, and the marker of a finished load.
 LINES = "lines"
@@ -19,12 +19,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
     """The path of a table or, if it is absent, of the loaded CSV lines that stand for it."""
-    if f"{name}.parquet" in list_names(spark, data_dir):
+    if exists(spark, table_path(data_dir, name)):
         return table_path(data_dir, name)
     if name not in _LOADED_TABLES:
         raise FileNotFoundError(f"{data_dir} holds no {name}.parquet")
     loaded = f"{data_dir}/{LINES}/outcome={_LOADED_TABLES[name]}"
-    if not is_file(spark, f"{loaded}/{LOADED}"):
+    if not exists(spark, f"{loaded}/{LOADED}"):
         raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor loaded CSV lines")
     return loaded
 
