@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilltrip.functions.arrays import array_total
 from tilltrip.llm.links import EDGES, star_edges
 from tilltrip.llm.shingles import SIGNATURE_LENGTH
 from tilltrip.session import broadcast_if_small, materialize
@@ -27,7 +28,6 @@ from tilltrip.tasks import unnest
 
 # One pass over the data goes down this many levels.
 LEVELS_PER_PASS = 4
-_DENSITY_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -107,12 +107,19 @@ class ChosenPathForest:
     def _densities(self, members: DataFrame) -> DataFrame:
         """Each node's ``first`` document, and whether branching would keep over half of its pairs.
 
-        The squared mean of a token's sign estimates the mean similarity of the node's pairs.
+        The squared mean of a token's sign estimates how many pairs agree on a coordinate. All
+        coordinates count, as a node that was judged by a few could branch on without end.
         """
-        signs = (f"avg((signature[{n}] & 1) * 2 - 1)" for n in range(_DENSITY_BITS))
-        similarity = F.expr(" + ".join(f"pow({mean}, 2)" for mean in signs)) / _DENSITY_BITS
+        odd_tokens = ", ".join(f"sum(signature[{n}] & 1)" for n in range(SIGNATURE_LENGTH))
+        nodes = members.groupBy("node").agg(
+            F.min("doc_id").alias("first"),
+            F.count("*").alias("size"),
+            F.expr(f"array({odd_tokens})").alias("odd_tokens"),
+        )
+        agreements = F.transform("odd_tokens", lambda odd: (2 * odd / F.col("size") - 1) ** 2)
+        similarity = array_total(agreements, "double") / SIGNATURE_LENGTH
         is_dense = (self.branches * similarity**LEVELS_PER_PASS > 0.5).alias("is_dense")
-        return members.groupBy("node").agg(F.min("doc_id").alias("first"), is_dense)
+        return nodes.select("node", "first", is_dense)
 
     def _compare(self, leaves: DataFrame) -> DataFrame:
         """Compare the signatures of all pairs in each leaf."""
