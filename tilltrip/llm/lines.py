@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilltrip.functions.arrays import literal_array
+from tilltrip.functions.arrays import array_total, literal_array
 from tilltrip.llm.columns import evaluated_once, row_key
 from tilltrip.llm.joins import broadcast_if_light
 from tilltrip.llm.links import with_component
@@ -33,7 +33,7 @@ from tilltrip.session import broadcast_if_small, materialize
 # A crowded bucket is searched in full in tiles of this many cells.
 _CELLS_PER_TILE = 64
 # Lines are first compared in pieces of so many words, which is far cheaper than as a whole.
-_PIECE_WORDS = (2, 32, 512)
+_PIECE_WORDS = (16, 128, 1024)
 
 
 @dataclass(frozen=True)
@@ -163,12 +163,12 @@ class LineDeduplicator:
 def edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
     """Whether two arrays of words, joined by spaces, reach an edit similarity.
 
-    Editing them piece by piece is one way to edit them, so pieces that are close enough settle the
-    matter. Only the other pairs pay for the distance of the whole lines.
+    Replacing word for word, or editing piece by piece, is one way to edit them, so if that is cheap
+    enough it settles the matter. Only the other pairs pay for the distance of the whole lines.
     """
     joined = [F.array_join(words, " ") for words in (left, right)]
-    longest = F.greatest(*map(F.length, joined))
-    allowed = F.floor(longest * (1 - min_similarity) + 1e-9).cast("int")
+    lengths = [F.length(line) for line in joined]
+    allowed = F.floor(F.greatest(*lengths) * (1 - min_similarity) + 1e-9).cast("int")
 
     def by_pieces(words_per_piece: int) -> Column:
         pieces = F.ceil(F.size(left) / words_per_piece)
@@ -183,8 +183,13 @@ def edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
 
         return (pieces > 1) & (F.aggregate(F.sequence(F.lit(0), pieces - 1), allowed, spend) >= 0)
 
+    def replacing(one: Column, other: Column) -> Column:
+        return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + 1)
+
+    by_words = array_total(F.zip_with(left, right, replacing)) <= allowed
     as_a_whole = F.call_function("levenshtein", *joined, allowed) >= 0
-    return reduce(or_, map(by_pieces, _PIECE_WORDS)) | as_a_whole
+    is_possible = F.abs(lengths[0] - lengths[1]) <= allowed
+    return is_possible & reduce(or_, [by_words, *map(by_pieces, _PIECE_WORDS), as_a_whole])
 
 
 def _line(prefix: str = "") -> Column:
