@@ -7,7 +7,9 @@ adds edges, and long chains shrink geometrically.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltrip.session import materialize
+from tilltrip.session import broadcast_if_small, materialize
+
+_HOPS = 2
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -26,11 +28,16 @@ def _lowest_parent(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge from its parent to that parent's own smallest neighbour."""
-    above = _lowest_parent(edges).withColumnRenamed("node", "parent")
-    return edges.join(above, "parent", "left").select(
-        "node", F.coalesce("lowest", "parent").alias("parent")
-    )
+    """Move each edge from its parent to that parent's own smallest neighbour, and on from there.
+
+    A root may have most of the edges. The neighbours are stored first, because Spark can split such
+    a hot key only where neither side of a join is partitioned already.
+    """
+    above = broadcast_if_small(_lowest_parent(edges).withColumnRenamed("node", "parent"))
+    for _ in range(_HOPS):
+        moved = edges.join(above, "parent", "left")
+        edges = moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
+    return edges
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
