@@ -72,8 +72,8 @@ def test_edges_of_a_group_grow_with_its_size_and_not_with_its_pairs(spark):
 def test_dropping_keeps_whole_rows_and_one_of_repeated_ones(spark):
     text = prose(0, 90)
     rows = [(4, text, "x"), (4, text, "x"), (9, edited(text, 3)), (5, None), (6, None)]
-    rows += [(None, text), (7, "one text"), (7, "another text")]
-    documents = frame(spark, rows)
+    rows += [(None, text), (7, "one text"), (7, "another text"), (4, "")]
+    documents = frame(spark, [*rows, (9, None)])
     kept = NearDuplicates().drop(documents)
     assert kept.dtypes == documents.dtypes
     same_rows(kept.select("doc_id", "text"), [(4, text), *rows[3:]])

@@ -82,6 +82,8 @@ class NearDuplicates:
         )
         texts = documents.select(F.col("doc_id").cast("long"), "text")
         candidates = texts.join(broadcast_if_small(members.distinct()), "doc_id")
-        sets = materialize(with_shingles(candidates.distinct(), self.width))
+        sets = with_shingles(candidates.distinct(), self.width)
+        # A candidate's id may also belong to a row without words.
+        sets = materialize(sets.where(F.size("shingles") > 0))
         near = OverlapCheck(Fraction(str(self.threshold)), self.block_sets).roots(sets)
         return component_roots(near.union(equal.select("node", "parent")))
