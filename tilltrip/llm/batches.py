@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,6 +34,15 @@ def sliced(
     """A task's batches, cut by the size of one column so that work arrays stay small."""
     for batch in batches:
         yield from (batch[rows] for rows in text_slices(batch[column], max_bytes))
+        _release_free_memory()
+    _release_free_memory()
+
+
+def _release_free_memory() -> None:
+    """Allocators keep what was freed, and an idle worker would deny it to the executor."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def list_column(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:

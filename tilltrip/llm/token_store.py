@@ -13,6 +13,7 @@ A store is a folder with two entries:
 
 from __future__ import annotations
 
+import os
 import pickle
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -90,6 +91,8 @@ def _tokenized(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast({"pickled": cloudpickle.dumps(encoder)})
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and every further thread of the library would get a heap of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         # A worker keeps a broadcast value from task to task, and with it the encoder's memo.
         own = shared.value.pop("encoder", None) or pickle.loads(shared.value["pickled"])
         for batch in sliced(batches):
