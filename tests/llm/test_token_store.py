@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import frame, prose, tokenizer_file
 from tilltrip.llm import tokenizing
 from tilltrip.llm.huffman import HuffmanCode, limited_code_lengths
-from tilltrip.llm.token_store import read_token_store, write_token_store
+from tilltrip.llm.token_store import read_token_range, read_token_store, write_token_store
 from tilltrip.llm.tokenizing import TextEncoder
 
 FRAGMENTS = [*" \n\t\r.,'aZ7é \u0085 漢😀", "  ", "'s", "'ll", " the", "<|endoftext|>", "\0"]
@@ -83,6 +83,20 @@ def test_any_runs_of_ids_come_back(runs, max_bits, block_tokens):
     assert (code.decode(*code.encode(ids, counts), counts) == ids).all()
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(1, 40), st.integers(0, 40)), min_size=2))
+def test_any_range_of_a_run_decodes_from_its_own_blocks(shapes):
+    before, wanted, after = np.array(shapes).T
+    counts, stops = before + wanted + after, before + wanted
+    ids = np.random.default_rng(0).integers(40, size=counts.sum())
+    code = HuffmanCode(limited_code_lengths(2 ** np.arange(40), 11), block_tokens=7)
+    runs = np.split(ids, counts.cumsum()[:-1])
+    expected = [run[low:high] for run, low, high in zip(runs, before, stops)]
+    # The first run is left out, as a task also sees slices of its batches.
+    found = code.decode_between(*(own[1:] for own in (*code.encode(ids, counts), before, stops)))
+    assert found.tolist() == np.concatenate(expected[1:]).tolist()
+
+
 def test_store_holds_every_document_in_order_over_several_files(spark, tmp_path, library_ids):
     rows = [(n * 7 % 101 - 20, prose(n, n * 3, "east")) for n in range(101)]
     rows += [(500, None), (501, "x" * 70_000), (502, "twice"), (502, "twice"), (None, "no id")]
@@ -105,3 +119,25 @@ def test_store_holds_every_document_in_order_over_several_files(spark, tmp_path,
 def test_a_store_without_its_manifest_is_not_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_token_store(spark, str(tmp_path))
+
+
+def test_a_range_of_tokens_is_that_slice_of_the_corpus(spark, tmp_path, library_ids):
+    texts, path = [prose(n, 3 * n) for n in range(30)], str(tmp_path)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    documents = frame(session, enumerate(texts), partitions=1)
+    write_token_store(documents, path, TextEncoder(tokenizer_file(), 2), block_tokens=16)
+
+    tokens = [*enumerate((n, own) for n, text in enumerate(texts) for own in library_ids(text))]
+    for start, stop in [(0, 1), (203, 205), (77, len(tokens) - 50), (2_000, 10**12), (40, 40)]:
+        rows = read_token_range(spark, path, start, stop)
+        found = sorted(
+            (place, (row.doc_id, token))
+            for row in rows.collect()
+            for place, token in enumerate(np.frombuffer(row.ids, "<u4").tolist(), row.start)
+        )
+        assert found == tokens[start:stop]
+    assert "GreaterThanOrEqual(part," in rows._jdf.queryExecution().executedPlan().toString()
+    with pytest.raises(ValueError, match="start <= stop"):
+        read_token_range(spark, path, 5, 4)

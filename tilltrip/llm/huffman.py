@@ -108,6 +108,17 @@ class HuffmanCode:
         remaining = counts[runs] - self._blocks(counts)[1]
         return ids.T[np.arange(steps) < remaining[:, None]]
 
+    def decode_between(
+        self, payloads: pa.Array, checkpoints: pa.Array, starts: np.ndarray, stops: np.ndarray
+    ) -> np.ndarray:
+        """Unpack a non-empty range of each payload's ids, from just the blocks that hold it."""
+        first_blocks, skipped = np.divmod(starts, self.block_tokens)
+        counts = skipped + stops - starts
+        blocks, _ = self._blocks(counts)
+        needed = ranges(checkpoints.offsets.to_numpy()[:-1] + first_blocks, blocks)
+        ids = self.decode(payloads, list_column(checkpoints.values.take(needed), blocks), counts)
+        return ids[ranges(offsets_of(counts)[:-1] + skipped, stops - starts)]
+
     def _blocks(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of blocks of each run, and where in its run each block starts."""
         blocks = -(-counts // self.block_tokens)

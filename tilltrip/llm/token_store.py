@@ -25,6 +25,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilltrip.functions.arrays import literal_array
 from tilltrip.llm.batches import binary_column, bytes_of, sliced
 from tilltrip.llm.huffman import HuffmanCode, limited_code_lengths
 from tilltrip.llm.tokenizing import TextEncoder
@@ -34,6 +35,7 @@ from tilltrip.tasks import offsets_of
 
 _CODED = "doc_id long, n_tokens long, payload binary, checkpoints array<long>"
 _STORED = f"{_CODED}, offset long, part int"
+_DECODED = "doc_id long, start long, ids binary"
 # Payloads are compressed already. Small row groups let a reader seek to a document.
 _PARQUET_OPTIONS = {"compression": "none", "parquet.block.size": str(16 << 20)}
 
@@ -75,12 +77,37 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
     The ids come as little-endian unsigned 32-bit integers, ready for ``numpy.frombuffer``.
     """
+    code, part_starts = _read_manifest(spark, path)
+    return _stored(spark, path).mapInArrow(partial(_unpack, code, part_starts), _DECODED)
+
+
+def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
+    """The rows of :func:`read_token_store`, cut to the tokens from ``start`` to before ``stop``.
+
+    This lets training resume at any token. Parts outside the range are skipped by their Parquet
+    statistics, and blocks by their checkpoints. A range that holds no token gives no rows.
+    """
+    if not 0 <= start <= stop:
+        raise ValueError("A range of tokens needs 0 <= start <= stop")
+    code, part_starts = _read_manifest(spark, path)
+    parts = (np.searchsorted(part_starts, [start, stop - 1], "right") - 1).tolist()
+    before = literal_array(part_starts.tolist(), "long")[F.col("part")] + F.col("offset")
+    bounds = {
+        "before": before,
+        "low": F.greatest(start - before, F.lit(0)),
+        "high": F.least(stop - before, "n_tokens"),
+    }
+    near = _stored(spark, path).where(F.col("part").between(*parts)).withColumns(bounds)
+    return near.where("low < high").mapInArrow(partial(_unpack_between, code), _DECODED)
+
+
+def _read_manifest(spark: SparkSession, path: str) -> tuple[HuffmanCode, np.ndarray]:
+    """A store's code, and the number of tokens before each of its parts."""
     manifest = read_json(spark, f"{path}/manifest.json")
     if manifest is None:
         raise FileNotFoundError(f"No complete token store at {path}")
     code = HuffmanCode(manifest["code_lengths"], manifest["block_tokens"])
-    unpack = partial(_unpack, code, np.array(manifest["part_starts"]))
-    return _stored(spark, path).mapInArrow(unpack, "doc_id long, start long, ids binary")
+    return code, np.array(manifest["part_starts"])
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame:
@@ -150,3 +177,13 @@ def _unpack(
         yield pa.record_batch(
             {"doc_id": batch["doc_id"], "start": starts, "ids": binary_column(ids, 4 * counts)}
         )
+
+
+def _unpack_between(
+    code: HuffmanCode, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches, "payload"):
+        before, low, high = (batch[name].to_numpy() for name in ("before", "low", "high"))
+        ids = code.decode_between(batch["payload"], batch["checkpoints"], low, high)
+        packed = binary_column(ids.astype("<u4"), 4 * (high - low))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "start": before + low, "ids": packed})
