@@ -1,13 +1,15 @@
 """Shards against the best of all ways to cut."""
 
+import json
 import random
 from functools import cache
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import same_rows
-from tests.llm.corpus import frame
-from tilltrip.llm.sharding import assign_shards
+from tests.llm.corpus import frame, table
+from tilltrip.llm.sharding import assign_shards, write_shards
 
 
 @cache
@@ -41,3 +43,30 @@ def test_null_empty_and_repeated_rows_with_fewer_groups_than_shards(spark):
     same_rows(assign_shards(documents, 8), expected)
     with pytest.raises(ValueError, match="at least one"):
         assign_shards(documents, 0)
+
+
+@pytest.mark.parametrize("shards", [3, 1])
+def test_files_hold_the_whole_rows_by_shard_and_slot(spark, tmp_path, shards):
+    rows = [(n, "copy" if n % 3 == 0 else f"text {n}" * n) for n in range(45)]
+    rows += [(None, None), (50, ""), (51, "twice"), (51, "twice")]
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    documents = frame(session, rows)
+    write_shards(documents, str(tmp_path), shards)
+
+    placed = sorted(assign_shards(documents, shards).collect(), key=lambda row: row.slot)
+    whole = table("documents", rows).drop_columns("shard").to_pylist()
+    by_id = {row["doc_id"]: row for row in whole}
+    sizes = json.loads((tmp_path / "manifest.json").read_text())["shard_sizes"]
+    for shard, size in zip(range(shards), sizes, strict=True):
+        files = sorted(tmp_path.glob(f"documents/shard={shard}/part-*"))
+        stored = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        assert stored == [by_id[row.doc_id] for row in placed if row.shard == shard]
+        assert size == sum(row.size for row in placed if row.shard == shard)
+    assert len([*tmp_path.glob("documents/*/part-*")]) > shards
+
+
+def test_an_empty_corpus_gives_empty_shards(spark, tmp_path):
+    write_shards(frame(spark, []), str(tmp_path), 2)
+    assert json.loads((tmp_path / "manifest.json").read_text()) == {"shard_sizes": [0, 0]}

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tilltrip.llm.columns import digest
 from tilltrip.operators.ordering import with_position
-from tilltrip.session import materialize
+from tilltrip.session import broadcast_if_small, materialize
+from tilltrip.sources.folders import write_json
 from tilltrip.tasks import offsets_of
 
 # The search holds at most this many group sizes at a time.
@@ -29,20 +30,10 @@ def assign_shards(documents: DataFrame, shards: int, *carried: Column) -> DataFr
     Repeated rows get a slot each, and null ids come first in their group. A shard stays empty only
     if there are fewer groups than shards.
     """
-    if shards < 1:
-        raise ValueError("There must be at least one shard")
-    text = F.coalesce("text", F.lit(""))
-    rows = materialize(
-        documents.select(
-            "doc_id",
-            (F.octet_length(text).cast("long") + 1).alias("size"),
-            digest(text).alias("digest"),
-            F.monotonically_increasing_id().alias("row"),
-            F.struct(*carried).alias("carried"),
-        )
-    )
-    totals = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.sum("size").alias("size"))
-    groups = with_position(totals, "first", "digest").withColumnRenamed("position", "group")
+    _check_count(shards)
+    number = F.monotonically_increasing_id().alias("row")
+    rows = materialize(_measured(documents, number, F.struct(*carried).alias("carried")))
+    groups = _ordered_groups(rows)
     cuts = _even_cuts(_GroupSizes(groups), shards)
 
     grouped = rows.join(groups.select("digest", "group"), "digest").drop("digest")
@@ -54,6 +45,48 @@ def assign_shards(documents: DataFrame, shards: int, *carried: Column) -> DataFr
     return slotted.select("doc_id", "size", "shard", slot, "carried.*")
 
 
+def write_shards(documents: DataFrame, path: str, shards: int) -> None:
+    """Write whole rows to the new folder ``path``, in the shards of :func:`assign_shards`.
+
+    ``documents/shard=N`` holds Parquet files that, in name order, give the rows by slot. Many tasks
+    share the writing of a shard, and of a large group. A column named ``shard`` is replaced.
+    ``manifest.json`` lists the size of every shard, empty ones too, and is written last.
+    """
+    _check_count(shards)
+    groups = _ordered_groups(_measured(documents))
+    sizes = _GroupSizes(groups)
+    cuts = _even_cuts(sizes, shards)
+
+    whole = _measured(documents.drop("shard"), F.struct("*").alias("document"))
+    ordered = (
+        whole.join(broadcast_if_small(groups.select("digest", "group")), "digest")
+        .repartitionByRange("group", "doc_id")
+        .withColumn("shard", _cuts_up_to(F.col("group"), cuts))
+        .sortWithinPartitions("shard", "group", "doc_id")
+    )
+    ordered.select("document.*", "shard").write.partitionBy("shard").parquet(f"{path}/documents")
+    bounds = [0, *map(sizes.before, cuts), sizes.total]
+    manifest = {"shard_sizes": np.diff(bounds).tolist()}
+    write_json(documents.sparkSession, f"{path}/manifest.json", manifest)
+
+
+def _check_count(shards: int) -> None:
+    if shards < 1:
+        raise ValueError("There must be at least one shard")
+
+
+def _measured(documents: DataFrame, *carried: Column) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text).cast("long") + 1).alias("size")
+    return documents.select("doc_id", size, digest(text).alias("digest"), *carried)
+
+
+def _ordered_groups(rows: DataFrame) -> DataFrame:
+    """Each ``digest`` with its total ``size``, numbered as ``group`` by its first document."""
+    totals = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.sum("size").alias("size"))
+    return with_position(totals, "first", "digest").withColumnRenamed("position", "group")
+
+
 class _GroupSizes:
     """Running totals over the ordered groups. Cut ``n`` lies before the group numbered ``n``."""
 
