@@ -63,3 +63,13 @@ def test_filter_drops_texts_without_letters_or_in_an_unknown_script(spark, model
     assert [row.doc_id for row in keep_identified(documents, model).collect()] == [1]
     untaught = LanguageModel.fit(documents)
     assert sorted(row.doc_id for row in keep_identified(documents, untaught).collect()) == [1, 4]
+
+
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    texts = [None, "ka la", *(prose(n, 1, LANGUAGES[n % 3]) for n in range(9))]
+    model.save(spark, f"{tmp_path}/model")
+    loaded = LanguageModel.load(spark, f"{tmp_path}/model")
+    assert predictions(spark, loaded, texts) == predictions(spark, model, texts)
+
+    LanguageModel.fit(frame(spark, [])).save(spark, f"{tmp_path}/untaught")
+    assert LanguageModel.load(spark, f"{tmp_path}/untaught").languages == []

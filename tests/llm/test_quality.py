@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, prose, words
-from tilltrip.llm.quality import FactorizationMachine, loss_gradient, margins
+from tilltrip.llm.quality import FactorizationMachine, QualityModel, loss_gradient, margins
 from tilltrip.llm.quality_features import SparseRows, featurize
 
 ROWS = SparseRows(np.array([3, 1, 4]), np.array([0, 2, 5, 1, 0, 1, 3, 5]), np.arange(1, 9) / 4)
@@ -77,3 +77,13 @@ def test_learns_an_interaction_of_a_word_and_metadata_that_no_linear_model_can(s
 def test_without_labels_every_score_is_one_half(spark):
     found = scores(spark, FactorizationMachine(), [(1, "a b"), (2, None)], [(1, None)])
     assert found.tolist() == [0.5, 0.5]
+
+
+def test_a_saved_model_scores_the_same(spark, tmp_path):
+    parameters = np.random.default_rng(0).normal(0, 0.05, (1025, 3)).astype(np.float32)
+    model = QualityModel(spark.sparkContext.broadcast(parameters), [F.col("source")])
+    model.save(spark, f"{tmp_path}/model")
+    loaded = QualityModel.load(spark, f"{tmp_path}/model", model.metadata)
+    documents = frame(spark, [(n, prose(n, 5 * n), None, "ab"[n % 2]) for n in range(6)])
+    both = documents.select(*(own.score(F.col("text")) for own in (model, loaded))).collect()
+    assert len(set(both)) == 6 and all(before == after for before, after in both)

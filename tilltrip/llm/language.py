@@ -15,11 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltrip.llm.batches import run_sums, text_slices
 from tilltrip.session import collect_at_most, materialize
+from tilltrip.tasks import as_lists
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -70,6 +71,23 @@ class LanguageModel:
         shared = examples.sparkSession.sparkContext.broadcast(matrix)
         return cls(languages, np.log(texts / texts.sum()), shared)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to the new folder ``path``, as a Parquet row for each language."""
+        columns = {
+            "lang": pa.array(self.languages, pa.string()),
+            "log_prior": self.log_priors,
+            "log_probabilities": as_lists(self.log_probabilities.value.T),
+        }
+        spark.createDataFrame(pa.table(columns)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Read a saved model, to identify documents that have no tags to learn from."""
+        saved = spark.read.parquet(path).toArrow().sort_by("lang")
+        matrix = pc.list_flatten(saved["log_probabilities"]).to_numpy().reshape(-1, BUCKETS)
+        shared = spark.sparkContext.broadcast(np.ascontiguousarray(matrix.T))
+        return cls(saved["lang"].to_pylist(), saved["log_prior"].to_numpy(), shared)
+
     def predict(self, text: Column) -> Column:
         """A struct of the likeliest ``lang`` of each whole text and its posterior ``score``.
 

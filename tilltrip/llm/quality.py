@@ -17,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltrip.llm.batches import list_column, run_sums, sliced, text_slices
 from tilltrip.llm.quality_features import STATISTIC_COLUMNS, SparseRows, featurize
 from tilltrip.llm.weak_supervision import sigmoid
 from tilltrip.session import materialize
+from tilltrip.tasks import as_lists
 
 _EXAMPLES = "draw long, label double, columns array<int>, values array<float>"
 
@@ -64,6 +65,19 @@ class QualityModel:
     parameters: Broadcast
     metadata: Sequence[Column]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the parameters to the new folder ``path``, as a Parquet row for each feature."""
+        parameters = self.parameters.value
+        columns = {"feature": np.arange(len(parameters)), "parameters": as_lists(parameters)}
+        spark.createDataFrame(pa.table(columns)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, metadata: Sequence[Column]) -> QualityModel:
+        """Read a saved model. ``metadata`` must be the expressions that it was fitted with."""
+        saved = spark.read.parquet(path).toArrow().sort_by("feature")
+        parameters = pc.list_flatten(saved["parameters"]).to_numpy().reshape(len(saved), -1)
+        return cls(spark.sparkContext.broadcast(parameters), metadata)
+
     def score(self, text: Column) -> Column:
         """The probability of label 1 for each whole text. A null text scores as an empty one."""
         shared = self.parameters
