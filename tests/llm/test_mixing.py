@@ -10,8 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import frame
+from tests.llm.corpus import frame, write_corpus
 from tilltrip.llm.mixing import Mixture, fit_budget, repeating_weights, share_budget
+from tilltrip.llm.tables import read_corpus_table
 
 MIXTURE = Mixture(repeating_weights(5, 2, 1), cell_rows=20)
 
@@ -61,3 +62,17 @@ def test_every_source_meets_its_target_and_the_rows_follow_the_plan(spark):
     expected = Counter(row.doc_id for row in plan for _ in range(row.repeats))
     assert Counter(row.doc_id for row in mixed.collect()) == expected
     assert sorted(replace(MIXTURE, seed=1).plan(documents).collect()) != sorted(plan)
+
+
+def test_texts_are_mixed_where_they_lie(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(n, "two words") for n in range(100)])
+    mixed = replace(MIXTURE, budget_share=1.25).apply(read_corpus_table(spark, folder, "documents"))
+    repeats = Counter(row.doc_id for row in mixed.collect())
+    assert Counter(repeats.values()) == {1: 75, 2: 25}
+    assert "partitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_quota_may_end_among_repeated_rows(spark):
+    rows = [(n % 3, "two words") for n in range(60)] + [(9, None)]
+    mixed = replace(MIXTURE, budget_share=1.5).apply(frame(spark, rows))
+    assert sorted(Counter(row.doc_id for row in mixed.collect()).values()) == [1, 20, 30, 40]

@@ -57,16 +57,30 @@ class Mixture:
     def plan(self, documents: DataFrame) -> DataFrame:
         """Each ``doc_id`` with its ``size`` and ``repeats``, ``source_size`` and ``target``."""
         sized = materialize(self._sized(documents, F.col("doc_id")))
-        planned = self._with_repeats(sized, self._quotas(sized), sized)
+        planned = self._with_repeats(sized)
         return planned.select("doc_id", "size", "source_size", "target", "repeats")
 
     def apply(self, documents: DataFrame) -> DataFrame:
-        """The rows of ``documents``, each as often as the mixture takes it."""
-        sized = materialize(self._sized(documents))
+        """The rows of ``documents``, each as often as the mixture takes it.
+
+        Only the draws are ranked. A text is then compared with the last one picked for its source
+        and length, so it is not shuffled as long as those cut-offs are few enough to broadcast.
+        """
+        planned = self._with_repeats(materialize(self._sized(documents)))
+        cutoffs = broadcast_if_small(_cutoffs(planned))
         whole = self._sized(documents, F.struct("*").alias("document"))
-        planned = self._with_repeats(whole, self._quotas(sized), sized)
-        copies = F.explode(F.array_repeat(F.lit(0), F.col("repeats")))
-        return planned.select("document", copies).select("document.*")
+        whole = whole.join(cutoffs, ["source", "size"], "left")
+        turn = F.struct(self._cell().alias("cell"), "draw")
+        is_picked = turn <= F.col("last.turn")
+        is_split = F.col("last.picked") < F.col("last.rows")
+        if cutoffs.where(is_split).isEmpty():
+            return _repeated(whole, is_picked)
+
+        # Repeated rows share a draw, and a quota may end among them. Those alone are numbered.
+        is_tied = (is_split & (turn == F.col("last.turn"))).eqNullSafe(True)
+        number = F.row_number().over(Window.partitionBy("source", "size").orderBy("draw"))
+        tied = _repeated(whole.where(is_tied), number <= F.col("last.picked"))
+        return _repeated(whole.where(~is_tied), is_picked).union(tied)
 
     def _sized(self, documents: DataFrame, *carried: Column) -> DataFrame:
         return documents.select(
@@ -107,22 +121,43 @@ class Mixture:
         ]
         return lengths.sparkSession.createDataFrame(rows, _TARGETS)
 
-    def _with_repeats(self, rows: DataFrame, quotas: DataFrame, sized: DataFrame) -> DataFrame:
-        """Fill the quotas. A common length is ranked in cells of about ``cell_rows`` documents."""
-        length, cell = ["source", "size"], ["source", "size", "cell"]
-
-        def in_cells(documents: DataFrame) -> DataFrame:
-            cells = F.ceil(F.col("count") / self.cell_rows)
-            return documents.join(quotas, length).withColumn("cell", F.pmod("draw", cells))
+    def _cell(self) -> Column:
+        """A common length is ranked in cells of about ``cell_rows`` documents."""
+        return F.pmod("draw", F.ceil(F.col("count") / self.cell_rows))
 
-        cell_sizes = in_cells(sized).where(F.col("count") > self.cell_rows).groupBy(*cell).count()
+    def _with_repeats(self, sized: DataFrame) -> DataFrame:
+        """Fill the quotas. The documents of a length take turns by cell and then by draw."""
+        length, cell = ["source", "size"], ["source", "size", "cell"]
+        in_cells = sized.join(self._quotas(sized), length).withColumn("cell", self._cell())
+        cell_sizes = in_cells.where(F.col("count") > self.cell_rows).groupBy(*cell).count()
         before = F.sum("count").over(Window.partitionBy(*length).orderBy("cell")) - F.col("count")
         offsets = broadcast_if_small(cell_sizes.select(*cell, before.alias("before")))
 
         in_cell = F.row_number().over(Window.partitionBy(*cell).orderBy("draw"))
         is_picked = in_cell + F.coalesce("before", F.lit(0)) <= F.col("quota")
         repeats = F.col("epochs") + is_picked.cast("int")
-        return in_cells(rows).join(offsets, cell, "left").withColumn("repeats", repeats)
+        return in_cells.join(offsets, cell, "left").withColumn("repeats", repeats)
+
+
+def _cutoffs(planned: DataFrame) -> DataFrame:
+    """Each source and length with its ``count``, ``epochs`` and ``last`` picked turn, if any.
+
+    That turn comes with the number of ``rows`` that share it, and how many of them are ``picked``.
+    """
+    length = ["source", "size", "count", "epochs"]
+    turns = planned.groupBy(*length, "cell", "draw").agg(
+        F.count_if(F.col("repeats") > F.col("epochs")).alias("picked"), F.count("*").alias("rows")
+    )
+    turn = F.struct("cell", "draw").alias("turn")
+    last = F.max(F.when(F.col("picked") > 0, F.struct(turn, "picked", "rows")))
+    return turns.groupBy(*length).agg(last.alias("last"))
+
+
+def _repeated(rows: DataFrame, is_picked: Column) -> DataFrame:
+    """Each ``document`` once for every epoch, and once more if it is picked."""
+    counted = rows.withColumn("repeats", F.col("epochs") + F.when(is_picked, 1).otherwise(0))
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("repeats")))
+    return counted.select("document", copies).select("document.*")
 
 
 def share_budget(budget: Fraction, weights: Sequence[float], caps: Sequence[int]) -> list[Fraction]:
