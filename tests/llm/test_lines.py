@@ -88,3 +88,9 @@ def test_comparing_by_pieces_decides_as_the_whole_edit_distance_does(spark):
     found = [own for (own,) in decisions.collect()]
     assert found == [is_similar(" ".join(one), " ".join(other)) for one, other in pairs]
     assert 30 < sum(found) < 120
+
+
+def test_lines_that_differ_in_numbers_alone_can_count_as_repeats(spark):
+    rows = [(1, "Page 1 of 12\nChapter 7"), (2, "page 10 of 9\nVerse 7"), (3, None)]
+    result = LineDeduplicator(ignore_numbers=True).apply(frame(spark, rows))
+    same_rows(result, [(*rows[0], 2, 0), (2, "Verse 7", 2, 1), (3, None, 0, 0)])

@@ -45,12 +45,17 @@ class LineDeduplicator:
     leaves the share ``min_similarity`` of the longer one. The occurrence that stays is the first in
     the document with the smallest id, null first. Lines without a word always stay.
 
+    One changed word moves the fingerprint of a short line beyond the radius. ``ignore_numbers``
+    makes all runs of digits compare equal, which catches dates and page numbers, but also rows of a
+    table that differ in their figures alone.
+
     A null text stays null. Rows equal in id and text are one document and get the same result.
     """
 
     radius: int = 3
     min_similarity: float = 0.85
     cell_lines: int = 16
+    ignore_numbers: bool = False
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """Each ``doc_id`` with its remaining ``text``, ``n_lines`` before, and ``n_removed``."""
@@ -69,6 +74,8 @@ class LineDeduplicator:
 
     def repeats(self, texts: DataFrame) -> DataFrame:
         """The ``row`` and ``line_no`` of every occurrence but the first of its group."""
+        if self.ignore_numbers:
+            texts = texts.withColumn("text", F.regexp_replace("text", r"\p{Nd}+", "0"))
         occurrences = materialize(_occurrences(texts))
         lines = materialize(occurrences.groupBy("fingerprint", "hash").count())
         roots = self._roots(texts, occurrences, lines)
