@@ -151,3 +151,11 @@ def test_command_line_writes_the_rows_and_the_token_store(spark, tmp_path):
     rows = spark.read.parquet(f"{folder}/out/rows").drop("ids_crc32")
     assert sorted(rows.collect()) == [(1, 0, 1), (2, 1, 3)]
     assert read_token_store(spark, f"{folder}/out/store").count() == 2
+
+
+def test_command_line_writes_the_shards_that_it_lists(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(1, "same"), (2, "other"), (3, "same")])
+    main(["minimax_shards", folder, f"{folder}/out"])
+    for written in ("rows", "store/documents"):
+        rows = spark.read.parquet(f"{folder}/out/{written}").select("doc_id", "shard")
+        assert sorted(rows.collect()) == [(1, 0), (2, 1), (3, 0)]

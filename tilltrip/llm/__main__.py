@@ -24,7 +24,7 @@ JOBS = (
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. Its rows go to ``rows`` in the output folder, and a token store to ``store``."""
+    """Run one job. Its rows go to ``rows`` in the output folder, and its files to ``store``."""
     parser = argparse.ArgumentParser("tilltrip.llm", description="Corpus jobs on Apache Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for job in JOBS:

@@ -16,7 +16,7 @@ from tilltrip.llm.pii import find_personal_data
 from tilltrip.llm.pii_rules import BASE_KINDS
 from tilltrip.llm.quality import FactorizationMachine
 from tilltrip.llm.search import quantize, top_inner_products
-from tilltrip.llm.sharding import assign_shards
+from tilltrip.llm.sharding import assign_shards, write_shards
 from tilltrip.llm.tables import read_corpus_table, read_documents
 from tilltrip.llm.token_store import read_token_store, write_token_store
 from tilltrip.llm.tokenizing import TextEncoder
@@ -96,10 +96,16 @@ def threshold_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(queries, vectors, NEIGHBOURS)
 
 
-def minimax_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the documents into eight shards of nearly equal bytes, keeping equal texts together."""
+def minimax_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Deal the documents into eight shards of nearly equal bytes, keeping equal texts together.
+
+    Given an output folder, it also writes the shards there.
+    """
+    documents = read_documents(spark, data_dir)
+    if output_dir:
+        write_shards(documents, output_dir, SHARDS)
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
-    placed = assign_shards(read_documents(spark, data_dir), SHARDS, checksum)
+    placed = assign_shards(documents, SHARDS, checksum)
     # Shards that are balanced by bytes promise nothing about where rows go when one is added.
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
