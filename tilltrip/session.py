@@ -35,6 +35,12 @@ SETTINGS = {
 # Training makes hundreds of short Python tasks, which these sockets serve sooner. A cluster's
 # temporary folders can have paths that are too long for them.
 LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+# A task that runs again after its executor was lost may meet its rows in another order, and so
+# number or sample them differently. Spark then notices the change and repeats the stages after it.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
 
@@ -42,7 +48,8 @@ def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Leave ``master`` out under ``spark-submit``, which supplies its own."""
-    defaults = SETTINGS | (LOCAL_SETTINGS if _LOCAL_MASTER.fullmatch(master or "") else {})
+    on_one_machine = _LOCAL_MASTER.fullmatch(master or "")
+    defaults = SETTINGS | (LOCAL_SETTINGS if on_one_machine else CLUSTER_SETTINGS)
     builder = SparkSession.builder.appName("tilltrip").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
