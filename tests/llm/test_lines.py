@@ -1,23 +1,31 @@
 """Line deduplication against comparing all pairs of lines."""
 
 import random
+from functools import cache
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tests.compare import same_rows
 from tests.llm.corpus import assert_no_python, components, edited, frame, prose
+from tilltrip.llm.edit_search import pairs_across_components
 from tilltrip.llm.lines import LineDeduplicator, edit_similar
 from tilltrip.llm.simhash import hashed, normal_words, simhash, with_simhash
 
 
+@cache
 def is_similar(one, other):
+    allowed = 15 * max(len(one), len(other)) // 100
+    if abs(len(one) - len(other)) > allowed:
+        return False
     letters, steps = np.array(list(other)), np.arange(len(other) + 1)
     distances = steps
     for letter in one:
         direct = np.minimum(distances[1:] + 1, distances[:-1] + (letters != letter))
         distances = np.minimum.accumulate(np.append(distances[0] + 1, direct) - steps) + steps
-    return 100 * distances[-1] <= 15 * max(len(one), len(other))
+        if distances.min() > allowed:
+            return False
+    return distances[-1] <= allowed
 
 
 def fingerprints(spark, lines):
@@ -47,12 +55,8 @@ def test_keeps_the_first_line_of_each_group_also_in_crowded_buckets(spark):
     lines += [lines[-1]] * 200
     rng.shuffle(lines)
 
-    bits = fingerprints(spark, lines)
-    groups = components(
-        range(len(lines)),
-        lambda a, b: (bits[a] ^ bits[b]).bit_count() <= 3 and is_similar(lines[a], lines[b]),
-    )
-    assert 150 < len(set(groups.values())) < len(set(lines)) - 100
+    groups = components(range(len(lines)), lambda a, b: is_similar(lines[a], lines[b]))
+    assert len(set(groups.values())) == 1 + 2 * 59
     documents = [range(start, min(start + 4, len(lines))) for start in range(0, len(lines), 4)]
     staying = [[lines[n] for n in own if groups[n] == n] for own in documents]
     texts = ["\n".join(lines[n] for n in own) for own in documents]
@@ -65,6 +69,31 @@ def test_keeps_the_first_line_of_each_group_also_in_crowded_buckets(spark):
     )
 
 
+def test_pairs_at_the_threshold_are_found_wherever_their_edits_lie(spark):
+    # The damaged lines are made up for the test.
+    rows, expected = [], []
+    for length in (1, 2, 7, 13, 20, 32, 33, 70, 256, 257, 300, 512, 513, 1100):
+        line = prose(length, length, "east")[:length]
+        rows.append((len(rows), line, "plain"))
+        for edits in (15 * length // 100, 15 * length // 100 + 1):
+            spread = {n * length // edits for n in range(edits)}
+            variants = [line[edits:], line[: length - edits]]
+            variants.append(line[edits // 2 :] + "x" * (edits - edits // 2))
+            for new in ("", "𐐨"):
+                variants.append("".join(new if n in spread else old for n, old in enumerate(line)))
+            for variant in filter(None, variants):
+                rows.append((len(rows), variant, "damaged"))
+    for one, text, component in rows:
+        if component == "plain":
+            found = (n for n, own, kind in rows if kind == "damaged" and is_similar(text, own))
+            expected += [(min(one, other), max(one, other)) for other in found]
+    assert len(expected) >= 5 * 14
+    lines = spark.createDataFrame(rows, "line long, text string, component string")
+    pairs = pairs_across_components(lines, 0.85)
+    same_rows(pairs.select(F.least("line", "other"), F.greatest("line", "other")), expected)
+    assert_no_python(pairs)
+
+
 def test_normalising_very_long_lines_and_odd_rows(spark):
     long = prose(0, 30_001)
     rows = [(2, "All rights reserved.\n\n---\nOwn\nown!\n---"), (1, "ALL RIGHTS -- reserved\r\n")]

@@ -1,8 +1,10 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. Built-in functions only.
 
 Equal lines are merged first. The distinct ones are joined on blocks of their SimHash, laid out as
-in Manku, Jain and Das Sarma (2007) so that fingerprints within the radius must share a key. Edit
-similarity confirms a link, and the first occurrence of each connected group stays.
+in Manku, Jain and Das Sarma (2007) so that fingerprints within the radius must share a key. That
+connects the closest copies cheaply. Similar lines can have distant fingerprints, so a search that
+misses no pair then runs across the groups. Edit similarity alone decides a link, and the first
+occurrence of each connected group stays.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tilltrip.functions.arrays import array_total, literal_array
 from tilltrip.llm.columns import evaluated_once, row_key
+from tilltrip.llm.edit_search import allowed_edits, pairs_across_components
 from tilltrip.llm.joins import broadcast_if_light
 from tilltrip.llm.links import with_component
 from tilltrip.llm.simhash import (
@@ -30,8 +33,6 @@ from tilltrip.llm.simhash import (
 from tilltrip.operators.components import component_roots
 from tilltrip.session import broadcast_if_small, materialize
 
-# A crowded bucket is searched in full in tiles of this many cells.
-_CELLS_PER_TILE = 64
 # Lines are first compared in pieces of so many words, which is far cheaper than as a whole.
 _PIECE_WORDS = (16, 128, 1024)
 
@@ -40,14 +41,14 @@ _PIECE_WORDS = (16, 128, 1024)
 class LineDeduplicator:
     """Keeps one occurrence of each group of linked lines in rows of ``doc_id`` and ``text``.
 
-    Lines are compared as their lower-cased words, without punctuation. Two are linked if the
-    fingerprints of their distinct words differ in at most ``radius`` bits, and their edit distance
-    leaves the share ``min_similarity`` of the longer one. The occurrence that stays is the first in
-    the document with the smallest id, null first. Lines without a word always stay.
+    Lines are compared as their lower-cased words, without punctuation. Two are linked if their edit
+    distance leaves the share ``min_similarity`` of the longer one. The occurrence that stays is the
+    first in the document with the smallest id, null first. Lines without a word always stay.
 
-    One changed word moves the fingerprint of a short line beyond the radius. ``ignore_numbers``
-    makes all runs of digits compare equal, which catches dates and page numbers, but also rows of a
-    table that differ in their figures alone.
+    Every link is found, at a cost that grows with the square of the number of distinct lines.
+    ``radius`` and ``cell_lines`` affect the speed alone. ``ignore_numbers`` makes all runs of
+    digits compare equal, which catches dates and page numbers, but also rows of a table that differ
+    in their figures alone.
 
     A null text stays null. Rows equal in id and text are one document and get the same result.
     """
@@ -96,16 +97,12 @@ class LineDeduplicator:
         sampled = _in_buckets(lines.where(F.pmod("hash", F.lit(self.cell_lines)) == 0), masks)
         cells = sampled.groupBy("bucket").agg(F.count("*").alias("cells")).where("cells > 2")
         members = _in_buckets(lines, masks).join(broadcast_if_small(cells), "bucket", "left")
-        crowded = materialize(members.where("cells IS NOT NULL").select(_line(), "bucket", "cells"))
-        pairs = materialize(self._pairs_within_cells(members))
+        spelled = materialize(_line_texts(texts, occurrences))
+        roots = component_roots(self._confirmed(self._pairs_within_cells(members), spelled))
 
-        paired = pairs.select(F.explode(F.array("node", "parent")).alias("line"))
-        words = materialize(_words_of(paired.union(crowded.select("line")), texts, occurrences))
-        roots = component_roots(self._confirmed(pairs, words))
-        if crowded.isEmpty():
-            return roots
-        missed = self._pairs_across_groups(materialize(with_component(crowded, "line", roots)))
-        return component_roots(roots.union(self._confirmed(missed, words)))
+        grouped = with_component(spelled, "line", roots)
+        missed = _as_edges(pairs_across_components(grouped, self.min_similarity))
+        return component_roots(roots.union(self._confirmed(missed, spelled)))
 
     def _key_masks(self, lines: int) -> list[int]:
         """Keys of all blocks but ``radius``, with blocks enough to keep chance meetings rare."""
@@ -139,27 +136,11 @@ class LineDeduplicator:
         )
         return _as_edges(chosen.select("line", F.explode("others").alias("other")))
 
-    def _pairs_across_groups(self, crowded: DataFrame) -> DataFrame:
-        """The close pairs of crowded buckets that are not connected yet.
-
-        One line of such a pair is outside the bucket's largest group. Those meet all its lines.
-        """
-        sizes = crowded.groupBy("bucket", "component").count()
-        largest = sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("largest"))
-        outside = crowded.join(broadcast_if_small(largest), "bucket").where("component != largest")
-        tiles = F.ceil(F.col("cells") / _CELLS_PER_TILE)
-        seekers = outside.select(
-            "bucket",
-            F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-            F.col("line").alias("other"),
-            F.col("component").alias("other_component"),
-        )
-        tiled = crowded.withColumn("tile", F.pmod(F.xxhash64("line"), tiles))
-        distance = hamming_distance(F.col("line.fingerprint"), F.col("other.fingerprint"))
-        met = tiled.join(seekers, ["bucket", "tile"]).where(distance <= self.radius)
-        return _as_edges(met.where("component != other_component"))
-
-    def _confirmed(self, pairs: DataFrame, words: DataFrame) -> DataFrame:
+    def _confirmed(self, pairs: DataFrame, spelled: DataFrame) -> DataFrame:
+        pairs = materialize(pairs)
+        paired = pairs.select(F.explode(F.array("node", "parent")).alias("line")).distinct()
+        wanted = spelled.join(broadcast_if_small(paired), "line", "semi")
+        words = wanted.select("line", F.split("text", " "))
         both = pairs.join(words.toDF("node", "left"), "node").join(
             words.toDF("parent", "right"), "parent"
         )
@@ -175,7 +156,7 @@ def edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
     """
     joined = [F.array_join(words, " ") for words in (left, right)]
     lengths = [F.length(line) for line in joined]
-    allowed = F.floor(F.greatest(*lengths) * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = allowed_edits(F.greatest(*lengths), min_similarity)
 
     def by_pieces(words_per_piece: int) -> Column:
         pieces = F.ceil(F.size(left) / words_per_piece)
@@ -225,15 +206,15 @@ def _as_edges(pairs: DataFrame) -> DataFrame:
     return pairs.select(*ends).distinct()
 
 
-def _words_of(wanted: DataFrame, texts: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """The ``words`` of each wanted ``line``, read from one of its occurrences."""
+def _line_texts(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """The normalised ``text`` of each ``line``, read from one of its occurrences."""
     places = occurrences.select(_line(), F.struct("row", "line_no").alias("place"))
-    found = places.join(broadcast_if_small(wanted.distinct()), "line", "semi")
-    firsts = found.groupBy("line").agg(F.min("place").alias("place"))
+    firsts = places.groupBy("line").agg(F.min("place").alias("place"))
     needs = firsts.groupBy("place.row").agg(
         F.collect_list(F.struct("line", "place.line_no")).alias("needs")
     )
     holders = texts.join(broadcast_if_light(needs, 56 * F.size("needs")), "row")
     split = holders.select("needs", evaluated_once(F.split("text", "\n")).alias("lines"))
     picked = split.select("lines", F.inline("needs"))
-    return picked.select("line", normal_words(F.col("lines")[F.col("line_no")]).alias("words"))
+    words = normal_words(F.col("lines")[F.col("line_no")])
+    return picked.select("line", F.array_join(words, " ").alias("text"))
