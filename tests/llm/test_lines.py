@@ -28,9 +28,9 @@ def is_similar(one, other):
     return distances[-1] <= allowed
 
 
-def fingerprints(spark, lines):
+def fingerprints(spark, lines, features):
     rows = spark.createDataFrame([(line,) for line in lines], "line string")
-    rows = rows.withColumn("hashes", hashed(F.array_distinct(normal_words(F.col("line")))))
+    rows = rows.withColumn("hashes", hashed(features(normal_words(F.col("line")))))
     return [fingerprint % 2**64 for (fingerprint,) in rows.select(simhash("hashes")).collect()]
 
 
@@ -94,6 +94,20 @@ def test_pairs_at_the_threshold_are_found_wherever_their_edits_lie(spark):
     assert_no_python(pairs)
 
 
+def test_links_do_not_depend_on_which_words_make_the_fingerprint(spark):
+    originals = [" ".join([prose(n, 3)] * 9 + [prose(n + 100, 8)]) for n in range(20)]
+    lines = originals + [edited(line, 30) for line in originals]
+    near = []
+    for features in (lambda words: words, F.array_distinct):
+        bits = fingerprints(spark, lines, features)
+        near.append(sum((one ^ other).bit_count() <= 3 for one, other in zip(bits, bits[20:])))
+    assert near[0] > 15 and near[1] < 5
+    same_rows(
+        LineDeduplicator().apply(frame(spark, enumerate(lines))),
+        [(n, line, 1, 0) if n < 20 else (n, "", 1, 1) for n, line in enumerate(lines)],
+    )
+
+
 def test_normalising_very_long_lines_and_odd_rows(spark):
     long = prose(0, 30_001)
     rows = [(2, "All rights reserved.\n\n---\nOwn\nown!\n---"), (1, "ALL RIGHTS -- reserved\r\n")]
