@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltrip.functions.arrays import literal_array
@@ -12,6 +12,8 @@ from tilltrip.session import materialize
 
 # ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
 ROW_BITS = 33
+# A round of a tournament ranks about this many rows together for each one that it keeps.
+_ROWS_PER_WINNER = 16
 
 
 def row_in_partition() -> Column:
@@ -40,3 +42,20 @@ def with_ordinal(rows: DataFrame, *order: str) -> DataFrame:
     """Add ``ordinal``, which numbers the rows of a report from 1 by the unique key ``order``."""
     numbered = with_position(rows, *order)
     return numbered.withColumn("ordinal", (F.col("position") + 1).cast("int")).drop("position")
+
+
+def top_of_groups(rows: DataFrame, group: str, order: list[Column], limit: int) -> DataFrame:
+    """The first ``limit`` stored rows of each group by the unique ``order``, with a ``rank``.
+
+    A large group is dealt into heats, and only the best of each go on to the next round. No task
+    ranks much more than a fixed multiple of ``limit`` rows together.
+    """
+    largest = rows.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    heats, columns = largest // (limit * _ROWS_PER_WINNER) + 1, rows.columns
+    while True:
+        heat = F.pmod(F.xxhash64(F.lit(heats), *columns), F.lit(heats))
+        rank = F.row_number().over(Window.partitionBy(group, heat).orderBy(*order))
+        rows = rows.select(*columns, rank.alias("rank")).where(F.col("rank") <= limit)
+        if heats == 1:
+            return rows
+        heats = heats // _ROWS_PER_WINNER + 1

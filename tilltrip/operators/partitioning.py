@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilltrip.session import MAX_BROADCAST_ROWS, materialize
+
 # A visit with about this many lines is not given to one task.
 HOT_VISIT_LINES = 20_000
 MAX_HOT_VISITS = 10_000
 _SAMPLED_LINES_PER_HOT_VISIT = 20
+# A join key is split once it has this share of a task's rows, and at least so many rows.
+_HOT_SHARE_OF_TASK = 0.5
+_MIN_HOT_KEY_ROWS = 100
 
 
 def per_visit(
@@ -35,6 +40,28 @@ def per_visit(
     return ordinary.unionByName(reduce(lines.where(is_hot)))
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], deal_by: Column, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with a stored ``lookup`` of any size, splitting the keys that many rows have.
+
+    ``lookup`` has one row for each value of ``keys``, and as ``uses`` the number of ``rows`` with
+    it. The rows of a hot key are dealt out by a hash of ``deal_by``, and its lookup row goes to
+    each share. Only the hot keys are broadcast; each has a fixed part of all uses, so they are few.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_hot_keys = min(tasks / _HOT_SHARE_OF_TASK, MAX_BROADCAST_ROWS)
+    uses = lookup.agg(F.sum("uses")).first()[0] or 0
+    salts = F.ceil(F.col("uses") / max(uses / most_hot_keys, _MIN_HOT_KEY_ROWS))
+    hot = materialize(lookup.where(salts > 1).select(*keys, salts.alias("salts")))
+
+    own_salt = F.coalesce(F.pmod(F.xxhash64(deal_by), "salts"), F.lit(0))
+    dealt = rows.join(F.broadcast(hot), keys, "left").withColumn("salt", own_salt)
+    every_salt = F.explode(F.sequence(F.lit(0), F.greatest(salts - 1, F.lit(0))))
+    joined = dealt.join(lookup.withColumn("salt", every_salt), [*keys, "salt"], how)
+    return joined.drop("salt", "salts", "uses")
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan with fewer splits than cores out to all of them, ahead of costly row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
