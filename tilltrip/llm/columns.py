@@ -25,3 +25,8 @@ def word_count(text: Column) -> Column:
 def evaluated_once(value: Column) -> Column:
     """Select ``value`` through a generator, which keeps later filters from computing it again."""
     return F.explode(F.array(value))
+
+
+def is_finite_vector(vector: Column) -> Column:
+    """Whether no entry is null, infinite or not a number. For a null vector this is null."""
+    return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))

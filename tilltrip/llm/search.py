@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilltrip.llm.columns import is_finite_vector
 from tilltrip.session import materialize
 
 _RESULT = pa.schema([(name, pa.int64()) for name in ("query", "query_id", "vec_id", "score")])
@@ -23,8 +24,8 @@ _ROWS_PER_STEP = 1024
 
 def quantize(vector: Column, scale: int) -> Column:
     """``floor(scale * x)`` of every component, or null if one is null, infinite or not a number."""
-    is_usable = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    return F.when(is_usable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    floors = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
+    return F.when(is_finite_vector(vector), floors)
 
 
 def top_inner_products(
