@@ -20,6 +20,9 @@ JOBS = (
     jobs.minimax_shards,
     jobs.huffman_tokens,
     jobs.threshold_top_k,
+    jobs.whitened_embeddings,
+    jobs.phrase_collocations,
+    jobs.license_scan,
 )
 
 
@@ -28,7 +31,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser("tilltrip.llm", description="Corpus jobs on Apache Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for job in JOBS:
-        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        purpose = inspect.getdoc(job)
+        summary = purpose.splitlines()[0]
+        command = commands.add_parser(job.__name__, help=summary, description=purpose)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("output_dir", help="a new folder for the result")

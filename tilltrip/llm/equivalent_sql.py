@@ -50,3 +50,71 @@ SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS ke
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS MATERIALIZED (
+    SELECT lang, gram, count(*) AS f
+    FROM (
+        SELECT lang, unnest([words[i:i + k - 1] FOR i IN range(1, len(words) - k + 2)]) AS gram
+        FROM pieces, range(1, 5) AS lengths(k)
+    )
+    GROUP BY ALL
+), candidates AS MATERIALIZED (
+    SELECT lang, gram, f AS a, array_to_string(gram, ' ') AS phrase
+    FROM counts
+    WHERE len(gram) > 1 AND f >= 30
+), inside AS (
+    SELECT lang, a, unnest([gram[1:2], gram[2:3], gram[3:4], gram[1:-2], gram[2:]]) AS gram
+    FROM candidates
+    WHERE len(candidates.gram) > 2
+), weakest AS (
+    SELECT c.lang, c.gram, phrase, a, x.f AS l, y.f AS r, 2000000 * a::HUGEINT // (l + r) AS score
+    FROM (SELECT *, unnest(range(1, len(gram))) AS k FROM candidates) c
+    JOIN counts x ON x.lang = c.lang AND x.gram = c.gram[1:k]
+    JOIN counts y ON y.lang = c.lang AND y.gram = c.gram[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER best AS rank, phrase, a, l, r, n, score::BIGINT AS score
+FROM weakest w
+JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+WHERE NOT EXISTS (FROM inside i WHERE (i.lang, i.gram) = (w.lang, w.gram) AND 100 * i.a >= 80 * w.a)
+WINDOW best AS (PARTITION BY lang ORDER BY score DESC, a DESC, phrase)
+QUALIFY rank <= 2000
+"""
+
+# The columns of the license scan that its fixed phrases decide.
+LICENSE_PHRASES = r"""
+WITH worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM documents
+), labelled AS (
+    SELECT doc_id, [
+        CASE
+            WHEN words[i:i + 1] = ['cc', 'by'] THEN 'cc-by'
+            WHEN words[i:i + 2] = ['general', 'public', 'license'] THEN 'gpl'
+            WHEN words[i:i + 2] = ['all', 'rights', 'reserved'] THEN 'reserved'
+        END
+        FOR i IN range(1, len(words) + 1)
+    ] AS found
+    FROM worded
+)
+SELECT
+    doc_id,
+    len(found) AS n_words,
+    len(starts) AS n_base,
+    list_min(starts) AS first_word,
+    list_max(starts) AS last_word,
+    coalesce(array_to_string(list_sort(list_distinct(found)), ','), '') AS base_labels
+FROM (
+    SELECT *, [i FOR i IN range(len(found)) IF found[i + 1] IS NOT NULL] AS starts FROM labelled
+)
+"""

@@ -7,8 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilltrip.functions.arrays import literal_array
+from tilltrip.llm.collocations import Collocations
+from tilltrip.llm.columns import evaluated_once, is_finite_vector
 from tilltrip.llm.decontamination import Decontaminator
 from tilltrip.llm.language import LanguageModel
+from tilltrip.llm.licenses import LicenseScanner
 from tilltrip.llm.lines import LineDeduplicator
 from tilltrip.llm.mixing import Mixture, repeating_weights
 from tilltrip.llm.near_duplicates import NearDuplicates
@@ -20,7 +24,8 @@ from tilltrip.llm.sharding import assign_shards, write_shards
 from tilltrip.llm.tables import read_corpus_table, read_documents
 from tilltrip.llm.token_store import read_token_store, write_token_store
 from tilltrip.llm.tokenizing import TextEncoder
-from tilltrip.session import output_folder
+from tilltrip.llm.whitening import Whitening
+from tilltrip.session import materialize, output_folder
 
 QUALITY_THRESHOLD = 0.3
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -30,6 +35,10 @@ SHARDS = 8
 VECTOR_SCALE = 256
 QUERY_SPACING = 50
 NEIGHBOURS = 5
+WHITENING_SCALE = 64
+WHITENING_OFFSET = 1_000_000
+COMPONENTS = 16
+PHRASES_PER_LANGUAGE = 2_000
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +150,90 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return Decontaminator().report(read_documents(spark, data_dir), benchmark)
 
 
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Whiten every usable embedding along the sixteen leading components of the distinct ones.
+
+    Entries are first rounded down to a grid of whole numbers, and a short embedding is padded with
+    zeros. Given an output folder, it also saves the projection there.
+    """
+    rows = materialize(_on_grid(read_corpus_table(spark, data_dir, "embeddings")))
+    distinct = materialize(rows.select("vector").distinct())
+    whitening = Whitening.fit(distinct, COMPONENTS)
+    if output_dir:
+        whitening.save(spark, output_dir)
+    n, place = distinct.count(), F.col("place")
+    measured = rows.withColumn("deviation", _deviation(distinct, n))
+    coordinates = F.posexplode(whitening.project(F.col("vector"))).alias("place", "whitened")
+    return measured.select("vec_id", "deviation", coordinates).select(
+        "vec_id",
+        (place + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        literal_array(whitening.explained.tolist(), "double")[place].alias("explained"),
+        F.lit(whitening.identity_error(distinct)).alias("identity_error"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 most tightly bound phrases of two to four words."""
+    best = Collocations().top(read_documents(spark, data_dir), PHRASES_PER_LANGUAGE)
+    counts = ("count AS a", "left_count AS l", "right_count AS r", "lang_words AS n")
+    return best.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licenses whose phrases or notices it holds.
+
+    The score is the largest share of a phrase or notice that was found in one place.
+    """
+
+    def listed(*labels: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(F.concat(*labels))), ",")
+
+    best_notice = F.coalesce(F.array_max("notices.containment"), F.lit(0.0))
+    report = LicenseScanner().report(read_documents(spark, data_dir))
+    return report.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.start_word").cast("long").alias("first_word"),
+        F.array_max("places.start_word").cast("long").alias("last_word"),
+        listed("places.label").alias("base_labels"),
+        listed("places.label", "notices.label").alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(best_notice).alias("score"),
+    )
+
+
+def _on_grid(embeddings: DataFrame) -> DataFrame:
+    """``vec_id`` and ``vector`` of the finite embeddings whose grid points fit into longs."""
+    floors = evaluated_once(quantize(F.col("embedding"), WHITENING_SCALE)).alias("vector")
+    rows = embeddings.select("vec_id", floors).dropna(subset="vector")
+    width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
+    offsets = F.array_repeat(F.lit(WHITENING_OFFSET), width)
+    shifted = F.zip_with("vector", offsets, lambda x, by: F.try_add(F.coalesce(x, F.lit(0)), by))
+    points = rows.withColumn("vector", evaluated_once(shifted))
+    return points.where(is_finite_vector(F.col("vector")))
+
+
+def _deviation(vectors: DataFrame, n: int) -> Column:
+    """The squared length of ``n`` times a vector less the sum of all; null if it overflows."""
+    entries = vectors.select(F.posexplode("vector").alias("dimension", "entry"))
+    total = F.sum(F.col("entry").cast("decimal(20, 0)")).try_cast("long")
+    sums = [own for _, own in sorted(entries.groupBy("dimension").agg(total).collect())]
+
+    def gap(entry: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(entry, F.lit(n)), total)
+
+    def add_square(squares: Column, gap: Column) -> Column:
+        return F.try_add(squares, F.try_multiply(gap, gap))
+
+    gaps = F.zip_with("vector", literal_array(sums, "long"), gap)
+    return F.aggregate(gaps, F.lit(0).cast("long"), add_square)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a checksum of ``doc_id`` puts the row into ``fold``. A null id is in no fold."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
