@@ -41,16 +41,24 @@ def run_sql(data_dir, sql):
 def assert_same_table(actual, expected):
     """Two Arrow tables have the same columns and rows, doubles to nine digits."""
 
+    def is_rounded(value):
+        return type(value) is float or (type(value) is list and {*map(type, value)} == {float})
+
     def exact_part(row):
-        return repr([getattr(v, "timestamp", lambda v=v: v)() for v in row if type(v) is not float])
+        return repr([getattr(v, "timestamp", lambda v=v: v)() for v in row if not is_rounded(v)])
 
     def ordered(table):
         return sorted((list(row.values()) for row in table.to_pylist()), key=exact_part)
 
     def loosely(row):
-        return [pytest.approx(v, rel=1e-9, abs=1e-9) if type(v) is float else v for v in row]
+        return [pytest.approx(v, rel=1e-9, abs=1e-9) if is_rounded(v) else v for v in row]
 
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(ordered(actual), ordered(expected)):
         assert got == loosely(wanted)
+
+
+def plan_of(frame):
+    queries = frame.sparkSession._jvm.PythonSQLUtils
+    return queries.explainString(frame._jdf.queryExecution(), "formatted")

@@ -1,14 +1,26 @@
 """Forests against a node-by-node check on a dense matrix, and over many partitions."""
 
+import re
+import weakref
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tests.compare import plan_of, rows_of
 from tests.matrices import as_features, column, random_baskets
-from tilltrip.models import RandomForest, TripClassifier, forest, forest_levels, training
+from tilltrip.models import (
+    RandomForest,
+    TripClassifier,
+    forest,
+    forest_levels,
+    forest_model,
+    training,
+)
 from tilltrip.models.blocks import CONSTANT
-from tilltrip.models.explain import impurity_ranking
+from tilltrip.models.explain import importance_table, impurity_ranking
+from tilltrip.models.validation import CrossValidation
 from tilltrip.operators.features import VisitFeatures
 
 
@@ -70,7 +82,7 @@ def test_many_tasks_and_blocks_grow_the_same_independent_trees(spark, monkeypatc
 
     monkeypatch.setattr(training, "MAX_TASK_ROWS", 700)
     monkeypatch.setattr(training, "BLOCK_ROWS", 250)
-    monkeypatch.setattr(forest, "_SCORING_CELLS", 5_000)
+    monkeypatch.setattr(forest_model, "_SCORING_CELLS", 5_000)
     classifier = TripClassifier.fit(learner, features)
     many = column(classifier.predict(features), "probabilities")
 
@@ -99,6 +111,84 @@ def test_forest_depends_on_its_seed_but_not_on_partitions_or_later_trees(spark):
     assert (probabilities(replace(learner, seed=1), features) != expected).any()
 
 
+@pytest.fixture
+def held_trees(monkeypatch):
+    """How many trees were in memory each time that a batch was grown or read."""
+    alive, counts, build = weakref.WeakValueDictionary(), [], forest_model.ForestModel.__init__
+
+    def counted(model, nodes, gains, class_count):
+        build(model, nodes, gains, class_count)
+        alive.setdefault(id(nodes), model)
+        counts.append(sum(batch.trees for batch in alive.values()))
+
+    monkeypatch.setattr(forest_model.ForestModel, "__init__", counted)
+    return counts
+
+
+def test_above_its_bound_a_forest_is_that_of_the_lowest_hashes_and_no_task_gets_them_all(
+    spark, monkeypatch
+):
+    features = as_features(spark, *random_baskets(2_000))
+    learner = RandomForest(trees=6, max_depth=5, seed=3, max_visits=700)
+    lowest = features.rows.orderBy(F.xxhash64(F.lit(3), "visit_id")).limit(700)
+    on_lowest = TripClassifier.fit(learner, replace(features, rows=lowest))
+    expected = rows_of(impurity_ranking(spark, on_lowest))
+
+    plans, frame_type = [], type(lowest)
+    for action in ("checkpoint", "collect", "toArrow", "mapInArrow"):
+
+        def recorded(rows, *arguments, run=getattr(frame_type, action)):
+            plans.append(plan_of(rows))
+            return run(rows, *arguments)
+
+        monkeypatch.setattr(frame_type, action, recorded)
+    assert rows_of(impurity_ranking(spark, TripClassifier.fit(learner, features))) == expected
+    assert not re.search("TakeOrderedAndProject|SinglePartition", "".join(plans))
+    drawing = [plan for plan in plans if "xxhash64(3, visit_id" in plan]
+    assert sum("shiftright" not in plan for plan in drawing) == 1
+
+
+def test_a_forest_of_several_batches_is_fitted_saved_and_applied_one_at_a_time(
+    spark, monkeypatch, tmp_path, held_trees
+):
+    features, learner = as_features(spark, *random_baskets(300)), RandomForest(7, max_depth=4)
+    whole = TripClassifier.fit(learner, features)
+    expected = column(whole.predict(features), "probabilities")
+    ranking = importance_table(spark, whole).orderBy("ordinal").collect()
+    del whole, held_trees[:]
+
+    monkeypatch.setattr(forest, "BATCH_TREE_VISITS", 3 * 300)
+    TripClassifier.fit(learner, features).save(spark, f"{tmp_path}/model")
+    TripClassifier.load(spark, f"{tmp_path}/model").save(spark, f"{tmp_path}/model")
+    loaded = TripClassifier.load(spark, f"{tmp_path}/model")
+    assert (loaded.model.batches, loaded.learner) == (3, learner)
+    assert column(loaded.predict(features), "probabilities") == pytest.approx(expected, abs=1e-12)
+    found = importance_table(spark, loaded).orderBy("ordinal").collect()
+    assert [tuple(row) for row in found] == [pytest.approx(tuple(row)) for row in ranking]
+    assert max(held_trees) == 3
+
+    features.rows.write.parquet(f"{tmp_path}/visits")
+    stream = spark.readStream.schema(features.rows.schema).parquet(f"{tmp_path}/visits")
+    writer = loaded.model.score(stream).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/scores", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    assert column(spark.read.parquet(f"{tmp_path}/scores"), "scores") == pytest.approx(expected)
+
+
+def test_tuning_holds_one_batch_of_trees_at_a_time_and_finds_the_same_losses(
+    spark, monkeypatch, held_trees
+):
+    validation = CrossValidation.stratified(as_features(spark, *random_baskets(300)), folds=2)
+    grid = [RandomForest(trees, depth) for depth in (1, 3) for trees in (4, 6)]
+    expected = validation.evaluate(grid)
+    held_trees.clear()
+
+    monkeypatch.setattr(forest, "BATCH_TREE_VISITS", 3 * 160)
+    assert validation.evaluate(grid) == expected
+    assert max(held_trees) == 3
+    losses = validation.predictions(grid[0]).groupBy("fold").avg("loss")
+    assert [loss for _, loss in rows_of(losses)] == pytest.approx(expected[0].fold_losses)
+
+
 def test_importance_goes_to_the_feature_that_decides(spark):
     matrix, _ = random_baskets(500)
     matrix[:, 1] = 2

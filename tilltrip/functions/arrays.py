@@ -26,9 +26,9 @@ def array_total(values: Column, element_type: str = "bigint") -> Column:
     return F.aggregate(values, F.lit(0).cast(element_type), lambda total, value: total + value)
 
 
-def as_shares(counts: Column) -> Column:
-    """Each element of an array of whole numbers, divided by their sum."""
-    totals = F.array_repeat(array_total(counts), F.size(counts))
+def as_shares(counts: Column, element_type: str = "bigint") -> Column:
+    """Each element of an array of numbers, divided by their sum."""
+    totals = F.array_repeat(array_total(counts, element_type), F.size(counts))
     return F.zip_with(counts, totals, lambda count, total: count / total)
 
 

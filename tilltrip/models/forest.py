@@ -3,125 +3,47 @@
 The method follows Panda et al., "PLANET" (2009). The training rows stay in their blocks, and every
 tree has its own bootstrap of them. For each level, all blocks count the classes per open node,
 tried feature and value. The counts are shuffled by node, and the tasks that get them pick the
-splits. Only those splits return, and the finished forest is broadcast, so scoring needs no shuffle.
+splits. Only those splits return.
+
+Deep trees grow with their data, so they are grown in batches of a bounded size. A tree depends on
+its number and the seed alone, and the batches therefore make no difference to the forest.
 """
 
 from __future__ import annotations
 
-import io
-from dataclasses import dataclass, replace
-from typing import Any, ClassVar, NamedTuple
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tilltrip.models import forest_levels
-from tilltrip.models.blocks import CONSTANT, Block, key_parts
+from tilltrip.models.blocks import CONSTANT, key_parts
 from tilltrip.models.forest_levels import RETRY, Decisions
-from tilltrip.models.scoring import with_scores
-from tilltrip.models.training import Passes, TrainingSet
+from tilltrip.models.forest_model import ForestModel, Nodes, StoredForest
+from tilltrip.models.training import BLOCK_ROWS, Passes, TrainingSet
+from tilltrip.session import new_folder
 from tilltrip.tasks import offsets_of, ranges, scramble
 
 MAX_DEPTH = 30
+# A batch has at most this many pairs of a tree and a visit, which give about 50 MB of trees.
+BATCH_TREE_VISITS = 10_000_000
+# It also has at most this many pairs of a tree and a feature, since each has a gain.
+_BATCH_TREE_FEATURES = 4_000_000
 # A node whose tried features allow no split tries this many times as many, as do its descendants.
 _RETRY_FACTOR = 4
 _ROWS_PER_PART = 500_000
-_SCORING_CELLS = 1 << 20
-_STORED_CHUNK_BYTES = 1 << 20
-
-
-class Nodes(NamedTuple):
-    """The nodes of all trees, level by level, so that node ``n`` is the root of tree ``n``.
-
-    A row goes to ``children[node]``, or one further if its feature reaches the threshold. A leaf is
-    its own child, and has the ``labels`` and ``shares`` from ``starts[node]`` to the next start.
-    """
-
-    features: np.ndarray
-    thresholds: np.ndarray
-    children: np.ndarray
-    starts: np.ndarray
-    labels: np.ndarray
-    shares: np.ndarray
-
-    def votes(self, matrix: np.ndarray, trees: int, classes: int) -> np.ndarray:
-        """Each class's mean share in the leaves that each row of a dense matrix reaches."""
-        rows = np.tile(np.arange(len(matrix)), trees)
-        reached = np.repeat(np.arange(trees), len(matrix))
-        moving = np.arange(len(rows))
-        while len(moving):
-            nodes = reached[moving]
-            goes_right = matrix[rows[moving], self.features[nodes]] >= self.thresholds[nodes]
-            reached[moving] = below = self.children[nodes] + goes_right
-            moving = moving[below != nodes]
-        sizes = self.starts[reached + 1] - self.starts[reached]
-        entries = ranges(self.starts[reached], sizes)
-        cells = np.repeat(rows, sizes) * classes + self.labels[entries]
-        votes = np.bincount(cells, self.shares[entries], len(matrix) * classes).reshape(-1, classes)
-        return votes / votes.sum(axis=1, keepdims=True)
-
-
-@dataclass(frozen=True)
-class ForestModel:
-    """A fitted forest. ``gains`` holds the decrease in Gini impurity by tree and feature."""
-
-    nodes: Nodes
-    gains: np.ndarray
-    class_count: int
-    gives_probabilities: ClassVar[bool] = True
-
-    def first(self, trees: int) -> ForestModel:
-        """The forest that the same settings give with only this many trees."""
-        return replace(self, gains=self.gains[:trees])
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add each class's mean share in the visit's leaves as ``scores``."""
-        shared = rows.sparkSession.sparkContext.broadcast(tuple(self.nodes))
-        (trees, width), classes = self.gains.shape, self.class_count
-
-        def vote(block: Block) -> np.ndarray:
-            nodes = Nodes(*shared.value)
-            matrices = block.dense(width, _SCORING_CELLS // max(trees, width // 16) + 1)
-            return np.vstack([nodes.votes(matrix, trees, classes) for matrix in matrices]).T
-
-        return with_scores(rows, vote)
-
-    def importances(self, spark: SparkSession) -> DataFrame:
-        """Each ``feature_index`` with its mean share of a tree's impurity decrease."""
-        split_trees = self.gains[self.gains.any(axis=1)]
-        shares = split_trees / split_trees.sum(axis=1, keepdims=True)
-        importance = shares.sum(axis=0) / max(len(shares), 1)
-        table = pa.table({"feature_index": np.arange(len(importance)), "importance": importance})
-        return spark.createDataFrame(table)
-
-    def save(self, path: str) -> dict[str, Any]:
-        """Write the arrays under ``path``, as an NPZ archive in numbered chunks."""
-        archive = io.BytesIO()
-        np.savez(archive, gains=self.gains, **self.nodes._asdict())
-        archive.seek(0)
-        chunks = list(iter(lambda: archive.read(_STORED_CHUNK_BYTES), b""))
-        table = pa.table({"number": np.arange(len(chunks)), "content": chunks})
-        batched = pa.Table.from_batches(table.to_batches(max_chunksize=16))
-        SparkSession.active().createDataFrame(batched).write.parquet(f"{path}/arrays", "overwrite")
-        return {"class_count": self.class_count}
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str, document: dict[str, Any]) -> ForestModel:
-        """The model that :meth:`save` wrote."""
-        chunks = spark.read.parquet(f"{path}/arrays").toArrow().sort_by("number")["content"]
-        arrays = np.load(io.BytesIO(b"".join(chunks.to_pylist())))
-        nodes = Nodes(*(arrays[name] for name in Nodes._fields))
-        return cls(nodes, arrays["gains"], document["class_count"])
+# A pass over a row for so many trees is about as much work as one of another learner.
+_TREES_PER_EFFORT = 16
 
 
 @dataclass(frozen=True)
 class RandomForest:
     """Settings for a forest. A split tries, on average, the square root of the number of features.
 
-    Deep trees grow with their data, and a forest has to fit in memory. So it is fitted on at most
-    ``max_visits`` labelled visits, picked by a seeded hash of their ids.
+    A single tree has to fit in memory, so the forest is fitted on at most ``max_visits`` labelled
+    visits, picked by a seeded hash of their ids. The number of trees has no such bound.
     """
 
     trees: int = 50
@@ -133,38 +55,56 @@ class RandomForest:
         if min(self.trees, self.max_visits) < 1 or min(self.seed, self.max_depth) < 0:
             raise ValueError("A forest needs trees and visits, and no negative seed or depth")
 
-    def fit(self, training: TrainingSet) -> ForestModel:
-        """Grow all trees together, with one pass over the rows for each level."""
-        drawn = training.rows.orderBy(F.xxhash64(F.lit(self.seed), "visit_id"), "visit_id")
-        if training.visits > self.max_visits:
-            training = replace(training, rows=drawn.limit(self.max_visits), visits=self.max_visits)
-        context = training.rows.sparkSession.sparkContext
+    def fit(self, training: TrainingSet) -> ForestModel | StoredForest:
+        """Grow all trees. If they take several batches, they are kept in the shared folder."""
+        batches = self.batches(training)
+        if self.batches_filled(training) <= 1:
+            (whole,) = batches
+            return whole
+        return StoredForest.of(batches, new_folder(training.rows.sparkSession, "forest"))
+
+    def batches_filled(self, training: TrainingSet) -> float:
+        """How many batches the trees fill, also as a share of one."""
+        # A shallow tree stays small, but a task still pairs it with every row of a block.
+        visits = min(training.visits, self.max_visits, max(2**self.max_depth, BLOCK_ROWS))
+        shares = (visits / BATCH_TREE_VISITS, training.feature_count / _BATCH_TREE_FEATURES)
+        return self.trees * max(shares)
+
+    def batches(self, training: TrainingSet) -> Iterator[ForestModel]:
+        """Grow the trees in order, a batch at a time, and keep none of them."""
+        count = min(math.ceil(self.batches_filled(training)), self.trees)
+        training = training.sampled(self.max_visits, self.seed)
         candidates = training.split_candidates()
-        roots = np.arange(self.trees)
-        forest_seed = scramble(np.array([self.seed + 1], np.uint64))
+        with Passes(training, math.ceil(self.trees / count / _TREES_PER_EFFORT)) as passes:
+            for numbers in np.array_split(np.arange(self.trees, dtype=np.uint64), count):
+                yield self._grow(numbers, passes, candidates, training)
+
+    def _grow(
+        self, numbers: np.ndarray, passes: Passes, candidates: np.ndarray, training: TrainingSet
+    ) -> ForestModel:
+        """Grow the trees with these numbers together, with one pass over the rows a level."""
+        context, trees = training.rows.sparkSession.sparkContext, len(numbers)
         frontier = _Frontier(
-            trees=roots,
-            depths=np.zeros(self.trees, int),
-            seeds=scramble(roots.astype(np.uint64) + forest_seed),
-            rates=np.full(self.trees, training.feature_count**-0.5),
+            trees=np.arange(trees),
+            depths=np.zeros(trees, int),
+            seeds=scramble(numbers + scramble(np.array([self.seed + 1], np.uint64))),
+            rates=np.full(trees, training.feature_count**-0.5),
         )
+        parts = max(passes.tasks, training.visits * trees // _ROWS_PER_PART)
+        passes.update(forest_levels.plant, candidates, _draw(passes, candidates, frontier.seeds))
 
         levels: list[tuple[np.ndarray, Decisions]] = []
-        with Passes(training) as passes:
-            parts = max(passes.tasks, training.visits * self.trees // _ROWS_PER_PART)
-            bootstrap_seeds = _draw(passes, candidates, frontier.seeds)
-            passes.update(forest_levels.plant, candidates, bootstrap_seeds)
-            while len(frontier.trees):
-                rates = frontier.rates * (frontier.depths < self.max_depth)
-                shared = context.broadcast((frontier.seeds, rates, candidates))
-                layout = (shared, training.class_count, parts)
-                results = passes.by_part(forest_levels.count, forest_levels.decide, parts, *layout)
-                shared.unpersist()
-                decisions = Decisions(*map(np.concatenate, zip(*results)))
-                passes.update(forest_levels.descend, candidates, decisions.splits)
-                levels.append((frontier.trees, decisions))
-                frontier = frontier.below(decisions.splits)
-        return _assemble(levels, candidates, self.trees, training)
+        while len(frontier.trees):
+            rates = frontier.rates * (frontier.depths < self.max_depth)
+            shared = context.broadcast((frontier.seeds, rates, candidates))
+            layout = (shared, training.class_count, parts)
+            results = passes.by_part(forest_levels.count, forest_levels.decide, parts, *layout)
+            shared.destroy()
+            decisions = Decisions(*map(np.concatenate, zip(*results)))
+            passes.update(forest_levels.descend, candidates, decisions.splits)
+            levels.append((frontier.trees, decisions))
+            frontier = frontier.below(decisions.splits)
+        return _assemble(levels, candidates, trees, training)
 
 
 def _draw(passes: Passes, candidates: np.ndarray, seeds: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from typing import NamedTuple
 
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltrip.models.blocks import CONSTANT, Block, run_keys
+from tilltrip.operators.sampling import sample_keys
 from tilltrip.session import shared_folder
 from tilltrip.tasks import for_many_tasks, regroup
 
@@ -44,6 +45,12 @@ class TrainingSet:
     feature_count: int
     class_count: int
 
+    def sampled(self, visits: int, seed: int) -> TrainingSet:
+        """At most so many of the visits, picked by a seeded hash of their ids and stored once."""
+        if self.visits <= visits:
+            return self
+        return replace(self, rows=sample_keys(self.rows, "visit_id", visits, seed), visits=visits)
+
     def weighted(self) -> DataFrame:
         """The distinct rows, each with the ``weight`` of its visits. Small baskets recur often.
 
@@ -75,13 +82,14 @@ class Examples(NamedTuple):
 class Passes:
     """The blocks of a training set, cached for as long as the ``with`` statement lasts.
 
-    They are also checkpointed to the shared folder, so a lost executor costs little.
+    They are also checkpointed to the shared folder, so a lost executor costs little. ``effort``
+    says how many times the usual work a row takes, and so how few rows keep a task busy.
     """
 
-    def __init__(self, training: TrainingSet) -> None:
+    def __init__(self, training: TrainingSet, effort: int = 1) -> None:
         spark = training.rows.sparkSession
         shared_folder(spark)
-        busy = min(spark.sparkContext.defaultParallelism, training.visits // MIN_TASK_ROWS)
+        busy = min(spark.sparkContext.defaultParallelism, effort * training.visits // MIN_TASK_ROWS)
         tasks = max(2, busy, math.ceil(training.visits / MAX_TASK_ROWS))
         packed = (
             training.weighted()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import re
 import tempfile
 import uuid
@@ -106,9 +107,12 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
-def concurrently(*steps: Callable[[], Result]) -> list[Result]:
-    """Submit independent steps together, so one's tasks fill the cores that another leaves idle."""
+def concurrently(*steps: Callable[[], Result], at_most: float = math.inf) -> list[Result]:
+    """Submit independent steps together, so one's tasks fill the cores that another leaves idle.
+
+    ``at_most`` lowers the number that run at a time, for steps that each hold much in memory.
+    """
     spark = SparkSession.active()
-    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+    with ThreadPoolExecutor(int(min(at_most, MAX_CONCURRENT_STEPS)) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
