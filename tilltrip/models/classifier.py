@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltrip.functions.arrays import literal_array, position_of_max
-from tilltrip.models.boosting import BoostedModel
-from tilltrip.models.forest import ForestModel
 from tilltrip.models.learners import Learner, Model, describe_learner, make_learner
-from tilltrip.models.linear import LinearModel
 from tilltrip.models.training import TrainingSet
 from tilltrip.operators.features import VisitFeatures
 from tilltrip.operators.vocabulary import FeatureSet, FeatureSpace
@@ -21,7 +19,7 @@ from tilltrip.sources.folders import read_json, write_json
 # Every class is a column of the submission, which bounds their number.
 MAX_CLASSES = 1_000
 
-_MODEL_TYPES = {kind.__name__: kind for kind in (BoostedModel, ForestModel, LinearModel)}
+_MODEL_TYPES = {kind.__name__: kind for kind in get_args(Model)}
 _DOCUMENT = "classifier.json"
 
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import asdict
 from typing import Any, Protocol
 
 from tilltrip.models.boosting import BoostedModel, BoostedTrees
-from tilltrip.models.forest import ForestModel, RandomForest
+from tilltrip.models.calibration import CalibratedModel
+from tilltrip.models.forest import RandomForest
+from tilltrip.models.forest_model import ForestModel, StoredForest
 from tilltrip.models.linear import LinearModel, LinearSvm, LogisticRegression
 from tilltrip.models.training import TrainingSet
 
-Model = BoostedModel | ForestModel | LinearModel
+Model = BoostedModel | CalibratedModel | ForestModel | LinearModel | StoredForest
 Settings = Mapping[str, float]
 
 LEARNERS = {
@@ -42,11 +44,10 @@ def make_learner(name: str, settings: Settings | None = None) -> Learner:
     return LEARNERS[name](**(settings or {}))
 
 
-def make_candidates(
-    name: str, settings: Settings | None = None, grid: Sequence[Settings] = ()
-) -> tuple[Learner, ...]:
-    """One learner for each entry of ``grid`` on top of ``settings``, or one for ``settings``."""
-    return tuple(make_learner(name, {**(settings or {}), **entry}) for entry in grid or [{}])
+def require_probabilities(learner: Learner) -> None:
+    """Refuse a learner whose models could not be judged by their log loss."""
+    if isinstance(learner, LinearSvm):
+        raise ValueError("An svm gives margins only; it has no probabilities or log loss")
 
 
 def describe_learner(learner: Learner) -> dict[str, Any]:

@@ -15,7 +15,7 @@ from tilltrip.operators.features import (
     pair_vectors,
     pair_vocabulary,
 )
-from tilltrip.operators.visits import summarise_visits
+from tilltrip.operators.visits import labelled_visits, summarise_visits
 from tilltrip.operators.vocabulary import FeatureSet, FeatureSpace, vocabulary_report
 from tilltrip.session import new_folder, output_folder
 from tilltrip.sources.feature_csv import read_feature_files, write_feature_files
@@ -35,6 +35,22 @@ def visit_features(
     return build_features(*read_scans(spark, data_dir), feature_set).materialized()
 
 
+def comparable_features(
+    spark: SparkSession, data_dir: str, feature_set: FeatureSet, features_dir: str | None = None
+) -> VisitFeatures:
+    """:func:`visit_features` whose labels, and so whose folds, are the same for both feature sets.
+
+    Where a visit's lines disagree, the order of finelines can put another label first than that of
+    departments, which decides here. Prepared files keep their own labels.
+    """
+    if features_dir is not None or feature_set is FeatureSet.DEPARTMENT:
+        return visit_features(spark, data_dir, feature_set, features_dir)
+    train, test = read_scans(spark, data_dir)
+    features = build_features(train, test, feature_set)
+    relabelled = features.rows.drop("trip_type").join(labelled_visits(train), "visit_id", "left")
+    return replace(features, rows=relabelled).materialized()
+
+
 def prepare_files(
     spark: SparkSession, data_dir: str, feature_set: FeatureSet, folder: str
 ) -> VisitFeatures:

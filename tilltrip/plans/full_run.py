@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tilltrip.functions.scans import sum_or_zero
 from tilltrip.models import BoostedTrees, Learner, TripClassifier
-from tilltrip.models.learners import Settings, make_candidates
-from tilltrip.models.validation import CrossValidation, best_of
+from tilltrip.models.learners import Settings, make_learner
+from tilltrip.models.selection import SCORE_COLUMNS, Candidate, Grid, make_candidates
 from tilltrip.operators.features import VisitFeatures, build_features
 from tilltrip.operators.overlap import shared_finelines
 from tilltrip.operators.vocabulary import FeatureSet
 from tilltrip.plans.profiles import store_profile
+from tilltrip.plans.selection import GRID_SCORES, select_and_save
 from tilltrip.plans.training import (
     IMPORTANCES,
     MODEL,
@@ -34,7 +35,7 @@ from tilltrip.sources.feature_csv import (
     read_feature_files,
     write_feature_files,
 )
-from tilltrip.sources.folders import read_json, report_outputs, write_json
+from tilltrip.sources.folders import exists, read_json, report_outputs, write_json
 from tilltrip.sources.scan_csv import Delivery, csv_files, read_text_lines, validate_lines
 from tilltrip.sources.tables import LINES, files_fingerprint, read_table, store_table, table_path
 
@@ -51,8 +52,8 @@ class FullRun:
 
     A stage is recorded in ``progress.json`` after its output is complete, so a restart skips the
     finished stages and overwrites whatever a stopped one left. The record names the input and the
-    settings; if either has changed, the run starts afresh. Of several ``candidates``, the one with
-    the lowest cross-validated log loss is fitted.
+    settings; if either has changed, the run starts afresh. The first of the ``candidates`` is
+    fitted or, with ``tune``, the one with the lowest cross-validated log loss.
     """
 
     spark: SparkSession
@@ -61,10 +62,11 @@ class FullRun:
     folder: str
     feature_set: FeatureSet = FeatureSet.DEPARTMENT
     candidates: Sequence[Learner] = (BoostedTrees(),)
+    tune: bool = False
 
     def run(self) -> DataFrame:
         """Run the stages that are not finished, and describe what is stored."""
-        settings = [self.input_version, self.feature_set.value, repr(self.candidates)]
+        settings = [self.input_version, self.feature_set.value, repr(self.candidates), self.tune]
         progress = read_json(self.spark, self._path(PROGRESS)) or {}
         if progress.get("settings") != settings:
             progress = {"settings": settings, "finished": []}
@@ -77,7 +79,8 @@ class FullRun:
                 write_json(self.spark, self._path(PROGRESS), progress)
                 log.info("Finished stage %s", stage.__name__)
         prepared, fitted = (TRAIN_FEATURES, TEST_FEATURES, LABELS), (MODEL, SUBMISSION, IMPORTANCES)
-        report_outputs(self.spark, self.folder, LINES, *prepared, *fitted, PROFILE, OVERLAP)
+        tables = (PROFILE, OVERLAP, GRID_SCORES) if self.tune else (PROFILE, OVERLAP)
+        report_outputs(self.spark, self.folder, LINES, *prepared, *fitted, *tables)
         return self.summary()
 
     def load(self) -> None:
@@ -90,13 +93,16 @@ class FullRun:
         write_feature_files(features.materialized(), self.folder)
 
     def train(self) -> None:
-        """Fit and save the best of the candidates."""
-        learner, *others = self.candidates
-        if others:
-            cards = CrossValidation.stratified(self._features).evaluate(self.candidates)
-            log.info("Log losses: %s", {card.learner: card.mean_log_loss for card in cards})
-            learner = best_of(cards).learner
-        fit_and_save(learner, self._features, self.folder)
+        """Fit and save the model, with the scores of all candidates if it was tuned."""
+        if self.tune:
+            feature_set = self._features.space.feature_set
+            candidates = [Candidate(learner, feature_set) for learner in self.candidates]
+            select_and_save(candidates, [self._features], self.folder)
+            return
+        if exists(self.spark, self._path(GRID_SCORES)):
+            # An earlier run's scores must not pass for those of this model.
+            store_table(self.spark.createDataFrame([], SCORE_COLUMNS), self._path(GRID_SCORES))
+        fit_and_save(self.candidates[0], self._features, self.folder)
 
     def submit(self) -> None:
         """Write the predictions for the unlabelled visits."""
@@ -158,18 +164,18 @@ def run_all_stages(
     feature_set: FeatureSet = FeatureSet.DEPARTMENT,
     learner: str = "boosted",
     settings: Settings | None = None,
-    grid: Sequence[Settings] = (),
+    grid: Grid = (),
 ) -> DataFrame:
     """Run all stages on the table of delivered CSV lines; a restart skips the finished ones.
 
     ``learner`` is boosted, forest, logistic or svm. ``settings`` change its defaults, and each
-    entry of ``grid`` is a candidate with further changes.
+    entry of ``grid`` is a candidate with further changes. All candidates' scores are stored.
     """
-    candidates = make_candidates(learner, settings, grid)
+    candidates = _learners(learner, settings, grid, feature_set)
     version = files_fingerprint(spark, table_path(data_dir, "scan_files"))
     folder = output_folder(spark, output_dir, "run")
     read_input = partial(read_table, spark, data_dir, "scan_files")
-    return FullRun(spark, read_input, version, folder, feature_set, candidates).run()
+    return FullRun(spark, read_input, version, folder, feature_set, candidates, bool(grid)).run()
 
 
 def run_on_csv_files(
@@ -179,12 +185,23 @@ def run_on_csv_files(
     feature_set: FeatureSet = FeatureSet.DEPARTMENT,
     learner: str = "boosted",
     settings: Settings | None = None,
-    grid: Sequence[Settings] = (),
+    grid: Grid = (),
 ) -> DataFrame:
     """Run all stages on a folder of train*.csv and test*.csv files."""
-    candidates = make_candidates(learner, settings, grid)
+    candidates = _learners(learner, settings, grid, feature_set)
     files = csv_files(spark, data_dir)
     version = files_fingerprint(spark, files)
     folder = output_folder(spark, output_dir, "run")
     read_input = partial(read_text_lines, spark, files)
-    return FullRun(spark, read_input, version, folder, feature_set, candidates).run()
+    return FullRun(spark, read_input, version, folder, feature_set, candidates, bool(grid)).run()
+
+
+def _learners(
+    learner: str, settings: Settings | None, grid: Grid, feature_set: FeatureSet
+) -> list[Learner]:
+    if not grid:
+        return [make_learner(learner, settings)]
+    candidates = make_candidates(grid, learner, settings, feature_set)
+    if any(candidate.feature_set is not feature_set for candidate in candidates):
+        raise ValueError("A run prepares one feature set; select_model_from_grid compares both")
+    return [candidate.learner for candidate in candidates]
