@@ -11,9 +11,11 @@ from tilltrip.plans import (
     incremental,
     ingest,
     inspection,
+    narrow_features,
     overlap,
     profiles,
     quality,
+    selection,
     training,
     workflows,
 )
@@ -48,6 +50,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         features.feature_vocabulary,
         features.department_fineline_vectors,
         features.visit_summary_features,
+        narrow_features.encode_items_by_trip_type,
+        narrow_features.compress_fineline_features,
         features.fineline_chi_square,
         features.category_label_information,
         profiles.trip_type_department_profile,
@@ -86,6 +90,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         evaluation.tune_boosted_trees,
         evaluation.tune_random_forest,
         evaluation.compare_classifiers,
+        selection.select_model_from_grid,
+        selection.calibrate_and_submit,
         incremental.upsert_visit_department_units,
         incremental.merge_label_reviews,
         full_run.run_all_stages,

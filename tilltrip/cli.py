@@ -25,7 +25,8 @@ _OPTIONS = {
     "since": {"help": "the first upload day to read, as YYYY-MM-DD", "type": date.fromisoformat},
     "learner": {"help": "the kind of model (default: boosted)", "choices": list(LEARNERS)},
     "settings": {"help": 'its settings, such as {"rounds": 50}', "type": json.loads},
-    "grid": {"help": 'candidates, such as [{"depth": 2}, {"depth": 4}]', "type": json.loads},
+    "grid": {"help": 'candidates, such as [{"depth": [2, 4]}]', "type": json.loads},
+    "components": {"help": "how many directions to keep (default: 50)", "type": int},
     "replay": {"help": "stream a copy of the table, cut into so many batches", "type": int},
 }
 

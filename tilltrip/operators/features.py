@@ -56,6 +56,11 @@ class VisitFeatures:
         """A row's units over all its categories, without the day flag."""
         return array_total(self._without_weekday("units"))
 
+    def without_weekdays(self) -> DataFrame:
+        """The rows with their categories' entries alone."""
+        entries = {name: self._without_weekday(name) for name in ("indices", "units")}
+        return self.rows.withColumns(entries)
+
     def as_dense(self) -> DataFrame:
         """Each visit with a cell for every category, and its day flags."""
         cells = self._cells(self.space.category_positions)
