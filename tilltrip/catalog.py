@@ -90,6 +90,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         evaluation.tune_boosted_trees,
         evaluation.tune_random_forest,
         evaluation.compare_classifiers,
+        evaluation.learning_curve,
+        evaluation.permutation_importance,
         selection.select_model_from_grid,
         selection.calibrate_and_submit,
         incremental.upsert_visit_department_units,
