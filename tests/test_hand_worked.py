@@ -60,6 +60,10 @@ def basket(visit, *line_numbers):
 
 EXPECTED = {
     "first_lines_preview": STACKED,
+    "department_overlap_with_missing_codes": [
+        ("PHARMACY", "DAIRY", [-999], 1),
+        ("PRODUCE", "DAIRY", [10, 20], 2),
+    ],
     "nested_baskets": [
         basket(1, 0, 1, 2, 3),
         basket(2, 4, 5),
