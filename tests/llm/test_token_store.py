@@ -41,9 +41,12 @@ def test_pieces_give_the_ids_of_whole_texts(encoder, library_ids, texts):
     assert [own.tolist() for own in by_text] == [*map(library_ids, texts)]
 
 
-def test_refuses_a_tokenizer_that_may_not_be_cut():
-    with pytest.raises(ValueError, match="byte-level"):
-        TextEncoder(tokenizer_file("word_bpe_49k.json"), 2)
+def test_a_tokenizer_that_may_not_be_cut_gets_whole_texts():
+    path, texts = tokenizer_file("word_bpe_49k.json"), ["Two  Words.\nmore", None, prose(0, 9_000)]
+    ids, counts = TextEncoder(path, 2).encode(pa.array(texts))
+    encode = Tokenizer.from_file(path).encode
+    expected = [[*encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    assert [own.tolist() for own in np.split(ids, counts.cumsum()[:-1])] == expected
 
 
 @settings(deadline=None, database=None, max_examples=60)

@@ -1,8 +1,9 @@
-"""Token ids for batches of text, from a byte-level tokenizer file of the ``tokenizers`` library."""
+"""Token ids for batches of text, from a tokenizer file of the ``tokenizers`` library."""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -26,16 +27,16 @@ class TextEncoder:
 
     A byte-level tokenizer splits a text at words and punctuation before it merges anything. Texts
     are cut at places where it is sure to split, and the library is asked only about pieces that the
-    encoder has not met yet.
+    encoder has not met yet. Any other kind of tokenizer is handed whole texts.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
         self._definition = Path(tokenizer_file).read_text("utf-8")
         definition = json.loads(self._definition)
-        if not _splits_at_words(definition):
-            raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer")
-        added = (token["id"] for token in definition["added_tokens"])
-        highest_id = max(end_id, *definition["model"]["vocab"].values(), *added)
+        self._may_cut = _splits_at_words(definition)
+        vocabulary = definition["model"]["vocab"]
+        known = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+        highest_id = max(end_id, *known, *(token["id"] for token in definition["added_tokens"]))
         self.id_type = np.min_scalar_type(highest_id)
         # The memo: pieces and their ids. No text has an empty piece, so that stands for its end.
         self._pieces = pa.array([""], pa.large_string())
@@ -44,6 +45,9 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many belong to each. Null counts as empty."""
+        if not self._may_cut:
+            whole = [[*ids, self._ids[0]] for ids in self._ask(texts.fill_null("").to_pylist())]
+            return np.fromiter(chain(*whole), self.id_type), np.array([*map(len, whole)])
         pieces, text_ends = _cut(texts.fill_null(""))
         entries = np.insert(self._entries(pieces), text_ends, 0)
         lengths = np.diff(self._offsets).take(entries)
@@ -74,12 +78,7 @@ class TextEncoder:
         is_word = pc.match_substring_regex(pieces, r"^ \pL+$").to_numpy(zero_copy_only=False)
         words, others = pieces.filter(is_word).to_pylist(), pieces.filter(~is_word).to_pylist()
         strings = [*map("".join, _runs(words, _WORDS_PER_STRING)), *others]
-        results = (
-            result.ids
-            for some in _runs(strings, _STRINGS_PER_CALL)
-            for result in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        )
-        ids = np.fromiter(chain.from_iterable(results), self.id_type)
+        ids = np.fromiter(chain.from_iterable(self._ask(strings)), self.id_type)
 
         # Tokens cover the bytes without gaps, so byte offsets tell where each piece's ids start.
         sent = np.argsort(~is_word, kind="stable")
@@ -89,6 +88,11 @@ class TextEncoder:
         lengths = np.diff(bounds)[place]
         return ids[ranges(bounds[place], lengths)], lengths
 
+    def _ask(self, strings: list[str]) -> Iterator[list[int]]:
+        for some in _runs(strings, _STRINGS_PER_CALL):
+            results = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            yield from (result.ids for result in results)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
