@@ -74,6 +74,42 @@ def test_learns_an_interaction_of_a_word_and_metadata_that_no_linear_model_can(s
     assert ((found > 0.5) == fits).all()
 
 
+def test_flipping_any_label_of_a_shard_changes_what_it_learns():
+    learner = FactorizationMachine(width=64, min_steps=1, batch_rows=4)
+
+    def learned(labels):
+        shard = pa.table({"label": labels, "columns": [[0]] * 50, "values": [[1.0]] * 50})
+        return learner._descend(np.zeros((2, 65, 5)), 0, shard)[0]
+
+    assert all((learned(flipped) != learned(np.zeros(50))).any() for flipped in np.eye(50))
+
+
+def test_every_picked_example_trains_the_model_and_no_other(spark):
+    ids = spark.range(60_000).selectExpr("id AS doc_id", "xxhash64(0, id) AS draw")
+    by_draw = [row.doc_id for row in ids.orderBy("draw").collect()]
+    learner = FactorizationMachine(width=256, max_examples=56_000, shards=1, rounds=1)
+
+    def parameters(flipped):
+        label = ((F.col("doc_id") % 2 == 0) != (F.col("doc_id") == flipped)).cast("int")
+        model = learner.fit(ids.withColumn("text", F.lit("a")), ids.withColumn("label", label))
+        return model.parameters.value
+
+    usual = parameters(-1)
+    assert (parameters(by_draw[55_999]) != usual).any()
+    assert (parameters(by_draw[56_000]) == usual).all()
+
+
+def test_a_very_long_text_is_scored_by_all_its_words(spark):
+    parameters = np.random.default_rng(0).normal(0, 0.05, (1025, 3)).astype(np.float32)
+    model = QualityModel(spark.sparkContext.broadcast(parameters), [])
+    texts = [f"{prose(0, 9)} " * 50_000 + end for end in ("", "BUY NOW!")]
+    rows = featurize(pa.array(texts), pa.array([[], []], pa.list_(pa.string())), 1024)
+    expected = 1 / (1 + np.exp(-margins(parameters, rows)[0]))
+    scored = frame(spark, enumerate(texts)).select("doc_id", model.score(F.col("text")))
+    assert [score for _, score in sorted(scored.collect())] == pytest.approx(expected)
+    assert expected[0] != pytest.approx(expected[1])
+
+
 def test_without_labels_every_score_is_one_half(spark):
     found = scores(spark, FactorizationMachine(), [(1, "a b"), (2, None)], [(1, None)])
     assert found.tolist() == [0.5, 0.5]

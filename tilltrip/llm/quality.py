@@ -4,12 +4,13 @@ Every feature has a weight and a short vector of factors, and two features inter
 product of their factors. The sum over all pairs is half of the squared sum less the sum of squares,
 so a score costs time in proportion to the features that a text has.
 
-Training mixes parameters: in each round, every shard of the examples takes some AdaGrad steps from
-the current model in its own task, and the results are averaged.
+Training mixes parameters: in each round, every shard of the examples runs whole epochs of AdaGrad
+from the current model in its own task, and the results are averaged.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from tilltrip.llm.batches import list_column, run_sums, sliced, text_slices
 from tilltrip.llm.quality_features import STATISTIC_COLUMNS, SparseRows, featurize
 from tilltrip.llm.weak_supervision import sigmoid
-from tilltrip.session import materialize
+from tilltrip.operators.sampling import sample_keys
+from tilltrip.session import broadcast_if_small, materialize
 from tilltrip.tasks import as_lists
 
 _EXAMPLES = "draw long, label double, columns array<int>, values array<float>"
@@ -79,7 +81,10 @@ class QualityModel:
         return cls(spark.sparkContext.broadcast(parameters), metadata)
 
     def score(self, text: Column) -> Column:
-        """The probability of label 1 for each whole text. A null text scores as an empty one."""
+        """The probability of label 1 for each text. A null text scores as an empty one.
+
+        A very long text is scored by all its words, in time and memory that grow in proportion.
+        """
         shared = self.parameters
 
         @F.arrow_udf("double")
@@ -97,15 +102,18 @@ class FactorizationMachine:
     """Settings of the learner.
 
     It learns from at most ``max_examples`` labelled documents, picked by a seeded hash of their
-    ids. ``penalty`` shrinks the parameters of words and metadata, which are many and each rare.
+    ids, and every round uses all of them. They are dealt into ``shards``, or into more if one would
+    have over ``shard_examples``. A small shard repeats its epoch until it has taken ``min_steps``.
+    ``penalty`` shrinks the parameters of words and metadata, which are many and each rare.
     """
 
     rank: int = 4
     width: int = 1 << 16
     max_examples: int = 50_000
     shards: int = 8
+    shard_examples: int = 20_000
     rounds: int = 5
-    steps: int = 40
+    min_steps: int = 40
     batch_rows: int = 32
     learning_rate: float = 0.3
     penalty: float = 0.02
@@ -118,16 +126,16 @@ class FactorizationMachine:
 
         ``metadata`` are categorical expressions on the documents; null is a category. Null ids and
         labels are ignored, an id with several labels gets their mean, and one with several rows
-        gives one example. Without examples every score is 0.5.
+        gives one example. Without examples, as from an empty table, every score is 0.5.
         """
         examples = materialize(self._examples(documents, labels, metadata))
         # The second layer of the state is AdaGrad's sum of squared gradients.
         state = np.zeros((2, self.width + 1, self.rank + 1), np.float32)
-        if not examples.isEmpty():
+        if shards := examples.agg(F.max("shard") + 1).first()[0]:
             random = np.random.default_rng(self.seed)
             state[0, :-1, 1:] = random.normal(0, 0.02, (self.width, self.rank))
             for number in range(self.rounds):
-                state = self._round(examples, state, number)
+                state = self._round(examples, shards, state, number)
         return QualityModel(documents.sparkSession.sparkContext.broadcast(state[0]), metadata)
 
     def _examples(
@@ -136,7 +144,8 @@ class FactorizationMachine:
         known = labels.select("doc_id", "label").dropna()
         draw = F.xxhash64(F.lit(self.seed), "doc_id").alias("draw")
         means = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
-        picked = F.broadcast(means.orderBy(draw).limit(self.max_examples))
+        picked = sample_keys(materialize(means), "doc_id", self.max_examples, self.seed)
+        shards = max(self.shards, math.ceil(picked.count() / self.shard_examples))
         texts = documents.select("doc_id", "text", _tags(metadata).alias("tags"))
 
         def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,29 +158,29 @@ class FactorizationMachine:
                 )
 
         return (
-            texts.join(picked, "doc_id")
+            texts.join(broadcast_if_small(picked), "doc_id")
             .select(draw, "label", "text", "tags")
             .mapInArrow(describe, _EXAMPLES)
             .groupBy("draw")
             .agg(F.max(F.struct("label", "columns", "values")).alias("example"))
-            .select("draw", "example.*", F.pmod(F.hash("draw"), F.lit(self.shards)).alias("shard"))
+            .select("draw", "example.*", F.pmod(F.hash("draw"), F.lit(shards)).alias("shard"))
         )
 
-    def _round(self, examples: DataFrame, state: np.ndarray, number: int) -> np.ndarray:
+    def _round(self, examples: DataFrame, shards: int, state: np.ndarray, turn: int) -> np.ndarray:
         shared = examples.sparkSession.sparkContext.broadcast(state)
 
         def descend(shard: pa.Table) -> pa.Table:
-            reached = self._descend(shared.value.copy(), number, shard.sort_by("draw"))
+            reached = self._descend(shared.value.copy(), turn, shard.sort_by("draw"))
             return pa.table({"shard": shard["shard"][:1], "state": [reached.tobytes()]})
 
-        shards = examples.repartitionById(self.shards, "shard").groupBy("shard")
-        results = shards.applyInArrow(descend, "shard int, state binary")
+        dealt = examples.repartitionById(shards, "shard").groupBy("shard")
+        results = dealt.applyInArrow(descend, "shard int, state binary")
         states = [np.frombuffer(own, np.float32) for _, own in sorted(results.collect())]
         shared.destroy()
         return np.mean(states, axis=0).reshape(state.shape)
 
-    def _descend(self, state: np.ndarray, round_number: int, shard: pa.Table) -> np.ndarray:
-        """Take one round's steps on the next examples of a shard, which are in a seeded order."""
+    def _descend(self, state: np.ndarray, turn: int, shard: pa.Table) -> np.ndarray:
+        """Run one round's epochs over a shard, each in another seeded order."""
         labels = shard["label"].to_numpy()
         examples = SparseRows(
             pc.list_value_length(shard["columns"]).to_numpy(),
@@ -179,9 +188,10 @@ class FactorizationMachine:
             pc.list_flatten(shard["values"]).to_numpy(),
         )
         parameters, squares = state
-        batch_rows = min(self.batch_rows, len(labels))
-        for step in range(round_number * self.steps, (round_number + 1) * self.steps):
-            batch = (step * batch_rows + np.arange(batch_rows)) % len(labels)
+        random = np.random.default_rng([self.seed, turn])
+        steps = math.ceil(len(labels) / self.batch_rows)
+        epochs = (random.permutation(len(labels)) for _ in range(math.ceil(self.min_steps / steps)))
+        for batch in (batch for epoch in epochs for batch in np.array_split(epoch, steps)):
             used, gradient = loss_gradient(parameters, examples.take(batch), labels[batch])
             is_hashed = (used >= STATISTIC_COLUMNS) & (used < self.width)
             gradient += self.penalty * is_hashed[:, None] * parameters[used]
