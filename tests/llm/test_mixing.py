@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, write_corpus
-from tilltrip.llm.mixing import Mixture, fit_budget, repeating_weights, share_budget
+from tilltrip.llm.knapsack import fit_budget
+from tilltrip.llm.mixing import Mixture, repeating_weights, share_budget
 from tilltrip.llm.tables import read_corpus_table
 
 MIXTURE = Mixture(repeating_weights(5, 2, 1), cell_rows=20)
@@ -35,6 +37,40 @@ def test_comes_as_close_to_the_budget_as_any_selection(lengths, data):
     assert abs(quotas @ sizes - budget) == np.abs(totals - budget).min()
 
 
+def closest_total(sizes, counts, budget):
+    """The full knapsack: a bit for every total, and one document at a time."""
+    reached = 1
+    for size in np.repeat(sizes, counts).tolist():
+        reached |= reached << size
+    nearby = (budget + sign * gap for gap in range(budget + 1) for sign in (-1, 1))
+    return next(total for total in nearby if reached >> total & 1)
+
+
+@settings(deadline=None, database=None, max_examples=150)
+@given(
+    st.dictionaries(st.integers(500, 2_000), st.integers(1, 400), min_size=1, max_size=4),
+    st.floats(0, 1),
+    st.integers(0, 9),
+)
+def test_large_budgets_are_fitted_as_well_as_by_the_full_knapsack(lengths, share, seed):
+    sizes, counts = map(np.array, zip(*lengths.items()))
+    budget = int(sizes @ counts * share)
+    quotas = fit_budget(sizes, counts, budget, seed)
+    assert ((0 <= quotas) & (quotas <= counts)).all()
+    assert quotas @ sizes == closest_total(sizes, counts, budget)
+
+
+@pytest.mark.parametrize("budget", [60_000, 200_000, 200_200, 200_600, 700_699])
+def test_documents_are_given_back_where_only_another_mix_fits(budget):
+    sizes, counts = np.array([1_000, 1_001]), np.array([500, 500])
+    assert fit_budget(sizes, counts, budget) @ sizes == closest_total(sizes, counts, budget)
+
+
+def test_a_budget_that_no_selection_meets_is_settled_without_a_table_of_its_size():
+    sizes, counts = np.array([2_048, 4_096, 7]), np.array([10**9, 10**9, 1])
+    assert fit_budget(sizes, counts, 2_048 * 10**9 + 900) @ sizes == 2_048 * 10**9 + 7
+
+
 def test_a_huge_budget_is_met_exactly_and_keeps_the_lengths_in_proportion():
     sizes, counts = np.arange(1, 20_000), np.full(19_999, 1_000_000)
     budget = int(sizes @ counts) * 3 // 10 + 7
@@ -76,3 +112,19 @@ def test_a_quota_may_end_among_repeated_rows(spark):
     rows = [(n % 3, "two words") for n in range(60)] + [(9, None)]
     mixed = replace(MIXTURE, budget_share=1.5).apply(frame(spark, rows))
     assert sorted(Counter(row.doc_id for row in mixed.collect()).values()) == [1, 20, 30, 40]
+
+
+def test_copies_of_one_row_are_numbered_without_meeting_in_one_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copies = frame(session, [(1, "two words")] * 1_200, partitions=24)
+    mixed = replace(MIXTURE, budget_share=1.25).apply(copies)
+    sizes = [size for _, size in mixed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_500 and max(sizes) < 600
+
+
+def test_a_very_long_text_is_taken_whole_or_not_at_all(spark):
+    documents = frame(spark, [(0, "w " * 100_000), (1, "w w w"), (2, "w")])
+    for share, repeats in ((0.4, [0, 1, 1]), (0.6, [1, 0, 0])):
+        plan = replace(MIXTURE, budget_share=share).plan(documents)
+        assert [row.repeats for row in sorted(plan.collect())] == repeats

@@ -13,18 +13,15 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import cycle, islice
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltrip.llm.columns import word_count
+from tilltrip.llm.knapsack import fit_budget
 from tilltrip.session import broadcast_if_small, collect_at_most, materialize
 
 MAX_SOURCES = 500_000
-# The knapsack fits this much of a budget, or twice the longest document if that is more. Anything
-# above is first taken from all lengths in proportion, which also keeps their distribution.
-KNAPSACK_TOKENS = 1 << 16
 _TARGETS = "source struct<name: string>, source_size long, target double, epochs int, rest long"
 
 Weigh = Callable[[list[str | None]], Sequence[float]]
@@ -44,7 +41,9 @@ class Mixture:
     source's size; the excess goes to the others by weight. ``measure`` gives a text's tokens.
 
     A null source is a source of its own. Documents without tokens are repeated with their source
-    but never picked to fill a budget. Repeated rows are separate documents.
+    but never picked to fill a budget. Repeated rows are separate documents, and an empty table
+    gives no rows. A very long text is taken whole or not at all, so a source with little else can
+    miss its target by half that text.
     """
 
     weigh: Weigh
@@ -78,8 +77,7 @@ class Mixture:
 
         # Repeated rows share a draw, and a quota may end among them. Those alone are numbered.
         is_tied = (is_split & (turn == F.col("last.turn"))).eqNullSafe(True)
-        number = F.row_number().over(Window.partitionBy("source", "size").orderBy("draw"))
-        tied = _repeated(whole.where(is_tied), number <= F.col("last.picked"))
+        tied = _repeated(_numbered(whole.where(is_tied)), F.col("number") <= F.col("last.picked"))
         return _repeated(whole.where(~is_tied), is_picked).union(tied)
 
     def _sized(self, documents: DataFrame, *carried: Column) -> DataFrame:
@@ -153,6 +151,20 @@ def _cutoffs(planned: DataFrame) -> DataFrame:
     return turns.groupBy(*length).agg(last.alias("last"))
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Give the rows of each source and length a ``number`` from 1, one stored partition at a time.
+
+    However often a row is repeated, no task gets more of its copies than one partition held.
+    """
+    rows = materialize(rows.withColumn("part", F.spark_partition_id()))
+    length, piece = ["source", "size"], ["source", "size", "part"]
+    pieces = rows.groupBy(*piece).agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.partitionBy(*length).orderBy("part")) - F.col("rows")
+    offsets = broadcast_if_small(pieces.select(*piece, before.alias("before")))
+    in_piece = F.row_number().over(Window.partitionBy(*piece).orderBy(F.to_json("document")))
+    return rows.join(offsets, piece).withColumn("number", F.col("before") + in_piece)
+
+
 def _repeated(rows: DataFrame, is_picked: Column) -> DataFrame:
     """Each ``document`` once for every epoch, and once more if it is picked."""
     counted = rows.withColumn("repeats", F.col("epochs") + F.when(is_picked, 1).otherwise(0))
@@ -171,48 +183,3 @@ def share_budget(budget: Fraction, weights: Sequence[float], caps: Sequence[int]
         budget -= shares[number]
         open_weight -= weighted[number]
     return shares
-
-
-def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
-    """How many of the ``counts`` documents of each size to take, to come closest to ``budget``."""
-    quotas = np.zeros(len(sizes), np.int64)
-    order = np.random.default_rng(seed).permutation(np.flatnonzero(sizes))
-    total = int(sizes @ counts)
-    bulk = max(budget - max(KNAPSACK_TOKENS, 2 * int(sizes.max())), 0)
-    seen = taken = 0
-    for number, size, count in zip(order, sizes[order].tolist(), counts[order].tolist()):
-        seen += size * count
-        quotas[number] = min((seen * bulk // total - taken) // size, count)
-        taken += size * int(quotas[number])
-    quotas[order] += _bounded_knapsack(sizes[order], (counts - quotas)[order], budget - taken)
-    return quotas
-
-
-def _bounded_knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """The multiplicities whose total is nearest to ``budget``; the lower total wins a tie.
-
-    Each count is split into bundles of 1, 2, 4, ... documents, from which any number can be made.
-    """
-    bundles = []
-    for number, count in enumerate(counts.tolist()):
-        powers = (1 << bit for bit in range(count.bit_length()))
-        bundles.extend((number, min(power, count - power + 1)) for power in powers)
-
-    reached = np.zeros(2 * budget + 1, bool)
-    reached[0] = True
-    last_bundle = np.zeros(len(reached), np.int32)
-    for index, (number, documents) in enumerate(bundles):
-        if reached[budget]:
-            break
-        weight = sizes[number] * documents
-        new = np.flatnonzero(reached[:-weight] & ~reached[weight:]) + weight
-        reached[new], last_bundle[new] = True, index
-
-    totals = np.flatnonzero(reached)
-    total = totals[np.abs(totals - budget).argmin()]
-    taken = np.zeros(len(sizes), np.int64)
-    while total:
-        number, documents = bundles[last_bundle[total]]
-        taken[number] += documents
-        total -= sizes[number] * documents
-    return taken
