@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import SYLLABLES, frame, prose
 from tilltrip.llm import language
 from tilltrip.llm.language import LanguageModel, keep_identified
+from tilltrip.llm.tables import read_corpus_table
 
 LANGUAGES = sorted(SYLLABLES)
 
@@ -37,7 +38,7 @@ def test_posterior_is_that_of_naive_bayes(spark, monkeypatch, stretch):
     seen = counts[0] + counts[1]
     model = LanguageModel.fit(frame(spark, [(0, *example) for example in examples], partitions=1))
     texts = ["ab", "cab b", "zzz", "b"] * 3
-    for text, (lang, score) in zip(texts, predictions(spark, model, texts)):
+    for text, (lang, score, _) in zip(texts, predictions(spark, model, texts)):
         evidence = np.log([2 / 3, 1 / 3])
         for gram in filter(seen.get, ngrams(text).elements()):
             chances = [(own[gram] + 0.1) / (own.total() + 0.1 * len(seen)) for own in counts]
@@ -49,13 +50,13 @@ def test_posterior_is_that_of_naive_bayes(spark, monkeypatch, stretch):
 def test_identifies_unseen_texts_from_all_their_characters(spark, model):
     texts = [prose(-n, 4, LANGUAGES[n % 3]).upper() for n in range(30)]
     mixed = prose(1, 2_000, "north") + " " + prose(2, 60_000, "south")
-    found = [lang for lang, _ in predictions(spark, model, [*texts, mixed])]
+    found = [lang for lang, *_ in predictions(spark, model, [*texts, mixed])]
     assert model.languages == LANGUAGES
     assert found == [*LANGUAGES * 10, "south"]
 
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
-    assert predictions(spark, model, [None, "", " 12 -- ½ _", "́"]) == [("und", 0.0)] * 4
+    assert predictions(spark, model, [None, "", " 12 -- ½ _", "́"]) == [("und", 0.0, 0.0)] * 4
 
 
 def test_filter_drops_texts_without_letters_or_in_an_unknown_script(spark, model):
@@ -65,6 +66,24 @@ def test_filter_drops_texts_without_letters_or_in_an_unknown_script(spark, model
     assert sorted(row.doc_id for row in keep_identified(documents, untaught).collect()) == [1, 4]
 
 
+def test_filter_drops_unlearned_languages_however_sure_the_posterior(spark, medium_dir):
+    foreign = [
+        "Kesällä yöt ovat valoisia, ja järvien rannoilla vietetään pitkiä iltoja ystävien kanssa.",
+        "Летом ночи светлые, и друзья проводят долгие вечера на берегу озера.",
+        "Wakati wa kiangazi usiku huwa na mwanga, na marafiki hukaa kando ya ziwa jioni.",
+        "qzxv kjwp mfgy tbvq xkcd wplz hjqn vbxm rtzk fgwq pxlj dkvz",
+    ]
+    documents = read_corpus_table(spark, medium_dir, "documents")
+    model = LanguageModel.fit(documents)
+    assert min(score for _, score, _ in predictions(spark, model, foreign)) > 0.5
+    assert keep_identified(frame(spark, enumerate(foreign)), model).isEmpty()
+
+    good = read_corpus_table(spark, medium_dir, "labels").where("quality = 1")
+    clean = documents.join(good, "doc_id", "semi")
+    kept = keep_identified(clean, model)
+    assert (kept.dtypes, kept.count()) == (clean.dtypes, clean.count())
+
+
 def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
     texts = [None, "ka la", *(prose(n, 1, LANGUAGES[n % 3]) for n in range(9))]
     model.save(spark, f"{tmp_path}/model")

@@ -2,6 +2,10 @@
 
 Every task counts the n-grams of its texts per language, and Spark adds the counts up. The matrix of
 log-probabilities has a fixed size. It is broadcast, so texts are scored where they lie.
+
+The posterior only says which learned language is least unlikely, and is close to 1 for any long
+text. So a text is also held against the language's own: its n-grams must not be much more
+surprising than theirs, where one that was never seen is as surprising as can be.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltrip.llm.batches import run_sums, text_slices
+from tilltrip.llm.columns import evaluated_once
 from tilltrip.session import collect_at_most, materialize
 from tilltrip.tasks import as_lists
 
@@ -29,6 +34,9 @@ BUCKETS = 1 << BUCKET_BITS
 # The broadcast matrix takes half a megabyte per language.
 MAX_LANGUAGES = 512
 
+# A text's mean surprise may exceed its language's by this many standard errors through chance.
+_CHANCE_ERRORS = 3
+_GUESS = "lang string, score double, strangeness double"
 _SLICE_BYTES = 1 << 17
 # A text of any length is counted this many characters at a time.
 _STRETCH_LENGTH = 1 << 18
@@ -39,17 +47,23 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages in sorted order, their log-priors, and log-probabilities by bucket and language."""
+    """Languages in sorted order, their log-priors, and log-probabilities by bucket and language.
+
+    ``surprises`` has a row for each language: the negative log-probability of an unseen n-gram, and
+    its mean and standard deviation over the n-grams of new texts in that language.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: Broadcast
+    surprises: np.ndarray
 
     @classmethod
     def fit(cls, examples: DataFrame, smoothing: float = 0.1) -> LanguageModel:
         """Learn from the ``text`` and ``lang`` of all examples.
 
         Rows without a language or without a letter teach nothing; repeated rows count each time.
+        An empty table gives a model without languages.
         """
         known = examples.select("text", "lang").dropna()
         collect_at_most(examples.select("lang").dropna().distinct(), MAX_LANGUAGES, "languages")
@@ -69,7 +83,8 @@ class LanguageModel:
         matrix = np.zeros(ngrams.shape, np.float32)
         matrix[seen] = np.log(smoothed / smoothed.sum(axis=0))
         shared = examples.sparkSession.sparkContext.broadcast(matrix)
-        return cls(languages, np.log(texts / texts.sum()), shared)
+        surprises = _surprises(ngrams[seen], smoothing)
+        return cls(languages, np.log(texts / texts.sum()), shared, surprises)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to the new folder ``path``, as a Parquet row for each language."""
@@ -77,6 +92,7 @@ class LanguageModel:
             "lang": pa.array(self.languages, pa.string()),
             "log_prior": self.log_priors,
             "log_probabilities": as_lists(self.log_probabilities.value.T),
+            "surprises": as_lists(self.surprises),
         }
         spark.createDataFrame(pa.table(columns)).write.parquet(path)
 
@@ -86,16 +102,19 @@ class LanguageModel:
         saved = spark.read.parquet(path).toArrow().sort_by("lang")
         matrix = pc.list_flatten(saved["log_probabilities"]).to_numpy().reshape(-1, BUCKETS)
         shared = spark.sparkContext.broadcast(np.ascontiguousarray(matrix.T))
-        return cls(saved["lang"].to_pylist(), saved["log_prior"].to_numpy(), shared)
+        surprises = pc.list_flatten(saved["surprises"]).to_numpy().reshape(-1, 3)
+        return cls(saved["lang"].to_pylist(), saved["log_prior"].to_numpy(), shared, surprises)
 
     def predict(self, text: Column) -> Column:
-        """A struct of the likeliest ``lang`` of each whole text and its posterior ``score``.
+        """A struct of each text's likeliest ``lang``, its posterior ``score``, and ``strangeness``.
 
-        Ties go to the first language. A null text, a text without a letter, and any text when
-        nothing was learned are ``und`` with score 0.
+        Strangeness is how many nats more surprising the text's n-grams are, on average, than chance
+        explains for a text of its length in that language. Ties go to the first language. A null
+        text, a text without a letter, and any text when nothing was learned are ``und`` with both
+        figures 0. A very long text is read whole, a stretch of bounded length at a time.
         """
 
-        @F.arrow_udf("lang string, score double")
+        @F.arrow_udf(_GUESS)
         def identify_language(texts: pa.Array) -> pa.Array:
             slices = text_slices(texts, _SLICE_BYTES)
             return pa.concat_arrays([self._identify(texts[rows]) for rows in slices])
@@ -103,30 +122,52 @@ class LanguageModel:
         return identify_language(text)
 
     def _identify(self, texts: pa.Array) -> pa.StructArray:
-        best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        best, figures = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
         if self.languages:
             ngrams = _NgramCounts.of(texts)
             terms = self.log_probabilities.value.take(ngrams.buckets, 0) * ngrams.counts[:, None]
+            likelihoods = run_sums(terms, ngrams.row_lengths)
             # The n-grams of every length cover the same characters, which should count once.
-            evidence = run_sums(terms, ngrams.row_lengths) / LONGEST_NGRAM + self.log_priors
+            evidence = likelihoods / LONGEST_NGRAM + self.log_priors
             posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-            best = np.where(ngrams.has_letter, evidence.argmax(axis=1), best)
-            scores = np.where(ngrams.has_letter, posterior, scores)
+            likeliest = evidence.argmax(axis=1)
+
+            sizes = np.maximum(run_sums(ngrams.counts, ngrams.row_lengths), 1)
+            unseen = run_sums(ngrams.counts * (terms[:, 0] == 0), ngrams.row_lengths)
+            of_unseen, usual, spread = self.surprises[likeliest].T
+            surprise = (unseen * of_unseen - likelihoods[np.arange(len(texts)), likeliest]) / sizes
+            explained = usual + _CHANCE_ERRORS * spread * np.sqrt(LONGEST_NGRAM / sizes)
+            best = np.where(ngrams.has_letter, likeliest, best)
+            figures = ngrams.has_letter * np.array([posterior, np.maximum(surprise - explained, 0)])
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
+        return pa.StructArray.from_arrays([names, *figures], ["lang", "score", "strangeness"])
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, max_strangeness: float = 2.0
 ) -> DataFrame:
-    """Drop the rows whose ``text`` has no letter, or no language that reaches ``min_score``.
+    """Keep the rows whose ``text`` is in a language that the model has learned.
 
-    A model that has learned nothing cannot judge, and drops only the texts without a letter.
+    A text goes if it is null or has no letter, if no language reaches ``min_score``, or if it is
+    stranger to its likeliest one than ``max_strangeness``, as other languages and random letters
+    are. A model that has learned nothing cannot judge, and drops only the texts without a letter.
     """
     if not model.languages:
         return documents.where(documents["text"].rlike(r"\p{L}"))
-    score = model.predict(documents["text"])["score"]
-    return documents.where((score > 0) & (score >= min_score))
+    guess = evaluated_once(model.predict(documents["text"])).alias("guess")
+    judged = documents.select(F.struct("*").alias("document"), guess)
+    score, is_familiar = F.col("guess.score"), F.col("guess.strangeness") <= max_strangeness
+    return judged.where((score > 0) & (score >= min_score) & is_familiar).select("document.*")
+
+
+def _surprises(counts: np.ndarray, smoothing: float) -> np.ndarray:
+    """Each counted n-gram stands in for a new one, and so is judged without its own occurrence."""
+    sizes = counts.sum(axis=0)
+    smoothed_sizes = sizes + smoothing * len(counts)
+    each = np.log(smoothed_sizes / (np.maximum(counts - 1, 0) + smoothing))
+    usual = (counts * each).sum(axis=0) / sizes
+    spread = np.sqrt((counts * (each - usual) ** 2).sum(axis=0) / sizes)
+    return np.column_stack([np.log(smoothed_sizes / smoothing), usual, spread])
 
 
 @dataclass(frozen=True)
