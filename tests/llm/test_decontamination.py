@@ -2,28 +2,37 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from tests.compare import same_rows
-from tests.llm.corpus import assert_no_python, edited, frame, prose
+from tests.llm.corpus import edited, frame, prose
+from tilltrip.llm import decontamination
 from tilltrip.llm.decontamination import Decontaminator
 from tilltrip.llm.simhash import bit_mask, simhash
 
 INSTRUCTION = "choose the best answer to the following question"
 ITEMS = [prose(n, 12 + 9 * n) for n in range(6)]
 ITEMS += [f"{INSTRUCTION} {prose(n, 9)}" for n in (7, 8, 9)]
+ITEMS += [" ".join([prose(10, 4)] * 9), f"{INSTRUCTION} " * 3 + prose(11, 6)]
+QUESTION = "如果一列火车每小时行驶六十公里，那么它从北京到上海一共需要多少个小时才能到达终点站？"
+ITEMS += ["Who wrote Don Quixote?", prose(12, 3), QUESTION]
 
 
-def shingles(words):
-    return Counter(zip(*(words[shift:] for shift in range(5))))
+def split(text):
+    return re.findall(r"[一-鿿]|[^\W一-鿿]+", text.lower())
+
+
+def shingles(words, item):
+    return Counter(zip(*(words[shift:] for shift in range(min(len(item), 5)))))
 
 
 def brute_force(texts):
-    items = [item.split() for item in ITEMS]
-    holders = Counter(shingle for item in items for shingle in shingles(item))
+    items = [split(item) for item in ITEMS]
+    holders = Counter(shingle for item in items for shingle in shingles(item, item))
 
     def similarity(own, other):
         def weight(counts):
@@ -31,10 +40,11 @@ def brute_force(texts):
 
         return round(weight(own & other) / weight(own | other), 9)
 
-    for doc_id, words in enumerate(map(str.split, texts)):
+    for doc_id, words in enumerate(map(split, texts)):
         for item_id, item in enumerate(items):
-            starts, own = range(max(len(words) - len(item), 0) + 1), shingles(item)
-            similarities = [similarity(own, shingles(words[n : n + len(item)])) for n in starts]
+            starts, own = range(max(len(words) - len(item), 0) + 1), shingles(item, item)
+            windows = (words[n : n + len(item)] for n in starts)
+            similarities = [similarity(own, shingles(window, item)) for window in windows]
             if max(similarities) >= 0.75:
                 yield doc_id, item_id, max(similarities), int(np.argmax(similarities))
 
@@ -48,19 +58,35 @@ def test_simhash_is_the_majority_of_each_bit(spark):
         assert fingerprint == bit_mask(n for n in range(64) if 2 * (own >> n & 1).sum() > len(own))
 
 
-def test_finds_the_best_window_of_every_item_that_is_similar_enough(spark):
+@pytest.mark.parametrize("broadcast_rows", [20, 500_000])
+def test_finds_the_best_window_of_every_item_that_is_similar_enough(
+    spark, monkeypatch, native_only, broadcast_rows
+):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", broadcast_rows)
     rng, texts = random.Random(0), [prose(99, 200), INSTRUCTION, " ".join(ITEMS[:3])]
     for n, item in enumerate(ITEMS * 8):
         words = edited(item, *rng.sample(range(60), n % 3)).split()
         passage = words[rng.randint(0, 2) : len(words) - rng.randint(0, 2)]
         texts.append(" ".join([prose(n + 100, n % 4 * 9), *passage, prose(n, n % 5, "east")]))
+    texts += [f"{prose(1, 5)} {' '.join(ITEMS[-3:])}", QUESTION.replace("如", "若"), QUESTION[9:]]
     found = Decontaminator().matches(
         frame(spark, enumerate(texts)), frame(spark, enumerate(ITEMS), "benchmark")
     )
     expected = list(brute_force(texts))
     assert 20 < len(expected) < len(texts) - 10
+    assert {item_id for _, item_id, _, _ in expected} == {*range(len(ITEMS))}
     same_rows(found.select("row.doc_id", "item_id", "similarity", "start_word"), expected)
-    assert_no_python(found)
+    native_only(found)
+
+
+def test_short_and_unspaced_items_are_found_and_tiny_ones_only_on_their_own(spark):
+    items = ["Who wrote Don Quixote?", QUESTION, "กรุงเทพอยู่ในประเทศใด", "Yes", "New York"]
+    texts = ["Quiz: who wrote 'Don Quixote'? Cervantes.", f"第3题{QUESTION}请回答", f"ถาม{items[2]}ตอบ"]
+    texts += ["YES!", "new york", "Yes, in New York", "Who wrote it?", "从北京到上海的火车"]
+    found = Decontaminator().matches(
+        frame(spark, enumerate(texts)), frame(spark, enumerate(items), "benchmark")
+    )
+    same_rows(found.select("row.doc_id", "item_id", "similarity"), [(n, n, 1.0) for n in range(5)])
 
 
 @pytest.mark.parametrize(("radius", "blocks"), [(17, 6), (3, 4), (9, 4)])
@@ -81,7 +107,7 @@ def test_case_punctuation_and_odd_rows(spark):
     late = prose(50, 40_000) + "\n" + ITEMS[0]
     rows = [(1, shouted), (1, shouted), (1, "clean"), (None, ITEMS[0])]
     rows += [(2, None), (3, ""), (4, late)]
-    items = [(8, ITEMS[0]), (5, ITEMS[0]), (None, ITEMS[1]), (6, None), (7, "clean")]
+    items = [(8, ITEMS[0]), (5, ITEMS[0]), (None, ITEMS[1]), (6, None), (7, "?")]
     documents, benchmark = frame(spark, rows), frame(spark, items, "benchmark")
     clean = [(doc_id, False, 0, None, None, None) for doc_id in (1, 2, 3)]
     leaks = [(1, True, 1, None, 1.0, 0)] * 2

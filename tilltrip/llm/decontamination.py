@@ -16,40 +16,43 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilltrip.functions.arrays import literal_array
+from tilltrip.functions.arrays import array_total, literal_array
 from tilltrip.llm.columns import evaluated_once, row_key
 from tilltrip.llm.joins import broadcast_if_light
-from tilltrip.llm.simhash import (
-    bit_mask,
-    block_bits,
-    hamming_distance,
-    hashed,
-    normal_words,
-    simhash,
-)
-from tilltrip.session import broadcast_if_small, materialize
+from tilltrip.llm.simhash import bit_mask, block_bits, hamming_distance, hashed, simhash
+from tilltrip.session import MAX_BROADCAST_ROWS, broadcast_if_small, materialize
 
+# The scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and Han.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\uFF66-\uFF9F"
+    r"\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}"
+)
+# Naming a to z first spares most characters the other tests.
+_WORD = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{M}}\p{{N}}]"
 # Sums of weights are rounded to this many places, so their order cannot decide a close case.
 _PLACES = 9
-# A set of this many shingles takes about 150 MB, and spares a shuffle of every word of the corpus.
-_MAX_BROADCAST_SHINGLES = 4_000_000
 
 
 @dataclass(frozen=True)
 class Decontaminator:
     """Matches documents (``doc_id``, ``text``) with benchmark items (``item_id``, ``text``).
 
-    Case and punctuation are ignored. Shingles have ``width`` words and count as often as they
-    occur. One that several items share, such as a common instruction, weighs less. A window matches
-    an item if their fingerprints differ in at most ``radius`` bits and their similarity reaches
-    ``threshold``. A text that is shorter than an item is its own window.
+    Case and punctuation are ignored, and in scripts without spaces every character is a word.
+    Shingles have ``width`` words, or all of a shorter item's, and count as often as they occur. One
+    that several items share, such as a common instruction, weighs less. A window matches an item if
+    their fingerprints differ in at most ``radius`` bits and their similarity reaches ``threshold``.
+    A text that is shorter than an item is its own window. An item of fewer than ``min_words``, such
+    as "Yes", turns up by chance, and so matches only a text that says nothing else.
 
-    Null texts, and texts and items of fewer than ``width`` words, match nothing. Items with the
-    same words count once, under their smallest id. Repeated documents all get the same result.
+    Null texts, and texts and items without words, match nothing. Items with the same words count
+    once, under their smallest id. Repeated documents all get the same result. Without documents
+    there are no rows, and without items all are clean. A very long text is searched whole, in time
+    and memory that grow in proportion.
     """
 
     threshold: float = 0.75
     width: int = 5
+    min_words: int = 3
     radius: int = 17
     blocks: int = 6
 
@@ -84,25 +87,20 @@ class Decontaminator:
         """Each ``row`` and ``item_id`` with the best window's ``similarity`` and ``start_word``."""
         items = materialize(self._items(benchmark))
         weighted = materialize(self._weighted_shingles(items))
-        known = broadcast_if_small(weighted.select("shingle").distinct(), _MAX_BROADCAST_SHINGLES)
-        candidates = self._candidates(self._windows(documents, items, known), items)
-
-        window = ["row", "start", "item"]
-        counted = self._shingles(candidates.dropDuplicates(window), *window)
-        counted = counted.groupBy(*window, "shingle").count()
-        joined = counted.join(broadcast_if_small(weighted), ["item", "shingle"], "left")
-        shared = F.col("weight") * F.least("count", "item_count")
-        sums = joined.groupBy(*window).agg(
-            F.sum(shared).alias("shared"),
-            F.sum(F.coalesce("weight", F.lit(1.0)) * F.col("count")).alias("window_weight"),
+        candidates = self._candidates(self._windows(documents, items, weighted), items)
+
+        by_weight = weighted.groupBy("item", "weight").agg(
+            F.collect_list("shingle").alias("shingles"),
+            F.flatten(F.collect_list(_repeats("shingle", F.col("count")))).alias("repeats"),
         )
-        totals = weighted.groupBy("item").agg(F.expr("sum(weight * item_count) AS item_weight"))
-        union = F.col("window_weight") + F.col("item_weight") - F.col("shared")
-        scored = sums.join(broadcast_if_small(totals), "item").withColumn(
-            "similarity", F.round(F.col("shared") / union, _PLACES)
+        described = by_weight.groupBy("item").agg(
+            F.collect_list(F.struct("weight", "shingles", "repeats")).alias("classes"),
+            F.sum(F.size("shingles") + F.size("repeats")).alias("shingle_count"),
         )
+        paired = candidates.join(broadcast_if_light(described, 8 * F.col("shingle_count")), "item")
         return (
-            scored.where(F.col("similarity") >= self.threshold)
+            self._with_similarity(paired)
+            .where(F.col("similarity") >= self.threshold)
             .groupBy("row", "item")
             .agg(
                 F.max("similarity").alias("similarity"),
@@ -111,44 +109,82 @@ class Decontaminator:
             .select("row", "item.item_id", "similarity", "start_word")
         )
 
+    def _with_similarity(self, paired: DataFrame) -> DataFrame:
+        """Compare, within its row, each window with its item's ``classes`` of equal weight."""
+        width = self._width()
+        own = F.transform(_positions(width), lambda position: self._shingle(position, width))
+        paired = paired.withColumn("own", evaluated_once(F.sort_array(own)))
+        again = F.filter("own", lambda shingle, number: shingle == F.get("own", number - 1))
+        paired = paired.withColumn("again", evaluated_once(again))
+
+        def repeats_of(shingle: Column) -> Column:
+            count = F.size("again") - F.size(F.array_remove("again", shingle)) + 1
+            return _repeats(shingle, count)
+
+        own_repeats = F.flatten(F.transform(F.array_distinct("again"), repeats_of))
+
+        def overlap(kind: Column) -> Column:
+            first = F.size(F.array_intersect(kind["shingles"], "own"))
+            shared = first + F.size(F.array_intersect(kind["repeats"], own_repeats))
+            later = F.size(F.filter("again", lambda own: F.array_contains(kind["shingles"], own)))
+            missing = F.size(kind["shingles"]) + F.size(kind["repeats"]) - shared
+            # The union starts from the window's shingles at weight 1, which is right for the rest.
+            correction = kind["weight"] * missing - (1 - kind["weight"]) * (first + later)
+            return F.struct((kind["weight"] * shared).alias("shared"), correction.alias("union"))
+
+        paired = paired.withColumn("overlaps", evaluated_once(F.transform("classes", overlap)))
+        shared, union = (array_total(F.col("overlaps")[n], "double") for n in ("shared", "union"))
+        return paired.withColumn("similarity", F.round(shared / (F.size("own") + union), _PLACES))
+
     def _items(self, benchmark: DataFrame) -> DataFrame:
         """The distinct items, with their word ``hashes``, ``size`` in words and ``fingerprint``."""
         words = benchmark.select("item_id", _word_hashes())
         distinct = words.groupBy("hashes").agg(F.min("item_id").alias("item_id"))
-        return distinct.where(F.size("hashes") >= self.width).select(
+        return distinct.where(F.size("hashes") > 0).select(
             F.struct("item_id", F.xxhash64("hashes").alias("text_hash")).alias("item"),
             "hashes",
             F.size("hashes").alias("size"),
             simhash("hashes").alias("fingerprint"),
         )
 
+    def _width(self) -> Column:
+        """The words in a shingle of an item of this ``size``."""
+        return F.least("size", F.lit(self.width))
+
+    def _shingle(self, position: Column, width: Column) -> Column:
+        words = (F.when(width > n, F.col("hashes")[position + n]) for n in range(self.width))
+        return F.xxhash64(*words)
+
     def _shingles(self, rows: DataFrame, *kept: str) -> DataFrame:
-        """Every ``shingle`` of the arrays in ``hashes``, with its ``position``."""
-        last = F.size("hashes") - self.width
-        positions = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("position")
-        words = (F.col("hashes")[F.col("position") + shift] for shift in range(self.width))
-        placed = rows.select(*kept, "hashes", positions)
-        return placed.select(*kept, "position", F.xxhash64(*words).alias("shingle"))
+        """Every ``shingle`` of ``width`` words in ``hashes``, with its ``position``."""
+        placed = rows.withColumn("position", F.explode(_positions(F.col("width"))))
+        shingle = self._shingle(F.col("position"), F.col("width"))
+        return placed.select(*kept, "position", shingle.alias("shingle"))
 
     def _weighted_shingles(self, items: DataFrame) -> DataFrame:
-        counted = self._shingles(items, "item").groupBy("item", "shingle")
-        counted = counted.agg(F.count("*").alias("item_count"))
+        shingles = self._shingles(items.withColumn("width", self._width()), "item")
+        counted = shingles.groupBy("item", "shingle").count()
         weights = counted.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight"))
         return counted.join(weights, "shingle")
 
     def _needed_hits(self, words: Column) -> Column:
         """How many of its shingles a window of so many words must share to reach the threshold."""
-        return F.ceil((words - self.width + 1) * (self.threshold - 10.0**-_PLACES)).cast("int")
+        return F.ceil((words - F.col("width") + 1) * (self.threshold - 10.0**-_PLACES)).cast("int")
 
-    def _hits(self, texts: DataFrame, known: DataFrame, least_size: int) -> DataFrame:
-        """The positions of known shingles, as ``hits``, in each ``row`` that has enough of them."""
+    def _hits(self, texts: DataFrame, known: DataFrame, sizes: list[int]) -> DataFrame:
+        """Each ``row`` and ``width`` with enough known shingles, whose positions are ``hits``."""
+        least_sizes = {min(size, self.width): size for size in reversed(sizes)}
+        widths = ({"width": width, "size": size} for width, size in least_sizes.items())
         sized = texts.select("row", _word_hashes()).withColumn("words", F.size("hashes"))
+        sized = sized.select("*", F.inline(literal_array(widths, "struct<width: int, size: int>")))
+        only_alone = F.col("width") < min(self.min_words, self.width)
+        sized = sized.where(~only_alone | (F.col("words") == F.col("width")))
+        sized = sized.withColumn("needed", self._needed_hits(F.least("words", "size")))
         return (
-            self._shingles(sized, "row", "words")
-            .join(known, "shingle", "semi")
-            .groupBy("row", "words")
+            _among(self._shingles(sized, "row", "width", "needed"), known)
+            .groupBy("row", "width", "needed")
             .agg(F.sort_array(F.collect_set("position")).alias("hits"))
-            .where(F.size("hits") >= self._needed_hits(F.least("words", F.lit(least_size))))
+            .where(F.size("hits") >= F.col("needed"))
         )
 
     def _windows(self, documents: DataFrame, items: DataFrame, known: DataFrame) -> DataFrame:
@@ -156,10 +192,12 @@ class Decontaminator:
         # N distinct sizes take a benchmark of N * N / 2 words, so their list is short.
         sizes = sorted(row.size for row in items.select("size").distinct().collect())
         texts = documents.select(evaluated_once(row_key(documents)).alias("row"), "text")
-        hits = self._hits(texts, known, min(sizes, default=self.width))
+        hits = self._hits(texts, known, sizes)
         suspects = texts.join(broadcast_if_light(hits, 4 * F.size("hits")), "row")
-        sized = suspects.select("row", "hits", _word_hashes())
+        sized = suspects.select("row", "width", "hits", _word_hashes())
         sized = sized.withColumn("size", F.explode(literal_array(sizes, "int")))
+        may_match = (F.col("size") >= self.min_words) | (F.col("size") == F.size("hashes"))
+        sized = sized.where((self._width() == F.col("width")) & may_match)
         words = F.least("size", F.size("hashes"))
 
         # Each window is made once, from the first hit in it: it starts after the hit before,
@@ -167,7 +205,7 @@ class Decontaminator:
         hit = sized.select("*", F.posexplode("hits").alias("number", "hit"))
         previous = F.coalesce(F.get("hits", F.col("number") - 1), F.lit(-1))
         reached = F.get("hits", F.col("number") + self._needed_hits(words) - 1)
-        first = F.greatest(previous + 1, reached + self.width - words)
+        first = F.greatest(previous + 1, reached + F.col("width") - words)
         last = F.least("hit", F.size("hashes") - words)
         starts = F.when(reached.isNotNull() & (first <= last), F.sequence(first, last))
         return hit.withColumn("start", F.explode(starts)).select(
@@ -210,8 +248,37 @@ class Decontaminator:
         )
         is_close = hamming_distance(F.col("fingerprint"), F.col("target")) <= self.radius
         once = met.where(is_close & (F.col("block") == F.coalesce(*close_blocks)))
-        return once.select("row", "start", "item", "hashes")
+        return once.select("row", "start", "item", "size", "hashes")
 
 
 def _word_hashes() -> Column:
-    return evaluated_once(hashed(normal_words(F.col("text")))).alias("hashes")
+    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
+    return evaluated_once(hashed(words)).alias("hashes")
+
+
+def _positions(width: Column) -> Column:
+    """Where a shingle of ``width`` words can start in ``hashes``; null if nowhere."""
+    last = F.size("hashes") - width
+    return F.when(last >= 0, F.sequence(F.lit(0), last))
+
+
+def _repeats(shingle: Column | str, count: Column) -> Column:
+    """A hash of its own for each occurrence of a shingle but the first, so that sets can count."""
+    later = F.array_repeat(shingle, count.cast("int") - 1)
+    return F.transform(later, lambda own, number: F.xxhash64(own, number))
+
+
+def _among(shingles: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose ``shingle`` is also one of ``known``.
+
+    If those are too many to broadcast, a Bloom filter of a bounded size first stops most of the
+    other rows, so that not every word of the corpus is shuffled.
+    """
+    known = materialize(known.select("shingle").distinct())
+    if known.count() <= MAX_BROADCAST_ROWS:
+        return shingles.join(F.broadcast(known), "shingle", "semi")
+    slot = F.pmod("shingle", F.lit(MAX_BROADCAST_ROWS))
+    bits = F.expr("shiftleft(1L, int(shingle >> 58)) | shiftleft(1L, int(shingle >> 52))")
+    bloom = known.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("filled"))
+    passes = (slot == F.col("slot")) & (bits.bitwiseAND(F.col("filled")) == bits)
+    return shingles.join(F.broadcast(bloom), passes, "semi").join(known, "shingle", "semi")
