@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import same_rows
 from tests.llm.corpus import frame
+from tilltrip.llm import search as search_module
 from tilltrip.llm.search import quantize, threshold_search, top_inner_products
 
 
@@ -50,6 +51,31 @@ def test_blocks_of_rows_and_of_queries_merge_to_the_exact_result(spark):
     same_rows(found, brute_force(queries, rows, 5))
 
 
+def test_a_floor_from_other_blocks_ends_the_search_sooner():
+    matrix, ids = np.random.default_rng(0).integers(-999, 999, (5_000, 3)), np.arange(5_000)
+    scores, found, scored = threshold_search(matrix[:50], ids[:50], matrix, ids, 200)
+    floors = scores[:, 1]
+    own_scores, own_found, fewer = threshold_search(matrix[:50], ids[:50], matrix, ids, 200, floors)
+    reached = scores >= floors[:, None]
+    assert ((own_scores >= floors[:, None]) == reached).all()
+    assert (own_found == found)[reached].all() and fewer.sum() < scored.sum() * 0.8
+
+
+def test_blocks_of_short_vectors_are_skipped_and_the_result_stays_exact(spark, monkeypatch):
+    rng, visits, choose = np.random.default_rng(2), [], search_module._visits
+    matrix = rng.normal(size=(1_000, 8)) * rng.lognormal(4, 1, (1_000, 1))
+    rows = list(enumerate(matrix.astype(int).tolist()))
+
+    def counted(*arguments):
+        chosen = choose(*arguments)
+        visits.append(chosen.count())
+        return chosen
+
+    monkeypatch.setattr(search_module, "_visits", counted)
+    same_rows(search(spark, rows[::50], rows, 5, block_rows=20), brute_force(rows[::50], rows, 5))
+    assert visits[0] == 20 < sum(visits) < 20 * 50 / 5
+
+
 def test_scores_beyond_the_precision_of_doubles_are_exact_and_few_rows_all_come(spark):
     rows = [(0, [2**30 + 1, 1]), (1, [2**30 + 1, 1]), (2, [2**30 + 1, 2])]
     same_rows(search(spark, rows[:1], rows, 5), brute_force(rows[:1], rows, 5))

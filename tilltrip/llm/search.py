@@ -1,8 +1,9 @@
 """Exact top-k inner-product search with the threshold algorithm of Fagin, Lotem and Naor (2001).
 
-Candidates and queries are dealt into blocks of a bounded size, and every block of queries meets
-every block of candidates. There the candidates are sorted by each dimension, and the lists are read
-from both ends until no unseen row can beat a query's k-th score. Spark merges the blocks' results.
+Candidates are cut into blocks of a bounded size, the longest vectors first. In a block they are
+sorted by each dimension, and the lists are read from both ends until no unseen row can beat a
+query's k-th score. The blocks are searched in growing waves, and each wave starts from the k-th
+scores of those before. A query is not even sent to a block whose vectors are too short to reach it.
 """
 
 from __future__ import annotations
@@ -13,13 +14,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilltrip.functions.arrays import array_total
 from tilltrip.llm.columns import is_finite_vector
-from tilltrip.session import materialize
+from tilltrip.llm.joins import broadcast_if_light
+from tilltrip.operators.ordering import with_position
+from tilltrip.session import broadcast_if_small, materialize
 
 _RESULT = pa.schema([(name, pa.int64()) for name in ("query", "query_id", "vec_id", "score")])
 _NO_SCORE = np.iinfo(np.int64).min
 _HIGHEST_SCORE = np.iinfo(np.int64).max
 _ROWS_PER_STEP = 1024
+_WAVE_GROWTH = 8
+# Lengths are doubles, and are raised by this factor so that rounding never lowers a bound.
+_ROUNDED_UP = 1 + 1e-9
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -40,43 +47,77 @@ def top_inner_products(
     Both inputs have a ``vec_id`` and an integer ``vector``; rows where either is null take no part.
     Ties go to the smaller id, and rows with the query's own id are skipped. Repeated rows count
     each time. Shorter vectors are padded with zeros, and scores saturate at the range of a long.
+    Without queries or without candidates there are no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    columns = [F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")]
-    numbered = [*columns, F.monotonically_increasing_id().alias("row")]
-    queries = materialize(queries.select(*numbered).dropna())
-    candidates = materialize(candidates.select(*numbered).dropna())
-    blocks = {
-        "query_block": queries.count() // block_queries + 1,
-        "row_block": candidates.count() // block_rows + 1,
-    }
-
-    def dealt(rows: DataFrame, own: str, other: str):
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("row"), F.lit(blocks[own])).cast("int"))
-        every_other = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
-        return rows.withColumn(other, every_other).groupBy(*blocks)
-
-    def search(asked: pa.Table, rows: pa.Table) -> pa.Table:
-        return _search_block(asked, rows, k) if len(asked) and len(rows) else _RESULT.empty_table()
-
-    found = (
-        dealt(queries, "query_block", "row_block")
-        .cogroup(dealt(candidates, "row_block", "query_block"))
-        .applyInArrow(search, "query long, query_id long, vec_id long, score long")
-    )
+    queries = materialize(_measured(queries).withColumnRenamed("row", "query"))
+    ranked = materialize(_measured(candidates)).withColumn("shortness", -F.col("norm"))
+    row_block = F.floor(F.col("position") / block_rows)
+    rows = with_position(ranked, "shortness", "row").withColumn("row_block", row_block)
+    query_block = F.pmod(F.xxhash64("query"), F.lit(queries.count() // block_queries + 1))
+    queries = queries.withColumn("query_block", query_block)
+
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = queries.sparkSession.createDataFrame(_RESULT.empty_table())
+    wave, blocks = range(1), rows.count() // block_rows + 1
+    while wave:
+        scores = best.groupBy("query").agg(F.min("score").alias("floor"), F.count("*").alias("n"))
+        floored = queries.join(scores.where(F.col("n") == k), "query", "left")
+        found = best.union(_search_wave(floored, rows, wave, k)).withColumn("rank", rank)
+        best = materialize(found.where(F.col("rank") <= k).drop("rank"))
+        wave = range(wave.stop, min(_WAVE_GROWTH * wave.stop, blocks))
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score")
+
+
+def _measured(vectors: DataFrame) -> DataFrame:
+    """The usable rows, each with a number of its own and the ``norm`` of its vector."""
+    usable = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    squares = F.transform(F.array_compact("vector"), lambda entry: entry.cast("double") * entry)
+    norm = F.sqrt(array_total(squares, "double")) * _ROUNDED_UP
+    return usable.dropna().withColumns({"row": F.monotonically_increasing_id(), "norm": norm})
+
+
+def _visits(queries: DataFrame, rows: DataFrame, wave: range) -> DataFrame:
+    """Each query with every ``row_block`` of the wave in which a score can reach its ``floor``."""
+    longest = rows.groupBy("row_block").agg(F.max("norm").alias("longest"))
+    every_block = F.explode(F.sequence(F.lit(wave[0]).cast("long"), F.lit(wave[-1])))
+    paired = queries.withColumn("row_block", every_block)
+    paired = paired.join(broadcast_if_small(longest), "row_block")
+    return paired.where("floor IS NULL OR norm * longest >= floor")
+
+
+def _search_wave(queries: DataFrame, rows: DataFrame, wave: range, k: int) -> DataFrame:
+    """Search the blocks of a wave. A block is sent only to the queries that visit it."""
+
+    def search(asked: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_block(asked, block, k)
+
+    tile = ["query_block", "row_block"]
+    rows = rows.where(F.col("row_block").between(wave[0], wave[-1]))
+    visits = _visits(queries, rows, wave).select(*tile, "query", "vec_id", "vector", "floor")
+    visitors = visits.groupBy("row_block").agg(F.collect_set("query_block").alias("query_blocks"))
+    visitors = broadcast_if_light(visitors, 8 * F.size("query_blocks"))
+    sent = rows.join(visitors, "row_block").withColumn("query_block", F.explode("query_blocks"))
+    tiles = visits.groupBy(*tile).cogroup(sent.select(*tile, "vec_id", "vector").groupBy(*tile))
+    return tiles.applyInArrow(search, "query long, query_id long, vec_id long, score long")
 
 
 def threshold_search(
-    queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int
+    queries: np.ndarray,
+    query_ids: np.ndarray,
+    rows: np.ndarray,
+    row_ids: np.ndarray,
+    k: int,
+    floors: np.ndarray | int = _NO_SCORE,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` best scores of each query, their ids, and how many rows it had to score.
 
     All queries walk the sorted lists together, twice as deep in every step, and each stops by
     itself. A positive component is bounded by the upper end of its list, a negative by the lower.
+    Scores below a query's floor, its k-th score in other blocks, are neither sought nor returned.
     """
+    floors = np.broadcast_to(floors, len(queries))
     order = np.argsort(rows, axis=0, kind="stable")
     values = np.take_along_axis(rows, order, axis=0)
     scores, ids = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
@@ -93,14 +134,16 @@ def threshold_search(
         for start in range(0, len(new), _ROWS_PER_STEP):
             some = new[start : start + _ROWS_PER_STEP]
             products = _as_longs(queries[active] @ rows[some].T)
-            products[query_ids[active, None] == row_ids[some]] = _NO_SCORE
+            is_own = query_ids[active, None] == row_ids[some]
+            products[is_own | (products < floors[active, None])] = _NO_SCORE
             best = _merge(scores[active], ids[active], products, row_ids[some])
             scores[active], ids[active] = best
 
         depth = min(step.stop, len(rows) - 1)
         ends = np.where(queries[active] > 0, values[-1 - depth], values[depth])
         # An unseen row that only equals the k-th score could still win by its id.
-        active = active[_as_longs((queries[active] * ends).sum(axis=1)) >= scores[active, -1]]
+        bounds = _as_longs((queries[active] * ends).sum(axis=1))
+        active = active[bounds >= np.maximum(scores[active, -1], floors[active])]
     return scores, ids, scored
 
 
@@ -109,7 +152,7 @@ def _merge(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Update each query's best scores and their ids with its products with some new rows."""
     queries, k = scores.shape
-    owners, columns = np.nonzero(products >= scores[:, -1:])
+    owners, columns = np.nonzero(products >= np.maximum(scores[:, -1:], _NO_SCORE + 1))
     scores = np.append(scores, products[owners, columns])
     ids = np.append(ids, new_ids[columns])
     owners = np.append(np.repeat(np.arange(queries), k), owners)
@@ -139,9 +182,10 @@ def _exact_matrices(*tables: pa.Table) -> list[np.ndarray]:
 
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     asked, rows = _exact_matrices(queries, candidates)
-    query_ids = queries["vec_id"].to_numpy()
-    scores, ids, _ = threshold_search(asked, query_ids, rows, candidates["vec_id"].to_numpy(), k)
+    query_ids, row_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
+    floors = queries["floor"].fill_null(_NO_SCORE).to_numpy()
+    scores, ids, _ = threshold_search(asked, query_ids, rows, row_ids, k, floors)
     found = scores > _NO_SCORE
     owners = found.nonzero()[0]
-    columns = [queries["row"].to_numpy()[owners], query_ids[owners], ids[found], scores[found]]
+    columns = [queries["query"].to_numpy()[owners], query_ids[owners], ids[found], scores[found]]
     return pa.table(columns, schema=_RESULT)
