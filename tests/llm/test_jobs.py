@@ -6,12 +6,14 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.compare import assert_same_table
-from tests.llm.corpus import edited, prose, write_corpus
+from tests.llm.corpus import ascii_words, edited, prose, tokenizer_file, write_corpus
 from tilltrip.llm import equivalent_sql, jobs
 from tilltrip.llm.__main__ import main
 from tilltrip.llm.tables import read_documents
@@ -28,8 +30,10 @@ PER_DOCUMENT = [
     jobs.personal_data,
     jobs.near_duplicates,
     jobs.benchmark_leaks,
+    jobs.license_scan,
 ]
-ALL = [*PER_DOCUMENT, jobs.threshold_top_k, corpus_pipeline.run]
+OTHERS = [jobs.threshold_top_k, jobs.whitened_embeddings, jobs.phrase_collocations]
+ALL = [*PER_DOCUMENT, *OTHERS, corpus_pipeline.run]
 ITEM = prose(-1, 30)
 ODD_DOCUMENTS = [
     *((n, prose(n, 60), "north", "web", 500) for n in range(8)),
@@ -41,6 +45,7 @@ ODD_DOCUMENTS = [
     (2**63 - 1, " \n\0", "south"),
     (None, "no id at all", "north", "web"),
     (None, None),
+    (11, "Ka tor. " * 30, None, "web"),
 ]
 
 
@@ -51,15 +56,19 @@ def run_all(spark, functions, folder):
 
 
 @pytest.fixture(scope="module")
-def on_odd_rows(spark, tmp_path_factory):
-    folder = write_corpus(
+def odd_dir(tmp_path_factory):
+    return write_corpus(
         tmp_path_factory.mktemp("odd"),
         documents=ODD_DOCUMENTS,
         labels=[(1, 1), (1, 0), (2, None), (None, 1), (8, 0), (9, 0), (77, 1)],
         benchmark=[(1, ITEM), (1, ITEM), (None, None), (2, "")],
         embeddings=[(0, [1.0, 2.0]), *[(1, [0.5])] * 2, (50, None), (None, [1.0]), (2, [None])],
     )
-    return run_all(spark, ALL, folder)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(spark, odd_dir):
+    return run_all(spark, ALL, odd_dir)
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +79,7 @@ def on_empty_tables(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def on_samples(spark, medium_dir):
     chosen = [jobs.near_duplicates, jobs.threshold_top_k, jobs.quality_scores, jobs.language_id]
-    return run_all(spark, chosen, medium_dir)
+    return run_all(spark, [*chosen, jobs.phrase_collocations, jobs.license_scan], medium_dir)
 
 
 @pytest.mark.parametrize("job", PER_DOCUMENT)
@@ -91,7 +100,62 @@ def test_personal_data_is_listed_in_code_points(on_odd_rows):
     found = {tuple(row.values())[1:] for row in rows}
     spans = "email:2:16,ip:17:25"
     digest, nothing = (hashlib.sha256(text.encode()).hexdigest() for text in (spans, ""))
-    assert found == {(1, 1, 0, 0, digest, spans), (0, 0, 0, 0, nothing, "")}
+    assert found == {(1, 1, 0, 0, digest, spans, 2), (0, 0, 0, 0, nothing, "", 0)}
+
+
+def stored_tokens(documents):
+    """The rows that a token store of these ids and texts lists."""
+    encode, start = Tokenizer.from_file(tokenizer_file()).encode, 0
+    coded = [(n, [*encode(text or "", add_special_tokens=False).ids, 2]) for n, text in documents]
+    for doc_id, ids in sorted(coded, key=lambda own: (own[0] is not None, own[0], len(own[1]))):
+        yield doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())
+        start += len(ids)
+
+
+def tuples_of(future):
+    return [tuple(row.values()) for row in future.result().to_pylist()]
+
+
+def test_stored_tokens_have_the_tokenizer_s_lengths_and_checksums(on_odd_rows):
+    expected = stored_tokens(row[:2] for row in ODD_DOCUMENTS)
+    assert Counter(tuples_of(on_odd_rows[jobs.huffman_tokens])) == Counter(expected)
+
+
+def test_shards_list_sizes_and_checksums_and_the_longest_text_has_its_own(on_odd_rows):
+    rows = tuples_of(on_odd_rows[jobs.minimax_shards])
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text, *_ in ODD_DOCUMENTS]
+    expected = ((n, len(text) + 1, zlib.crc32(text), "bytes", None) for n, text in encoded)
+    assert Counter((*row[:4], row[6]) for row in rows) == Counter(expected)
+    longest = max(rows, key=lambda row: row[1])
+    assert [row for row in rows if row[4] == longest[4]] == [longest]
+
+
+def test_small_sources_are_taken_three_times_and_a_very_long_text_whole(on_odd_rows):
+    rows = tuples_of(on_odd_rows[jobs.source_mixture])
+    sizes = [(doc_id, len(ascii_words(text))) for doc_id, text, *_ in ODD_DOCUMENTS]
+    expected = ((doc_id, size, size if size == 30_000 else 3 * size) for doc_id, size in sizes)
+    assert Counter((row[0], row[1], row[4]) for row in rows) == Counter(expected)
+
+
+def test_the_pipeline_stores_the_odd_documents_that_are_in_a_known_language(on_odd_rows):
+    texts = {doc_id: text for doc_id, text, *_ in ODD_DOCUMENTS}
+    kept = [-(2**63), *[*range(8), 11] * 3]
+    expected = stored_tokens((doc_id, texts[doc_id]) for doc_id in kept)
+    assert sorted(tuples_of(on_odd_rows[corpus_pipeline.run])) == [*expected]
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:4])
+def test_each_middle_stage_takes_all_the_odd_rows_itself(spark, odd_dir, name, stage):
+    ids = Counter(row[0] for row in ODD_DOCUMENTS)
+    expected = {
+        "near_duplicates": ids - Counter([8]),
+        "decontamination": ids - Counter([8]),
+        "source_mixture": Counter({n: 3 * rows for n, rows in ids.items()} | {-(2**63): 1, 10: 0}),
+    }
+    documents = read_documents(spark, odd_dir)
+    kept = stage(spark, documents, odd_dir)
+    assert kept.dtypes == documents.dtypes
+    assert Counter(row.doc_id for row in kept.collect()) == expected[name]
 
 
 @pytest.mark.parametrize(
@@ -99,13 +163,18 @@ def test_personal_data_is_listed_in_code_points(on_odd_rows):
     [
         pytest.param(jobs.near_duplicates, equivalent_sql.SHINGLE_COMPONENTS, id="components"),
         pytest.param(jobs.threshold_top_k, equivalent_sql.TOP_INNER_PRODUCTS, id="search"),
+        pytest.param(jobs.phrase_collocations, equivalent_sql.TOP_COLLOCATIONS, id="phrases"),
+        pytest.param(jobs.license_scan, equivalent_sql.LICENSE_PHRASES, id="licenses"),
     ],
 )
 def test_job_matches_its_sql(on_samples, medium_dir, job, sql):
     with duckdb.connect() as connection:
         for name in ("documents", "embeddings"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(medium_dir, name)}'")
-        assert_same_table(on_samples[job].result(), connection.sql(sql).to_arrow_table())
+        expected = connection.sql(sql).to_arrow_table()
+    beyond_sql = ["labels", "score"] if job is jobs.license_scan else []
+    assert len(expected)
+    assert_same_table(on_samples[job].result().drop_columns(beyond_sql), expected)
 
 
 @pytest.mark.parametrize(
@@ -131,7 +200,7 @@ def test_each_pipeline_stage_takes_effect_and_keeps_clean_documents(spark, tmp_p
     rows = [(n, prose(n, 100), "north", "ab"[n % 2]) for n in range(14)]
     rows += [(20, "12 34", "north", "a"), (21, rows[0][1], None, "a")]
     rows += [(22, edited(rows[1][1], 50), "north", "a")]
-    rows += [(23, f"{prose(23, 50)} {ITEM}", "north", "a")]
+    rows += [(23, f"{prose(23, 50)} {ITEM}", "north", "a"), (24, prose(24, 90, "south"), None, "a")]
     folder = write_corpus(tmp_path, documents=rows, benchmark=[(1, ITEM)])
     docs, kept = read_documents(spark, folder), []
     columns = docs.dtypes

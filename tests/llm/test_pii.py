@@ -61,7 +61,7 @@ def test_endless_runs_neither_stall_the_search_nor_hide_what_follows(spark):
     assert [row.text[row.spans[-1].start : row.spans[-1].end] for row in found] == ["z@y.org"] * 5
 
 
-def test_classifier_adds_spans_with_support_and_leaves_look_alikes_alone(spark):
+def test_classifier_adds_spans_with_support_and_leaves_look_alikes_alone(spark, native_only):
     expected = {
         "Dear Maria Schmidt, welcome.": "Dear <NAME>, welcome.",
         "Ask Dr. Zorblat Quux today": "Ask Dr. <NAME> today",
@@ -83,7 +83,7 @@ def test_classifier_adds_spans_with_support_and_leaves_look_alikes_alone(spark):
     expected |= {text: text for text in harmless}
     found = find_personal_data(frame(spark, enumerate(expected)))
     assert dict(found.select("text", redacted(F.col("text"), F.col("spans"))).collect()) == expected
-    assert_no_python(found)
+    native_only(found)
 
 
 def test_numbers_that_fail_their_check_stay_harmless_among_many_valid_ones(spark):

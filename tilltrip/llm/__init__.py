@@ -1,5 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Operators take DataFrames with the columns that their docstrings name and ignore all others.
+Operators take DataFrames with the columns that their docstrings name and ignore all others, also
+those that are named like a column of their own. Filters return their input's columns unchanged.
 :mod:`tilltrip.llm.jobs` applies each of them to a folder of Parquet tables.
 """

@@ -136,6 +136,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(count_of(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(listed("base"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
+        F.size(found["spans"]).cast("long").alias("n_spans"),
     )
 
 

@@ -66,7 +66,8 @@ def find_personal_data(documents: DataFrame, threshold: float = 0.5) -> DataFram
     A span has ``start`` and exclusive ``end`` in code points, ``kind``, ``is_base`` and
     ``probability``. Valid emails, IP addresses, cards and international phone numbers are base
     spans and always stay. Any other candidate needs ``threshold`` and may not lie inside another
-    span. Null and empty texts have no spans, and repeated rows all get the same.
+    span. Null and empty texts have no spans, and repeated rows all get the same. An empty table
+    gives no rows. A very long text is searched whole, and all its spans come in its one row.
     """
     texts = documents.select(evaluated_once(row_key(documents)).alias("row"), "text")
     candidates = materialize(propose_spans(texts))

@@ -28,7 +28,8 @@ def assign_shards(documents: DataFrame, shards: int, *carried: Column) -> DataFr
 
     The size is the UTF-8 length of ``text`` plus one for a separator. A null text counts as empty.
     Repeated rows get a slot each, and null ids come first in their group. A shard stays empty only
-    if there are fewer groups than shards.
+    if there are fewer groups than shards, and an empty table gives no rows. A very long text is
+    never split, so no capacity is below its size; only its length and hash are shuffled.
     """
     _check_count(shards)
     number = F.monotonically_increasing_id().alias("row")
