@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilltrip.session import MAX_BROADCAST_ROWS, materialize
+from tilltrip.session import MAX_BROADCAST_ROWS
 
 # A visit with about this many lines is not given to one task.
 HOT_VISIT_LINES = 20_000
@@ -53,7 +53,7 @@ def salted_join(
     most_hot_keys = min(tasks / _HOT_SHARE_OF_TASK, MAX_BROADCAST_ROWS)
     uses = lookup.agg(F.sum("uses")).first()[0] or 0
     salts = F.ceil(F.col("uses") / max(uses / most_hot_keys, _MIN_HOT_KEY_ROWS))
-    hot = materialize(lookup.where(salts > 1).select(*keys, salts.alias("salts")))
+    hot = lookup.where(salts > 1).select(*keys, salts.alias("salts"))
 
     own_salt = F.coalesce(F.pmod(F.xxhash64(deal_by), "salts"), F.lit(0))
     dealt = rows.join(F.broadcast(hot), keys, "left").withColumn("salt", own_salt)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import logging
 import math
 import re
@@ -88,15 +89,38 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    A checkpoint keeps its plan's estimated size, and a join multiplies the estimates of its sides.
+    Over many rounds that number would grow to millions of digits, and planning would take minutes
+    and all of the heap. So an estimate that has lost its meaning is dropped.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    execution = stored._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes() < 2**63:
+        return stored
+    rewrap = spark._jsparkSession.internalCreateDataFrame
+    return DataFrame(rewrap(execution.toRdd(), stored._jdf.schema(), False), spark)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Prepare the lookup side of a join: broadcast up to ``max_rows``, shuffled beyond."""
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    # A few tasks settle the question, and each stops counting at the bound.
+    gathered = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    return F.broadcast(gathered) if gathered.limit(max_rows + 1).count() <= max_rows else rows
+
+
+def release_unused(spark: SparkSession) -> None:
+    """Let Spark drop the broadcasts, shuffle files and checkpoints that no plan needs any more.
+
+    Spark notices that only when their handles are collected as garbage, in Python and then in the
+    JVM. Left alone that can take half an hour, so long jobs call this between their steps.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
