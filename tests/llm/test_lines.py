@@ -4,13 +4,17 @@ import random
 from functools import cache
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import same_rows
 from tests.llm.corpus import assert_no_python, components, edited, frame, prose
+from tilltrip.llm.block_join import BlockJoin, key_masks
 from tilltrip.llm.edit_search import pairs_across_components
+from tilltrip.llm.line_prints import LINE, PRINTS, normalized
 from tilltrip.llm.lines import LineDeduplicator, edit_similar
-from tilltrip.llm.simhash import hashed, normal_words, simhash, with_simhash
+from tilltrip.llm.simhash import bit_mask, hashed, simhash, with_simhashes
+from tilltrip.llm.tables import read_documents
 
 
 @cache
@@ -30,19 +34,94 @@ def is_similar(one, other):
 
 def fingerprints(spark, lines, features):
     rows = spark.createDataFrame([(line,) for line in lines], "line string")
-    rows = rows.withColumn("hashes", hashed(features(normal_words(F.col("line")))))
+    rows = rows.withColumn("hashes", hashed(features(F.split("line", " "))))
     return [fingerprint % 2**64 for (fingerprint,) in rows.select(simhash("hashes")).collect()]
 
 
 def test_summing_by_an_aggregate_gives_the_same_fingerprints(spark):
-    sizes = spark.createDataFrame([(n,) for n in (1, 2, 2, 300, 32_767, 32_768)], "size int")
+    sizes = spark.createDataFrame([(n,) for n in (1, 2, 2, 127, 128, 252, 253)], "size int")
     varied = F.sequence(F.lit(1), "size").cast("array<string>")
-    alike = F.array_repeat(F.lit("a"), "size")
-    rows = sizes.select(F.explode(F.array(varied, alike)).alias("words"))
-    rows = rows.withColumn("hashes", hashed(F.col("words")))
-    rows = rows.select("words", simhash("hashes").alias("expected"))
-    both = with_simhash(rows, "words").collect()
-    assert len(both) == 12 and all(row.fingerprint == row.expected for row in both)
+    alike = (F.array_repeat(F.lit(letter), "size") for letter in "abc")
+    rows = sizes.select(F.explode(F.array(varied, *alike)).alias("words"))
+    rows = rows.withColumn("once", hashed(F.col("words")))
+    rows = rows.withColumn("twice", hashed(F.col("once")))
+    rows = rows.select("words", simhash("once").alias("once"), simhash("twice").alias("twice"))
+    both = with_simhashes(rows, "words", ["first", "second"]).collect()
+    assert len(both) == 28 and all(row[:2] == row[2:] for row in both)
+
+
+def test_fingerprints_of_very_many_features_depend_on_all_of_them(spark):
+    spans = spark.createDataFrame([(0, 40_000), (900, 41_000), (1, 900)], "first int, last int")
+    rows = spans.select("first", F.sequence("first", "last").alias("features"))
+    prints = dict(with_simhashes(rows, "features", ["bits"]).collect())
+    near, far = (((prints[0] ^ prints[first]) % 2**64).bit_count() for first in (900, 1))
+    assert near < 10 and far > 20
+
+
+def test_a_normalised_line_is_its_words_with_single_spaces(spark):
+    lines = ["A b", " a  b ", "a,b", "a ,b", "a, b.", "\ta\xa0-\r b", "😀a_b😀", "É\u0301 ٣", "- -"]
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    found = [own for (own,) in rows.select(normalized(F.col("line"))).collect()]
+    assert found == [*["a b"] * 7, "é\u0301 ٣", ""]
+
+
+@pytest.mark.parametrize("lines", [0, 10**7, 10**9, 10**12])
+def test_keys_widen_with_the_corpus_and_find_as_much(lines):
+    rng, masks = random.Random(0), key_masks(4, lines)
+
+    def share_met(keys, distance):
+        flips = (bit_mask(rng.sample(range(64), distance)) for _ in range(1_000))
+        return sum(any(not flipped & key for key in keys) for flipped in flips) / 1_000
+
+    assert min((mask % 2**64).bit_count() for mask in masks) > np.log2(lines + 1) - 12
+    assert share_met(masks, 4) == 1
+    assert share_met(masks, 8) > share_met(key_masks(4, 0), 8) - 0.05
+
+
+def test_blocks_pair_all_lines_within_the_radius_also_under_crowded_keys(spark, native_only):
+    rng, rows = random.Random(0), []
+    for group in [0] * 150 + [*range(1, 40)] * 3:
+        centres = random.Random(group).choices(range(2**52), k=3)
+        prints = [centre ^ bit_mask(rng.sample(range(64), 2)) for centre in centres]
+        component = rng.choice([None, 5, 5, 5, 6])
+        rows.append((rng.randint(70, 95), len(rows), group, 0, component, *prints))
+    lines = spark.createDataFrame(rows, [*LINE, "scale", "component", *PRINTS])
+    pairs = native_only(BlockJoin(key_masks(4, 0), 12, 0.85, tile_lines=16).pairs(lines))
+    expected = [
+        (one[1], other[1])
+        for one in rows
+        for other in rows
+        if one > other and one[2] == other[2] and one[0] - other[0] <= 15 * one[0] // 100
+        if one[4] is None or one[4] != other[4]
+    ]
+    same_rows(pairs.select("node.hash", "parent.hash"), expected)
+
+
+def test_nine_in_ten_near_repeats_are_found_at_any_length_and_nothing_else(spark, medium_dir):
+    def removed(**settings):
+        result = LineDeduplicator(**settings).apply(read_documents(spark, medium_dir))
+        return np.array(sorted(result.select("doc_id", "n_removed").collect()))[:, 1]
+
+    lines = read_documents(spark, medium_dir).select(F.explode(F.split("text", "\n")).alias("line"))
+    worded = lines.select(normalized(F.col("line")).alias("line")).where("line != ''")
+    exact = worded.count() - worded.distinct().count()
+    found, every = removed(), removed(exhaustive=True)
+    assert (found <= every).all() and every.sum() - exact > 200
+    assert found.sum() - exact >= 0.9 * (every.sum() - exact)
+
+
+def test_typing_errors_are_caught_across_scales_and_in_scripts_without_spaces(spark):
+    # The misspelt lines are made up for the test.
+    rng, pairs = random.Random(0), []
+    for n, length in enumerate([25, 60, 101, 300, 1_001, 3_000] * 20):
+        line = prose(n, length)[:length].strip()
+        if n % 5 == 0:
+            line = "".join(rng.choices([*map(chr, range(0x4E00, 0x4F00)), *"，" * 25], k=length))
+        lost = rng.sample(range(len(line)), length // 100 + 1)
+        pairs.append(line + "\n" + "".join(old for n, old in enumerate(line) if n not in lost))
+    result = LineDeduplicator().apply(frame(spark, enumerate(pairs))).collect()
+    assert all(row.text.split("\n")[0] == pairs[row.doc_id].split("\n")[0] for row in result)
+    assert sum(row.n_removed for row in result) >= 0.9 * len(pairs)
 
 
 def test_keeps_the_first_line_of_each_group_also_in_crowded_buckets(spark):
@@ -61,7 +140,7 @@ def test_keeps_the_first_line_of_each_group_also_in_crowded_buckets(spark):
     staying = [[lines[n] for n in own if groups[n] == n] for own in documents]
     texts = ["\n".join(lines[n] for n in own) for own in documents]
     same_rows(
-        LineDeduplicator(cell_lines=2).apply(frame(spark, enumerate(texts))),
+        LineDeduplicator(tile_lines=16).apply(frame(spark, enumerate(texts))),
         [
             (doc_id, "\n".join(rest), len(own), len(own) - len(rest))
             for doc_id, (own, rest) in enumerate(zip(documents, staying))
@@ -94,7 +173,7 @@ def test_pairs_at_the_threshold_are_found_wherever_their_edits_lie(spark):
     assert_no_python(pairs)
 
 
-def test_links_do_not_depend_on_which_words_make_the_fingerprint(spark):
+def test_exhaustive_links_do_not_depend_on_which_words_make_the_fingerprint(spark):
     originals = [" ".join([prose(n, 3)] * 9 + [prose(n + 100, 8)]) for n in range(20)]
     lines = originals + [edited(line, 30) for line in originals]
     near = []
@@ -103,12 +182,12 @@ def test_links_do_not_depend_on_which_words_make_the_fingerprint(spark):
         near.append(sum((one ^ other).bit_count() <= 3 for one, other in zip(bits, bits[20:])))
     assert near[0] > 15 and near[1] < 5
     same_rows(
-        LineDeduplicator().apply(frame(spark, enumerate(lines))),
+        LineDeduplicator(exhaustive=True).apply(frame(spark, enumerate(lines))),
         [(n, line, 1, 0) if n < 20 else (n, "", 1, 1) for n, line in enumerate(lines)],
     )
 
 
-def test_normalising_very_long_lines_and_odd_rows(spark):
+def test_normalising_very_long_lines_and_odd_rows(spark, native_only):
     long = prose(0, 30_001)
     rows = [(2, "All rights reserved.\n\n---\nOwn\nown!\n---"), (1, "ALL RIGHTS -- reserved\r\n")]
     rows += [(3, None), (4, ""), (5, long), (6, "new " + edited(long, 9) + "\nkept")]
@@ -117,7 +196,7 @@ def test_normalising_very_long_lines_and_odd_rows(spark):
     expected = [(2, "\n---\nOwn\n---", 6, 2), (*rows[1], 2, 0), (3, None, 0, 0), (4, "", 1, 0)]
     expected += [(5, long, 1, 0), (6, "kept", 2, 1), *[(7, "twin", 2, 1)] * 2]
     same_rows(result, [*expected, (None, "no id", 1, 0), (8, "", 1, 1)])
-    assert_no_python(result)
+    native_only(result)
 
 
 def test_comparing_by_pieces_decides_as_the_whole_edit_distance_does(spark):

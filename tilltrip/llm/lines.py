@@ -1,40 +1,44 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. Built-in functions only.
 
-Equal lines are merged first. The distinct ones are joined on blocks of their SimHash, laid out as
-in Manku, Jain and Das Sarma (2007) so that fingerprints within the radius must share a key. That
-connects the closest copies cheaply. Similar lines can have distant fingerprints, so a search that
-misses no pair then runs across the groups. Edit similarity alone decides a link, and the first
-occurrence of each connected group stays.
+Equal lines are merged first. The distinct ones get SimHashes of their character n-grams and are
+joined on pigeonhole blocks of those. Only fingerprints are shuffled, and only paired texts
+fetched. Edit similarity decides a link, and the first occurrence of each connected group stays.
+
+Pairs are checked in three rounds, each of which skips those that are connected by then: lines with
+the hubs of large groups, every line with its nearest partner, and all the rest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from itertools import chain, combinations, count
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilltrip.functions.arrays import array_total, literal_array
+from tilltrip.llm.block_join import BlockJoin, key_masks
 from tilltrip.llm.columns import evaluated_once, row_key
 from tilltrip.llm.edit_search import allowed_edits, pairs_across_components
 from tilltrip.llm.joins import broadcast_if_light
-from tilltrip.llm.links import with_component
-from tilltrip.llm.simhash import (
-    BITS,
-    bit_mask,
-    block_bits,
-    hamming_distance,
-    normal_words,
-    with_simhash,
+from tilltrip.llm.line_prints import (
+    LINE,
+    PRINTS,
+    fingerprinted_lines,
+    is_own_scale,
+    line_id,
+    normalized,
 )
+from tilltrip.llm.links import with_component
 from tilltrip.operators.components import component_roots
-from tilltrip.session import broadcast_if_small, materialize
+from tilltrip.operators.partitioning import salted_join
+from tilltrip.session import broadcast_if_small, materialize, release_unused
 
 # Lines are first compared in pieces of so many words, which is far cheaper than as a whole.
 _PIECE_WORDS = (16, 128, 1024)
+_SHORT_WORD = 4
+_MOST_SKIPPED_WORDS = 2_000
 
 
 @dataclass(frozen=True)
@@ -45,24 +49,35 @@ class LineDeduplicator:
     distance leaves the share ``min_similarity`` of the longer one. The occurrence that stays is the
     first in the document with the smallest id, null first. Lines without a word always stay.
 
-    Every link is found, at a cost that grows with the square of the number of distinct lines.
-    ``radius`` and ``cell_lines`` affect the speed alone. ``ignore_numbers`` makes all runs of
-    digits compare equal, which catches dates and page numbers, but also rows of a table that differ
-    in their figures alone.
+    Every link is exact, but some can be missed, mostly between lines with edits all over. Lines
+    are compared if their three fingerprints differ in at most ``max_distance`` bits in all and
+    they share a key, as they must if two fingerprints are within ``radius``. ``exhaustive`` adds
+    a search that misses nothing, at a cost that grows with the square of the number of lines.
+    ``tile_lines`` affects the speed alone. ``ignore_numbers`` makes all runs of digits compare
+    equal, which catches dates and page numbers, but also table rows that differ in their figures.
 
-    A null text stays null. Rows equal in id and text are one document and get the same result.
+    A null text stays null. Rows equal in id and text are one document and get the same result. An
+    empty table gives no rows. A very long line is fingerprinted in linear time; comparing it with a
+    partner takes quadratic time only if that cannot be settled piece by piece.
     """
 
-    radius: int = 3
     min_similarity: float = 0.85
-    cell_lines: int = 16
+    radius: int = 4
+    max_distance: int = 48
+    exhaustive: bool = False
+    tile_lines: int = 512
     ignore_numbers: bool = False
 
+    def __post_init__(self) -> None:
+        if not (0 < self.min_similarity <= 1 and 0 <= self.radius <= 16):
+            raise ValueError("The similarity must be above 0 and at most 1, the radius 0 to 16")
+
     def apply(self, documents: DataFrame) -> DataFrame:
         """Each ``doc_id`` with its remaining ``text``, ``n_lines`` before, and ``n_removed``."""
         texts = documents.select(evaluated_once(row_key(documents)).alias("row"), "text")
-        removed = self.repeats(texts).groupBy("row").agg(F.collect_set("line_no").alias("removed"))
-        marked = texts.join(broadcast_if_light(removed, 4 * F.size("removed")), "row", "left")
+        removed = broadcast_if_light(self._removed(texts), 4 * F.size("removed"))
+        release_unused(documents.sparkSession)
+        marked = texts.join(removed, "row", "left")
         split = marked.withColumn("lines", evaluated_once(F.split("text", "\n")))
         staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
         rest = F.array_join(F.transform(staying, lambda line_no: F.col("lines")[line_no]), "\n")
@@ -73,85 +88,67 @@ class LineDeduplicator:
             F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_removed"),
         )
 
-    def repeats(self, texts: DataFrame) -> DataFrame:
-        """The ``row`` and ``line_no`` of every occurrence but the first of its group."""
+    def _removed(self, texts: DataFrame) -> DataFrame:
+        """Each ``row`` with the numbers of its lines that are not the first of their group."""
         if self.ignore_numbers:
             texts = texts.withColumn("text", F.regexp_replace("text", r"\p{Nd}+", "0"))
-        occurrences = materialize(_occurrences(texts))
-        lines = materialize(occurrences.groupBy("fingerprint", "hash").count())
-        roots = self._roots(texts, occurrences, lines)
-
-        linked = roots.select(F.explode(F.array("node", "parent")).alias("line"), "parent")
-        copied = lines.where("count > 1").select(_line(), _line().alias("parent"))
-        groups = linked.union(copied).groupBy("line").agg(F.min("parent").alias("group"))
-        place = F.struct("row", "line_no").alias("place")
-        grouped = occurrences.select(_line(), place).join(broadcast_if_small(groups), "line")
-        firsts = grouped.groupBy("group").agg(F.min("place").alias("first"))
-        later = grouped.join(broadcast_if_small(firsts), "group").where("place != first")
-        return later.select("place.*")
-
-    def _roots(self, texts: DataFrame, occurrences: DataFrame, lines: DataFrame) -> DataFrame:
+        printed = materialize(fingerprinted_lines(texts, self.min_similarity))
+        release_unused(texts.sparkSession)
+        lines = materialize(printed.groupBy(*LINE, "scale", *PRINTS).count())
+        places = printed.where(is_own_scale()).select(*LINE, "row", "line_no")
+        members = _members(self._roots(lines, partial(_spelled, texts, places)))
+
+        own = lines.where(is_own_scale()).select(*LINE, F.col("count").alias("uses"))
+        repeated = own.join(members, [*LINE], "left").where("uses > 1 OR root IS NOT NULL")
+        groups = materialize(repeated.withColumn("root", F.coalesce("root", line_id())))
+        place = F.struct("row", "line_no")
+        grouped = materialize(salted_join(places, groups, [*LINE], place).drop(*LINE))
+        firsts = grouped.groupBy("root").agg(F.min(place).alias("first"))
+        kept = firsts.selectExpr("first.row", "first.line_no AS kept")
+        marks = grouped.drop("root").unionByName(kept, allowMissingColumns=True)
+        removed = F.array_except(F.collect_set("line_no"), F.collect_set("kept"))
+        return marks.groupBy("row").agg(removed.alias("removed")).where(F.size("removed") > 0)
+
+    def _roots(self, lines: DataFrame, spell: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Hang every linked line on the least line of its group."""
-        masks = self._key_masks(lines.count())
-        # A sample tells which buckets are crowded. It affects the speed alone.
-        sampled = _in_buckets(lines.where(F.pmod("hash", F.lit(self.cell_lines)) == 0), masks)
-        cells = sampled.groupBy("bucket").agg(F.count("*").alias("cells")).where("cells > 2")
-        members = _in_buckets(lines, masks).join(broadcast_if_small(cells), "bucket", "left")
-        spelled = materialize(_line_texts(texts, occurrences))
-        roots = component_roots(self._confirmed(self._pairs_within_cells(members), spelled))
-
-        grouped = with_component(spelled, "line", roots)
-        missed = _as_edges(pairs_across_components(grouped, self.min_similarity))
-        return component_roots(roots.union(self._confirmed(missed, spelled)))
-
-    def _key_masks(self, lines: int) -> list[int]:
-        """Keys of all blocks but ``radius``, with blocks enough to keep chance meetings rare."""
-        needed = min(lines.bit_length() + 3, BITS * 3 // 4)
-        blocks = next(n for n in count(self.radius + 1) if BITS * (n - self.radius) // n >= needed)
-        chosen = combinations(block_bits(blocks), blocks - self.radius)
-        return [bit_mask(chain(*key)) for key in chosen]
-
-    def _pairs_within_cells(self, members: DataFrame) -> DataFrame:
-        """All close pairs of ordinary buckets, and two for each line of the crowded ones.
-
-        A crowded bucket is cut into small cells at random. Two partners each are enough to connect
-        nearly all variants of one line, however many they are.
-        """
-        cell = F.pmod(F.xxhash64("hash", "bucket"), "cells")
-        keyed = members.select(
-            F.xxhash64("bucket", cell).alias("cell"),
-            "fingerprint",
-            "hash",
-            F.col("cells").isNull().alias("is_whole"),
-        )
-        met = keyed.alias("a").join(keyed.alias("b").hint("shuffle_hash"), "cell")
-        close = met.where(
-            (F.col("a.hash") != F.col("b.hash"))
-            & (hamming_distance(F.col("a.fingerprint"), F.col("b.fingerprint")) <= self.radius)
-        )
-        is_whole = F.col("a.is_whole") & F.col("b.is_whole")
-        partners = close.select(_line("a."), _line("b.").alias("other"), is_whole.alias("is_whole"))
-        chosen = partners.groupBy("line", F.when(F.col("is_whole"), F.col("other"))).agg(
-            F.array(F.min("other"), F.max("other")).alias("others")
-        )
-        return _as_edges(chosen.select("line", F.explode("others").alias("other")))
-
-    def _confirmed(self, pairs: DataFrame, spelled: DataFrame) -> DataFrame:
-        pairs = materialize(pairs)
-        paired = pairs.select(F.explode(F.array("node", "parent")).alias("line")).distinct()
-        wanted = spelled.join(broadcast_if_small(paired), "line", "semi")
-        words = wanted.select("line", F.split("text", " "))
-        both = pairs.join(words.toDF("node", "left"), "node").join(
-            words.toDF("parent", "right"), "parent"
-        )
-        is_similar = edit_similar(F.col("left"), F.col("right"), self.min_similarity)
-        return both.where(is_similar).select("node", "parent")
+        masks = key_masks(self.radius, lines.count())
+        join = BlockJoin(masks, self.max_distance, self.min_similarity, self.tile_lines)
+        pairs = materialize(join.hub_pairs(lines))
+        roots = component_roots(self._links(pairs, spell(_ends(pairs))))
+
+        components = _members(roots).select(*LINE, F.xxhash64("root").alias("component"))
+        pairs = materialize(join.pairs(lines.join(components, [*LINE], "left")))
+        spelled = spell(_ends(pairs))
+        nearest = pairs.groupBy("node").agg(F.min(F.struct("distance", "parent")).alias("best"))
+        nearest = materialize(nearest.select("node", "best.parent"))
+        roots = component_roots(roots.union(self._links(nearest, spelled)))
+        release_unused(lines.sparkSession)
+
+        rest = materialize(_still_apart(pairs.join(nearest, ["node", "parent"], "anti"), roots))
+        links = self._links(rest, spelled)
+        if self.exhaustive:
+            spelled = spell(lines.where(is_own_scale()).select(line_id(), F.lit(1).alias("uses")))
+            grouped = with_component(spelled.drop("uses"), "line", roots)
+            missed = pairs_across_components(grouped, self.min_similarity)
+            missed = missed.select(F.greatest("line", "other"), F.least("line", "other"))
+            links = self._links(missed.toDF("node", "parent").distinct(), spelled)
+        return component_roots(roots.union(links))
+
+    def _links(self, pairs: DataFrame, spelled: DataFrame) -> DataFrame:
+        """The pairs whose texts are similar enough."""
+        for end, other_end in (("node", "parent"), ("parent", "node")):
+            lookup = spelled.withColumnsRenamed({"line": end, "text": f"{end}_text"})
+            pairs = salted_join(pairs, lookup, [end], F.col(other_end))
+        for name in ("node_text", "parent_text"):
+            pairs = pairs.withColumn(name, evaluated_once(F.split(name, " ")))
+        is_similar = edit_similar(F.col("node_text"), F.col("parent_text"), self.min_similarity)
+        return pairs.where(is_similar).select("node", "parent")
 
 
 def edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
     """Whether two arrays of words, joined by spaces, reach an edit similarity.
 
-    Replacing word for word, or editing piece by piece, is one way to edit them, so if that is cheap
+    Replacing whole words, or editing piece by piece, is one way to edit them, so if that is cheap
     enough it settles the matter. Only the other pairs pay for the distance of the whole lines.
     """
     joined = [F.array_join(words, " ") for words in (left, right)]
@@ -171,50 +168,73 @@ def edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
 
         return (pieces > 1) & (F.aggregate(F.sequence(F.lit(0), pieces - 1), allowed, spend) >= 0)
 
-    def replacing(one: Column, other: Column) -> Column:
-        return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + 1)
-
-    by_words = array_total(F.zip_with(left, right, replacing)) <= allowed
+    by_words = _cost_by_words(left, right) <= allowed
     as_a_whole = F.call_function("levenshtein", *joined, allowed) >= 0
     is_possible = F.abs(lengths[0] - lengths[1]) <= allowed
     return is_possible & reduce(or_, [by_words, *map(by_pieces, _PIECE_WORDS), as_a_whole])
 
 
-def _line(prefix: str = "") -> Column:
-    """What identifies a normalised line, in 128 bits."""
-    return F.struct(f"{prefix}fingerprint", f"{prefix}hash").alias("line")
+def _cost_by_words(left: Column, right: Column) -> Column:
+    """The edits that it takes to keep some common words and replace all that lies between them.
+
+    Each left word is sought in the next few right ones, the more the longer none was found. A short
+    word turns up by chance, and so has to be the very next.
+    """
+
+    def state(used: Column, passed: Column, cost: Column) -> Column:
+        return F.struct(used.alias("used"), passed.alias("passed"), cost.alias("cost"))
+
+    def with_gap(done: Column, words: Column) -> Column:
+        skipped = F.length(F.array_join(F.slice(right, done["used"] + 1, words), "")) + words
+        return done["cost"] + F.greatest(done["passed"], skipped)
+
+    def step(done: Column, word: Column) -> Column:
+        used, passed, zero = done["used"], done["passed"], F.lit(0)
+        ahead = F.slice(right, used + 1, F.least(passed + _SHORT_WORD, F.lit(_MOST_SKIPPED_WORDS)))
+        place = F.array_position(ahead, word).cast("int")
+        is_found = (F.length(word) > _SHORT_WORD) & (place > 0)
+        return (
+            F.when(word == F.get(right, used), state(used + 1, zero, done["cost"] + passed))
+            .when(is_found, state(used + place, zero, with_gap(done, place - 1)))
+            .otherwise(state(used, passed + F.length(word) + 1, done["cost"]))
+        )
+
+    start = state(F.lit(0), F.lit(0), F.lit(0))
+    return F.aggregate(left, start, step, lambda done: with_gap(done, F.size(right) - done["used"]))
 
 
-def _occurrences(texts: DataFrame) -> DataFrame:
-    lines = texts.select("row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.withColumn("words", evaluated_once(normal_words(F.col("line"))))
-    # Counted with their repeats, common words would give all long lines the same fingerprint.
-    features = F.array_distinct("words").alias("words")
-    identified = worded.select("row.*", "line_no", F.xxhash64("words").alias("hash"), features)
-    row = F.struct("doc_id", "text_hash").alias("row")
-    return with_simhash(identified, "words").select(row, "line_no", "fingerprint", "hash")
+def _ends(pairs: DataFrame) -> DataFrame:
+    """Each ``line`` of some pair, with the number of pairs that it is in as ``uses``."""
+    ends = pairs.select(F.explode(F.array("node", "parent")).alias("line"))
+    return ends.groupBy("line").agg(F.count("*").alias("uses"))
 
 
-def _in_buckets(lines: DataFrame, masks: list[int]) -> DataFrame:
-    masked = lines.withColumn("mask", F.explode(literal_array(masks, "long")))
-    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    return masked.select("fingerprint", "hash", bucket.alias("bucket"))
+def _members(roots: DataFrame) -> DataFrame:
+    """A lookup of every linked line with its ``root``, which may be that line itself."""
+    hung = roots.select("node.*", F.col("parent").alias("root"))
+    return broadcast_if_small(hung.union(roots.select("parent.*", "parent").distinct()))
 
 
-def _as_edges(pairs: DataFrame) -> DataFrame:
-    ends = [F.greatest("line", "other").alias("node"), F.least("line", "other").alias("parent")]
-    return pairs.select(*ends).distinct()
+def _still_apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    for end in ("node", "parent"):
+        pairs = pairs.join(roots.toDF(end, f"{end}_root"), end, "left")
+    apart = pairs.where("coalesce(node_root, node) != coalesce(parent_root, parent)")
+    return apart.select("node", "parent")
 
 
-def _line_texts(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """The normalised ``text`` of each ``line``, read from one of its occurrences."""
-    places = occurrences.select(_line(), F.struct("row", "line_no").alias("place"))
-    firsts = places.groupBy("line").agg(F.min("place").alias("place"))
+def _spelled(texts: DataFrame, places: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Store each wanted ``line`` with its ``uses`` and normalised ``text``, read from one place."""
+    lookup = broadcast_if_small(wanted.select("line.*", "uses"))
+    found = places.join(lookup, [*LINE]).groupBy(*LINE, "uses")
+    firsts = found.agg(F.min(F.struct("row", "line_no")).alias("place"))
     needs = firsts.groupBy("place.row").agg(
-        F.collect_list(F.struct("line", "place.line_no")).alias("needs")
+        F.collect_list(F.struct(line_id(), "uses", "place.line_no")).alias("needs")
     )
-    holders = texts.join(broadcast_if_light(needs, 56 * F.size("needs")), "row")
+    holders = texts.join(broadcast_if_light(needs, 72 * F.size("needs")), "row")
     split = holders.select("needs", evaluated_once(F.split("text", "\n")).alias("lines"))
     picked = split.select("lines", F.inline("needs"))
-    words = normal_words(F.col("lines")[F.col("line_no")])
-    return picked.select("line", F.array_join(words, " ").alias("text"))
+    text = normalized(F.col("lines")[F.col("line_no")]).alias("text")
+    # Repeated rows would each give their lines.
+    spelled = materialize(picked.select("line", "uses", text).distinct())
+    release_unused(texts.sparkSession)
+    return spelled

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 64
-_SUM_LANE_BITS = 16
-
-
-def normal_words(text: Column) -> Column:
-    """The lower-cased runs of letters, marks and digits. A null text has none."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+# A lane of eight bits can count this many features.
+MAX_FEATURES = 253
 
 
 def hashed(words: Column) -> Column:
@@ -34,28 +29,39 @@ def simhash(hashes: str) -> Column:
     return F.expr(f"CASE {' '.join(cases)} ELSE {_majority(hashes, 32)} END")
 
 
-def with_simhash(rows: DataFrame, words: str) -> DataFrame:
-    """Replace the non-empty array ``words`` by the :func:`simhash` of its hashes, ``fingerprint``.
+def with_simhashes(rows: DataFrame, features: str, names: Sequence[str]) -> DataFrame:
+    """Replace the array ``features`` by an independent :func:`simhash` for each of ``names``.
+
+    The first is that of the features' hashes, and each further one hashes those again. Of more than
+    :data:`MAX_FEATURES`, those with the least of another hash vote, which similar arrays share in
+    the same proportion. Rows without features are left out; the other columns must be numbers.
 
-    The lanes are summed by an aggregate, which Spark compiles, where it interprets lambdas. That
-    takes a third of the time, and shuffles one short row per input row. An array that is too long
-    for the lanes is first reduced to its fingerprint, which is then its only hash.
+    The lanes are summed by an aggregate, which Spark compiles, where it interprets lambdas.
     """
-    others = [name for name in rows.columns if name != words]
-    is_long = F.size(words) >= 2 ** (_SUM_LANE_BITS - 1)
-    reduced = rows.withColumn("hashes", F.when(is_long, hashed(F.col(words)))).select(
-        *others,
-        F.monotonically_increasing_id().alias("number"),
-        F.when(is_long, F.expr(_majority("hashes", 32))).alias("whole"),
-        F.when(is_long, F.slice(words, 1, 1)).otherwise(F.col(words)).alias(words),
+    drawn = F.transform(features, lambda own: F.struct(F.hash(own), own.alias("feature")))
+    lowest = F.slice(F.sort_array(drawn), 1, MAX_FEATURES)["feature"]
+    voters = F.when(F.size(features) > MAX_FEATURES, lowest).otherwise(F.col(features))
+    numbered = rows.withColumns({"number": F.monotonically_increasing_id(), features: voters})
+    votes = numbered.select("*", F.posexplode(features).alias("place", "feature"))
+
+    # Every second vote takes one from the highest lane, which keeps the sums from overflowing.
+    lanes, highest, fingerprints = _Lanes(8), 1 << (BITS - 8), []
+    votes = votes.withColumn("toll", F.expr(f"(place & 1) * {highest}L"))
+    for name, earlier in zip(names, ["feature", *names]):
+        votes = votes.withColumn(name, F.xxhash64(earlier))
+        totals = (f"start + {name}_{shift}" for shift in range(lanes.bits))
+        fingerprints.append(f"{lanes.majorities(totals)} AS {name}")
+    sums = (
+        F.expr(f"sum({lanes.addend(shift, name)} - toll) AS {name}_{shift}")
+        for name in names
+        for shift in range(lanes.bits)
     )
-    hashes = reduced.withColumn("word", F.explode(words)).select(
-        *others, "number", F.coalesce("whole", F.xxhash64("word")).alias("h")
+    others = [name for name in rows.columns if name != features]
+    summed = votes.groupBy("number").agg(
+        *(F.max(name).alias(name) for name in others), F.count("*").alias("votes"), *sums
     )
-    lanes = _Lanes(_SUM_LANE_BITS)
-    totals = (f"{lanes.start('count(*)')} + sum({lanes.addend(n)})" for n in range(lanes.bits))
-    fingerprint = F.expr(lanes.majorities(totals)).alias("fingerprint")
-    return hashes.groupBy("number", *others).agg(fingerprint).drop("number")
+    start = F.expr(f"{lanes.start('votes')} + votes DIV 2 * {highest}L")
+    return summed.withColumn("start", start).selectExpr(*others, *fingerprints)
 
 
 def hamming_distance(left: Column, right: Column) -> Column:
@@ -75,7 +81,7 @@ def bit_mask(positions: Iterable[int]) -> int:
 
 
 class _Lanes:
-    """SQL that counts several bits of a hash ``h`` in one long, each in a lane of ``bits`` bits.
+    """SQL that counts several bits of a hash in one long, each in a lane of ``bits`` bits.
 
     A lane starts a majority below its top bit, so that bit comes on with the majority. The highest
     lane starts below zero instead, which avoids an overflow and inverts its answer.
@@ -89,8 +95,8 @@ class _Lanes:
         lower_tops = bit_mask(range(self.bits - 1, BITS - 1, self.bits))
         return f"{lower_tops}L - ({count} DIV 2 + 1) * {self._ones}"
 
-    def addend(self, shift: int) -> str:
-        return f"(shiftright(h, {shift}) & {self._ones})"
+    def addend(self, shift: int, hashed: str) -> str:
+        return f"(shiftright({hashed}, {shift}) & {self._ones})"
 
     def majorities(self, totals: Iterable[str]) -> str:
         """The fingerprint, from the total for each shift."""
@@ -105,6 +111,6 @@ def _majority(hashes: str, lane_bits: int) -> str:
     lanes = _Lanes(lane_bits)
     start = lanes.start(f"size({hashes})")
     return lanes.majorities(
-        f"aggregate({hashes}, {start}, (total, h) -> total + {lanes.addend(shift)})"
+        f"aggregate({hashes}, {start}, (total, h) -> total + {lanes.addend(shift, 'h')})"
         for shift in range(lane_bits)
     )
