@@ -18,9 +18,11 @@ LINE = ("length", "hash", "check")
 PRINTS = ("print_0", "print_1", "print_2")
 
 # The longest line of each scale but the last.
-_SCALE_ENDS = (100, 1_000)
-# Each scale's n-grams. Those of longer lines start anew with every word and do not overlap.
-_NGRAMS = (r"(?=(...)).", r"([^ ]{1,6})", r"([^ ]{1,12})")
+_SCALE_ENDS = (100, 2_000)
+# Short lines have all their trigrams. Longer ones have, of each word, the first and the last n-gram
+# and any that start behind the first, so that a lost or added character does not shift the others.
+_WORD_NGRAMS = r"(?=([^ ]{{1,{n}}}))(?:[^ ]{{1,{n}}} |(?<= )[^ ]{{1,{n}}}(?=[^ ]{{{n}}})|.)"
+_NGRAMS = (r"(?=(...)).", _WORD_NGRAMS.format(n=5), _WORD_NGRAMS.format(n=7))
 # Anything between two words, unless it is one space already. Naming a to z first saves time.
 _GAP = r"[^a-z\p{L}\p{M}\p{N}](?:[^a-z\p{L}\p{M}\p{N}]+|(?<! ))"
 
