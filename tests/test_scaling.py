@@ -6,31 +6,29 @@ from collections import Counter
 from itertools import combinations, pairwise
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of, same_rows
+from tests.compare import plan_of, rows_of, same_rows
 from tests.matrices import as_features, random_baskets
 from tilltrip.catalog import JOBS
 from tilltrip.models import BoostedTrees, RandomForest, TripClassifier
-from tilltrip.operators import itemsets, partitioning
+from tilltrip.operators import itemsets, partitioning, sums
 from tilltrip.operators.cleaning import drop_repeats
 from tilltrip.operators.components import component_roots
 from tilltrip.operators.features import build_features
 from tilltrip.operators.folds import with_stratified_fold
+from tilltrip.operators.ordering import top_of_groups
+from tilltrip.operators.sampling import kth_smallest, sample_keys
 from tilltrip.operators.visits import summarise_visits
 from tilltrip.operators.vocabulary import FeatureSet
-from tilltrip.session import broadcast_if_small, shared_folder
+from tilltrip.session import broadcast_if_small, materialize, shared_folder
 from tilltrip.sources.tables import read_scans, read_table
 from tilltrip.streaming import jobs as streams
 
 
-def plan_of(frame):
-    queries = frame.sparkSession._jvm.PythonSQLUtils
-    return queries.explainString(frame._jdf.queryExecution(), "formatted")
-
-
 def shuffles_in(frame):
     return len(re.findall(r"^\(\d+\) Exchange", plan_of(frame), re.MULTILINE))
 
@@ -171,3 +169,63 @@ def test_sets_and_rules_equal_brute_force_with_and_without_broadcasts(spark, mon
     ]
     assert 0 < len(minimal) < len(rules)
     same_rows(itemsets.minimal_rules(frame.coalesce(2)).drop("confidence", "lift"), minimal)
+
+
+def largest_partition(frame):
+    return max(size for _, size in frame.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_kth_smallest_among_extremes_repeats_and_dense_runs(spark):
+    runs = [*range(-9_000, 9_000, 3), *range(2**40, 2**40 + 9)]
+    values = sorted([-(2**63), 2**63 - 1, *[5] * 50, *runs])
+    rows = spark.createDataFrame([(value,) for value in [None, *values]], "value long")
+    for k in (1, 2, 1_234, 3_020, len(values) - 4, len(values)):
+        assert kth_smallest(rows, F.col("value"), k) == values[k - 1]
+    assert kth_smallest(rows, F.col("value"), len(values) + 1) is None
+    with pytest.raises(ValueError, match="at least 1"):
+        kth_smallest(rows, F.col("value"), 0)
+
+
+@pytest.mark.parametrize("size", [1, 33_333, 100_000, 100_001])
+def test_a_sample_is_the_rows_with_the_lowest_hashes_and_stays_spread_out(spark, size):
+    rows = spark.range(-50_000, 50_000, numPartitions=16)
+    sample = sample_keys(rows, "id", size, seed=7)
+    assert rows_of(sample) == rows_of(rows.orderBy(F.xxhash64(F.lit(7), "id")).limit(size))
+    assert largest_partition(sample) <= size / 10 + 1
+    assert sample_keys(rows.limit(0), "id", size).isEmpty()
+
+
+def test_a_salted_join_splits_a_key_with_a_third_of_the_rows(scattered):
+    scattered.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = scattered.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id % 997, 5)) AS key")
+    lookup = rows.where("key != 7").groupBy("key").agg(F.count("*").alias("uses"), F.max("id"))
+    joined = partitioning.salted_join(rows, lookup, ["key"], F.col("id"), "left")
+    assert rows_of(joined) == rows_of(rows.join(lookup.drop("uses"), "key", "left"))
+    assert largest_partition(joined) < 4_000
+
+
+def test_a_tournament_finds_the_best_of_each_group(scattered):
+    rows = scattered.range(9_000).selectExpr("id", "nullif(least(id % 9, 3), 1) AS kind")
+    order = [F.col("id") % 50, F.desc("id")]
+    in_one_task = Window.partitionBy("kind").orderBy(*order)
+    ranked = rows.withColumn("rank", F.row_number().over(in_one_task))
+    assert rows_of(top_of_groups(rows, "kind", order, 4)) == rows_of(ranked.where("rank <= 4"))
+
+
+def test_arrays_are_summed_in_slices_through_several_levels(spark, monkeypatch):
+    def powers(batch):
+        return (batch["id"].to_numpy()[:, None, None] % [[2], [3], [5]] ** np.arange(3)).sum(axis=0)
+
+    monkeypatch.setattr(sums, "_FAN_IN", 3)
+    monkeypatch.setattr(sums, "_SLICE_CELLS", 4)
+    rows = spark.range(50_000, numPartitions=10)
+    assert (sums.summed(rows, powers, (3, 3)) == powers(rows.toArrow())).all()
+    assert not sums.summed(rows.limit(0), powers, (3, 3)).any()
+
+
+def test_size_estimates_stay_short_over_rounds_of_stored_joins(spark):
+    rows = spark.range(5)
+    for _ in range(8):
+        rows = materialize(rows.join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
+    same_rows(rows, [(n,) for n in range(5)])

@@ -12,24 +12,37 @@ from pyspark.sql import functions as F
 from tilltrip.tasks import regroup
 
 _ROWS_PER_STEP = 4_096
+# A task adds up this many slices of so many cells at a time, which take 32 MB.
+_FAN_IN = 64
+_SLICE_CELLS = 1 << 16
 
 
 def summed(
     rows: DataFrame, measure: Callable[[pa.Table], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of the arrays of this ``shape`` that ``measure`` gives for all batches of ``rows``.
+    """The sum of the arrays of this ``shape`` that ``measure`` gives for batches of stored rows.
 
-    A task adds up its own batches. The cells are then shuffled one by one, so that no task gets a
-    whole array from each of the others. Without rows the sum is all zeros.
+    A task adds up its own batches. The tasks' sums are then merged slice by slice in a tree, in a
+    fixed order, and only the total is fetched. Without rows it is all zeros.
     """
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(map(measure, regroup(batches, _ROWS_PER_STEP)), np.zeros(shape)).ravel()
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells.astype(np.int32), "value": total[cells]})
-
-    partial = rows.mapInArrow(add_up, "cell int, value double")
-    cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+        for start in range(0, len(total), _SLICE_CELLS):
+            cells = total[start : start + _SLICE_CELLS].tobytes()
+            yield pa.record_batch({"start": [start], "cells": [cells]})
+
+    def merge(slices: pa.Table) -> pa.Table:
+        cells = sum(map(np.frombuffer, slices.sort_by("task")["cells"].to_pylist())).tobytes()
+        return pa.table({"start": slices["start"][:1], "cells": [cells], "task": slices["to"][:1]})
+
+    sums = rows.mapInArrow(add_up, "start long, cells binary")
+    sums, tasks = sums.withColumn("task", F.spark_partition_id()), rows.rdd.getNumPartitions()
+    while tasks > 1:
+        grouped = sums.withColumn("to", F.floor(F.col("task") / _FAN_IN)).groupBy("start", "to")
+        sums = grouped.applyInArrow(merge, "start long, cells binary, task long")
+        tasks = -(-tasks // _FAN_IN)
     total = np.zeros(shape)
-    total.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
+    for start, cells, _ in sums.collect():
+        total.ravel()[start : start + _SLICE_CELLS] += np.frombuffer(cells)
     return total
