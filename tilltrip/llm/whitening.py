@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tilltrip.llm.columns import is_finite_vector
 from tilltrip.llm.eigenpairs import leading_eigenpairs
 from tilltrip.operators.sums import summed
+from tilltrip.session import materialize
 from tilltrip.sources.folders import read_json, write_json
 from tilltrip.tasks import as_lists
 
@@ -109,7 +110,8 @@ class Whitening:
 
         On the vectors of the fit this is the numerical error, and on later ones it shows drift.
         """
-        covariance = Moments.of(rows.select(self.project(F.col("vector")).alias("vector")))[-1]
+        whitened = materialize(rows.select(self.project(F.col("vector")).alias("vector")))
+        covariance = Moments.of(whitened).covariance
         return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 
     def save(self, spark: SparkSession, path: str) -> None:
