@@ -17,7 +17,7 @@ from tilltrip.llm.links import with_component
 from tilltrip.llm.set_overlap import OverlapCheck
 from tilltrip.llm.shingles import sketches, with_shingles
 from tilltrip.operators.components import component_roots
-from tilltrip.session import broadcast_if_small, materialize
+from tilltrip.session import broadcast_if_small, materialize, release_unused
 
 
 @dataclass(frozen=True)
@@ -27,6 +27,9 @@ class NearDuplicates:
     A text that is null or has no word is linked with nothing, and neither is a row without an id.
     Rows that share an id are one document: a link of any of their texts counts for all of them.
     ``recall`` is the least chance of finding a link; every link that is found is exact.
+
+    An empty table gives no rows. A very long text is compared by all its shingles, which take eight
+    bytes each in the task that checks it.
     """
 
     threshold: float = 0.75
@@ -54,15 +57,19 @@ class NearDuplicates:
         """Keep one document of each component, and one of its rows for each text that it has."""
         sketched = materialize(sketches(documents, self.width, self.seed))
         copies = self._roots(documents, sketched).select("node")
-        ids = sketched.groupBy(F.col("doc_id").alias("node")).count().dropna()
-        repeated = broadcast_if_small(ids.where("count > 1").join(copies, "node", "anti"))
-        set_aside = broadcast_if_small(copies.union(repeated.select("node")))
-        kept = documents.join(set_aside, documents["doc_id"] == set_aside["node"], "anti")
+
+        def matching(ids: DataFrame, how: str) -> DataFrame:
+            ids = broadcast_if_small(ids)
+            return documents.join(ids, documents["doc_id"] == ids["node"], how)
+
+        uses = sketched.groupBy(F.col("doc_id").alias("node")).count().dropna()
+        repeated = uses.where("count > 1").select("node")
         if repeated.isEmpty():
-            return kept
-        rows = documents.join(repeated, documents["doc_id"] == repeated["node"], "semi")
+            return matching(copies, "anti")
+        rows = matching(repeated.join(copies, "node", "anti"), "semi")
         first = F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("first")
-        return kept.union(rows.groupBy("doc_id", "text").agg(first).select("first.*"))
+        firsts = rows.groupBy("doc_id", "text").agg(first).select("first.*")
+        return matching(copies.union(repeated), "anti").union(firsts)
 
     def _roots(self, documents: DataFrame, sketched: DataFrame) -> DataFrame:
         linkable = sketched.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
@@ -71,12 +78,21 @@ class NearDuplicates:
                 F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
             )
         )
+        sets = self._candidate_sets(documents, distinct.select("doc_id", "signature"))
+        release_unused(documents.sparkSession)
+
         firsts = distinct.where("copies > 1").select("digest", F.col("doc_id").alias("parent"))
         equal = linkable.select("digest", F.col("doc_id").alias("node"))
         equal = equal.join(broadcast_if_small(firsts), "digest").where("node > parent")
+        check = OverlapCheck(Fraction(str(self.threshold)), self.block_sets)
+        roots = check.roots(sets, equal.select("node", "parent"))
+        release_unused(documents.sparkSession)
+        return roots
 
+    def _candidate_sets(self, documents: DataFrame, signatures: DataFrame) -> DataFrame:
+        """Store the ``shingles`` of every document that the trees put into a ``group``."""
         forest = ChosenPathForest(self.threshold, self.recall, self.leaf_size, self.seed)
-        groups = component_roots(forest.candidate_edges(distinct.select("doc_id", "signature")))
+        groups = component_roots(forest.candidate_edges(signatures))
         members = groups.select(
             F.explode(F.array("node", "parent")).alias("doc_id"), F.col("parent").alias("group")
         )
@@ -84,6 +100,4 @@ class NearDuplicates:
         candidates = texts.join(broadcast_if_small(members.distinct()), "doc_id")
         sets = with_shingles(candidates.distinct(), self.width)
         # A candidate's id may also belong to a row without words.
-        sets = materialize(sets.where(F.size("shingles") > 0))
-        near = OverlapCheck(Fraction(str(self.threshold)), self.block_sets).roots(sets)
-        return component_roots(near.union(equal.select("node", "parent")))
+        return materialize(sets.where(F.size("shingles") > 0))

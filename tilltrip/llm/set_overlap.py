@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tilltrip.llm.columns import evaluated_once
 from tilltrip.llm.links import EDGES, star_edges, with_component
 from tilltrip.operators.components import component_roots
-from tilltrip.session import broadcast_if_small, materialize
+from tilltrip.session import broadcast_if_small, materialize, release_unused
 from tilltrip.tasks import unnest
 
 Sizes = Column | np.ndarray
@@ -38,21 +38,27 @@ class OverlapCheck:
     max_block_sets: int = 1024
     max_block_shingles: int = 1 << 20
 
-    def roots(self, sets: DataFrame) -> DataFrame:
+    def roots(self, sets: DataFrame, known: DataFrame) -> DataFrame:
         """Hang each linked ``doc_id`` on the smallest of its component.
 
-        ``sets`` are stored rows with ``doc_id``, ``group`` and distinct ``shingles``.
+        ``sets`` are stored rows with ``doc_id``, ``group`` and distinct ``shingles``. ``known`` are
+        links that need no check, from a ``node`` to a smaller ``parent``.
         """
         dealt = self._dealt(sets)
         others = F.sequence(F.least(F.lit(1), F.col("blocks") - 1), F.col("blocks") - 1)
         tiles = F.when(F.col("block") == 0, others).otherwise(F.array("block"))
-        roots = component_roots(self._links(dealt.withColumn("tile", F.explode(tiles))))
+        first_links = self._links(dealt.withColumn("tile", F.explode(tiles)))
+        roots = component_roots(known.union(first_links))
 
         spread = dealt.where(F.col("blocks") > 2)
         if spread.isEmpty():
             return roots
-        strays = self._dealt(materialize(self._strays(spread, roots)))
-        return component_roots(roots.union(self._links(self._all_tiles(strays, spread))))
+        release_unused(sets.sparkSession)
+        strays = materialize(self._strays(spread, roots))
+        if strays.isEmpty():
+            return roots
+        last_links = self._links(self._all_tiles(self._dealt(strays), spread))
+        return component_roots(roots.union(last_links))
 
     def _dealt(self, sets: DataFrame) -> DataFrame:
         """Add the group's number of ``blocks`` and the set's own ``block``."""

@@ -51,10 +51,11 @@ def write_token_store(
 
     The code comes from the id counts of the whole corpus, and documents are coded before they are
     sorted, so the shuffle moves the fewest bytes. A null text counts as empty, null ids come first,
-    and rows that share an id are all stored, the one with fewer tokens first.
+    and rows that share an id are all stored, the one with fewer tokens first. An empty table gives
+    a store without documents. A very long text is one row, and is coded whole by one task.
     """
     spark = documents.sparkSession
-    plain = materialize(_tokenized(documents, encoder))
+    plain = _tokenized(documents, encoder)
     lengths = limited_code_lengths(_id_counts(plain, encoder.id_type), max_code_bits)
     pack = partial(_pack, HuffmanCode(lengths, block_tokens), encoder.id_type)
     ordered = plain.mapInArrow(pack, _CODED).orderBy("doc_id", "n_tokens", F.xxhash64("payload"))
@@ -129,7 +130,9 @@ def _tokenized(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
         shared.value["encoder"] = own
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(tokenize, "doc_id long, ids binary")
+    plain = materialize(texts.mapInArrow(tokenize, "doc_id long, ids binary"))
+    shared.destroy()
+    return plain
 
 
 def _id_counts(plain: DataFrame, id_type: np.dtype) -> np.ndarray:
