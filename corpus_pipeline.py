@@ -1,8 +1,8 @@
 """From raw documents to a token store: filter, deduplicate, decontaminate, mix and encode.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return rows with the columns that they were given. The operators' docstrings say
-what becomes of null, empty and repeated rows.
+All but the last return rows with the columns that they were given, whatever their names. A stage
+that is given no rows returns none, and every stage reads a very long text to its end.
 """
 
 from __future__ import annotations
@@ -14,32 +14,49 @@ from tilltrip.llm.jobs import MIXTURE, store_tokens
 from tilltrip.llm.language import LanguageModel, keep_identified
 from tilltrip.llm.near_duplicates import NearDuplicates
 from tilltrip.llm.tables import read_corpus_table, read_documents
-from tilltrip.session import new_folder
+from tilltrip.session import new_folder, release_unused
 from tilltrip.sources.tables import store_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the tagged documents, and drop those that fit none of them."""
+    """Learn the languages from the tagged documents, and drop those that fit none of them.
+
+    Null, empty and letterless texts go too. A missing tag only keeps a row from teaching, and
+    repeated rows stay or go together.
+    """
     return keep_identified(docs, LanguageModel.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Of repeated rows one stays. Rows without an id, and texts without words, are nobody's copy.
+    """
     return NearDuplicates().drop(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts stay, as does everything if the benchmark is empty. Repeated rows stay or
+    go together.
+    """
     return Decontaminator().drop(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that every source meets its target number of words."""
+    """Repeat or leave out documents so that every source meets its target number of words.
+
+    A null source is a source of its own, a null text has no words, and repeated rows all count.
+    """
     return MIXTURE.apply(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token store, and list each stored document's start, length and checksum."""
+    """Write the token store, and list each stored document's start, length and checksum.
+
+    A null or empty text is its end id alone. Null ids come first, and repeated rows are all stored.
+    """
     return store_tokens(docs)
 
 
@@ -57,4 +74,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, folder = read_documents(spark, sf_dir), new_folder(spark, "corpus")
     for name, stage in STAGES:
         docs = store_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        release_unused(spark)
     return docs
