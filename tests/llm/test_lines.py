@@ -3,18 +3,23 @@
 import random
 from functools import cache
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import same_rows
+from tests.conftest import sample_folder
 from tests.llm.corpus import assert_no_python, components, edited, frame, prose
 from tilltrip.llm.block_join import BlockJoin, key_masks
 from tilltrip.llm.edit_search import pairs_across_components
+from tilltrip.llm.equivalent_sql import SIMILAR_LINES
+from tilltrip.llm.jobs import fuzzy_line_dedup
 from tilltrip.llm.line_prints import LINE, PRINTS, normalized
 from tilltrip.llm.lines import LineDeduplicator, edit_similar
 from tilltrip.llm.simhash import bit_mask, hashed, simhash, with_simhashes
 from tilltrip.llm.tables import read_documents
+from tilltrip.sources.tables import table_path
 
 
 @cache
@@ -110,6 +115,17 @@ def test_nine_in_ten_near_repeats_are_found_at_any_length_and_nothing_else(spark
     assert found.sum() - exact >= 0.9 * (every.sum() - exact)
 
 
+def test_nine_in_ten_similar_pairs_of_the_largest_sample_lose_a_line(spark):
+    folder = sample_folder("sf0.1")
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{table_path(folder, 'documents')}'")
+        pairs = connection.sql(SIMILAR_LINES).fetchall()
+    lines = fuzzy_line_dedup(spark, folder).select(F.explode(F.split("text", "\n")).alias("line"))
+    kept = {line for (line,) in lines.select(normalized(F.col("line"))).collect()}
+    assert len(pairs) > 1_000
+    assert sum(kept.issuperset(pair) for pair in pairs) <= 0.1 * len(pairs)
+
+
 def test_typing_errors_are_caught_across_scales_and_in_scripts_without_spaces(spark):
     # The misspelt lines are made up for the test.
     rng, pairs = random.Random(0), []

@@ -1,4 +1,4 @@
-"""DuckDB SQL that states, by brute force, the results of the jobs that have an exact one."""
+"""DuckDB SQL that states, by brute force, what the jobs return or have to find."""
 
 TOP_INNER_PRODUCTS = """
 WITH vectors AS (
@@ -118,3 +118,35 @@ FROM (
     SELECT *, [i FOR i IN range(len(found)) IF found[i + 1] IS NOT NULL] AS starts FROM labelled
 )
 """
+
+# Pairs of normalised lines with an edit similarity of 0.85, among those that share half their words
+# and a run of three. Letters beyond ASCII are renamed, since DuckDB counts the edits of bytes.
+SIMILAR_LINES = r"""
+WITH lines AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY length(line), line) AS id, line, split(line, ' ') AS words
+    FROM (
+        SELECT DISTINCT trim(regexp_replace(
+            lower(unnest(split(text, chr(10)))), '[^\p{L}\p{M}\p{N}]+', ' ', 'g'
+        )) AS line
+        FROM documents
+    )
+), runs AS MATERIALIZED (
+    SELECT DISTINCT id, hash(run) AS run
+    FROM (SELECT id, unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS run FROM lines)
+    WHERE length(array_to_string(run, '')) > 12
+), candidates AS MATERIALIZED (
+    SELECT a.line AS longer, b.line AS shorter
+    FROM (SELECT DISTINCT x.id AS one, y.id AS other FROM runs x JOIN runs y USING (run))
+    JOIN lines a ON a.id = one
+    JOIN lines b ON b.id = other
+    WHERE one > other AND 100 * length(b.line) >= 85 * length(a.line)
+        AND 2 * len(list_intersect(a.words, b.words)) >= list_unique(a.words)
+), alphabet AS (
+    SELECT string_agg(DISTINCT letter, '') AS wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS narrow
+    FROM (SELECT unnest(regexp_extract_all(longer || shorter, '[^ -~]')) AS letter FROM candidates)
+)
+SELECT longer, shorter
+FROM candidates, alphabet
+WHERE 100 * levenshtein(translate(longer, wide, narrow), translate(shorter, wide, narrow))
+    <= 15 * length(longer)
+"""
