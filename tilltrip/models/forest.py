@@ -12,7 +12,7 @@ its number and the seed alone, and the batches therefore make no difference to t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,9 +21,9 @@ import numpy as np
 from tilltrip.models import forest_levels
 from tilltrip.models.blocks import CONSTANT, key_parts
 from tilltrip.models.forest_levels import RETRY, Decisions
-from tilltrip.models.forest_model import ForestModel, Nodes, StoredForest
+from tilltrip.models.forest_model import ForestModel, Nodes, StoredForest, votes_as_scores
 from tilltrip.models.training import BLOCK_ROWS, Passes, TrainingSet
-from tilltrip.session import new_folder
+from tilltrip.session import new_folder, release_unused
 from tilltrip.tasks import offsets_of, ranges, scramble
 
 MAX_DEPTH = 30
@@ -63,6 +63,25 @@ class RandomForest:
             return whole
         return StoredForest.of(batches, new_folder(training.rows.sparkSession, "forest"))
 
+    def score_while_growing(
+        self, training: TrainingSet, rows: DataFrame, sizes: Collection[int]
+    ) -> dict[int, DataFrame]:
+        """For each of the ``sizes``, the rows with the ``scores`` of so many of the first trees.
+
+        A batch votes as soon as it is grown and is then dropped, so no forest is ever stored.
+        """
+        scored, grown = {}, 0
+        for batch in self.batches(training):
+            for size in sizes:
+                if grown < size < grown + batch.trees:
+                    scored[size] = batch.first(size - grown).add_votes(rows)
+            grown += batch.trees
+            rows = batch.add_votes(rows)
+            if grown in sizes:
+                scored[grown] = rows
+            del batch
+        return {size: votes_as_scores(voted) for size, voted in scored.items()}
+
     def batches_filled(self, training: TrainingSet) -> float:
         """How many batches the trees fill, also as a share of one."""
         # A shallow tree stays small, but a task still pairs it with every row of a block.
@@ -77,6 +96,8 @@ class RandomForest:
         candidates = training.split_candidates()
         with Passes(training, math.ceil(self.trees / count / _TREES_PER_EFFORT)) as passes:
             for numbers in np.array_split(np.arange(self.trees, dtype=np.uint64), count):
+                if numbers[0]:
+                    release_unused(training.rows.sparkSession)
                 yield self._grow(numbers, passes, candidates, training)
 
     def _grow(

@@ -82,12 +82,8 @@ class ForestModel:
         return replace(self, gains=self.gains[:trees])
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add each class's mean share in the visit's leaves as ``scores``.
-
-        If the rows have ``votes`` from :meth:`add_votes`, those trees count too.
-        """
-        voted = self._voted(rows, self._broadcast(rows))
-        return voted.withColumn("scores", as_shares(F.col("votes"), "double")).drop("votes")
+        """Add each class's mean share in the visit's leaves as ``scores``."""
+        return votes_as_scores(self._voted(rows, self._broadcast(rows)))
 
     def add_votes(self, rows: DataFrame) -> DataFrame:
         """Store the rows with these trees' shares added to ``votes``, and let the trees go."""
@@ -172,9 +168,9 @@ class StoredForest:
 
         A stream cannot be stored between batches, so its tasks need all of them at once.
         """
-        for number in range(1, self.batches):
+        for number in range(self.batches):
             rows = self._batch(rows.sparkSession, number).add_votes(rows)
-        return self._batch(rows.sparkSession, 0).score(rows)
+        return votes_as_scores(rows)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each ``feature_index`` with its mean share of a tree's impurity decrease."""
@@ -200,6 +196,11 @@ class StoredForest:
         return ForestModel.read(spark, f"{self.folder}/batch={number}", self.class_count)
 
 
+def votes_as_scores(voted: DataFrame) -> DataFrame:
+    """Replace the summed ``votes`` of some trees by each class's share of them, as ``scores``."""
+    return voted.withColumn("scores", as_shares(F.col("votes"), "double")).drop("votes")
+
+
 def _importances(spark: SparkSession, gain_shares: np.ndarray) -> DataFrame:
     importance = gain_shares / (gain_shares.sum() or 1)
     table = pa.table({"feature_index": np.arange(len(importance)), "importance": importance})
