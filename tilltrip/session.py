@@ -108,9 +108,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Prepare the lookup side of a join: broadcast up to ``max_rows``, shuffled beyond."""
     rows = materialize(rows)
-    # A few tasks settle the question, and each stops counting at the bound.
+    # A small lookup may lie in thousands of nearly empty partitions.
     gathered = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    return F.broadcast(gathered) if gathered.limit(max_rows + 1).count() <= max_rows else rows
+    return F.broadcast(gathered) if gathered.count() <= max_rows else rows
 
 
 def release_unused(spark: SparkSession) -> None:
