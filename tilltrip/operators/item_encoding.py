@@ -54,25 +54,33 @@ class ItemEncoding:
         """
         # A line that buys nothing stays, without its item, so that its visit does.
         bought = F.when(F.col("quantity") > 0, F.col("item_id")).alias("item_id")
-        labelled = lines.select("visit_id", bought).distinct().join(self.visits, "visit_id", "left")
-        purchases = materialize(labelled.fillna(_NO_FOLD, "fold"))
-        # One product, such as the carrier bag, can be in a large part of all visits.
+        pairs = materialize(lines.select("visit_id", bought).distinct())
+        visits = pairs.groupBy("visit_id").agg(F.count("item_id").alias("uses"))
+        visits = materialize(visits.join(self.visits, "visit_id", "left").fillna(_NO_FOLD, "fold"))
+
+        # A trade visit can buy most products, and the carrier bag can be in most visits.
+        purchases = materialize(salted_join(pairs.dropna(), visits, ["visit_id"], F.col("item_id")))
         shares = materialize(self._item_shares(purchases))
-        described = salted_join(purchases, shares, ["item_id", "fold"], F.col("visit_id"), "left")
+        described = salted_join(purchases, shares, ["item_id", "fold"], F.col("visit_id"))
 
         means = (F.avg(F.col("shares")[label]) for label in range(len(self.classes)))
-        visits = described.groupBy("visit_id", "trip_type", "fold").agg(
-            F.count("item_id").alias("items"),
+        buyers = described.groupBy("visit_id").agg(
             F.count_if(F.col("peers") > 0).alias("known_items"),
             F.array(*means).cast("array<double>").alias("class_shares"),
         )
-        or_prior = F.when(F.col("items") > 0, F.col("class_shares")).otherwise(self._prior())
-        return visits.withColumn("class_shares", or_prior).replace(_NO_FOLD, None, "fold")
+        return visits.join(buyers, "visit_id", "left").select(
+            "visit_id",
+            "trip_type",
+            F.nullif("fold", F.lit(_NO_FOLD)).alias("fold"),
+            F.col("uses").alias("items"),
+            F.coalesce("known_items", F.lit(0)).alias("known_items"),
+            F.coalesce("class_shares", self._prior()).alias("class_shares"),
+        )
 
     def _item_shares(self, purchases: DataFrame) -> DataFrame:
         """Each ``item_id`` and ``fold`` with its ``uses``, buying ``peers`` and ``shares``."""
         by_class = F.array(*(F.count_if(F.col("trip_type") == own) for own in self.classes))
-        by_fold = purchases.dropna(subset="item_id").groupBy("item_id", "fold")
+        by_fold = purchases.groupBy("item_id", "fold")
         by_fold = by_fold.agg(F.count("*").alias("uses"), by_class.cast("array<long>").alias("own"))
         folds = F.collect_list(F.struct("fold", "uses", "own")).alias("folds")
 
