@@ -162,6 +162,7 @@ def test_a_forest_of_several_batches_is_fitted_saved_and_applied_one_at_a_time(
     TripClassifier.load(spark, f"{tmp_path}/model").save(spark, f"{tmp_path}/model")
     loaded = TripClassifier.load(spark, f"{tmp_path}/model")
     assert (loaded.model.batches, loaded.learner) == (3, learner)
+    TripClassifier.fit(RandomForest(4, max_depth=0), features).save(spark, f"{tmp_path}/model")
     assert column(loaded.predict(features), "probabilities") == pytest.approx(expected, abs=1e-12)
     found = importance_table(spark, loaded).orderBy("ordinal").collect()
     assert [tuple(row) for row in found] == [pytest.approx(tuple(row)) for row in ranking]

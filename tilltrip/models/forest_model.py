@@ -7,6 +7,7 @@ each batch and keeps their running votes in the shared folder, so no machine eve
 from __future__ import annotations
 
 import io
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from typing import Any, ClassVar, NamedTuple
@@ -177,20 +178,19 @@ class StoredForest:
         return _importances(spark, self.gain_shares)
 
     def save(self, path: str) -> dict[str, Any]:
-        """Copy the batches under ``path``, one at a time."""
-        spark = SparkSession.active()
-        StoredForest.of((self._batch(spark, n) for n in range(self.batches)), f"{path}/batches")
-        return {
-            "batches": self.batches,
-            "gain_shares": self.gain_shares.tolist(),
-            "class_count": self.class_count,
-        }
+        """Copy the batches, one at a time, to a new folder under ``path``.
+
+        Those of an earlier forest there stay, because a job that has loaded it still reads them.
+        """
+        spark, name = SparkSession.active(), f"trees-{uuid.uuid4().hex}"
+        StoredForest.of((self._batch(spark, n) for n in range(self.batches)), f"{path}/{name}")
+        return vars(self) | {"folder": name, "gain_shares": self.gain_shares.tolist()}
 
     @classmethod
     def load(cls, _spark: SparkSession, path: str, document: dict[str, Any]) -> StoredForest:
         """The model that :meth:`save` wrote. Its trees stay where they are."""
-        gain_shares = np.array(document["gain_shares"])
-        return cls(f"{path}/batches", **document | {"gain_shares": gain_shares})
+        folder, gain_shares = f"{path}/{document['folder']}", np.array(document["gain_shares"])
+        return cls(**document | {"folder": folder, "gain_shares": gain_shares})
 
     def _batch(self, spark: SparkSession, number: int) -> ForestModel:
         return ForestModel.read(spark, f"{self.folder}/batch={number}", self.class_count)
