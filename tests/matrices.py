@@ -1,7 +1,10 @@
-"""Moving between dense NumPy matrices and sparse visit features."""
+"""Moving between dense NumPy matrices and sparse visit features, and a stand-in learner."""
+
+from dataclasses import dataclass, field
 
 import numpy as np
 
+from tilltrip.models.linear import LinearModel
 from tilltrip.operators.features import VisitFeatures
 from tilltrip.operators.vocabulary import FeatureSet, FeatureSpace
 from tilltrip.schemas import WEEKDAYS
@@ -9,6 +12,17 @@ from tilltrip.schemas import WEEKDAYS
 SCHEMA = "visit_id bigint, trip_type int, indices array<int>, units array<bigint>"
 
 
+@dataclass(frozen=True)
+class Recorder:
+    """A learner that guesses evenly and notes which visits it was shown."""
+
+    shown: list = field(default_factory=list, compare=False)
+
+    def fit(self, training):
+        self.shown.append({row.visit_id for row in training.rows.collect()})
+        return LinearModel(np.zeros((training.class_count, training.feature_count + 1)), True)
+
+
 def random_baskets(visits, width=12, classes=3, seed=0):
     """Units from 0 to 8, with each class favouring its own features, and the class labels."""
     rng = np.random.default_rng(seed)

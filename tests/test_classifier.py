@@ -1,14 +1,13 @@
 """What all classifiers share: classes, saving, validation and measures."""
 
 import math
-from dataclasses import dataclass, field
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of, same_rows
-from tests.matrices import as_features, column, mean_log_loss, random_baskets
+from tests.matrices import Recorder, as_features, column, mean_log_loss, random_baskets
 from tilltrip.models import (
     BoostedTrees,
     LinearSvm,
@@ -17,7 +16,6 @@ from tilltrip.models import (
     TripClassifier,
 )
 from tilltrip.models.classifier import best_class
-from tilltrip.models.linear import LinearModel
 from tilltrip.models.metrics import confusion_matrix, log_loss, surprise
 from tilltrip.models.validation import CrossValidation, Scorecard, best_of
 
@@ -82,17 +80,6 @@ def test_log_loss_covers_the_labelled_visits(spark):
     assert log_loss(classifier, features) == pytest.approx(expected)
 
 
-@dataclass(frozen=True)
-class Recorder:
-    """A learner that guesses evenly and notes which visits it was shown."""
-
-    shown: list = field(default_factory=list, compare=False)
-
-    def fit(self, training):
-        self.shown.append({row.visit_id for row in training.rows.collect()})
-        return LinearModel(np.zeros((training.class_count, training.feature_count + 1)), True)
-
-
 def test_no_model_sees_the_fold_that_it_scores(spark):
     matrix, labels = random_baskets(40)
     validation = CrossValidation.stratified(as_features(spark, matrix, [*labels[:-1], None]))

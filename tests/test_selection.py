@@ -5,8 +5,7 @@ import json
 import pytest
 
 from tests.compare import rows_of
-from tests.tables import numbered, write_tables
-from tests.test_workflows import write_csv_files
+from tests.tables import numbered, write_csv_files, write_tables
 from tilltrip.catalog import JOBS
 from tilltrip.cli import main
 from tilltrip.models import BoostedTrees, LogisticRegression, RandomForest, TripClassifier
