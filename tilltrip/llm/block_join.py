@@ -30,7 +30,8 @@ _LINES_PER_KEY = 512
 # Layouts are compared on fingerprints that differ in this share of their bits.
 _TYPICAL_DISTANCE = 1 / 8
 # A pass shuffles each line with this many keys, which bounds the disk that the join needs.
-_KEYS_PER_PASS = 5
+_KEYS_PER_PASS = 3
+_HUB_MASKS = 5
 _LINES_PER_SAMPLED_HUB = 16
 _SAMPLED_LINES_PER_TILE = 16
 
@@ -77,7 +78,7 @@ class BlockJoin:
         Where sampled lines share a key in two fingerprints at once, one of them is a hub, and all
         lines with that double key are paired with it alone.
         """
-        masks = self.masks[:: math.ceil(len(self.masks) / _KEYS_PER_PASS)]
+        masks = self.masks[:: math.ceil(len(self.masks) / _HUB_MASKS)]
         keys = (
             F.xxhash64(F.lit(n), F.lit(mask), "scale", *(F.col(p).bitwiseAND(mask) for p in both))
             for n, both in enumerate(combinations(PRINTS, 2))
@@ -92,30 +93,30 @@ class BlockJoin:
 
     def pairs(self, lines: DataFrame) -> DataFrame:
         """All pairs among stored lines, but for those within one non-null ``component``."""
-        is_new = ~(F.col("a.component") == F.col("b.component")).eqNullSafe(True)
-        found = []
-        for number in range(len(PRINTS)):
-            for start in range(0, len(self.masks), _KEYS_PER_PASS):
-                keyed = self._keyed(lines, number, self.masks[start : start + _KEYS_PER_PASS])
-                found.append(self._pairs_in_tiles(keyed, is_new))
-                release_unused(lines.sparkSession)
+        keys = [{"number": n, "mask": mask} for n in range(len(PRINTS)) for mask in self.masks]
+        crowded, found = broadcast_if_small(self._crowded_keys(self._keyed(lines, keys))), []
+        for start in range(0, len(keys), _KEYS_PER_PASS):
+            keyed = self._keyed(lines, keys[start : start + _KEYS_PER_PASS])
+            found.append(self._pairs_in_tiles(keyed, crowded))
+            release_unused(lines.sparkSession)
         return reduce(DataFrame.union, found).distinct()
 
-    def _keyed(self, lines: DataFrame, number: int, masks: list[int]) -> DataFrame:
-        band_width = len(PRINTS) * math.log(1.001 / self.min_similarity)
+    def _keyed(self, lines: DataFrame, keys: list[dict[str, int]]) -> DataFrame:
+        """Each line with a ``key`` for every given ``number`` of a fingerprint and ``mask``."""
+        masked = lines.select("*", F.inline(literal_array(keys, "struct<number: int, mask: long>")))
+        number, band_width = F.col("number"), len(PRINTS) * math.log(1.001 / self.min_similarity)
         band = F.floor(F.log("length") / band_width + number / len(PRINTS))
-        banded = lines.withColumn("band", F.xxhash64("scale", band))
-        masked = banded.withColumn("mask", F.explode(literal_array(masks, "long")))
-        key = F.xxhash64("band", "mask", F.col(PRINTS[number]).bitwiseAND(F.col("mask")))
+        chosen = F.coalesce(*(F.when(number == n, F.col(name)) for n, name in enumerate(PRINTS)))
+        key = F.xxhash64(number, "mask", "scale", band, chosen.bitwiseAND(F.col("mask")))
         return masked.select(*LINE, *PRINTS, "component", key.alias("key"))
 
-    def _pairs_in_tiles(self, keyed: DataFrame, is_wanted: Column) -> DataFrame:
+    def _pairs_in_tiles(self, keyed: DataFrame, crowded: DataFrame) -> DataFrame:
         """Store the pairs of each key. A crowded key is dealt into tiles of two ``hand``s each.
 
         The hands of the key's ``main`` component meet only the others, so the work for a group of
         variants grows with its size, and not with the square of it.
         """
-        judged = keyed.join(broadcast_if_small(self._crowded_keys(keyed)), "key", "left")
+        judged = keyed.join(crowded, "key", "left")
         is_main, other_hands = F.col("component") == F.col("main"), F.col("other_hands")
         draw, hands = F.xxhash64("hash", "key"), other_hands + F.col("main_hands")
         in_main = other_hands + F.pmod(draw, "main_hands")
@@ -125,7 +126,8 @@ class BlockJoin:
         tile = F.xxhash64("key", F.least("hand", "partner"), F.greatest("hand", "partner"))
         tiled = dealt.select(*LINE, *PRINTS, "component", tile.alias("tile"))
         met = tiled.alias("a").join(tiled.alias("b").hint("merge"), "tile")
-        return materialize(self._close(met, is_wanted & (line_id("a.") > line_id("b."))))
+        is_new = ~(F.col("a.component") == F.col("b.component")).eqNullSafe(True)
+        return materialize(self._close(met, is_new & (line_id("a.") > line_id("b."))))
 
     def _crowded_keys(self, keyed: DataFrame) -> DataFrame:
         """The keys with more lines than fit a hand, by a sample that affects the speed alone."""
