@@ -35,8 +35,9 @@ from tilltrip.operators.components import component_roots
 from tilltrip.operators.partitioning import salted_join
 from tilltrip.session import broadcast_if_small, materialize, release_unused
 
-# Lines are first compared in pieces of so many words, which is far cheaper than as a whole.
+# Lines are first compared in pieces of so many words. With enough pieces that is far cheaper.
 _PIECE_WORDS = (16, 128, 1024)
+_LEAST_PIECES = 16
 _SHORT_WORD = 4
 _MOST_SKIPPED_WORDS = 2_000
 
@@ -114,7 +115,9 @@ class LineDeduplicator:
         masks = key_masks(self.radius, lines.count())
         join = BlockJoin(masks, self.max_distance, self.min_similarity, self.tile_lines)
         pairs = materialize(join.hub_pairs(lines))
-        roots = component_roots(self._links(pairs, spell(_ends(pairs))))
+        roots = pairs.select("node", "parent")
+        if not pairs.isEmpty():
+            roots = component_roots(self._links(roots, spell(_ends(pairs))))
 
         components = _members(roots).select(*LINE, F.xxhash64("root").alias("component"))
         pairs = materialize(join.pairs(lines.join(components, [*LINE], "left")))
@@ -124,25 +127,34 @@ class LineDeduplicator:
         roots = component_roots(roots.union(self._links(nearest, spelled)))
         release_unused(lines.sparkSession)
 
-        rest = materialize(_still_apart(pairs.join(nearest, ["node", "parent"], "anti"), roots))
-        links = self._links(rest, spelled)
+        rest = pairs.join(nearest, ["node", "parent"], "anti")
         if self.exhaustive:
             spelled = spell(lines.where(is_own_scale()).select(line_id(), F.lit(1).alias("uses")))
             grouped = with_component(spelled.drop("uses"), "line", roots)
-            missed = pairs_across_components(grouped, self.min_similarity)
-            missed = missed.select(F.greatest("line", "other"), F.least("line", "other"))
-            links = self._links(missed.toDF("node", "parent").distinct(), spelled)
+            rest = pairs_across_components(grouped, self.min_similarity).toDF("node", "parent")
+        return self._merged(roots, rest, spelled)
+
+    def _merged(self, roots: DataFrame, pairs: DataFrame, spelled: DataFrame) -> DataFrame:
+        """Check the pairs whose groups are still apart, and join those groups at their roots."""
+        for end in ("node", "parent"):
+            pairs = pairs.join(roots.toDF(end, f"{end}_root"), end, "left")
+        one, other = F.coalesce("node_root", "node"), F.coalesce("parent_root", "parent")
+        apart = materialize(pairs.where(one != other))
+        if apart.isEmpty():
+            return roots
+        links = self._links(apart, spelled).select(F.greatest(one, other), F.least(one, other))
         return component_roots(roots.union(links))
 
     def _links(self, pairs: DataFrame, spelled: DataFrame) -> DataFrame:
         """The pairs whose texts are similar enough."""
+        columns = pairs.columns
         for end, other_end in (("node", "parent"), ("parent", "node")):
             lookup = spelled.withColumnsRenamed({"line": end, "text": f"{end}_text"})
             pairs = salted_join(pairs, lookup, [end], F.col(other_end))
         for name in ("node_text", "parent_text"):
             pairs = pairs.withColumn(name, evaluated_once(F.split(name, " ")))
         is_similar = edit_similar(F.col("node_text"), F.col("parent_text"), self.min_similarity)
-        return pairs.where(is_similar).select("node", "parent")
+        return pairs.where(is_similar).select(columns)
 
 
 def edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
@@ -166,7 +178,8 @@ def edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
             distance = F.levenshtein(piece(left, number), piece(right, number))
             return F.when(edits_left < 0, edits_left).otherwise(edits_left - distance)
 
-        return (pieces > 1) & (F.aggregate(F.sequence(F.lit(0), pieces - 1), allowed, spend) >= 0)
+        edits_left = F.aggregate(F.sequence(F.lit(0), pieces - 1), allowed, spend)
+        return (pieces >= _LEAST_PIECES) & (edits_left >= 0)
 
     by_words = _cost_by_words(left, right) <= allowed
     as_a_whole = F.call_function("levenshtein", *joined, allowed) >= 0
@@ -215,13 +228,6 @@ def _members(roots: DataFrame) -> DataFrame:
     return broadcast_if_small(hung.union(roots.select("parent.*", "parent").distinct()))
 
 
-def _still_apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    for end in ("node", "parent"):
-        pairs = pairs.join(roots.toDF(end, f"{end}_root"), end, "left")
-    apart = pairs.where("coalesce(node_root, node) != coalesce(parent_root, parent)")
-    return apart.select("node", "parent")
-
-
 def _spelled(texts: DataFrame, places: DataFrame, wanted: DataFrame) -> DataFrame:
     """Store each wanted ``line`` with its ``uses`` and normalised ``text``, read from one place."""
     lookup = broadcast_if_small(wanted.select("line.*", "uses"))
