@@ -1,5 +1,6 @@
 """Reading raw scan files, and writing and reading feature, label and submission files."""
 
+import gzip
 import json
 import logging
 
@@ -9,8 +10,8 @@ import pytest
 from tests.compare import read_csv_folder, rows_of, same_rows
 from tests.matrices import as_matrix
 from tests.tables import SHOP_TRAIN, frame, numbered, scan_frames, write_tables
-from tilltrip.operators.features import build_features
-from tilltrip.operators.vocabulary import FeatureSet
+from tilltrip.operators.features import VisitFeatures, build_features
+from tilltrip.operators.vocabulary import FeatureSet, FeatureSpace
 from tilltrip.plans.features import prepare_files
 from tilltrip.plans.ingest import clean_scan_lines, load_scan_files
 from tilltrip.sources.feature_csv import read_feature_files, write_feature_files
@@ -102,6 +103,25 @@ def test_feature_files_hold_the_dense_matrix(spark, awkward_dir, tmp_path, featu
     assert rows_of(read_back.rows) == rows_of(features.rows)
 
 
+def test_a_large_matrix_is_compressed_and_keeps_every_cell(spark, tmp_path):
+    space = FeatureSpace(FeatureSet.FINELINE, tuple(range(20_000)))
+    rows = spark.range(7_000, numPartitions=4).selectExpr(
+        "id AS visit_id",
+        "IF(id > 0, 8, NULL) AS trip_type",
+        "array(int(id), 19999) AS indices",
+        "array(id + 5, 2L) AS units",
+    )
+    write_feature_files(VisitFeatures(rows, space), str(tmp_path))
+    assert sum(part.stat().st_size for part in tmp_path.rglob("part-*")) < 10_000_000
+
+    (part,) = (tmp_path / "test_features").glob("part-*.gz")
+    header, line = gzip.decompress(part.read_bytes()).decode().splitlines()
+    assert header.split(",") == ["VisitNumber", *space.column_names]
+    assert line == "0,5" + ",0" * 19_998 + ",2" + ",0" * 7
+    read_back = read_feature_files(spark, str(tmp_path))
+    assert (read_back.space, rows_of(read_back.rows)) == (space, rows_of(rows))
+
+
 def test_a_header_of_hundreds_of_lines_reads_back(spark, tmp_path):
     train = [(8, n, "Friday", 1, n + 1, f"line {n}\nbreak", 10) for n in range(600)]
     features = build_features(*scan_frames(spark, train), FeatureSet.DEPARTMENT).materialized()
