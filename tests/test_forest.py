@@ -1,10 +1,12 @@
 """Forests against a node-by-node check on a dense matrix, and over many partitions."""
 
 import re
+import tracemalloc
 import weakref
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tilltrip.models import (
     forest_model,
     training,
 )
-from tilltrip.models.blocks import CONSTANT
+from tilltrip.models.blocks import CONSTANT, Block, run_keys
 from tilltrip.models.explain import importance_table, impurity_ranking
 from tilltrip.models.validation import CrossValidation
 from tilltrip.operators.features import VisitFeatures
@@ -190,6 +192,33 @@ def test_tuning_holds_one_batch_of_trees_at_a_time_and_finds_the_same_losses(
     assert [loss for _, loss in rows_of(losses)] == pytest.approx(expected[0].fold_losses)
 
 
+def test_rows_descend_by_their_own_value_without_being_expanded_for_every_tree():
+    rng, trees = np.random.default_rng(0), 20
+    matrix = rng.integers(0, 4, (500, 200)) * (rng.random((500, 200)) < rng.random((500, 1)))
+    matrix[[0, -1]] = 0
+    entries = ([row.nonzero()[0] for row in matrix], [row[row > 0] for row in matrix])
+    block = Block.of(*map(pa.array, entries))
+    candidates = run_keys(block.features, block.values)
+    nodes, rows = np.indices((trees, 500)).reshape(2, -1)
+    state = np.array([nodes, rows, rows % 3 + 1], np.int32)
+    examples = training.Examples(block, np.zeros(500, int), np.ones(500, int), state)
+    splits = rng.integers(1, len(candidates), trees)
+
+    tracemalloc.start()
+    moved = forest_levels.descend(examples, candidates, splits)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    goes_right = matrix[rows, block.features[splits][nodes]] >= block.values[splits][nodes]
+    assert (moved == [2 * nodes + goes_right, *state[1:]]).all()
+    assert peak_bytes < 8 * trees * len(block.rows)
+
+
+@pytest.mark.parametrize("key", [9, 2**62])
+def test_weights_are_summed_by_key_however_large_the_keys_are(key):
+    sums = forest_levels._sum_by_key(np.array([key, 0, key]), np.array([2**30, 1, 5], np.int32))
+    assert [part.tolist() for part in sums] == [[0, key], [1, 2**30 + 5]]
+
+
 def test_importance_goes_to_the_feature_that_decides(spark):
     matrix, _ = random_baskets(500)
     matrix[:, 1] = 2
