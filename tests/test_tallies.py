@@ -7,7 +7,7 @@ import pytest
 from pyspark import RDD
 
 from tests.matrices import as_features, random_baskets
-from tilltrip.models import BoostedTrees, TripClassifier, training
+from tilltrip.models import BoostedTrees, LogisticRegression, TripClassifier, training
 
 
 @pytest.fixture
@@ -47,3 +47,14 @@ def test_trees_are_the_same_wherever_histograms_are_merged(spark, monkeypatch, f
     assert (trees.thresholds == expected.thresholds).all()
     assert trees.leaves == pytest.approx(expected.leaves, abs=1e-7)
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+
+
+def test_a_linear_fit_fetches_one_gradient_for_all_tasks(spark, monkeypatch, fetched_bytes):
+    monkeypatch.setattr(training, "MAX_TASK_ROWS", 1)
+    rows = as_features(spark, *random_baskets(6)).rows.withColumnRenamed("trip_type", "label")
+    wide, learner = training.TrainingSet(rows, 6, 10_000, 3), LogisticRegression(max_passes=3)
+    weights = learner.fit(wide).weights
+    assert fetched_bytes[-1] < 1.1 * weights.nbytes
+
+    monkeypatch.setattr(training, "MAX_FETCHED_BYTES", np.inf)
+    assert (learner.fit(wide).weights == weights).all()
