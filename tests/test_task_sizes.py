@@ -4,17 +4,30 @@ import re
 
 import pytest
 
-from tests.compare import plan_of, rows_of
+from tests.compare import plan_of, rows_of, same_rows
 from tests.tables import scan_frames
 from tilltrip.operators import partitioning
 from tilltrip.operators.cleaning import per_clean_visit, stack_lines
 from tilltrip.operators.visits import summarise_visits
+from tilltrip.plans.incremental import unit_table
 
 
 def shuffle_widths(frame):
     return [int(width) for width in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(frame))]
 
 
+def test_a_keyed_table_is_dealt_out_by_its_size_before_it_is_resolved(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(partitioning, "MAX_TASK_ROWS", 100)
+    table, tasks = unit_table(spark, str(tmp_path)), 3 * spark.sparkContext.defaultParallelism
+    batch = [(visit, None if visit % 2 else "DAIRY", 1, visit) for visit in range(50 * tasks)]
+    for name in ("first", "second"):
+        table.merge(spark.createDataFrame(batch, table.schema), name)
+    stored = table.read()
+    assert shuffle_widths(stored) == [tasks]
+    assert plan_of(stored).index("hashpartitioning") < plan_of(stored).index("partial_sum")
+    same_rows(stored, [(visit, department, 2, 2 * visit) for visit, department, _, _ in batch])
+
+
 @pytest.mark.parametrize("tasks_per_core", [2, 4])
 def test_visits_are_summarised_in_tasks_of_a_bounded_size(spark, monkeypatch, tasks_per_core):
     tasks = tasks_per_core * spark.sparkContext.defaultParallelism

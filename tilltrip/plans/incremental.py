@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from tilltrip.functions.times import utc_date
 from tilltrip.operators.cleaning import per_clean_visit, stack_lines
 from tilltrip.operators.feed import department_units
+from tilltrip.operators.partitioning import per_visit
 from tilltrip.operators.reviews import label_changes, starting_labels
 from tilltrip.session import collect_at_most, materialize, new_folder, output_folder
 from tilltrip.sources.keyed_table import KeyedTable
@@ -78,7 +79,7 @@ def upsert_visit_department_units(
         feed = feed.where(uploaded_at >= datetime.combine(since, time(), UTC))
     scans = feed.select("scan_id", *table.keys, "quantity", utc_date(uploaded_at).alias("day"))
     # One pass totals all days, so that each merge reads just its own day's folder.
-    daily = department_units(scans.distinct(), "day", "visit_id")
+    daily = per_visit(scans, lambda own: department_units(own.distinct(), "day", "visit_id"))
     daily = store_table(daily, new_folder(spark, "daily-units"), "day")
     days = collect_at_most(daily.groupBy("day").sum("line_count"), MAX_DAYS, "upload days")
     for day, scan_count in sorted(days):

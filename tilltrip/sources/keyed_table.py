@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tilltrip.operators.inspection import rows_of_visits
+from tilltrip.operators.partitioning import partition_by
 from tilltrip.sources.folders import create_marker, list_names, read_json, write_json
 
 MAX_LIVE_VERSIONS = 32
@@ -113,6 +114,9 @@ class KeyedTable:
         if visits is not None:
             rows = rows_of_visits(rows, visits)
         if max(map(len, versions.values())) > 1:
+            if visits is None:
+                # A file has each key once, so combining rows as they are read would hold them all.
+                rows = partition_by(rows, rows.count(), *self.keys)
             values = [name for name in self.schema.names if name not in self.keys]
             resolved = [F.sum(v) if self.additive else F.max_by(v, "version") for v in values]
             rows = rows.groupBy(*self.keys).agg(*resolved).toDF(*self.keys, *values)
