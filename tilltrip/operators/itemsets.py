@@ -1,8 +1,8 @@
 """Sets of categories that are bought in one visit: pairs, frequent sets, and rules for trip types.
 
 An *item* here is a department or a fineline, as is usual in set mining. The search goes level by
-level (Agrawal and Srikant, 1994), with joins and counts only. A visit is never expanded into all
-its subsets: it goes on only with the sets that have survived, and with items that can extend them.
+level (Agrawal and Srikant, 1994). A visit is never expanded into all its subsets: it goes on only
+with the sets that have survived, and with items that can extend them.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltrip.functions.arrays import sorted_set
+from tilltrip.operators.basket_bitmaps import count_candidates
 from tilltrip.session import MAX_BROADCAST_ROWS, materialize
 
 # A set counts if at least this many visits buy it, and one visit in so many.
@@ -20,6 +21,8 @@ MIN_VISITS = 10
 FREQUENT_ONE_IN = 500
 RULE_ONE_IN = 200
 MIN_CONFIDENCE = 0.5
+# A task can keep a count for each of so many candidates. More of them are counted through joins.
+MAX_BITMAP_CANDIDATES = 4_000_000
 
 
 def pair_affinity(baskets: DataFrame) -> DataFrame:
@@ -47,18 +50,26 @@ def frequent_sets(
     baskets: DataFrame, min_visits: int = MIN_VISITS, one_in: int = FREQUENT_ONE_IN
 ) -> DataFrame:
     """Every set of two or more ``items`` that enough visits ``bought``, with its exact support."""
-    baskets = branches = _branches(baskets)
+    baskets = _branches(baskets.select("bought"))
     total = baskets.count()
     is_frequent = (F.col("visits") >= min_visits) & (F.col("visits") * one_in >= total)
 
-    levels = [materialize(_count_extensions(branches).where(is_frequent))]
-    while len(levels) == 1 or not levels[-1].isEmpty():
-        branches = _grow_within(branches, levels[-1])
-        levels.append(materialize(_count_extensions(branches).where(is_frequent)))
+    counts, levels, size = _count_extensions(baskets), [], F.size("ends").cast("long")
+    while True:
+        levels.append(materialize(counts.where(is_frequent).select("items", "visits")))
+        families = _families(levels[-1])
+        ends, candidates = families.agg(F.sum(size), F.sum(size * (size - 1) / 2)).first()
+        if not candidates:
+            break
+        if ends <= MAX_BROADCAST_ROWS and candidates <= MAX_BITMAP_CANDIDATES:
+            counts = count_candidates(baskets.select("rest"), families)
+        else:
+            counts = _count_extensions(reduce(_grow_within, levels, baskets))
     support = F.col("visits") / total
-    return reduce(DataFrame.unionByName, levels[1:]).select(
+    sets = reduce(DataFrame.unionByName, levels).select(
         "items", F.size("items").alias("set_size"), "visits", support.alias("support")
     )
+    return sets.where(F.col("set_size") > 1)
 
 
 def minimal_rules(
@@ -138,11 +149,17 @@ def _grow(branches: DataFrame) -> DataFrame:
     )
 
 
-def _grow_within(branches: DataFrame, sets: DataFrame) -> DataFrame:
-    """Grow the branches, using only the items that extend their stem to one of ``sets``."""
+def _families(sets: DataFrame) -> DataFrame:
+    """Store each ``stem`` of several ``sets`` as a numbered ``family``, with their ``ends``."""
     stem, end = F.slice("items", 1, F.size("items") - 1), F.element_at("items", -1)
     families = sets.groupBy(stem.alias("stem")).agg(sorted_set(end).alias("ends"))
-    families = materialize(families.where(F.size("ends") > 1))
+    shared = families.where(F.size("ends") > 1)
+    return materialize(shared.withColumn("family", F.monotonically_increasing_id()))
+
+
+def _grow_within(branches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Grow the branches, using only the items that extend their stem to one of ``sets``."""
+    families = _families(sets)
     if sets.count() <= MAX_BROADCAST_ROWS:
         families = F.broadcast(families)
     # The second array is the one that is hashed, and the first gives the order.
