@@ -16,7 +16,7 @@ from tilltrip.llm.edit_search import pairs_across_components
 from tilltrip.llm.equivalent_sql import SIMILAR_LINES
 from tilltrip.llm.jobs import fuzzy_line_dedup
 from tilltrip.llm.line_prints import LINE, PRINTS, normalized
-from tilltrip.llm.lines import LineDeduplicator, edit_similar
+from tilltrip.llm.lines import LineDeduplicator, edit_similar, texts_similar
 from tilltrip.llm.simhash import bit_mask, hashed, simhash, with_simhashes
 from tilltrip.llm.tables import read_documents
 from tilltrip.sources.tables import table_path
@@ -232,3 +232,40 @@ def test_lines_that_differ_in_numbers_alone_can_count_as_repeats(spark):
     rows = [(1, "Page 1 of 12\nChapter 7"), (2, "page 10 of 9\nVerse 7"), (3, None)]
     result = LineDeduplicator(ignore_numbers=True).apply(frame(spark, rows))
     same_rows(result, [(*rows[0], 2, 0), (2, "Verse 7", 2, 1), (3, None, 0, 0)])
+
+
+def test_close_lines_that_are_no_repeats_are_not_stored_pair_by_pair(spark, monkeypatch):
+    # The same words in another order have close fingerprints, but are no repeat.
+    rng, words = random.Random(0), prose(0, 45).split()
+    lines = [" ".join(rng.sample(words, len(words))) for _ in range(150)]
+    lines += [edited(line, 5, 40) for line in lines[:30]]
+    frame_type, stored = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def counted(rows):
+        rows = checkpoint(rows)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(frame_type, "checkpoint", counted)
+    same_rows(
+        LineDeduplicator(tile_lines=32).apply(frame(spark, enumerate(lines))),
+        [(n, line, 1, 0) if n < 150 else (n, "", 1, 1) for n, line in enumerate(lines)],
+    )
+    assert max(stored) <= 15 * len(lines)
+
+
+def test_leaving_out_common_ends_decides_as_the_whole_edit_distance_does(spark):
+    rng, pairs = random.Random(2), [("a", "a"), ("a", "b"), ("ééééééè", "ééééééé")]
+    pairs += [("ab𐐨" * 20, "ab𐐨" * repeats) for repeats in (16, 17, 23, 24)]
+    for seed in range(200):
+        one = prose(seed, rng.choice([3, 20, 150, 400]), rng.choice(["north", "east"]))
+        start, stop = sorted(rng.sample(range(len(one) + 1), 2))
+        edits = min(stop - start, 15 * len(one) // 100 + rng.randint(0, 1))
+        changed, new = set(rng.sample(range(start, stop), edits)), rng.choice(["", "𐐨"])
+        pairs.append((one, "".join(new if n in changed else old for n, old in enumerate(one))))
+    rows = spark.createDataFrame(pairs, "one string, other string")
+    ends = F.col("one"), F.col("other")
+    found = rows.select(texts_similar(*ends, 0.85), texts_similar(*ends[::-1], 0.85)).collect()
+    assert [tuple(row) for row in found] == [(is_similar(*pair),) * 2 for pair in pairs]
+    assert 50 < sum(row[0] for row in found) < 170

@@ -6,16 +6,20 @@ Lines that share any key of any fingerprint meet, and pair up if all their finge
 
 A key also holds a band of lengths. The bands are shifted from one fingerprint to the next, so that
 two lines whose lengths allow a link are parted in one fingerprint at most.
+
+Lines around one common passage can all be close without being repeats. Their pairs grow with the
+square of their number, so they are judged where they meet, and only lines and links are stored.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain, combinations
+from itertools import chain, combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltrip.functions.arrays import literal_array
@@ -29,11 +33,11 @@ from tilltrip.session import broadcast_if_small, materialize, release_unused
 _LINES_PER_KEY = 512
 # Layouts are compared on fingerprints that differ in this share of their bits.
 _TYPICAL_DISTANCE = 1 / 8
-# A pass shuffles each line with this many keys, which bounds the disk that the join needs.
-_KEYS_PER_PASS = 3
 _HUB_MASKS = 5
 _LINES_PER_SAMPLED_HUB = 16
 _SAMPLED_LINES_PER_TILE = 16
+_TASKS_PER_CORE = 4
+_KEY = "struct<rank: int, number: int, mask: long>"
 
 
 def key_masks(radius: int, lines: int) -> list[int]:
@@ -64,13 +68,15 @@ def key_masks(radius: int, lines: int) -> list[int]:
 class BlockJoin:
     """Pairs distinct fingerprinted lines as a ``node``, a smaller ``parent`` and a ``distance``.
 
-    The distance is the number of bits in which all their fingerprints differ.
+    The distance is the number of bits in which all their fingerprints differ. A pass shuffles each
+    line with ``keys_per_pass`` keys, which bounds the disk that the join needs.
     """
 
     masks: list[int]
     max_distance: int
     min_similarity: float
     tile_lines: int
+    keys_per_pass: int = 3
 
     def hub_pairs(self, lines: DataFrame) -> DataFrame:
         """A few pairs for each line of a large group of variants, to connect most of it cheaply.
@@ -89,45 +95,94 @@ class BlockJoin:
         first = (F.min_by(name, "hash").alias(name) for name in (*LINE, *PRINTS))
         hubs = sampled.groupBy("key").agg(*first, F.count("*").alias("lines")).where("lines > 1")
         met = keyed.alias("a").join(broadcast_if_small(hubs).alias("b"), "key")
-        return self._close(met, line_id("a.") != line_id("b."))
+        return _as_pairs(met.where(self._is_close())).distinct()
 
     def pairs(self, lines: DataFrame) -> DataFrame:
         """All pairs among stored lines, but for those within one non-null ``component``."""
-        keys = [{"number": n, "mask": mask} for n in range(len(PRINTS)) for mask in self.masks]
-        crowded, found = broadcast_if_small(self._crowded_keys(self._keyed(lines, keys))), []
-        for start in range(0, len(keys), _KEYS_PER_PASS):
-            keyed = self._keyed(lines, keys[start : start + _KEYS_PER_PASS])
-            found.append(self._pairs_in_tiles(keyed, crowded))
+
+        def find(keyed: DataFrame) -> DataFrame:
+            return _as_pairs(_met(_tiled(keyed), self._is_first_meeting() & _is_ordered()))
+
+        return self._in_passes(lines, find).distinct()
+
+    def paired_lines(self, lines: DataFrame) -> DataFrame:
+        """The ids of the lines in any of the :meth:`pairs`. A search ends at the first partner."""
+
+        def find(keyed: DataFrame) -> DataFrame:
+            return _met(_tiled(keyed), self._is_pair(), "semi").select(*LINE).distinct()
+
+        return self._in_passes(lines, find).distinct()
+
+    def neighbour_pairs(self, lines: DataFrame) -> DataFrame:
+        """At most one of the :meth:`pairs` for each line, to connect small groups cheaply.
+
+        Under each key the lines are ordered by length, and each picks its closest neighbour.
+        """
+        hand = F.pmod(F.xxhash64("hash", "key"), F.col("other_hands") + F.col("main_hands"))
+        in_order = Window.partitionBy("key", hand).orderBy(*LINE)
+        own = F.struct(*LINE, *PRINTS, "component")
+
+        def closest(offers: DataFrame) -> DataFrame:
+            return offers.groupBy("line").agg(F.min("pair").alias("pair"))
+
+        def find(keyed: DataFrame) -> DataFrame:
+            met = keyed.select(own.alias("a"), F.lag(own).over(in_order).alias("b"))
+            ends = F.explode(F.array("node", "parent")).alias("line")
+            pair = F.struct("distance", "node", "parent").alias("pair")
+            return closest(_as_pairs(met.where(self._is_pair())).select(ends, pair))
+
+        return closest(self._in_passes(lines, find)).select("pair.*").distinct()
+
+    def links(
+        self, lines: DataFrame, texts: DataFrame, is_similar: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        """The groups, as ``node`` and ``parent``, that are joined by :meth:`pairs` of like texts.
+
+        ``texts`` has the ``text`` and ``group`` of each ``line``. A text travels only to the tiles
+        where its line has a partner, and once to each, however many partners are there.
+        """
+        spark = lines.sparkSession
+        # Spark would merge these tasks by their bytes, which say little about their work.
+        tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        is_due, groups = self._is_first_meeting(), ("a.group", "b.group")
+        is_link = F.when(is_due & _is_ordered(), is_similar(F.col("a.text"), F.col("b.text")))
+
+        def find(keyed: DataFrame) -> DataFrame:
+            needed = _met(_tiled(keyed), is_due, "semi")
+            spelled = needed.join(texts.select("line.*", "text", "group"), [*LINE])
+            met = _met(spelled.repartition(tasks, "tile"), is_link)
+            return met.select(F.greatest(*groups), F.least(*groups)).distinct()
+
+        return self._in_passes(lines, find).toDF("node", "parent")
+
+    @property
+    def _keys(self) -> list[dict[str, int]]:
+        """Every ``number`` of a fingerprint with every ``mask``, in the order of their ``rank``."""
+        keys = enumerate(product(range(len(PRINTS)), self.masks))
+        return [{"rank": rank, "number": number, "mask": mask} for rank, (number, mask) in keys]
+
+    def _in_passes(self, lines: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store what ``find`` makes of the lines under a few keys at a time."""
+        keys, found = self._keys, []
+        crowded = broadcast_if_small(self._crowded_keys(self._keyed(lines, keys)))
+        for start in range(0, len(keys), self.keys_per_pass):
+            keyed = self._keyed(lines, keys[start : start + self.keys_per_pass])
+            found.append(materialize(find(keyed.join(crowded, "key", "left"))))
             release_unused(lines.sparkSession)
-        return reduce(DataFrame.union, found).distinct()
+        return reduce(DataFrame.union, found)
 
     def _keyed(self, lines: DataFrame, keys: list[dict[str, int]]) -> DataFrame:
         """Each line with a ``key`` for every given ``number`` of a fingerprint and ``mask``."""
-        masked = lines.select("*", F.inline(literal_array(keys, "struct<number: int, mask: long>")))
-        number, band_width = F.col("number"), len(PRINTS) * math.log(1.001 / self.min_similarity)
-        band = F.floor(F.log("length") / band_width + number / len(PRINTS))
-        chosen = F.coalesce(*(F.when(number == n, F.col(name)) for n, name in enumerate(PRINTS)))
-        key = F.xxhash64(number, "mask", "scale", band, chosen.bitwiseAND(F.col("mask")))
-        return masked.select(*LINE, *PRINTS, "component", key.alias("key"))
-
-    def _pairs_in_tiles(self, keyed: DataFrame, crowded: DataFrame) -> DataFrame:
-        """Store the pairs of each key. A crowded key is dealt into tiles of two ``hand``s each.
-
-        The hands of the key's ``main`` component meet only the others, so the work for a group of
-        variants grows with its size, and not with the square of it.
-        """
-        judged = keyed.join(crowded, "key", "left")
-        is_main, other_hands = F.col("component") == F.col("main"), F.col("other_hands")
-        draw, hands = F.xxhash64("hash", "key"), other_hands + F.col("main_hands")
-        in_main = other_hands + F.pmod(draw, "main_hands")
-        hand = F.when(is_main, in_main).otherwise(F.pmod(draw, other_hands))
-        partners = F.sequence(F.lit(0), F.when(is_main, other_hands).otherwise(hands) - 1)
-        dealt = judged.withColumn("hand", hand).withColumn("partner", F.explode_outer(partners))
-        tile = F.xxhash64("key", F.least("hand", "partner"), F.greatest("hand", "partner"))
-        tiled = dealt.select(*LINE, *PRINTS, "component", tile.alias("tile"))
-        met = tiled.alias("a").join(tiled.alias("b").hint("merge"), "tile")
-        is_new = ~(F.col("a.component") == F.col("b.component")).eqNullSafe(True)
-        return materialize(self._close(met, is_new & (line_id("a.") > line_id("b."))))
+        masked, number = lines.select("*", F.inline(literal_array(keys, _KEY))), F.col("number")
+        band, bits = self._band(number), _fingerprint(number).bitwiseAND(F.col("mask"))
+        key = F.xxhash64(number, "mask", "scale", band, bits)
+        return masked.select(*LINE, *PRINTS, "component", "rank", key.alias("key"))
+
+    def _band(self, number: Column, prefix: str = "") -> Column:
+        """A line's band of lengths in the keys of the fingerprint with this ``number``."""
+        width = len(PRINTS) * math.log(1.001 / self.min_similarity)
+        return F.floor(F.log(prefix + "length") / width + number / len(PRINTS))
 
     def _crowded_keys(self, keyed: DataFrame) -> DataFrame:
         """The keys with more lines than fit a hand, by a sample that affects the speed alone."""
@@ -143,11 +198,70 @@ class BlockJoin:
         )
         return keys.where("hands > 1").drop("hands")
 
-    def _close(self, met: DataFrame, is_wanted: Column) -> DataFrame:
-        distance = sum(hamming_distance(F.col(f"a.{own}"), F.col(f"b.{own}")) for own in PRINTS)
+    def _is_close(self) -> Column:
+        """Whether ``a`` and ``b`` are two lines whose fingerprints and lengths allow a link."""
         allowed = allowed_edits(F.greatest("a.length", "b.length"), self.min_similarity)
         lengths_fit = F.abs(F.col("a.length") - F.col("b.length")) <= allowed
-        close = met.where((distance <= self.max_distance) & lengths_fit & is_wanted)
-        ends = (line_id("a."), line_id("b."))
-        pairs = close.select(F.greatest(*ends), F.least(*ends), distance)
-        return pairs.toDF("node", "parent", "distance").distinct()
+        return (_distance() <= self.max_distance) & lengths_fit & (line_id("a.") != line_id("b."))
+
+    def _is_pair(self) -> Column:
+        return self._is_close() & ~(F.col("a.component") == F.col("b.component")).eqNullSafe(True)
+
+    def _is_first_meeting(self) -> Column:
+        """Whether ``a`` and ``b`` are a pair, and share no key before that of their tile."""
+        # The ranks are equal. With the same columns used on both sides, one shuffle serves both.
+        rank = F.least("a.rank", "b.rank")
+
+        def is_shared_before(key: Column) -> Column:
+            number = key["number"]
+            differing = _fingerprint(number, "a.").bitwiseXOR(_fingerprint(number, "b."))
+            return (
+                (key["rank"] < rank)
+                & (differing.bitwiseAND(key["mask"]) == 0)
+                & (self._band(number, "a.") == self._band(number, "b."))
+            )
+
+        is_first = ~F.exists(literal_array(self._keys, _KEY), is_shared_before)
+        return (F.col("a.side") + F.col("b.side") == 0) & self._is_pair() & is_first
+
+
+def _tiled(keyed: DataFrame) -> DataFrame:
+    """Each line in the ``tile`` of its key. A crowded key has a tile for every two ``hand``s.
+
+    The hands of the key's ``main`` component meet only the others, so the work for a group of
+    variants grows with its size, and not with the square of it. A tile's hands have opposite signs
+    as their ``side``, which is zero where a hand meets itself.
+    """
+    is_main, other_hands = F.col("component") == F.col("main"), F.col("other_hands")
+    draw, hands = F.xxhash64("hash", "key"), other_hands + F.col("main_hands")
+    in_main = other_hands + F.pmod(draw, "main_hands")
+    hand = F.when(is_main, in_main).otherwise(F.pmod(draw, other_hands))
+    partners = F.sequence(F.lit(0), F.when(is_main, other_hands).otherwise(hands) - 1)
+    dealt = keyed.withColumn("hand", hand).withColumn("partner", F.explode_outer(partners))
+    tile = F.xxhash64("key", F.least("hand", "partner"), F.greatest("hand", "partner"))
+    side = F.coalesce(F.signum(F.col("hand") - F.col("partner")), F.lit(0)).cast("byte")
+    return dealt.select(*LINE, *PRINTS, "component", "rank", tile.alias("tile"), side.alias("side"))
+
+
+def _met(tiled: DataFrame, condition: Column, how: str = "inner") -> DataFrame:
+    """Join the lines of each tile with each other, as ``a`` and ``b``."""
+    in_one_tile = F.col("a.tile") == F.col("b.tile")
+    return tiled.alias("a").join(tiled.alias("b").hint("merge"), in_one_tile & condition, how)
+
+
+def _as_pairs(met: DataFrame) -> DataFrame:
+    ends = (line_id("a."), line_id("b."))
+    pairs = met.select(F.greatest(*ends), F.least(*ends), _distance())
+    return pairs.toDF("node", "parent", "distance")
+
+
+def _is_ordered() -> Column:
+    return line_id("a.") > line_id("b.")
+
+
+def _distance() -> Column:
+    return sum(hamming_distance(F.col(f"a.{own}"), F.col(f"b.{own}")) for own in PRINTS)
+
+
+def _fingerprint(number: Column, prefix: str = "") -> Column:
+    return F.coalesce(*(F.when(number == n, F.col(prefix + own)) for n, own in enumerate(PRINTS)))

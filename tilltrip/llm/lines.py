@@ -5,13 +5,14 @@ joined on pigeonhole blocks of those. Only fingerprints are shuffled, and only p
 fetched. Edit similarity decides a link, and the first occurrence of each connected group stays.
 
 Pairs are checked in three rounds, each of which skips those that are connected by then: lines with
-the hubs of large groups, every line with its nearest partner, and all the rest.
+the hubs of large groups, every line with its closest neighbour, and all the rest. The last are
+compared in tiles of lines and never stored, as they can be far more than the lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from operator import or_
 
@@ -35,11 +36,16 @@ from tilltrip.operators.components import component_roots
 from tilltrip.operators.partitioning import salted_join
 from tilltrip.session import broadcast_if_small, materialize, release_unused
 
+# Up to this many characters, the edit distance costs less than any estimate of it.
+_SHORT_TEXT = 200
 # Lines are first compared in pieces of so many words. With enough pieces that is far cheaper.
 _PIECE_WORDS = (16, 128, 1024)
 _LEAST_PIECES = 16
 _SHORT_WORD = 4
 _MOST_SKIPPED_WORDS = 2_000
+# In UTF-8, a character's first byte is followed by up to three in this range.
+_CONTINUATION_BYTES = (b"\x80", b"\xbf")
+_MOST_CONTINUATIONS = 3
 
 
 @dataclass(frozen=True)
@@ -112,60 +118,85 @@ class LineDeduplicator:
 
     def _roots(self, lines: DataFrame, spell: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Hang every linked line on the least line of its group."""
-        masks = key_masks(self.radius, lines.count())
+        count = lines.count()
+        masks = key_masks(self.radius, count)
         join = BlockJoin(masks, self.max_distance, self.min_similarity, self.tile_lines)
         pairs = materialize(join.hub_pairs(lines))
         roots = pairs.select("node", "parent")
         if not pairs.isEmpty():
             roots = component_roots(self._links(roots, spell(_ends(pairs))))
 
-        components = _members(roots).select(*LINE, F.xxhash64("root").alias("component"))
-        pairs = materialize(join.pairs(lines.join(components, [*LINE], "left")))
-        spelled = spell(_ends(pairs))
-        nearest = pairs.groupBy("node").agg(F.min(F.struct("distance", "parent")).alias("best"))
-        nearest = materialize(nearest.select("node", "best.parent"))
-        roots = component_roots(roots.union(self._links(nearest, spelled)))
+        grouped = _grouped(lines, roots)
+        paired = materialize(grouped.join(broadcast_if_small(join.paired_lines(grouped)), [*LINE]))
+        spelled = spell(paired.select(line_id(), F.lit(1).alias("uses")).distinct())
+        # Fewer lines fit the same disk with more keys each.
+        join = replace(join, keys_per_pass=join.keys_per_pass * (count + 1) // (paired.count() + 1))
+        neighbours = materialize(join.neighbour_pairs(paired))
+        roots = component_roots(roots.union(self._links(neighbours, spelled)))
         release_unused(lines.sparkSession)
 
-        rest = pairs.join(nearest, ["node", "parent"], "anti")
         if self.exhaustive:
             spelled = spell(lines.where(is_own_scale()).select(line_id(), F.lit(1).alias("uses")))
-            grouped = with_component(spelled.drop("uses"), "line", roots)
-            rest = pairs_across_components(grouped, self.min_similarity).toDF("node", "parent")
-        return self._merged(roots, rest, spelled)
-
-    def _merged(self, roots: DataFrame, pairs: DataFrame, spelled: DataFrame) -> DataFrame:
-        """Check the pairs whose groups are still apart, and join those groups at their roots."""
-        for end in ("node", "parent"):
-            pairs = pairs.join(roots.toDF(end, f"{end}_root"), end, "left")
-        one, other = F.coalesce("node_root", "node"), F.coalesce("parent_root", "parent")
-        apart = materialize(pairs.where(one != other))
-        if apart.isEmpty():
-            return roots
-        links = self._links(apart, spelled).select(F.greatest(one, other), F.least(one, other))
+            texts = with_component(spelled.drop("uses"), "line", roots)
+            rest = pairs_across_components(texts, self.min_similarity).toDF("node", "parent")
+            return component_roots(roots.union(self._links(rest, spelled)))
+        texts = with_component(spelled, "line", roots).withColumnRenamed("component", "group")
+        is_similar = partial(texts_similar, min_similarity=self.min_similarity)
+        links = join.links(_grouped(paired.drop("component"), roots), texts, is_similar)
         return component_roots(roots.union(links))
 
     def _links(self, pairs: DataFrame, spelled: DataFrame) -> DataFrame:
         """The pairs whose texts are similar enough."""
-        columns = pairs.columns
         for end, other_end in (("node", "parent"), ("parent", "node")):
             lookup = spelled.withColumnsRenamed({"line": end, "text": f"{end}_text"})
             pairs = salted_join(pairs, lookup, [end], F.col(other_end))
-        for name in ("node_text", "parent_text"):
-            pairs = pairs.withColumn(name, evaluated_once(F.split(name, " ")))
-        is_similar = edit_similar(F.col("node_text"), F.col("parent_text"), self.min_similarity)
-        return pairs.where(is_similar).select(columns)
+        is_similar = texts_similar(F.col("node_text"), F.col("parent_text"), self.min_similarity)
+        return pairs.where(is_similar).select("node", "parent")
 
 
-def edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
+def texts_similar(left: Column, right: Column, min_similarity: float) -> Column:
+    """Whether two texts reach an edit similarity.
+
+    A common start and end leave the edit distance as it is, so only the middles are compared.
+    """
+
+    def without_start(both: Column) -> Column:
+        one, other = both[0], both[1]
+        shorter = F.least(F.length(one), F.length(other))
+        head = _common_bytes(one, other, shorter, at_end=False)
+        return _given(head, lambda cut: without_end(one, other, cut, shorter - cut))
+
+    def without_end(one: Column, other: Column, head: Column, most: Column) -> Column:
+        def middles(cut: Column) -> Column:
+            kept = (F.substring(own, head + 1, F.length(own) - cut) for own in (one, other))
+            return _given(F.array(*(own.cast("string") for own in kept)), judge)
+
+        return _given(head + _common_bytes(one, other, most, at_end=True), middles)
+
+    def judge(both: Column) -> Column:
+        one, other = both[0], both[1]
+        longer, shared = F.greatest(F.length(one), F.length(other)), F.length(left) - F.length(one)
+        allowed = allowed_edits(longer + shared, min_similarity)
+        directly = F.call_function("levenshtein", one, other, allowed) >= 0
+        words = F.array(F.split(one, " "), F.split(other, " "))
+        in_steps = _given(words, lambda own: edit_similar(own[0], own[1], min_similarity, shared))
+        return (longer <= allowed) | F.when(longer <= _SHORT_TEXT, directly).otherwise(in_steps)
+
+    return _given(F.array(left.cast("binary"), right.cast("binary")), without_start)
+
+
+def edit_similar(
+    left: Column, right: Column, min_similarity: float, shared: Column | int = 0
+) -> Column:
     """Whether two arrays of words, joined by spaces, reach an edit similarity.
 
     Replacing whole words, or editing piece by piece, is one way to edit them, so if that is cheap
     enough it settles the matter. Only the other pairs pay for the distance of the whole lines.
+    ``shared`` characters that were cut from the ends of both still count towards their lengths.
     """
     joined = [F.array_join(words, " ") for words in (left, right)]
     lengths = [F.length(line) for line in joined]
-    allowed = allowed_edits(F.greatest(*lengths), min_similarity)
+    allowed = allowed_edits(F.greatest(*lengths) + shared, min_similarity)
 
     def by_pieces(words_per_piece: int) -> Column:
         pieces = F.ceil(F.size(left) / words_per_piece)
@@ -216,6 +247,36 @@ def _cost_by_words(left: Column, right: Column) -> Column:
     return F.aggregate(left, start, step, lambda done: with_gap(done, F.size(right) - done["used"]))
 
 
+def _common_bytes(one: Column, other: Column, most: Column, at_end: bool) -> Column:
+    """The bytes, up to ``most``, of the whole characters that start or end two UTF-8 texts.
+
+    They are found by bisection. Bytes can be cut anywhere at once, where characters are counted.
+    """
+
+    def grow(found: Column, bit: Column) -> Column:
+        size = found + F.call_function("shiftleft", F.lit(1), bit)
+        ends = [F.substring(own, -size if at_end else 1, size) for own in (one, other)]
+        return F.when((size <= most) & (ends[0] == ends[1]), size).otherwise(found)
+
+    def shrink(size: Column, _: Column) -> Column:
+        behind_cut = F.substring(one, -size if at_end else size + 1, 1)
+        return size - behind_cut.between(*map(F.lit, _CONTINUATION_BYTES)).cast("int")
+
+    common = F.aggregate(F.sequence(F.log2(most + 1).cast("int"), F.lit(0)), F.lit(0), grow)
+    return F.aggregate(F.array_repeat(F.lit(0), _MOST_CONTINUATIONS), common, shrink)
+
+
+def _given(value: Column, holds: Callable[[Column], Column]) -> Column:
+    """Whether something ``holds`` for a value that is computed once, however often it is used."""
+    return F.exists(F.array(value), holds)
+
+
+def _grouped(lines: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add ``component``: a number for each group of linked lines, and null for the other lines."""
+    components = _members(roots).select(*LINE, F.xxhash64("root").alias("component"))
+    return lines.join(components, [*LINE], "left")
+
+
 def _ends(pairs: DataFrame) -> DataFrame:
     """Each ``line`` of some pair, with the number of pairs that it is in as ``uses``."""
     ends = pairs.select(F.explode(F.array("node", "parent")).alias("line"))
